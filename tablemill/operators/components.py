@@ -54,7 +54,7 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
     """Replace the node in `column` by its leader, where it has one."""
     moved = lookup(rows, leaders.select("node", "leader").toDF(column, "_next"), column)
-    return moved.withColumn(column, F.coalesce("_next", column)).drop("_next")
+    return moved.withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
