@@ -14,7 +14,9 @@ from tablemill.functions.text import MISSING
 _JSON_SPACE = r"[ \t\r\n]*+"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _JSON_ITEM = _JSON_SPACE + _JSON_STRING + _JSON_SPACE
-_JSON_STRINGS = rf"\A{_JSON_SPACE}\[(?:{_JSON_ITEM}(?:,{_JSON_ITEM})*+|{_JSON_SPACE})\]{_JSON_SPACE}\z"
+_JSON_ITEMS = f"(?:{_JSON_ITEM}(?:,{_JSON_ITEM})*+|{_JSON_SPACE})"
+_JSON_STRINGS = rf"\A{_JSON_SPACE}\[{_JSON_ITEMS}\]{_JSON_SPACE}\z"
+_ONE_PLAIN_STRING = r'\A\["[^"\\\x00-\x1f]*+"\]\z'
 
 
 def places(text: Column, separator: str = ",", limit: int = -1) -> Column:
@@ -22,6 +24,11 @@ def places(text: Column, separator: str = ",", limit: int = -1) -> Column:
     return F.split(text, re.escape(separator), limit)
 
 
+def or_empty(elements: Column | str) -> Column:
+    """The array, or an empty one for null."""
+    return F.coalesce(elements, F.array())
+
+
 def is_present(element: Column) -> Column:
     """Whether a list element is a value, rather than empty or the missing-value marker."""
     return ~element.isin("", MISSING)
@@ -29,18 +36,29 @@ def is_present(element: Column) -> Column:
 
 def distinct_elements(elements: Column) -> Column:
     """The present elements, once each, in order of first appearance. A null list has none."""
-    return F.coalesce(F.array_except(elements, F.lit(["", MISSING])), F.array())
+    return or_empty(F.array_except(elements, F.lit(["", MISSING])))
 
 
 def distinct_ids(elements: Column) -> Column:
     """The numbers of the readable ids among the elements, once each. A null list has none."""
     ids = F.transform(elements, lambda element: prefixed_id(element))
-    return F.coalesce(F.array_distinct(F.array_compact(ids)), F.array())
+    return or_empty(F.array_distinct(F.array_compact(ids)))
 
 
 def json_strings(text: Column) -> Column:
     """The elements of a JSON array of strings; null for any other text.
 
-    `from_json` alone would also take numbers, nulls, single quotes and trailing text.
+    `from_json` alone would also take numbers, nulls, single quotes and trailing text. The usual
+    case, one string without escapes, needs no parser.
+    """
+    plain = F.array(F.substring_index(F.substr(text, F.lit(3)), '"', 1))
+    parsed = F.from_json(text, "array<string>")
+    return F.when(text.rlike(_ONE_PLAIN_STRING), plain).when(text.rlike(_JSON_STRINGS), parsed)
+
+
+def each(elements: Column | str) -> Column:
+    """`explode`, for an array that is costly to compute.
+
+    Given a bare column, Spark first filters on its size and nullness, and so computes it thrice.
     """
-    return F.when(text.rlike(_JSON_STRINGS), F.from_json(text, "array<string>"))
+    return F.explode(or_empty(elements))

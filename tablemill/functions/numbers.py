@@ -14,6 +14,7 @@ LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 _WHOLE = r"\A *[+-]?[0-9]+ *\z"
 # Groups: digits before the point, digits after it, exponent.
 _NUMBER = r"\A *[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
+_SURELY_FINITE = r"\A-?[0-9]{1,300}+(?:\.[0-9]*+)?\z"
 _LEADING_WHOLE = r"\A *([+-]?[0-9]+)"
 _LEADING_NUMBER = r"\A *([+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*(?:[eE][+-]?[0-9]+)?)"
 
@@ -26,7 +27,8 @@ def whole_number(text: Column) -> Column:
 def real_number(text: Column) -> Column:
     """A finite number in decimal or exponent form (`7.`, `.5`, `2e3`), as a double."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    is_finite = text.rlike(_NUMBER) & (F.abs(value) < float("inf"))
+    return F.when(text.rlike(_SURELY_FINITE) | is_finite, value)
 
 
 def integral_number(text: Column) -> Column:
@@ -63,7 +65,7 @@ def prefixed_id(text: Column, prefix_length: int = 2) -> Column:
 
 
 def leading_whole_number(text: Column) -> Column:
-    """The lenient cast of older loaders: `19??` is 19, text without digits is 0, overflow clamps."""
+    """The lenient cast of older loaders: `19??` is 19, no digits give 0, and overflow clamps."""
     digits = F.regexp_extract(text, _LEADING_WHOLE, 1)
     clamped = F.when(digits.startswith("-"), LONG_MIN).otherwise(LONG_MAX)
     return F.when(digits == "", 0).when(

@@ -47,7 +47,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias(
+        "target"
+    )
     return materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
 
 
@@ -70,7 +72,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+        ends = np.concatenate(
+            [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+        )
         # The hash of 64-bit integers is one-to-one, so distinct nodes never tie.
         draw = hash_array(hash_array(ends) + np.uint64(seed)).view(np.int64)
         luck, first, index = np.unique(draw, return_index=True, return_inverse=True)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.operators.reshape import stack
+from tablemill.operators.reshape import stack, union_all
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def table_violations(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
     """`table_violations` of every table that has rules, headed by `table_name`."""
-    return stack({name: table_violations(tables[name], rules[name]) for name in rules}, "table_name")
+    found = {name: table_violations(tables[name], rules[name]) for name in rules}
+    return stack(found, "table_name")
 
 
 def orphans(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
@@ -59,27 +61,31 @@ def orphans(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> Data
     All foreign keys share one aggregation and one anti join. Ids are counted before the join,
     so an id that fills a third of a table is looked up once.
     """
-    pointers = {
-        name: _pointers(tables[name], table.parents)
-        for name, table in rules.items()
-        if table.parents
-    }
     parents = sorted({parent for table in rules.values() for parent in table.parents.values()})
-    known = {name: tables[name].select(*rules[name].key).toDF("id") for name in parents}
-    return (
-        stack(pointers, "table_name")
-        .groupBy("table_name", "column_name", "parent", "id")
-        .agg(F.count("*").alias("row_count"))
-        .join(stack(known, "parent"), ["parent", "id"], "left_anti")
-        .select("table_name", "column_name", F.col("id").alias("missing_id"), "row_count")
+    known = union_all(
+        tables[name].select(F.lit(number), *rules[name].key).toDF("parent_no", "id")
+        for number, name in enumerate(parents)
     )
+    # Foreign keys and parents travel as numbers; their names are attached to the few orphans.
+    foreign_keys = [(name, column) for name, table in rules.items() for column in table.parents]
+    table_names, column_names = map(list, zip(*foreign_keys))
+    parent_numbers = [parents.index(rules[name].parents[column]) for name, column in foreign_keys]
+
+    def pointers(name: str) -> DataFrame:
+        columns = rules[name].parents
+        cells = chain.from_iterable((F.lit(foreign_keys.index((name, c))), c) for c in columns)
+        return tables[name].select(F.stack(F.lit(len(columns)), *cells).alias("key_no", "id"))
 
+    def of_key(values: list) -> Column:
+        return F.get(F.lit(values), "key_no")
 
-def _pointers(rows: DataFrame, parents: Mapping[str, str]) -> DataFrame:
-    cells = [
-        cell
-        for column, parent in parents.items()
-        for cell in (F.lit(column), F.lit(parent), F.col(column))
-    ]
-    pointers = F.stack(F.lit(len(parents)), *cells).alias("column_name", "parent", "id")
-    return rows.select(pointers).where(F.col("id").isNotNull())
+    return (
+        union_all(map(pointers, dict.fromkeys(table_names)))
+        .dropna()
+        .groupBy("key_no", "id")
+        .count()
+        .withColumn("parent_no", of_key(parent_numbers))
+        .join(known, ["parent_no", "id"], "left_anti")
+        .select(of_key(table_names), of_key(column_names), "id", "count")
+        .toDF("table_name", "column_name", "missing_id", "row_count")
+    )

@@ -27,7 +27,9 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _vectorizer(vocabulary: int) -> CountVectorizer:
-    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary, binary=True)
+    return CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=vocabulary, binary=True
+    )
 
 
 def classify(rows: DataFrame) -> DataFrame:

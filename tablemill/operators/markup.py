@@ -129,7 +129,9 @@ def _pick_from_batches(
         picked = [_Picker(picks).pick(url, html or "") for url, html in pages]
         result = batch.drop_columns("html")
         for name in picks:
-            result = result.append_column(name, pa.array([page[name] for page in picked], _ARROW_ELEMENTS))
+            result = result.append_column(
+                name, pa.array([page[name] for page in picked], _ARROW_ELEMENTS)
+            )
         yield result
 
 
@@ -152,7 +154,9 @@ class _Picker(HTMLParser):
     def __init__(self, picks: dict[str, Pick]):
         super().__init__()
         self.picks = picks
-        self.enclosures = {name: pick.match.inside for name, pick in picks.items() if pick.match.inside}
+        self.enclosures = {
+            name: pick.match.inside for name, pick in picks.items() if pick.match.inside
+        }
         self.found: dict[str, list[_Element]] = {name: [] for name in picks}
         self.texts: list[str] = []
         self.open = [_Element("", {})]
@@ -174,10 +178,14 @@ class _Picker(HTMLParser):
             self._end_innermost()
         parent = self.open[-1]
         attributes = {name: value or "" for name, value in reversed(attrs)}
-        entered = [name for name, outer in self.enclosures.items() if outer.describes(tag, attributes)]
+        entered = [
+            name for name, outer in self.enclosures.items() if outer.describes(tag, attributes)
+        ]
         self.started += 1
         element = _Element(
-            tag, attributes, self.started, parent.number, parent.encloses.union(entered), len(self.texts)
+            tag, attributes, self.started, parent.number, parent.encloses.union(entered), len(
+                self.texts
+            )
         )
         for name, pick in self.picks.items():
             if pick.match.describes(tag, attributes) and self._is_in_place(name, parent):

@@ -103,7 +103,9 @@ def _meetings(members: DataFrame, within_left: bool) -> DataFrame:
     blocks = F.least(F.ceil(F.col("crowd") / _OWNERS_PER_BLOCK), F.lit(_MAX_BLOCKS))
 
     def side(name: str, is_left: bool, block: Column) -> DataFrame:
-        described = [F.col(column).alias(f"{name}_{column}") for column in ("owner", "items", "cut")]
+        described = [
+            F.col(column).alias(f"{name}_{column}") for column in ("owner", "items", "cut")
+        ]
         return probes.where(F.col("is_left") == is_left).select(
             "item", "value", block.alias("block"), *described
         )

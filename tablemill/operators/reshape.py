@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.lists import or_empty
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, under new names, that are evaluated exactly once per row.
@@ -23,7 +25,7 @@ def explode_ranked(
     rows: DataFrame, keys: Sequence[str], elements: Column, value: str, rank: str
 ) -> DataFrame:
     """One row for each element, with its place in the list from 1."""
-    exploded = rows.select(*keys, F.posexplode(elements).alias(rank, value))
+    exploded = rows.select(*keys, F.posexplode(or_empty(elements)).alias(rank, value))
     return exploded.withColumn(rank, (F.col(rank) + 1).cast("bigint"))
 
 

@@ -34,7 +34,9 @@ def merge_snapshot(stored: DataFrame | None, snapshot: DataFrame, keys: Sequence
     the row's revision by one, so merging the same snapshot again changes nothing.
     """
     if stored is None:
-        return snapshot.withColumns({"revision": F.lit(1).cast("bigint"), "is_deleted": F.lit(False)})
+        return snapshot.withColumns(
+            {"revision": F.lit(1).cast("bigint"), "is_deleted": F.lit(False)}
+        )
     values = [column for column in snapshot.columns if column not in keys]
     old, new = F.col("_old"), F.col("_new")
     changed = ~F.when(~F.col("is_deleted"), old).eqNullSafe(new)

@@ -62,9 +62,9 @@ def hop_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     whenever that is counted to need no more rows than the graph had edges.
     """
     distance = F.col("distance")
-    hops = materialize(edges.select("source", "target").distinct())
+    hops = materialize(edges.select("source", "target"))
     budget = hops.count()
-    found = materialize(origins.select("node", F.lit(0).cast("bigint").alias("distance")).distinct())
+    found = materialize(origins.selectExpr("node", "BIGINT(0) AS distance").distinct())
     hops = _not_into(hops, found)
     settled = [found]
     stride = reach = 1

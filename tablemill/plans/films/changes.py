@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.concurrency import in_parallel
+from tablemill.functions.lists import each
 from tablemill.functions.numbers import whole_number
 from tablemill.operators.dimensions import distinct_names, new_entries, number_by_name
 from tablemill.operators.reshape import stack
@@ -47,7 +48,7 @@ def merge_titles(staged: DataFrame, store: TableStore) -> DataFrame:
 
 def lookup_names(titles: DataFrame) -> DataFrame:
     """`dimension` and `name` of the genres and title types in use, stored for repeated use."""
-    names = {"genre": F.explode("genres"), "title_type": F.col("title_type")}
+    names = {"genre": each("genres"), "title_type": F.col("title_type")}
     in_use = {dimension: distinct_names(titles, names[dimension]) for dimension in STABLE_LOOKUPS}
     return scratch.materialize(stack(in_use, "dimension"))
 

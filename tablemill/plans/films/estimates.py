@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.dates import decade
+from tablemill.functions.lists import each
 from tablemill.operators.joins import lookup
 from tablemill.plans.films.views import Films
 
@@ -25,7 +26,7 @@ def people_per_genre(films: Films) -> DataFrame:
     )
     return (
         lookup(films.named_credits, dated, "title_id", "inner")
-        .withColumn("genre", F.explode("genres"))
+        .withColumn("genre", each("genres"))
         .groupBy("genre", "decade")
         .agg(F.hll_sketch_agg("person_id", _REGISTER_BITS).alias("sketch"))
         .groupingSets([["genre", "decade"], ["genre"]], "genre", "decade")

@@ -61,7 +61,9 @@ def rating_history(title_readings: DataFrame) -> DataFrame:
     """
     rating = F.col("average_rating")
     edges = (
-        with_neighbours(title_readings, ["title_id"], ["dumped_at"], ["average_rating", "dumped_at"])
+        with_neighbours(
+            title_readings, ["title_id"], ["dumped_at"], ["average_rating", "dumped_at"]
+        )
         .select(
             "title_id",
             "dumped_at",

@@ -17,7 +17,9 @@ LINKING_WORDS = ["a", "an", "and", "based", "from", "of", "on", "upon"]
 
 # Words for the same work, in other wording or another language, without their accents.
 GLOSSARY = {
-    "script": ("screenplay", "teleplay", "scenario", "drehbuch", "guion", "sceneggiatura", "roteiro"),
+    "script": (
+        "screenplay", "teleplay", "scenario", "drehbuch", "guion", "sceneggiatura", "roteiro"
+    ),
     "story": ("histoire", "historia", "soggetto", "argumento"),
     "dialogue": ("dialog", "dialogs", "dialogues", "dialoge", "dialogos", "dialoghi"),
     "adapted": ("adaptation", "adaption", "adaptacion", "adattamento", "bearbeitung"),
@@ -41,7 +43,9 @@ _TYPO_WORD_LENGTHS = (3, 40)
 _SUBJECT = r'(?is)(?<=[\p{L}\p{Nd}])[\s:,]++(?:["“«(].*|(?<!based\s)(?:on|about|for)\s.*)'
 
 _ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", letter)) > 1
+    letter for letter in map(chr, range(0xC0, 0x250)) if len(
+        unicodedata.normalize("NFD", letter)
+    ) > 1
 )
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
@@ -66,7 +70,9 @@ def variant_groups(credits: DataFrame) -> DataFrame:
     groups = jobs.groupBy("group_key").agg(
         _most_credited("job_name").alias("preferred_name"), F.sum("credits").alias("group_credits")
     )
-    return lookup(jobs, groups, "group_key").select(*jobs.columns, "preferred_name", "group_credits")
+    return lookup(jobs, groups, "group_key").select(
+        *jobs.columns, "preferred_name", "group_credits"
+    )
 
 
 def merged_jobs(credits: DataFrame, glossary: Mapping[str, Sequence[str]] = GLOSSARY) -> DataFrame:
@@ -77,7 +83,9 @@ def merged_jobs(credits: DataFrame, glossary: Mapping[str, Sequence[str]] = GLOS
     job is called by its most credited phrase.
     """
     phrase = F.trim(F.regexp_replace("job_name", _SUBJECT, ""))
-    plain = F.translate(F.regexp_replace("phrase", r"(?<=\p{IsLatin})\p{M}+", ""), _ACCENTED, _UNACCENTED)
+    plain = F.translate(
+        F.regexp_replace("phrase", r"(?<=\p{IsLatin})\p{M}+", ""), _ACCENTED, _UNACCENTED
+    )
     tokens = words(F.regexp_replace(plain, r"(?i)\bco[- ]", "co"))
     jobs = materialize(
         _spellings(credits)
@@ -90,7 +98,9 @@ def merged_jobs(credits: DataFrame, glossary: Mapping[str, Sequence[str]] = GLOS
     )
     meant = materialize(
         lookup(jobs, _typos(jobs), "words").select(
-            "job_name", "credits", "phrase", F.sort_array(F.array_distinct(translated)).alias("work")
+            "job_name", "credits", "phrase", F.sort_array(F.array_distinct(translated)).alias(
+                "work"
+            )
         )
     )
     merged = (

@@ -10,6 +10,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.lists import each
 from tablemill.functions.text import null_if_missing
 from tablemill.operators.dimensions import number_by_frequency, number_by_name, with_key
 from tablemill.operators.integrity import Rules
@@ -123,20 +124,23 @@ class Model:
         if name not in RULES:
             raise KeyError(f"the model has no table {name!r}")
         rows = getattr(self, name)()
-        return rows.toDF(f"{LOOKUPS[name]}_id", f"{LOOKUPS[name]}_name") if name in LOOKUPS else rows
+        return rows.toDF(
+            f"{LOOKUPS[name]}_id", f"{LOOKUPS[name]}_name"
+        ) if name in LOOKUPS else rows
 
     # Titles
 
     @_once
     def genre(self) -> DataFrame:
-        return number_by_name(self.films.titles, F.explode("genres"))
+        return number_by_name(self.films.titles, each("genres"))
 
     @_once
     def title_type(self) -> DataFrame:
         return number_by_name(self.films.titles, F.col("title_type"))
 
     def title(self) -> DataFrame:
-        return with_key(self.films.titles, self.title_type(), F.col("title_type"), "type_id").select(
+        keyed = with_key(self.films.titles, self.title_type(), F.col("title_type"), "type_id")
+        return keyed.select(
             "title_id",
             "type_id",
             "primary_title",
@@ -148,7 +152,7 @@ class Model:
         )
 
     def title_genre(self) -> DataFrame:
-        listed = self.films.titles.select("title_id", F.explode("genres").alias("genre"))
+        listed = self.films.titles.select("title_id", each("genres").alias("genre"))
         return with_key(listed, self.genre(), F.col("genre"), "genre_id").drop("genre")
 
     def title_episode(self) -> DataFrame:
@@ -164,7 +168,7 @@ class Model:
 
     @_once
     def profession(self) -> DataFrame:
-        return number_by_frequency(self.films.people, F.explode("professions"))
+        return number_by_frequency(self.films.people, each("professions"))
 
     def person_profession(self) -> DataFrame:
         ranked = explode_ranked(
@@ -174,7 +178,7 @@ class Model:
         return keyed.select("person_id", "profession_id", "profession_rank")
 
     def person_title_known_for(self) -> DataFrame:
-        return self.films.people.select("person_id", F.explode("known_for").alias("title_id"))
+        return self.films.people.select("person_id", each("known_for").alias("title_id"))
 
     # Credits
 
@@ -187,7 +191,7 @@ class Model:
         return number_by_frequency(self.films.credits, F.col("job"))
 
     def principal_character(self) -> DataFrame:
-        name = F.explode("characters").alias("character_name")
+        name = each("characters").alias("character_name")
         return self.films.named_credits.select("title_id", "person_id", name).distinct()
 
     def title_principals(self) -> DataFrame:

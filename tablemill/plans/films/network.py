@@ -103,7 +103,9 @@ def _teams(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Two independent 64-bit digests of a set of titles, which need no list of those titles.
     digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "title_id")) for seed in (1, 2)}
     people = pairs.groupBy("person_id").agg(*(value.alias(name) for name, value in digests.items()))
-    teams = people.groupBy(*digests).agg(F.min("person_id").alias("team"), F.count("*").alias("size"))
+    teams = people.groupBy(*digests).agg(
+        F.min("person_id").alias("team"), F.count("*").alias("size")
+    )
     members = materialize(lookup(people, teams, list(digests)).drop(*digests))
     captains = members.where(F.col("person_id") == F.col("team"))
     return members, materialize(lookup(pairs, captains, "person_id", "inner").drop("person_id"))
@@ -122,7 +124,9 @@ class _CollaboratorSums:
         teams = team_titles.groupBy("team", "size").agg(F.count("*").alias("titles"))
         repeats = overlapping_pairs(team_titles.select("team", "title_id").toDF("owner", "item"))
         ends = "left_owner", "right_owner"
-        both_ways = repeats.select(F.stack(F.lit(2), *ends, *ends[::-1]).alias("team", "other"), "shared")
+        both_ways = repeats.select(
+            F.stack(F.lit(2), *ends, *ends[::-1]).alias("team", "other"), "shared"
+        )
 
         def pay(rows: DataFrame, is_title: bool, pool: str, weight: Column) -> DataFrame:
             return rows.select(team, F.lit(is_title), pool, weight).toDF(

@@ -33,7 +33,10 @@ def column_profile(lines: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("dump_name", "column_name")
         .agg(
             F.sum(copies).alias("line_count"),
-            *(F.sum(F.when(test, copies).otherwise(0)).alias(name) for name, test in counted.items()),
+            *(
+                F.sum(F.when(test, copies).otherwise(0)).alias(name)
+                for name, test in counted.items()
+            ),
             F.count(value).alias("distinct_count"),
             F.max(F.length(value)).cast("bigint").alias("max_length"),
         )

@@ -53,7 +53,9 @@ def _publish_table(spark: SparkSession, folder: str, target: str | None, name: s
     return _publish(spark, folder, target, name)[name]
 
 
-def _publish_lookups(spark: SparkSession, folder: str, target: str | None, *names: str) -> DataFrame:
+def _publish_lookups(
+    spark: SparkSession, folder: str, target: str | None, *names: str
+) -> DataFrame:
     tables = _publish(spark, folder, target, *names)
     return stack({name: rows.toDF("id", "name") for name, rows in tables.items()}, "dimension")
 
@@ -94,7 +96,9 @@ def dump_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 # Model tables
 
 
-def model_title_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def model_title_dimensions(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Replace the genre and title-type lookup tables, numbered by name."""
     return _publish_lookups(spark, folder, target, "genre", "title_type")
 
@@ -119,12 +123,16 @@ def model_profession(spark: SparkSession, folder: str, target: str | None = None
     return _publish_table(spark, folder, target, "profession")
 
 
-def model_person_profession(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def model_person_profession(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Replace the table of each person's ranked professions."""
     return _publish_table(spark, folder, target, "person_profession")
 
 
-def model_person_title_known_for(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def model_person_title_known_for(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Replace the bridge between people and the titles they are known for."""
     return _publish_table(spark, folder, target, "person_title_known_for")
 
@@ -139,17 +147,23 @@ def model_title_rating(spark: SparkSession, folder: str, target: str | None = No
     return _publish_table(spark, folder, target, "title_rating")
 
 
-def model_principal_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def model_principal_dimensions(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Replace the credit-category and job lookup tables, numbered from the commonest."""
     return _publish_lookups(spark, folder, target, "principal_category", "principal_job")
 
 
-def model_principal_character(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def model_principal_character(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Replace the table of who played which character in which title."""
     return _publish_table(spark, folder, target, "principal_character")
 
 
-def model_title_principals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def model_title_principals(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Replace the credit table, free of repeats and keyed by category and job."""
     return _publish_table(spark, folder, target, "title_principals")
 
@@ -201,7 +215,9 @@ def credit_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def legacy_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Where the old loader's lenient casts and cut crew lists give other values than the model."""
     staged = Films.from_tables(spark, folder).staged
-    return quality.legacy_differences(staged(TITLE_BASICS), staged(TITLE_RATINGS), staged(TITLE_CREW))
+    return quality.legacy_differences(
+        staged(TITLE_BASICS), staged(TITLE_RATINGS), staged(TITLE_CREW)
+    )
 
 
 def crew_credit_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablemill.functions import numbers
-from tablemill.functions.lists import distinct_elements, distinct_ids, is_present, json_strings, places
+from tablemill.functions.lists import (
+    distinct_elements,
+    distinct_ids,
+    is_present,
+    json_strings,
+    places,
+)
 from tablemill.functions.text import MISSING
 
 
@@ -65,6 +71,8 @@ class LegacyReaders(Readers):
     def crew(self, directors: Column, writers: Column) -> tuple[Column, Column]:
         """Both lists are cut to the length of the shorter."""
         lists = directors, writers
-        shorter = F.least(*(F.when(text != "", F.size(places(text))).otherwise(0) for text in lists))
+        shorter = F.least(
+            *(F.when(text != "", F.size(places(text))).otherwise(0) for text in lists)
+        )
         first, second = (distinct_ids(F.slice(places(text), 1, shorter)) for text in lists)
         return first, second

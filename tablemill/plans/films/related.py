@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.text import map_values
 from tablemill.operators.joins import lookup
 from tablemill.operators.ranking import top_per_key
 from tablemill.plans.films.model import crew_roles
 from tablemill.plans.films.views import Films
 from tablemill.sources.scratch import materialize
 
-# Kinds of traits and their weights. A shelf is a title type with an exact set of genres. Every
-# title has the last trait, so that each gets a full list.
+# Kinds of traits and their weights. A team is two people who follow each other when a title's
+# people are sorted by id, so titles with similar casts share teams. A shelf is a title type with
+# an exact set of genres. Every title has the last trait, so that each gets a full list.
 TRAIT_WEIGHTS = {
+    "team": 3.0,
     "person and shelf": 2.0,
     "person": 1.0,
     "shelf": 0.5,
@@ -31,7 +32,9 @@ APPEAL_WEIGHT = 0.25
 # A rating is drawn toward the overall mean as if that had this many votes.
 PRIOR_VOTES = 25
 
-_TRAIT = ["reason", "person_id", "label"]
+# A trait is its kind, a person, and a label: another person, or the hash of a shelf or genre.
+_TRAIT = ["kind", "person_id", "label"]
+_KINDS = list(TRAIT_WEIGHTS)
 
 
 def related_titles(films: Films, count: int = 10) -> DataFrame:
@@ -41,32 +44,30 @@ def related_titles(films: Films, count: int = 10) -> DataFrame:
         crew_roles(films.crew).drop("crew_role")
     )
     traits = materialize(_traits(titles, people.distinct()))
-    shared = traits.groupBy(*_TRAIT).count().where(F.col("count") > 1)
-    tie = map_values(F.col("reason"), TRAIT_WEIGHTS) * F.log(total / F.col("count"))
-    offers = (
-        top_per_key(traits, _TRAIT, [F.desc("appeal"), "title_id"], count + 1)
-        .join(shared, _TRAIT)
-        .select(
-            *_TRAIT,
-            F.col("title_id").alias("related_title_id"),
-            (tie + APPEAL_WEIGHT * F.col("appeal")).alias("score"),
-        )
+    offers = materialize(_offers(traits, total, count))
+    # One trait with a full list already fills all places, so nothing below its last offer matters.
+    full_lists = offers.where(F.size("offers") > count)
+    floors = (
+        lookup(traits, full_lists.select(*_TRAIT, "lowest"), _TRAIT, "inner")
+        .groupBy("title_id")
+        .agg(F.max("lowest").alias("floor"))
     )
     scored = (
-        lookup(traits.drop("appeal"), offers, _TRAIT, "inner")
-        .where(F.col("title_id") != F.col("related_title_id"))
+        lookup(lookup(traits, floors, "title_id"), offers, _TRAIT, "inner")
+        .select("title_id", "kind", "floor", F.inline("offers"))
+        .where("title_id != related_title_id AND (floor IS NULL OR score >= floor)")
         .groupBy("title_id", "related_title_id")
-        .agg(F.max(F.struct("score", "reason")).alias("best"))
+        .agg(F.max(F.struct("score", "kind")).alias("best"))
         .select("title_id", "related_title_id", "best.*")
     )
-    return top_per_key(scored, ["title_id"], [F.desc("score"), "related_title_id"], count).select(
-        "title_id", "place", "related_title_id", "score", "reason"
-    )
+    reason = F.get(F.lit(_KINDS), "kind").alias("reason")
+    best = top_per_key(scored, ["title_id"], [F.desc("score"), "related_title_id"], count)
+    return best.select("title_id", "place", "related_title_id", "score", reason)
 
 
 def _appealing_titles(films: Films) -> tuple[DataFrame, int]:
     """The titles with their `shelf` and `appeal`, and how many there are."""
-    shelf = F.to_json(F.struct("title_type", F.sort_array("genres")))
+    shelf = F.xxhash64(F.isnull("title_type"), "title_type", F.sort_array("genres"))
     rating = F.when(F.col("average_rating").between(1, 10), F.col("average_rating"))
     titles = materialize(
         films.titles.join(films.ratings, "title_id", "left").select(
@@ -80,19 +81,38 @@ def _appealing_titles(films: Films) -> tuple[DataFrame, int]:
 
 
 def _traits(titles: DataFrame, people: DataFrame) -> DataFrame:
-    """One row per title and trait. The parts of a trait that its kind does not use are blank."""
-    nobody, no_label = F.lit(0).cast("bigint"), F.lit("")
+    """One row per title and trait, with the title's `appeal`."""
+    unused = F.lit(0).cast("bigint")
 
-    def trait(reason: str, person: Column, label: Column) -> Column:
-        return F.struct(*(part.alias(name) for part, name in zip((F.lit(reason), person, label), _TRAIT)))
+    def trait(kind: str, person: Column = unused, label: Column = unused) -> Column:
+        parts = F.lit(_KINDS.index(kind)), person, label
+        return F.struct(*(part.alias(name) for part, name in zip(parts, _TRAIT)))
 
     person, shelf = F.col("person_id"), F.col("shelf")
-    personal = F.array(trait("person and shelf", person, shelf), trait("person", person, no_label))
+    team = trait("team", person, F.col("following.person_id"))
+    personal = F.array(team, trait("person and shelf", person, shelf), trait("person", person))
     general = F.concat(
-        F.array(trait("shelf", nobody, shelf), trait("well rated", nobody, no_label)),
-        F.transform("genres", lambda genre: trait("genre", nobody, genre)),
+        F.array(trait("shelf", label=shelf), trait("well rated")),
+        F.transform("genres", lambda genre: trait("genre", label=F.xxhash64(genre))),
+    )
+    cast = with_neighbours(people, ["title_id"], ["person_id"], ["person_id"])
+    return (
+        lookup(cast, titles, "title_id", "inner")
+        .select("title_id", "appeal", F.inline(personal))
+        .dropna(subset="label")
+        .unionByName(titles.select("title_id", "appeal", F.inline(general)))
     )
-    cast = lookup(people, titles, "title_id", "inner")
-    return cast.select("title_id", "appeal", F.inline(personal)).unionByName(
-        titles.select("title_id", "appeal", F.inline(general))
+
+
+def _offers(traits: DataFrame, total: int, count: int) -> DataFrame:
+    """Each shared trait's best titles with their scores; one more than `count`, for the asker."""
+    shared = traits.groupBy(*_TRAIT).count().where(F.col("count") > 1)
+    tie = F.get(F.lit(list(TRAIT_WEIGHTS.values())), "kind") * F.log(total / F.col("count"))
+    score = tie + APPEAL_WEIGHT * F.col("appeal")
+    offer = F.struct(F.col("title_id").alias("related_title_id"), score.alias("score"))
+    return (
+        top_per_key(traits, _TRAIT, [F.desc("appeal"), "title_id"], count + 1)
+        .join(shared, _TRAIT)
+        .groupBy(*_TRAIT)
+        .agg(F.collect_list(offer).alias("offers"), F.min(score).alias("lowest"))
     )

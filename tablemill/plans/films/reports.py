@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.dates import decade
+from tablemill.functions.lists import each
 from tablemill.operators.joins import lookup
 from tablemill.operators.ordering import with_neighbours
 from tablemill.operators.overlap import overlapping_pairs
@@ -47,7 +48,7 @@ def top_titles_per_genre(films: Films, count: int = 10, min_votes: int = 100) ->
     contenders = (
         films.titles.dropna(subset="title_type")
         .join(rated, "title_id")
-        .withColumn("genre", F.explode("genres"))
+        .withColumn("genre", each("genres"))
     )
     order = [F.desc("average_rating"), F.desc("number_of_votes"), "title_id"]
     return top_per_key(contenders, ["genre", "title_type"], order, count).select(
@@ -156,7 +157,7 @@ def person_careers(films: Films) -> DataFrame:
 def director_cast_pairs(films: Films, min_titles: int = 3) -> DataFrame:
     """Directors and performers who share at least `min_titles` titles, and how those are rated."""
     values = films.ratings.select("title_id", "average_rating").toDF("item", "value")
-    directors = films.crew.select(F.explode("directors"), "title_id").toDF("owner", "item")
+    directors = films.crew.select(each("directors"), "title_id").toDF("owner", "item")
     performers = (
         films.named_credits.where(F.col("category").isin(*PERFORMERS))
         .select(F.col("person_id").alias("owner"), F.col("title_id").alias("item"))

@@ -18,7 +18,7 @@ from tablemill.concurrency import in_parallel
 from tablemill.functions.numbers import prefixed_id, whole_number
 from tablemill.operators.joins import lookup
 from tablemill.operators.ranking import first_per_key
-from tablemill.operators.reshape import stack
+from tablemill.operators.reshape import stack, with_computed
 from tablemill.sources import scratch
 from tablemill.sources.files import Location
 from tablemill.sources.store import Release, TableStore
@@ -156,7 +156,7 @@ def check_lines(lines: DataFrame, dump: Dump) -> DataFrame:
     reason = F.when(F.col(dump.key[0]).isNull() | F.col(dump.key[-1]).isNull(), "bad_key")
     if dump.flag:
         reason = reason.when(~F.col(dump.flag).isin("0", "1"), "bad_flag")
-    keyed = lines.withColumns({key: read(F.col(field)) for key, field, read in readers})
+    keyed = with_computed(lines, **{key: read(F.col(field)) for key, field, read in readers})
     return keyed.withColumn("reason", reason)
 
 

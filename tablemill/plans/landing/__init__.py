@@ -1 +1 @@
-"""Landed CSV files of unknown shape: detecting it, loading typed rows and setting bad ones aside."""
+"""Landed CSV files of unknown shape: profiling, the typed load and its quarantine."""

@@ -18,6 +18,7 @@ from tablemill.plans.landing.layouts import INTEGER, REAL, TEXT, detect_layouts
 from tablemill.plans.landing.records import split_records
 from tablemill.sources.lines import read_lines
 from tablemill.sources.scratch import materialize
+from tablemill.sources.store import Draft
 from tablemill.sources.tables import read_table
 
 FILES_SCHEMA = "file_id bigint, file_path string, target_name string, landed_at timestamp"
@@ -25,6 +26,12 @@ LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 DEFAULT_TABLE = "MY_DATA"
 
+TYPED_ROWS, ERROR_ROWS = "typed_rows", "error_rows"
+
+# The columns that head every stored row, and the one that ends a rejected row.
+LINEAGE = ["Source_Row_ID", "Date_Loaded"]
+MESSAGE = "Error_Message"
+
 # The field of a stored value that holds a cell of each column type.
 VALUE_FIELDS = {INTEGER: "integer_value", REAL: "real_value", TEXT: "text_value"}
 
@@ -122,7 +129,9 @@ class Delivery:
         source_row_id = F.col("record_no") - F.col("has_header").cast("int")
         return (
             lookup(self.records, self.files, "file_id", "inner")
-            .withColumns({"source_row_id": source_row_id, "cells": F.slice(padded, 1, F.size("names"))})
+            .withColumns(
+                {"source_row_id": source_row_id, "cells": F.slice(padded, 1, F.size("names"))}
+            )
             .where(F.col("source_row_id") > 0)
         )
 
@@ -169,22 +178,8 @@ def fits() -> Column:
     return F.size("faults") == 0
 
 
-def _lineage() -> list[Column | str]:
-    return [
-        F.col("source_row_id").alias("Source_Row_ID"),
-        F.col("date_loaded").alias("Date_Loaded"),
-        "table_name",
-        "file_id",
-    ]
-
-
-def typed_rows(checked: DataFrame) -> DataFrame:
-    """The fitting records as they are stored: lineage, then the typed `values`."""
-    return checked.where(fits()).select(*_lineage(), "values")
-
-
-def error_rows(checked: DataFrame) -> DataFrame:
-    """The other records as they are stored: lineage, raw `cells`, `faults` and a message."""
+def error_columns() -> dict[str, Column]:
+    """For a checked record that does not fit: its raw `cells`, described `faults` and a message."""
 
     def describe(column_no: Column) -> Column:
         return F.struct(
@@ -198,6 +193,23 @@ def error_rows(checked: DataFrame) -> DataFrame:
         parts = fault["column_name"], fault["bad_value"], fault["expected_type"]
         return F.format_string("%s: '%s' is not %s", *parts)
 
-    described = checked.where(~fits()).withColumn("faults", F.transform("faults", describe))
-    message = F.array_join(F.transform("faults", sentence), "; ")
-    return described.select(*_lineage(), "cells", "faults", message.alias("Error_Message"))
+    faults = F.transform("faults", describe)
+    message = F.array_join(F.transform(faults, sentence), "; ")
+    columns = {"cells": F.col("cells"), "faults": faults, MESSAGE: message}
+    return {name: F.when(~fits(), value) for name, value in columns.items()}
+
+
+def store_rows(draft: Draft, checked: DataFrame, append: bool = False) -> None:
+    """Write the fitting records' typed `values`, and the others' `error_columns`, with lineage."""
+    errors = error_columns()
+    lineage = [*LINEAGE, "table_name", "file_id"]
+    rows = checked.withColumns({"values": F.when(fits(), F.col("values")), **errors}).select(
+        *(F.col(name.lower()).alias(name) for name in lineage), "values", *errors
+    )
+    draft.route(
+        rows,
+        F.when(F.isnull(MESSAGE), TYPED_ROWS).otherwise(ERROR_ROWS),
+        {TYPED_ROWS: [*lineage, "values"], ERROR_ROWS: [*lineage, *errors]},
+        order=["file_id", "Source_Row_ID"],
+        append=append,
+    )

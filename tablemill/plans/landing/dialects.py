@@ -35,7 +35,9 @@ def detect_dialects(files: DataFrame, lines: DataFrame) -> DataFrame:
     winner = F.get(F.lit(DELIMITERS), F.array_position(scores, F.array_max(scores)).cast("int") - 1)
     delimiter = declared_or(files, "field_delimiter", F.coalesce(winner, F.lit(DELIMITERS[0])))
     return rows.select(
-        "file_id", delimiter.alias("field_delimiter"), F.col("quote").alias("quote_mark"), "sample_end"
+        "file_id", delimiter.alias("field_delimiter"), F.col("quote").alias(
+            "quote_mark"
+        ), "sample_end"
     )
 
 
@@ -49,9 +51,13 @@ def _outside_quotes(line: Column) -> Column:
 
 
 def _counts_per_line(candidate: Column) -> Column:
-    return F.transform("unquoted", lambda line: F.length(line) - F.length(F.replace(line, candidate)))
+    return F.transform(
+        "unquoted", lambda line: F.length(line) - F.length(F.replace(line, candidate))
+    )
 
 
 def _consistency(counts: Column) -> Column:
     """A real delimiter occurs often, and equally often in many lines."""
-    return F.array_max(F.transform(counts, lambda n: n * F.size(F.filter(counts, lambda m: m == n))))
+    return F.array_max(
+        F.transform(counts, lambda n: n * F.size(F.filter(counts, lambda m: m == n)))
+    )

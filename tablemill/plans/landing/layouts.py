@@ -48,16 +48,22 @@ def detect_layouts(files: DataFrame, records: DataFrame, zero_is_text: bool = Fa
     rows = with_computed(rows, first=F.coalesce(F.get("head", 0)["cells"], F.array()))
     rows = with_computed(rows, witnesses=F.filter("head", _is_witness)["cells"])
     balance = F.aggregate(F.transform("first", _header_vote), F.lit(0), lambda a, b: a + b)
-    rows = with_computed(rows, header_rows=declared_or(files, "has_header", balance > 0).cast("int"))
+    rows = with_computed(
+        rows, header_rows=declared_or(files, "has_header", balance > 0).cast("int")
+    )
     header_rows = F.col("header_rows")
     raw_names = F.transform("first", lambda cell: F.when(header_rows == 1, cell))
     rows = with_computed(
         rows,
         plain_names=F.transform(raw_names, _plain_name),
-        voters=F.filter("head", lambda record: is_sampled(record["record_no"] - header_rows))["cells"],
+        voters=F.filter(
+            "head", lambda record: is_sampled(record["record_no"] - header_rows)
+        )["cells"],
     )
     ballots = F.transform(
-        "first", lambda _, n: F.transform("voters", lambda cells: cell_type(F.get(cells, n), zero_is_text))
+        "first", lambda _, n: F.transform(
+            "voters", lambda cells: cell_type(F.get(cells, n), zero_is_text)
+        )
     )
     return with_computed(rows, elected=F.transform(ballots, _plurality)).select(
         *files.drop("has_header", "sample_end").columns,

@@ -30,6 +30,8 @@ MEASURES = [name for kind, name in PRICE_COLUMNS.values() if kind != TEXT]
 PRICES, PRICE_ERRORS = "prices", "prices_error"
 UNDATED, APPLIED_FILES = "undated_prices", "applied_files"
 
+_LINEAGE = ["file_id", "source_row_id", "date_loaded"]
+
 
 def checked_prices(landed: Delivery) -> DataFrame:
     """The records of the price files, checked against the declared types."""
@@ -38,21 +40,30 @@ def checked_prices(landed: Delivery) -> DataFrame:
     return landed.only(price_files).with_types(types).checked_records()
 
 
+def _typed_columns() -> dict[str, Column]:
+    return {
+        name: F.when(delivery.fits(), F.get("values", index)[VALUE_FIELDS[kind]])
+        for index, (kind, name) in enumerate(PRICE_COLUMNS.values())
+    }
+
+
 def price_rows(checked: DataFrame) -> DataFrame:
     """The fitting price records as typed columns, with lineage, their series and landing time."""
-    values = (
-        F.get("values", index)[VALUE_FIELDS[kind]].alias(name)
-        for index, (kind, name) in enumerate(PRICE_COLUMNS.values())
-    )
-    return checked.where(delivery.fits()).select(
-        "file_id", "source_row_id", "date_loaded", *values, "table_name", "landed_at"
-    )
+    typed = _typed_columns()
+    fitting = checked.where(delivery.fits()).withColumns(typed)
+    return fitting.select(*_LINEAGE, *typed, "table_name", "landed_at")
 
 
 def load_prices(landed: Delivery, store: TableStore) -> Release:
     """Replace the typed price table and its error table, together."""
-    checked = checked_prices(landed)
-    return store.replace({PRICES: price_rows(checked), PRICE_ERRORS: delivery.error_rows(checked)})
+    typed, errors = _typed_columns(), delivery.error_columns()
+    with store.change() as draft:
+        draft.route(
+            checked_prices(landed).withColumns(typed | errors).select(*_LINEAGE, *typed, *errors),
+            F.when(F.isnull(delivery.MESSAGE), PRICES).otherwise(PRICE_ERRORS),
+            {PRICES: [*_LINEAGE, *typed], PRICE_ERRORS: [*_LINEAGE, *errors]},
+        )
+    return draft
 
 
 def _latest_per_day(rows: DataFrame) -> DataFrame:

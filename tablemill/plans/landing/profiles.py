@@ -70,7 +70,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
     drift = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("retyped")
     return (
-        with_neighbours(delivered, ["table_name"], ["landed_at", "file_id"], ["file_id", "names", "types"])
+        with_neighbours(
+            delivered, ["table_name"], ["landed_at", "file_id"], ["file_id", "names", "types"]
+        )
         .withColumn("column_name", F.explode(F.array_union("previous.names", "names")))
         .where(~old.eqNullSafe(new))
         .select(

@@ -44,7 +44,9 @@ def csv_header_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """A table-ready name for every column, from the header or by position."""
-    return _landed(spark, folder).columns().select("file_id", "column_no", "raw_name", "column_name")
+    return _landed(spark, folder).columns().select(
+        "file_id", "column_no", "raw_name", "column_name"
+    )
 
 
 def csv_systematic_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,19 +84,17 @@ def csv_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the records that break their file's types, and list each one's leftmost fault."""
-    rejected = delivery.error_rows(_landed(spark, folder).checked_records())
+    rejected = _landed(spark, folder).checked_records().where(~delivery.fits())
+    errors = delivery.error_columns()
+    stored = rejected.withColumns(errors).select("file_id", "source_row_id", "date_loaded", *errors)
+    release = store_at(spark, target).replace({"quarantine": stored})
     leftmost = F.get("faults", 0)
-    return (
-        store_at(spark, target)
-        .replace({"quarantine": rejected})
-        .read("quarantine")
-        .select(
-            "file_id",
-            F.col("Source_Row_ID").alias("source_row_id"),
-            F.size("faults").cast("bigint").alias("bad_cells"),
-            *(leftmost[name].alias(name) for name in ("column_no", "bad_value", "expected_type")),
-            F.col("Error_Message").alias("error_message"),
-        )
+    return release.read("quarantine").select(
+        "file_id",
+        "source_row_id",
+        F.size("faults").cast("bigint").alias("bad_cells"),
+        *(leftmost[name].alias(name) for name in ("column_no", "bad_value", "expected_type")),
+        F.col(delivery.MESSAGE).alias("error_message"),
     )
 
 
@@ -131,8 +131,7 @@ def approx_csv_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_table_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace the typed price table and its error table, and return the former."""
-    release = prices.load_prices(_landed(spark, folder), store_at(spark, target))
-    return release.read(prices.PRICES).drop("table_name", "landed_at")
+    return prices.load_prices(_landed(spark, folder), store_at(spark, target)).read(prices.PRICES)
 
 
 def price_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablemill.operators.joins import lookup
+from tablemill.operators.reshape import with_computed
 from tablemill.sources.scratch import materialize
 
 # A chunk spans 2**14 line numbers.
@@ -20,11 +21,11 @@ CHUNK_BITS = 14
 # A quote that stays open for this long is taken for a stray one.
 MAX_RECORD_BYTES = 128 * 2**20
 
-# Patterns with the delimiter as the first format argument and the quote mark as the second. A
-# quote mark opens a cell only at its start, so one in the middle of a cell does no harm.
-_OPENED = r"%2$s(?:[^%2$s]++|%2$s%2$s)*+"
-_ENDS_INSIDE = rf"\A(?:(?:{_OPENED}%2$s|(?!%2$s))[^%1$s]*+%1$s)*+{_OPENED}\z"
-_CELL = rf"((?:{_OPENED}%2$s)?[^%1$s]*+)%1$s"
+# In these patterns, D stands for the delimiter and Q for the quote mark; neither may be a letter
+# or a digit. A quote mark opens a cell only at its start, so one in the middle does no harm.
+_OPENED = "Q(?:[^Q]++|QQ)*+"
+_ENDS_INSIDE = rf"\A(?:(?:{_OPENED}Q|(?!Q))[^D]*+D)*+{_OPENED}\z"
+_CELL = f"((?:{_OPENED}Q)?[^D]*+)D"
 
 _CHUNK = ["file_id", "chunk"]
 _DIALECT = ["field_delimiter", "quote_mark"]
@@ -52,13 +53,13 @@ def split_records(
     record_no = F.when(by_line, F.col("filled_offset") + F.col("filled_so_far")).otherwise(
         F.col("record_offset") + _settled("ends_so_far") + _settled("after")
     )
-    numbered = placed.withColumn("record_no", record_no)
-    whole = numbered.where(is_whole & (F.col("line_text") != "")).select(
+    numbered = with_computed(placed, record_no=record_no, is_whole=is_whole)
+    whole = numbered.where("is_whole AND line_text != ''").select(
         "file_id", *_DIALECT, "record_no", "line_no", "line_text"
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     joined = (
-        numbered.where(~is_whole)
+        numbered.where("NOT is_whole")
         .groupBy("file_id", *_DIALECT, "record_no")
         .agg(F.min("line_no"), F.array_join(in_order["line_text"], "\n"))
     )
@@ -72,8 +73,8 @@ def split_records(
 
 
 def _pattern(template: str) -> Column:
-    marks = (F.format_string(r"\x{%x}", F.ascii(mark)) for mark in _DIALECT)
-    return F.format_string(template, *marks)
+    escaped = F.lit(template.replace("D", r"\D").replace("Q", r"\Q"))
+    return F.replace(F.replace(escaped, F.lit("D"), "field_delimiter"), F.lit("Q"), "quote_mark")
 
 
 def _cells(text: Column) -> Column:
@@ -85,7 +86,7 @@ def _cells(text: Column) -> Column:
         return F.when(is_quoted, F.replace(inner, F.concat(quote, quote), quote)).otherwise(cell)
 
     written = F.regexp_extract_all(F.concat(text, delimiter), _pattern(_CELL), 1)
-    plain = F.split(text, F.concat(F.lit("\\"), delimiter))
+    plain = F.split(text, _pattern("D"))
     return F.when(text.contains(quote), F.transform(written, value)).otherwise(plain)
 
 

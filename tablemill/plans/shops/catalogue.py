@@ -18,7 +18,9 @@ from tablemill.sources.csv_sink import write_csv
 from tablemill.sources.lines import read_lines
 from tablemill.sources.store import Release, TableStore
 
-COLUMNS = ["title", "image_url", "rating", "upc", "price", "inventory", "category", "url", "description"]
+COLUMNS = [
+    "title", "image_url", "rating", "upc", "price", "inventory", "category", "url", "description"
+]
 DESCRIPTION_LENGTH = 200
 
 CATALOGUE, CATALOGUE_CSV = "catalogue", "catalogue_csv"
@@ -39,7 +41,9 @@ class Shops:
         parsed = scratch.materialize(
             picked.select("url", *listings.navigation_columns(), book.alias("book"))
         )
-        return cls(listings.listed_items(parsed), parsed.dropna(subset="book").select("url", "book.*"))
+        return cls(
+            listings.listed_items(parsed), parsed.dropna(subset="book").select("url", "book.*")
+        )
 
 
 def catalogue(shops: Shops) -> DataFrame:

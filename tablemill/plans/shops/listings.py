@@ -26,7 +26,7 @@ NAVIGATION = {
 
 
 def navigation_columns() -> list[Column]:
-    """From the `NAVIGATION` picks: a home page's `categories`, and any page's `items` and `next`."""
+    """From the `NAVIGATION` picks: a home page's `categories`, any page's `items` and `next`."""
     categories = F.filter("links", lambda element: element["link"].contains(LISTING_PATH))
     return [
         F.when(is_home_page(F.col("url")), categories).alias("categories"),

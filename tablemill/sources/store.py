@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablemill.concurrency import in_parallel
@@ -88,12 +88,37 @@ class Draft(Release):
         """Make the table consist of the parts in `keep` and of `rows`."""
         target = self.folder / name
         writer(rows, target.path)
-        part = Part(target.path.removeprefix(f"{self.root.path}/"), target.size())
-        self.tables[name] = Table(rows.schema.jsonValue(), [*keep, part])
+        self._register(name, rows, target, keep)
 
     def append(self, name: str, rows: DataFrame) -> None:
         self.replace(name, rows, keep=self.parts(name))
 
+    def route(
+        self,
+        rows: DataFrame,
+        table: Column,
+        columns: Mapping[str, Sequence[str]],
+        order: Sequence[str] = (),
+        append: bool = False,
+    ) -> None:
+        """Write several tables in one pass, each row to the `table` that it names.
+
+        `columns` lists each table's columns. A row should hold nulls in all the others. Each
+        file is sorted by `order`, so that Parquet's statistics let a reader skip most of it.
+        """
+        target = self.folder / "+".join(columns)
+        routed = rows.withColumn("_table", table).sortWithinPartitions("_table", *order)
+        routed.write.partitionBy("_table").parquet(target.path)
+        for name, own in columns.items():
+            part = target / f"_table={name}"
+            if not part.exists():
+                _write_parquet(rows.limit(0), part.path)
+            self._register(name, rows.select(*own), part, self.parts(name) if append else [])
+
+    def _register(self, name: str, rows: DataFrame, at: Location, keep: Sequence[Part]) -> None:
+        part = Part(at.path.removeprefix(f"{self.root.path}/"), at.size())
+        self.tables[name] = Table(rows.schema.jsonValue(), [*keep, part])
+
 
 class TableStore:
     """A folder of published tables."""

@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablemill.concurrency import in_parallel
 from tablemill.operators.joins import lookup
 from tablemill.operators.ranking import first_per_key
 from tablemill.operators.reshape import stack
 from tablemill.plans.landing import delivery
-from tablemill.plans.landing.delivery import Delivery
-from tablemill.plans.landing.load import by_file
+from tablemill.plans.landing.delivery import ERROR_ROWS, TYPED_ROWS, Delivery
 from tablemill.sources.scratch import materialize
 from tablemill.sources.store import Draft, Release, TableStore
 from tablemill.streaming.runner import Arrivals
 
-FILES, TYPED_ROWS, ERROR_ROWS = "appended_files", "appended_rows", "appended_errors"
+FILES = "loaded_files"
 
 
 def append_files(
@@ -37,13 +34,8 @@ def append_files(
             announced = announced.join(draft.read(FILES), "file_id", "left_anti")
         files = materialize(first_per_key(announced, ["file_id"], ["landed_at"]))
         landed = Delivery.profile(files, lookup(read_lines(), files, "file_id", "left_semi"))
-        checked = landed.checked_records()
-        tables = {
-            TYPED_ROWS: by_file(delivery.typed_rows(checked)),
-            ERROR_ROWS: by_file(delivery.error_rows(checked)),
-            FILES: landed.files,
-        }
-        in_parallel(store.spark, {name: partial(draft.append, name, tables[name]) for name in tables})
+        delivery.store_rows(draft, landed.checked_records(), append=True)
+        draft.append(FILES, landed.files)
 
     announcements = arrivals.read(store.spark, delivery.FILES_SCHEMA)
     return arrivals.publish("append_files", announcements, store, apply)

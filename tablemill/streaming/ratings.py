@@ -80,7 +80,9 @@ def track_genre_days(arrivals: Arrivals, store: TableStore, titles: DataFrame) -
             F.sum(F.when(~is_late, F.col("average_rating"))).alias("rating_total"),
         )
         known = lookup(per_title, genres, "title_id", "inner")
-        GENRE_DAYS.upsert(draft, known.select("dump_date", F.explode("genres").alias("genre"), *_TOTALS))
+        GENRE_DAYS.upsert(
+            draft, known.select("dump_date", F.explode("genres").alias("genre"), *_TOTALS)
+        )
 
     usable = feed.usable_lines(arrivals.read(store.spark, feed.FEED_SCHEMA))
     return arrivals.publish("genre_days", usable.dropDuplicates(["feed_id"]), store, apply)
@@ -106,7 +108,9 @@ def flag_vote_surges(arrivals: Arrivals, store: TableStore) -> StreamingQuery:
         steps = feed.vote_steps(feed.readings(stored))
         for end in ("dumped_at", "previous_dumped_at"):
             ends = arrived.select(*_READING, F.lit(True)).toDF("title_id", end, f"{end}_arrived")
-            steps = steps.join(ends, ["title_id", end], "left").select(*steps.columns, f"{end}_arrived")
+            steps = steps.join(ends, ["title_id", end], "left").select(
+                *steps.columns, f"{end}_arrived"
+            )
         changed = steps.where("dumped_at_arrived OR previous_dumped_at_arrived").drop(
             "dumped_at_arrived", "previous_dumped_at_arrived"
         )

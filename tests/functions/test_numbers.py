@@ -66,7 +66,9 @@ def test_readers_agree_with_exact_arithmetic(spark, reader, model, ansi):
 def test_absurd_exponents_cost_nothing(spark):
     texts = spark.createDataFrame([("1e-999999999",), ("1e99999999999999999999",)], "text string")
     readers = numbers.integral_number, numbers.rounded_number
-    assert_rows(texts.select(*(read(F.col("text")) for read in readers)), [(None, 0.0), (None, None)])
+    assert_rows(
+        texts.select(*(read(F.col("text")) for read in readers)), [(None, 0.0), (None, None)]
+    )
 
 
 def test_lenient_casts_read_the_leading_number(spark):

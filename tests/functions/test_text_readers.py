@@ -52,7 +52,9 @@ CASES = {
         {"02/01/2024": date(2024, 2, 1), "13/01/2024": None},
     ),
     "host": (urls.host, {"http://a.example:80?x/y": "a.example:80", "https://é x/": "é x"}),
-    "is_home_page": (urls.is_home_page, {"http://a/": True, "http://a": False, "http://a/?": False}),
+    "is_home_page": (
+        urls.is_home_page, {"http://a/": True, "http://a": False, "http://a/?": False}
+    ),
     "file_name": (urls.file_name, {"http://a/b/c.gz?d/e#f": "c.gz", "http://a.gz": ""}),
 }
 

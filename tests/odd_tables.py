@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All of it, the damage included, is made up for the tests."""
+"""Small input tables of edge cases. All of it, the damage included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -145,7 +145,8 @@ CSV_FILES = [
     (
         "fund daily",
         0,
-        PRICES + "2024-01-30,1,2,0.5,1.5,1.5,310.0\n2024-01-31,null,2,1,NULL,0,9223372036854775807\n"
+        PRICES + "2024-01-30,1,2,0.5,1.5,1.5,310.0\n"
+        "2024-01-31,null,2,1,NULL,0,9223372036854775807\n"
         '2024-02-01,1,"127,26",1,1,1,5\n2024-02-30,1,1,1,1,1,1\n2024-02-02,1,1,1,1,3,Low Volume\n'
         "2024-02-05,1,1,1,1,2,1\n2024-02-05,2,2,2,2,4,2",
     ),
@@ -170,7 +171,8 @@ def listing(*items: str, more: str | None = None) -> str:
 def book(title: str, upc: str, price: str, stock: str = "In stock (3)", stars: str = "Two") -> str:
     return (
         '<script>"<h1>no</h1>"</script><!-- <h1>no</h1> --><p class="star-rating Five"></p>'
-        '<img src=logo.png><div id="product_gallery"><div><img src="../m/1.jpg?a=1&amp;b"></div></div>'
+        '<img src=logo.png><div id="product_gallery">'
+        '<div><img src="../m/1.jpg?a=1&amp;b"></div></div>'
         f'<div class="half product_main"><h1>{title}</h1><p class="star-rating {stars}"></p></div>'
         f'<div id="product_description"><h2>About</h2></div> text <p> {title}, {"long é " * 40}</p>'
         f"<table><tr><td>before</td><th>UPC</th><th>x</th><td><b>{upc}</b></td></tr>"
@@ -202,7 +204,12 @@ FETCHES = [
     (f"{SHOP}c/one.html", 1, 200, book("Same offer", "u3", "£9.00")),
     (f"{SHOP}c/two.html", 0, 200, book("Tie", "u1", "£5.00")),
     (f"{SHOP}c/two.html", 0, 200, book(" Two <i>2</i> ", "u1", "€7.25", "1234567 left", "Six")),
-    (f"{SHOP}c/bare.html", 0, 200, "<div class=product_main><table><tr><th>UPC</th></tr><td>x</td>"),
+    (
+        f"{SHOP}c/bare.html",
+        0,
+        200,
+        "<div class=product_main><table><tr><th>UPC</th></tr><td>x</td>",
+    ),
     (f"{SHOP}c/failed.html", 0, 404, "Not found"),
     (f"{SHOP}c/failed.html", 1 / 48, None, None),
     ("http://other.example/unlinked.html", 0, 200, book("Copy", "u3", "£3.00", "Sold out")),

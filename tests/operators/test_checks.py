@@ -43,7 +43,9 @@ def test_an_id_must_be_in_its_own_parent_table(spark):
 
 def test_a_row_that_leaves_and_returns_counts_both_revisions(spark):
     def merged(stored, *snapshot):
-        return snapshots.merge_snapshot(stored, spark.createDataFrame(snapshot, "k int, v string"), ["k"])
+        return snapshots.merge_snapshot(
+            stored, spark.createDataFrame(snapshot, "k int, v string"), ["k"]
+        )
 
     first = merged(None, (1, None), (2, "b"))
     gone = merged(merged(first, (2, "b")), (2, "b"))

@@ -56,7 +56,9 @@ def test_overlaps_between_two_families_of_sets(spark):
 
 def test_an_item_that_everyone_has_makes_no_pairs(spark):
     # Pairing the owners of item -1 would take five billion rows.
-    everyone = spark.range(100_000).selectExpr("id AS owner", "explode(array(-1, id DIV 2)) AS item")
+    everyone = spark.range(100_000).selectExpr(
+        "id AS owner", "explode(array(-1, id DIV 2)) AS item"
+    )
     assert overlap.overlapping_pairs(everyone).count() == 50_000
 
 
@@ -70,7 +72,9 @@ def test_components_of_chains_hubs_and_loners(spark):
     ]
     nodes = {9999, *(node for edge in edges for node in edge)}
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "3"}):
-        frames = spark.createDataFrame(zip(nodes), "node bigint"), spark.createDataFrame(edges, EDGES)
+        frames = spark.createDataFrame(zip(nodes), "node bigint"), spark.createDataFrame(
+            edges, EDGES
+        )
         led = rows(connected_components(*frames))
     found = defaultdict(set)
     for node, leader in led:
@@ -83,9 +87,13 @@ def test_chains_end_at_a_dead_end_or_before_a_repeat(spark):
     links = {n: n + 1 for n in range(300)} | {500: 501, 501: 502, 502: 501, 600: 600}
     starts = [0, 285, 500, 502, 600, 700]
     walked = traversal.follow_chains(
-        spark.createDataFrame(zip(starts), "start bigint"), spark.createDataFrame(links.items(), EDGES)
+        spark.createDataFrame(zip(starts), "start bigint"), spark.createDataFrame(
+            links.items(), EDGES
+        )
+    )
+    assert_rows(
+        walked, [(s, *stop) for s in starts for stop in distances([s], links.items()).items()]
     )
-    assert_rows(walked, [(s, *stop) for s in starts for stop in distances([s], links.items()).items()])
 
 
 @pytest.mark.parametrize("two_way", [False, True])
@@ -106,5 +114,7 @@ def test_distances_through_a_dense_middle_and_along_a_chain(spark, monkeypatch,
 def test_distances_when_an_unreachable_hub_forbids_longer_strides(spark):
     hub = [edge for n in range(100, 140) for edge in ((99, n), (n, 99))]
     edges = hub + [(n, n + 1) for n in range(18)]
-    found = traversal.hop_distances(spark.range(1).toDF("node"), spark.createDataFrame(edges, EDGES))
+    found = traversal.hop_distances(
+        spark.range(1).toDF("node"), spark.createDataFrame(edges, EDGES)
+    )
     assert_rows(found, distances([0], edges).items())

@@ -18,7 +18,9 @@ SKEW_AT_TEST_SIZE = AS_IF_LARGE | {
 
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("v"))
+    return spark.range(60_000, numPartitions=8).select(
+        key.alias("key"), F.xxhash64("id").alias("v")
+    )
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys):

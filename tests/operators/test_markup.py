@@ -43,7 +43,9 @@ def test_a_base_needs_scheme_and_host(base):
 
 def texts(spark, html, match):
     page = spark.createDataFrame([(BASE, html)], "url string, html string")
-    return pick_elements(page, {"found": Pick(match, text=True)}).select(F.col("found.text")).first()[0]
+    return pick_elements(page, {"found": Pick(match, text=True)}).select(
+        F.col("found.text")
+    ).first()[0]
 
 
 def test_omitted_end_tags_are_implied(spark):

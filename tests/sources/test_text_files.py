@@ -25,7 +25,9 @@ def test_lines_are_numbered_across_blocks_and_line_ends(spark, tmp_path):
 def test_a_dump_survives_the_trip_through_several_gzip_files(spark, tmp_path):
     values = [(a, b) for a in AWKWARD for b in AWKWARD]
     lines = spark.createDataFrame(
-        [(10 * n, *pair) for n, pair in enumerate(values)][::-1], "line_no bigint, a string, b string"
+        [
+            (10 * n, *pair) for n, pair in enumerate(values)
+        ][::-1], "line_no bigint, a string, b string"
     )
     write_dump(lines, str(tmp_path / "dump"), ["a", "b"], files=3)
     parts = sorted(tmp_path.glob("dump/*.gz"))
@@ -35,7 +37,9 @@ def test_a_dump_survives_the_trip_through_several_gzip_files(spark, tmp_path):
 
 
 def test_trailing_nulls_can_shorten_a_line(spark, tmp_path):
-    lines = spark.createDataFrame([(1, "k", None, "", None)], "line_no int, a string, b string, c string, d string")
+    lines = spark.createDataFrame(
+        [(1, "k", None, "", None)], "line_no int, a string, b string, c string, d string"
+    )
     for name, rows, text in (("one", lines, "k\t\\N\t\n"), ("none", lines.limit(0), "")):
         write_dump(rows, str(tmp_path / name), "abcd", null_text="\\N", cut_trailing_nulls=True)
         (part,) = tmp_path.glob(f"{name}/*.gz")
@@ -58,7 +62,9 @@ def test_a_damaged_dump_fails_even_where_the_session_would_skip_it(spark, tmp_pa
 
 def test_csv_is_written_as_the_standard_library_writes_it(spark, tmp_path):
     values = [(text, text, 1) for text in [*AWKWARD, "two\nlines", None]]
-    write_csv(spark.createDataFrame(values, "a string, b string, n int").coalesce(1), f"{tmp_path}/out")
+    write_csv(
+        spark.createDataFrame(values, "a string, b string, n int").coalesce(1), f"{tmp_path}/out"
+    )
     expected = io.StringIO()
     csv.writer(expected).writerows([("a", "b", "n"), *values])
     (part,) = tmp_path.glob("out/*.csv")
