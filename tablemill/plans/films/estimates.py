@@ -17,6 +17,7 @@ _REGISTER_BITS = 14
 # Quantiles from a sketch of this size are off by less than 0.04% of the rows.
 _QUANTILE_SKETCH_SIZE = 8192
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_MERGE_BRANCHES = 512
 
 
 def people_per_genre(films: Films) -> DataFrame:
@@ -57,12 +58,20 @@ def frequent_characters(characters: DataFrame, share: float = 0.0015) -> DataFra
     """The names that fill roughly `share` or more of the rows, with their estimated `appearances`.
 
     A frequent-items sketch of m counters is off by at most 3.5 / m of the rows; it is sized so
-    that this is under a sixth of `share`.
+    that this is under a sixth of `share`. The partitions' sketches are merged in two levels, so
+    that no task has to take in all of them.
     """
     most = ceil(1 / share)
-    top = F.call_function("approx_top_k", F.col("character_name"), F.lit(most), F.lit(24 * most))
+    counters = 24 * most
+    sketch = F.expr(f"approx_top_k_accumulate(character_name, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
     return (
-        characters.agg(top.alias("top"), F.count("*").alias("total"))
+        characters.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a grouping key, an empty partition would combine no sketches, and that fails.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("total"))
         .select(F.inline("top"), "total")
         .where(F.col("count") >= share * F.col("total"))
         .select(F.col("item").alias("character_name"), F.col("count").alias("appearances"))
