@@ -15,6 +15,7 @@ from tablemill.plans.films.views import Films
 from tablemill.plans.landing import queries as landing_queries
 from tablemill.plans.landing.delivery import read_tables
 from tablemill.plans.landing.load import load_folder, read_loaded
+from tablemill.plans.landing.prices import DAILY_PRICES
 from tablemill.plans.shops import queries as shop_queries
 from tablemill.plans.shops.catalogue import CATALOGUE_CSV, build_catalogue
 from tablemill.session import get_session
@@ -35,6 +36,18 @@ STREAMS = {
     "crawl-sessions": (crawls.track_sessions, None),
 }
 
+# How each upserted table is read.
+VIEWS = {
+    credits.STAGED_CREDITS.name: credits.STAGED_CREDITS.read,
+    ratings.CURRENT_RATINGS.name: ratings.CURRENT_RATINGS.read,
+    ratings.READINGS.name: ratings.READINGS.read,
+    ratings.GENRE_DAYS.name: ratings.genre_days,
+    ratings.VOTE_STEPS.name: ratings.vote_surges,
+    crawls.OFFERS.name: crawls.OFFERS.read,
+    crawls.SESSIONS.name: crawls.SESSIONS.read,
+    DAILY_PRICES.name: DAILY_PRICES.read,
+}
+
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that run on a folder of input tables, by name."""
@@ -98,6 +111,19 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job(arrivals, TableStore(spark, options.target), *further).awaitTermination()
 
 
+def _read(spark: SparkSession, options: Namespace) -> None:
+    """Show or export a published table; an upserted one comes with one row per key."""
+    release = TableStore(spark, options.target).release()
+    view = VIEWS.get(options.table)
+    _emit(view(release) if view else release.read(options.table), options)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """Print the data folders that the latest release no longer needs."""
+    for folder in TableStore(spark, options.target).superseded_folders():
+        print(folder)
+
+
 def _emit(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -131,7 +157,8 @@ def _parser() -> ArgumentParser:
 
     run = add("run", _run, "job", "data")
     run.add_argument("--target", help="where the job publishes its tables")
-    for sub in (loaded, run):
+    add("superseded", _superseded, "target")
+    for sub in (loaded, run, add("read", _read, "target", "table")):
         sub.add_argument("--output", help="a new Parquet folder for all rows; else a few are shown")
 
     stream = add("stream", _stream)

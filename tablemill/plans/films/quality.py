@@ -2,16 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.lists import each, or_empty
 from tablemill.functions.text import MISSING
+from tablemill.operators.joins import lookup
 from tablemill.operators.ordering import with_neighbours
-from tablemill.operators.reshape import stack, union_all
+from tablemill.operators.reshape import explode_roles, stack, union_all, with_computed
 from tablemill.plans.films.model import crew_roles
 from tablemill.plans.films.readers import LegacyReaders, Readers
+from tablemill.plans.films.views import Films
+
+# For each model table, what makes a row implausible.
+IMPLAUSIBLE = {
+    "title": {
+        "ends_before_start": "end_year < start_year",
+        "starts_before_film": "start_year < 1870",
+        "no_running_time": "run_time_minutes <= 0",
+        "runs_for_days": "run_time_minutes > 48 * 60",
+    },
+    "person": {
+        "dies_before_birth": "death_year < birth_year",
+        "lives_too_long": "try_subtract(death_year, birth_year) > 125",
+    },
+    "title_rating": {
+        "rating_off_scale": "average_rating NOT BETWEEN 1 AND 10",
+        "rated_without_votes": "average_rating IS NOT NULL AND number_of_votes <= 0",
+    },
+    "title_episode": {
+        "starts_before_series": "start_year < series_start_year",
+        "is_own_series": "title_episode_id = series_id",
+    },
+}
 
 
 def column_profile(lines: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,6 +125,63 @@ def legacy_differences(basics: DataFrame, ratings: DataFrame, crew: DataFrame) -
     return union_all(compared).where(~F.col("legacy_value").eqNullSafe(F.col("model_value")))
 
 
+def legacy_list_differences(basics: DataFrame, names: DataFrame, credits: DataFrame) -> DataFrame:
+    """The genres, professions and characters of a staged line that only one reader finds."""
+    readers = LegacyReaders(), Readers()
+
+    def disagreements(
+        lines: DataFrame, field: str, read: Callable[[Readers, Column], Column]
+    ) -> DataFrame:
+        legacy, model = (or_empty(F.array_compact(read(one, F.col(field)))) for one in readers)
+        lists = with_computed(lines, legacy=legacy, model=model).withColumn("field", F.lit(field))
+        only = {
+            "legacy": F.array_except("legacy", "model"), "model": F.array_except("model", "legacy")
+        }
+        return explode_roles(lists, ["field", "line_no"], only, "element", "found_by")
+
+    return union_all(
+        [
+            disagreements(basics, "genres", lambda reader, text: reader.genres(text)),
+            disagreements(
+                names, "primary_profession", lambda reader, text: reader.professions(text)
+            ),
+            disagreements(credits, "characters", lambda reader, text: reader.characters(text)),
+        ]
+    )
+
+
+def implausible_values(films: Films) -> DataFrame:
+    """Readable values that cannot be true. The model keeps them, since it checks no ranges."""
+    starts = films.titles.select("title_id", "start_year")
+    episodes = lookup(
+        films.episodes.join(starts.toDF("title_episode_id", "start_year"), "title_episode_id"),
+        starts.toDF("series_id", "series_start_year"),
+        "series_id",
+    )
+    checked = {
+        "title": (films.titles, "title_id"),
+        "person": (films.people, "person_id"),
+        "title_rating": (films.ratings, "title_id"),
+        "title_episode": (episodes, "title_episode_id"),
+    }
+
+    def broken(table: str, rows: DataFrame, key: str) -> DataFrame:
+        rules = (F.when(F.expr(test), rule) for rule, test in IMPLAUSIBLE[table].items())
+        return rows.select(key, F.explode(F.array_compact(F.array(*rules)))).toDF("id", "rule")
+
+    return stack({table: broken(table, *source) for table, source in checked.items()}, "table_name")
+
+
+def uncredited_fame(films: Films) -> DataFrame:
+    """The titles that a person is known for, although neither credits nor crew name them there."""
+    pair = ["person_id", "title_id"]
+    known_for = films.people.select("person_id", each("known_for").alias("title_id"))
+    worked_on = films.named_credits.select(*pair).unionByName(crew_roles(films.crew).select(*pair))
+    titles = films.titles.select("title_id", F.lit(True).alias("is_known_title"))
+    unsupported = lookup(known_for.join(worked_on, pair, "left_anti"), titles, "title_id")
+    return unsupported.select(*pair, "is_known_title").fillna(False)
+
+
 def episode_numbering_faults(episodes: DataFrame) -> DataFrame:
     """Episode numbers that are used twice, and runs of unused ones, within each season."""
     season = ["series_id", "season_number"]

@@ -27,7 +27,13 @@ from tablemill.plans.films import (
     staging,
 )
 from tablemill.plans.films.model import RULES, Model
-from tablemill.plans.films.staging import TITLE_BASICS, TITLE_CREW, TITLE_RATINGS
+from tablemill.plans.films.staging import (
+    NAME_BASICS,
+    TITLE_BASICS,
+    TITLE_CREW,
+    TITLE_PRINCIPALS,
+    TITLE_RATINGS,
+)
 from tablemill.plans.films.views import Films
 from tablemill.sources.scratch import materialize
 from tablemill.sources.store import store_at
@@ -215,9 +221,24 @@ def credit_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def legacy_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Where the old loader's lenient casts and cut crew lists give other values than the model."""
     staged = Films.from_tables(spark, folder).staged
-    return quality.legacy_differences(
-        staged(TITLE_BASICS), staged(TITLE_RATINGS), staged(TITLE_CREW)
-    )
+    return quality.legacy_differences(*map(staged, (TITLE_BASICS, TITLE_RATINGS, TITLE_CREW)))
+
+
+def legacy_list_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the old loader splits genres, professions or characters otherwise than the model."""
+    staged = Films.from_tables(spark, folder).staged
+    dumps = TITLE_BASICS, NAME_BASICS, TITLE_PRINCIPALS
+    return quality.legacy_list_differences(*map(staged, dumps))
+
+
+def implausible_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Years, running times and ratings that load without error but cannot be true."""
+    return quality.implausible_values(Films.from_tables(spark, folder))
+
+
+def known_for_without_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles that a person is said to be known for, but in which no dump credits them."""
+    return quality.uncredited_fame(Films.from_tables(spark, folder))
 
 
 def crew_credit_merge(spark: SparkSession, folder: str) -> DataFrame:

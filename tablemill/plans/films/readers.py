@@ -15,6 +15,13 @@ from tablemill.functions.lists import (
 )
 from tablemill.functions.text import MISSING
 
+# A person's professions are ranked, and the model keeps this many places.
+PROFESSION_PLACES = 3
+
+
+def _first_professions(text: Column) -> Column:
+    return F.slice(places(text), 1, PROFESSION_PLACES)
+
 
 class Readers:
     """Lose nothing: an unreadable number is null, and every list is read to its end."""
@@ -31,8 +38,9 @@ class Readers:
     def genres(self, text: Column) -> Column:
         return distinct_elements(places(text))
 
-    def is_profession(self, element: Column) -> Column:
-        return is_present(element)
+    def professions(self, text: Column) -> Column:
+        """The first places of the list, with null in those that hold no profession."""
+        return F.transform(_first_professions(text), lambda name: F.when(is_present(name), name))
 
     def characters(self, text: Column) -> Column:
         """The names in a JSON list. Text that is no such list is one name."""
@@ -58,9 +66,9 @@ class LegacyReaders(Readers):
         """A fourth genre stays glued to the third."""
         return distinct_elements(places(text, limit=3))
 
-    def is_profession(self, element: Column) -> Column:
+    def professions(self, text: Column) -> Column:
         """The missing-value marker passes for a profession."""
-        return element != ""
+        return F.transform(_first_professions(text), lambda name: F.when(name != "", name))
 
     def characters(self, text: Column) -> Column:
         """Escapes stay as written, a pipe splits a name, and a last empty name is lost."""

@@ -135,7 +135,7 @@ def read_all_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def read_all_files(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The lines of all dumps from their files, by dump name.
+    """The lines of all dumps from their files, already checked, by dump name.
 
     The dump title_akas is `title.akas*.tsv.gz`, `title.akas*.tsv` or the folder `title.akas`.
     Raises `FileNotFoundError`, before anything is read, if a dump is absent or has no bytes.
@@ -146,7 +146,8 @@ def read_all_files(spark: SparkSession, source: str) -> dict[str, DataFrame]:
         paths = Location(spark, source).glob(f"{{{stem},{stem}*.tsv,{stem}*.tsv.gz}}")
         if not any(Location(spark, path).size() for path in paths):
             raise FileNotFoundError(f"{source} holds no {stem} dump")
-        reads[dump.name] = partial(read_dump, spark, paths, dump.fields)
+        check = partial(check_lines, dump=dump)
+        reads[dump.name] = partial(read_dump, spark, paths, dump.fields, derive=check)
     return in_parallel(spark, reads)
 
 
@@ -176,7 +177,7 @@ def sift(lines: DataFrame, dump: Dump) -> DataFrame:
     Valid lines of a contested key also get the winner's `kept_line_no`. Only keys and line
     numbers are shuffled to find those few keys; the lines themselves stay where they are.
     """
-    checked = check_lines(lines, dump)
+    checked = lines if {*dump.key, "reason"} <= set(lines.columns) else check_lines(lines, dump)
     contested = scratch.materialize(
         checked.where(_is_accepted())
         .groupBy(*dump.key)

@@ -15,8 +15,7 @@ from tablemill.plans.films import staging
 from tablemill.plans.films.readers import Readers
 from tablemill.plans.films.staging import Dump
 
-# A person's lists are ranked, and the model keeps this many places of each.
-PROFESSION_PLACES = 3
+# The titles that a person is known for are ranked, and the model keeps this many places.
 KNOWN_FOR_PLACES = 4
 
 PERFORMERS = ("actor", "actress")
@@ -63,16 +62,13 @@ class Films:
     @cached_property
     def people(self) -> DataFrame:
         """One row per `person_id`. In `professions`, a skipped place holds null."""
-        professions = F.slice(places(F.col("primary_profession")), 1, PROFESSION_PLACES)
         known_for = F.slice(places(F.col("known_for_titles")), 1, KNOWN_FOR_PLACES)
         return self.staged(staging.NAME_BASICS).select(
             _key("person_id"),
             F.col("primary_name").alias("person_name"),
             _whole("birth_year"),
             _whole("death_year"),
-            F.transform(
-                professions, lambda name: F.when(self.readers.is_profession(name), name)
-            ).alias("professions"),
+            self.readers.professions(F.col("primary_profession")).alias("professions"),
             distinct_ids(known_for).alias("known_for"),
         )
 

@@ -16,7 +16,7 @@ from tablemill.operators.reshape import explode_ranked, with_computed
 from tablemill.plans.landing.dialects import detect_dialects
 from tablemill.plans.landing.layouts import INTEGER, REAL, TEXT, detect_layouts
 from tablemill.plans.landing.records import split_records
-from tablemill.sources.lines import read_lines
+from tablemill.sources.lines import list_files, read_lines
 from tablemill.sources.scratch import materialize
 from tablemill.sources.store import Draft
 from tablemill.sources.tables import read_table
@@ -52,11 +52,11 @@ def read_folder(
     A file lands when it was last modified. Without a `target_name`, each file is meant for the
     table named like it, up to the first dot. Files of zero bytes are passed over.
     """
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    own_name = F.substring_index(F.substring_index("path", "/", -1), ".", 1)
-    files = listed.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("path").alias("file_path"),
+    file_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    own_name = F.substring_index(F.substring_index(file_path, "/", -1), ".", 1)
+    files = list_files(spark, path).select(
+        F.xxhash64("path").alias("file_id"),
+        file_path.alias("file_path"),
         (own_name if target_name is None else F.lit(target_name)).alias("target_name"),
         F.col("modificationTime").alias("landed_at"),
     )
@@ -124,16 +124,16 @@ class Delivery:
         """The records below any header, with `source_row_id` from 1 and their file's columns.
 
         `cells` has one element per column: missing cells are empty, and extra ones are dropped.
+        `written_cells` has them as they came.
         """
         padded = F.zip_with("cells", "names", lambda cell, _: F.coalesce(cell, F.lit("")))
-        source_row_id = F.col("record_no") - F.col("has_header").cast("int")
-        return (
-            lookup(self.records, self.files, "file_id", "inner")
-            .withColumns(
-                {"source_row_id": source_row_id, "cells": F.slice(padded, 1, F.size("names"))}
-            )
-            .where(F.col("source_row_id") > 0)
-        )
+        shaped = {
+            "source_row_id": F.col("record_no") - F.col("has_header").cast("int"),
+            "cells": F.slice(padded, 1, F.size("names")),
+            "written_cells": F.col("cells"),
+        }
+        records = lookup(self.records, self.files, "file_id", "inner")
+        return records.withColumns(shaped).where(F.col("source_row_id") > 0)
 
     def cells(self) -> DataFrame:
         """One row per data record and `column_no`, with the `cell` and its `column_name`."""

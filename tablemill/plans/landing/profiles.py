@@ -25,6 +25,20 @@ def type_histogram(cells: DataFrame) -> DataFrame:
     )
 
 
+def ragged_records(records: DataFrame) -> DataFrame:
+    """The data records with too few or too many cells, and the extra text that a load drops."""
+    found, expected = F.size("written_cells"), F.size("names")
+    extra = F.slice("written_cells", expected + 1, found)
+    return records.where(found != expected).select(
+        "file_id",
+        "source_row_id",
+        "first_line_no",
+        found.cast("bigint").alias("cell_count"),
+        expected.cast("bigint").alias("column_count"),
+        F.call_function("array_join", extra, F.col("field_delimiter")).alias("dropped_text"),
+    )
+
+
 def date_columns(cells: DataFrame) -> DataFrame:
     """The columns in which most cells are dates of one written form, and the range of those."""
     cell, fitting = F.col("cell"), F.col("date_cells")

@@ -111,6 +111,11 @@ def csv_type_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.type_histogram(_landed(spark, folder).cells())
 
 
+def csv_ragged_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that are shorter or longer than their file's first, which a load pads or cuts."""
+    return profiles.ragged_records(_landed(spark, folder).data_records())
+
+
 def csv_date_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's date columns, their written form and their range."""
     return profiles.date_columns(_landed(spark, folder).cells())

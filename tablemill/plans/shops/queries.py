@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.urls import is_home_page
+from tablemill.plans.films.staging import DUMPS
 from tablemill.plans.shops import catalogue, links, listings, reports
 from tablemill.plans.shops.books import read_books
 from tablemill.plans.shops.catalogue import Shops
@@ -45,6 +46,12 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return links.dump_manifest(_home_pages(spark, folder))
 
 
+def mirror_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which mirrors offer all seven dumps that a model build needs, and what the others lack."""
+    needed = [dump.staging_table for dump in DUMPS]
+    return links.mirror_coverage(dataset_manifest(spark, folder), needed)
+
+
 def category_links(spark: SparkSession, folder: str) -> DataFrame:
     """Each shop's categories and their first listing pages."""
     return listings.category_links(listings.read_navigation(_home_pages(spark, folder)))
@@ -105,6 +112,11 @@ def category_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stock_summary(Shops.read(read_fetches(spark, folder)))
 
 
+def catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing pages and fields per shop, which give away a failed crawl or changed markup."""
+    return reports.catalogue_gaps(Shops.read(read_fetches(spark, folder)))
+
+
 def book_offer_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The cheapest offer for each book that several shops sell."""
     return reports.offer_comparison(read_books(_pages(spark, folder)))

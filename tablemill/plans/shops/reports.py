@@ -12,9 +12,12 @@ from tablemill.operators.joins import lookup
 from tablemill.operators.learning import classify
 from tablemill.operators.ordering import with_neighbours
 from tablemill.plans.shops.books import priced, read_books
-from tablemill.plans.shops.catalogue import Shops
+from tablemill.plans.shops.catalogue import COLUMNS, Shops
 from tablemill.plans.shops.pages import is_good
 
+# The catalogue's columns that come from a book's own page.
+BOOK_FIELDS = [name for name in COLUMNS if name not in ("category", "url")]
+
 # A longer run of digits in the availability is no count of copies.
 MAX_INVENTORY_DIGITS = 6
 
@@ -42,6 +45,21 @@ def stock_summary(shops: Shops) -> DataFrame:
     )
 
 
+def catalogue_gaps(shops: Shops) -> DataFrame:
+    """For each shop, how many listed books lack their page, and how many pages lack each field."""
+    listed = shops.items.select("home_url", F.col("item_url").alias("url")).distinct()
+    has_page = F.isnotnull("has_page")
+    return (
+        lookup(listed, shops.books.withColumn("has_page", F.lit(True)), "url")
+        .groupBy("home_url")
+        .agg(
+            F.count("*").alias("books"),
+            F.count_if(~has_page).alias("no_page"),
+            *(F.count_if(has_page & F.isnull(name)).alias(f"no_{name}") for name in BOOK_FIELDS),
+        )
+    )
+
+
 def offer_comparison(books: DataFrame) -> DataFrame:
     """The price range and cheapest offer of each product that several shops sell."""
     return (

@@ -28,6 +28,8 @@ from tablemill.sources.files import Location, OwnFolder
 
 Writer = Callable[[DataFrame, str], None]
 
+NEEDS_RELEASES = "needs_releases"
+
 
 class Part(NamedTuple):
     """One written folder of a table, relative to the store's root."""
@@ -164,6 +166,22 @@ class TableStore:
             in_parallel(self.spark, writes)
         return draft
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the latest release does not need, for a retention job to remove.
+
+        A release that points into earlier ones names them in its note `NEEDS_RELEASES`. A change
+        that is still being written is never listed.
+        """
+        latest = self.release()
+        needed = [latest, *map(self.release, latest.notes.get(NEEDS_RELEASES, []))]
+        parts = (
+            part for release in needed for name in release.tables for part in release.parts(name)
+        )
+        in_use = {part.folder.split("/")[1] for part in parts}
+        folders = {path.rpartition("/")[2]: path for path in self.root.glob("data/[0-9]*-*")}
+        upcoming = f"{latest.number + 1:08d}"
+        return [path for name, path in folders.items() if name not in in_use and name < upcoming]
+
     def _manifest(self, number: int) -> Location:
         return self.root / f"releases/{number:08d}.json"
 

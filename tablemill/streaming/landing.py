@@ -19,6 +19,8 @@ from tablemill.streaming.runner import Arrivals
 
 FILES = "loaded_files"
 
+_MAX_PUSHED_IDS = 1000
+
 
 def append_files(
     arrivals: Arrivals, store: TableStore, read_lines: Callable[[], DataFrame]
@@ -33,7 +35,7 @@ def append_files(
         if FILES in draft:
             announced = announced.join(draft.read(FILES), "file_id", "left_anti")
         files = materialize(first_per_key(announced, ["file_id"], ["landed_at"]))
-        landed = Delivery.profile(files, lookup(read_lines(), files, "file_id", "left_semi"))
+        landed = Delivery.profile(files, _lines_of(files, read_lines()))
         delivery.store_rows(draft, landed.checked_records(), append=True)
         draft.append(FILES, landed.files)
 
@@ -41,6 +43,14 @@ def append_files(
     return arrivals.publish("append_files", announcements, store, apply)
 
 
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """A few ids become a filter, which lets the scan skip other files' lines; many are joined."""
+    ids = [row.file_id for row in files.select("file_id").take(_MAX_PUSHED_IDS + 1)]
+    if len(ids) <= _MAX_PUSHED_IDS:
+        return lines.where(F.col("file_id").isin(ids))
+    return lookup(lines, files, "file_id", "left_semi")
+
+
 def daily_account(release: Release) -> DataFrame:
     """How many files, typed rows and error rows are stored for each table and load date."""
     counted = {"files": FILES, "loaded_rows": TYPED_ROWS, "rejected_rows": ERROR_ROWS}

@@ -85,6 +85,7 @@ def test_a_load_replaces_only_its_targets_and_only_when_complete(
     load.load_folder(spark, second, store.root.path, types={"N": "REAL"})
     assert (values("A"), values("B")) == ([3.0, 4.5], [2])
     assert load.read_loaded(store, "A", errors=True).isEmpty()
+    assert store.superseded_folders() == []
 
 
 @pytest.mark.parametrize(("source", "destination"), [("", "out"), ("in", "")])

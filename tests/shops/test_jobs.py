@@ -7,7 +7,7 @@ from statistics import fmean
 
 import pytest
 
-from tablemill.plans.shops import catalogue, queries
+from tablemill.plans.shops import catalogue, queries, reports
 from tablemill.sources.store import TableStore
 from tests.brute_force import distances
 from tests.shops.crawler import Crawler, Page, price
@@ -62,6 +62,16 @@ def test_dataset_manifest(spark, odd_folder):
     assert_rows(queries.dataset_manifest(spark, odd_folder), expected)
 
 
+def test_mirror_coverage(spark, odd_folder, sample_folder):
+    lacking = "NAME_BASICS TITLE_BASICS TITLE_CREW TITLE_EPISODE TITLE_PRINCIPALS TITLE_RATINGS"
+    missing = ",".join(f"STAGING_{name}" for name in lacking.split())
+    expected = [("https://mirror.example/", 2, 1, missing, False)]
+    assert_rows(queries.mirror_coverage(spark, odd_folder), expected)
+    assert {row[1:] for row in rows(queries.mirror_coverage(spark, sample_folder))} == {
+        (7, 0, "", True)
+    }
+
+
 def test_category_links(spark, folder, crawl):
     assert_rows(queries.category_links(spark, folder), crawl.categories())
 
@@ -138,6 +148,15 @@ def test_category_stock_summary(spark, folder, crawl):
     assert_rows(queries.category_stock_summary(spark, folder), expected)
 
 
+def test_catalogue_gaps(spark, folder, crawl):
+    expected = []
+    for home, urls in grouped({(home, url) for home, *_, url in crawl.items()}).items():
+        books = [crawl.books[url] for url in urls if url in crawl.books]
+        lacking = (sum(book[name] is None for book in books) for name in reports.BOOK_FIELDS)
+        expected.append((home, len(urls), len(urls) - len(books), *lacking))
+    assert_rows(queries.catalogue_gaps(spark, folder), expected)
+
+
 def test_book_offer_comparison(spark, folder, crawl):
     products = grouped(
         ((book["upc"], price(book)[0]), (price(book)[1], url))

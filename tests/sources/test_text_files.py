@@ -7,7 +7,7 @@ import pytest
 from tablemill.sources.csv_sink import write_csv
 from tablemill.sources.lines import read_lines
 from tablemill.sources.tsv import read_dump, write_dump
-from tests.support import assert_rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, settings
 
 AWKWARD = ['"open', "'", "\\N", "a\\", " x ", "a\rb", "\x00\x02", "é😀 ", "#", ",", '""', ""]
 
@@ -22,6 +22,15 @@ def test_lines_are_numbered_across_blocks_and_line_ends(spark, tmp_path):
     assert_rows(numbered.drop("path"), expected)
 
 
+def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablemill.sources.lines.LARGE_COMPRESSED_BYTES", 1000)
+    (tmp_path / "d.gz").write_bytes(gzip.compress("\n".join(map(str, range(100_001))).encode()))
+    with settings(spark, AS_IF_LARGE):
+        read = read_dump(spark, str(tmp_path), ["n"])
+    assert len(read.inputFiles()) > 3
+    assert read.where("line_no = n").count() == read.count() == 100_000
+
+
 def test_a_dump_survives_the_trip_through_several_gzip_files(spark, tmp_path):
     values = [(a, b) for a in AWKWARD for b in AWKWARD]
     lines = spark.createDataFrame(

@@ -5,7 +5,6 @@ import pytest
 
 from tablemill.cli import batch_jobs, main
 from tablemill.sources.store import TableStore
-from tablemill.streaming import ratings
 from tests.support import assert_rows
 
 
@@ -61,5 +60,7 @@ def test_a_stream_works_off_what_has_arrived(spark, odd_folder, tmp_path):
     (tmp_path / "in").mkdir()
     shutil.copy(f"{odd_folder}/rating_feed.parquet", tmp_path / "in")
     main(["stream", "ratings", f"{tmp_path}/in", f"{tmp_path}/t", "--data", odd_folder])
-    current = ratings.CURRENT_RATINGS.read(TableStore(spark, f"{tmp_path}/t").release())
+    main(["read", f"{tmp_path}/t", "current_ratings", "--output", f"{tmp_path}/o"])
+    current = spark.read.parquet(f"{tmp_path}/o")
+    assert current.count() == current.select("title_id").distinct().count() == 9
     assert_rows(current.dropna(subset="as_of").select("title_id"), [(1,), (6,), (82,)])
