@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextvars import copy_context
+from functools import cache, wraps
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,3 +31,16 @@ def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> di
         wait(futures.values(), return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
     return {name: future.result() for name, future in futures.items()}
+
+
+def once(step: Callable[..., T]) -> Callable[..., T]:
+    """Like `functools.cache`, but threads that ask at the same time wait for one result."""
+    cached = cache(step)
+    locks: dict[Hashable, Lock] = {}
+
+    @wraps(step)
+    def shared(*arguments: Hashable) -> T:
+        with locks.setdefault(arguments, Lock()):
+            return cached(*arguments)
+
+    return shared

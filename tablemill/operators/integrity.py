@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.operators.reshape import stack, union_all
@@ -58,34 +58,37 @@ def violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> D
 def orphans(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
     """`table_name`, `column_name`, `missing_id` and `row_count` for each dangling foreign key.
 
-    All foreign keys share one aggregation and one anti join. Ids are counted before the join,
-    so an id that fills a third of a table is looked up once.
+    All keys into one parent share one aggregation with the parent's own ids, and nothing is
+    joined. An id that fills a third of a table is a single count by the time it is shuffled.
     """
-    parents = sorted({parent for table in rules.values() for parent in table.parents.values()})
-    known = union_all(
-        tables[name].select(F.lit(number), *rules[name].key).toDF("parent_no", "id")
-        for number, name in enumerate(parents)
+    pointing_at = defaultdict(list)
+    for name, table in rules.items():
+        for column, parent in table.parents.items():
+            pointing_at[parent].append((name, column))
+    return union_all(
+        _missing_ids(tables, (parent, *rules[parent].key), foreign_keys)
+        for parent, foreign_keys in pointing_at.items()
     )
-    # Foreign keys and parents travel as numbers; their names are attached to the few orphans.
-    foreign_keys = [(name, column) for name, table in rules.items() for column in table.parents]
-    table_names, column_names = map(list, zip(*foreign_keys))
-    parent_numbers = [parents.index(rules[name].parents[column]) for name, column in foreign_keys]
 
-    def pointers(name: str) -> DataFrame:
-        columns = rules[name].parents
-        cells = chain.from_iterable((F.lit(foreign_keys.index((name, c))), c) for c in columns)
-        return tables[name].select(F.stack(F.lit(len(columns)), *cells).alias("key_no", "id"))
-
-    def of_key(values: list) -> Column:
-        return F.get(F.lit(values), "key_no")
 
+def _missing_ids(
+    tables: Mapping[str, DataFrame], key: tuple[str, str], foreign_keys: list[tuple[str, str]]
+) -> DataFrame:
+    """The ids in the foreign keys that `key` lacks. Each of these is a table and a column."""
+    sources = [key, *foreign_keys]
+    ids = union_all(
+        tables[table].selectExpr(f"{number} AS source", f"`{column}` AS missing_id")
+        for number, (table, column) in enumerate(sources)
+    )
+    counts = F.array(*(F.expr(f"count_if(source = {number})") for number in range(len(sources))))
+    table_names, column_names = (F.lit(list(names)) for names in zip(*sources))
     return (
-        union_all(map(pointers, dict.fromkeys(table_names)))
-        .dropna()
-        .groupBy("key_no", "id")
-        .count()
-        .withColumn("parent_no", of_key(parent_numbers))
-        .join(known, ["parent_no", "id"], "left_anti")
-        .select(of_key(table_names), of_key(column_names), "id", "count")
-        .toDF("table_name", "column_name", "missing_id", "row_count")
+        ids.dropna()
+        .groupBy("missing_id")
+        .agg(counts.alias("counts"))
+        .where(F.get("counts", 0) == 0)
+        .select("missing_id", F.inline(F.arrays_zip(table_names, column_names, "counts")))
+        .toDF("missing_id", "table_name", "column_name", "row_count")
+        .where(F.col("row_count") > 0)
+        .select("table_name", "column_name", "missing_id", "row_count")
     )

@@ -11,7 +11,6 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from html.parser import HTMLParser
@@ -41,6 +40,9 @@ _ENDS = {
     **dict.fromkeys("div h1 h2 h3 h4 h5 h6 ol p table ul".split(), {"p"}),
 }
 
+# The tokenizer would raise on a character number with thousands of digits.
+_ABSURD_ENTITY = re.compile("&#[0-9]{600,};?")
+
 # Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
 _URL_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.S)
 
@@ -129,9 +131,8 @@ def _pick_from_batches(
         picked = [_Picker(picks).pick(url, html or "") for url, html in pages]
         result = batch.drop_columns("html")
         for name in picks:
-            result = result.append_column(
-                name, pa.array([page[name] for page in picked], _ARROW_ELEMENTS)
-            )
+            elements = pa.array([page[name] for page in picked], _ARROW_ELEMENTS)
+            result = result.append_column(name, elements)
         yield result
 
 
@@ -164,10 +165,8 @@ class _Picker(HTMLParser):
         self.started = 0
 
     def pick(self, url: str | None, html: str) -> dict[str, list[tuple]]:
-        # The tokenizer gives up at an entity with thousands of digits; what came before stands.
-        with suppress(ValueError):
-            self.feed(html)
-            self.close()
+        self.feed(_ABSURD_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
+        self.close()
         return {
             name: [self._describe(element, pick, url) for element in self.found[name]]
             for name, pick in self.picks.items()
@@ -183,9 +182,12 @@ class _Picker(HTMLParser):
         ]
         self.started += 1
         element = _Element(
-            tag, attributes, self.started, parent.number, parent.encloses.union(entered), len(
-                self.texts
-            )
+            tag,
+            attributes,
+            self.started,
+            parent.number,
+            parent.encloses.union(entered),
+            len(self.texts),
         )
         for name, pick in self.picks.items():
             if pick.match.describes(tag, attributes) and self._is_in_place(name, parent):

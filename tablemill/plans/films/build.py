@@ -51,8 +51,7 @@ def publish_model(
     """
     with scratch.scope(store.spark), store.change() as draft:
         sifted = staging.sift_all(lines)
-        films = Films(lambda dump: staging.accepted(sifted[dump.name], dump), readers)
-        write_tables(Model(films), RULES, draft, on_written)
+        write_tables(Model(Films.from_sifted(sifted, readers)), RULES, draft, on_written)
         written = {name: draft.read(name) for name in RULES}
         reports = {
             staging.REJECTS_TABLE: partial(staging.rejected, sifted),
@@ -66,8 +65,15 @@ def publish_model(
 def write_tables(
     model: Model, names: Iterable[str], draft: Draft, on_written: Progress | None = None
 ) -> None:
-    """Build the named model tables side by side and write them to the draft."""
-    _write_all({name: partial(model.table, name) for name in names}, draft, on_written)
+    """Build the named model tables side by side and write them to the draft.
+
+    Each file is sorted by its table's key, so that a reader can skip to the keys it wants.
+    """
+
+    def by_key(name: str) -> DataFrame:
+        return model.table(name).sortWithinPartitions(*RULES[name].key)
+
+    _write_all({name: partial(by_key, name) for name in names}, draft, on_written)
 
 
 def _write_all(

@@ -42,12 +42,9 @@ _TYPO_WORD_LENGTHS = (3, 40)
 # What a job was done on: a quoted title, a remark in brackets, or a closing "on ...".
 _SUBJECT = r'(?is)(?<=[\p{L}\p{Nd}])[\s:,]++(?:["“«(].*|(?<!based\s)(?:on|about|for)\s.*)'
 
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x250)) if len(
-        unicodedata.normalize("NFD", letter)
-    ) > 1
-)
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+# Latin letters with accents, and the plain letters that they are built on.
+_DECOMPOSED = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in range(0xC0, 0x250)}
+_PLAIN_LETTERS = {letter: parts[0] for letter, parts in _DECOMPOSED.items() if len(parts) > 1}
 
 
 def _spellings(credits: DataFrame) -> DataFrame:
@@ -70,9 +67,8 @@ def variant_groups(credits: DataFrame) -> DataFrame:
     groups = jobs.groupBy("group_key").agg(
         _most_credited("job_name").alias("preferred_name"), F.sum("credits").alias("group_credits")
     )
-    return lookup(jobs, groups, "group_key").select(
-        *jobs.columns, "preferred_name", "group_credits"
-    )
+    grouped = lookup(jobs, groups, "group_key")
+    return grouped.select(*jobs.columns, "preferred_name", "group_credits")
 
 
 def merged_jobs(credits: DataFrame, glossary: Mapping[str, Sequence[str]] = GLOSSARY) -> DataFrame:
@@ -82,27 +78,18 @@ def merged_jobs(credits: DataFrame, glossary: Mapping[str, Sequence[str]] = GLOS
     then mended from the data itself, and the glossary unites wordings and languages. A merged
     job is called by its most credited phrase.
     """
-    phrase = F.trim(F.regexp_replace("job_name", _SUBJECT, ""))
-    plain = F.translate(
-        F.regexp_replace("phrase", r"(?<=\p{IsLatin})\p{M}+", ""), _ACCENTED, _UNACCENTED
-    )
-    tokens = words(F.regexp_replace(plain, r"(?i)\bco[- ]", "co"))
     jobs = materialize(
         _spellings(credits)
-        .withColumn("phrase", phrase)
-        .withColumn("words", _word_set(tokens, FILLER_WORDS + LINKING_WORDS))
+        .withColumn("phrase", F.trim(F.regexp_replace("job_name", _SUBJECT, "")))
+        .withColumn("words", _word_set(_plain_words("phrase"), FILLER_WORDS + LINKING_WORDS))
     )
     meanings = {word: meaning for meaning, others in glossary.items() for word in others}
     translated = F.transform(
         F.coalesce("mended", "words"), lambda word: F.coalesce(map_values(word, meanings), word)
     )
-    meant = materialize(
-        lookup(jobs, _typos(jobs), "words").select(
-            "job_name", "credits", "phrase", F.sort_array(F.array_distinct(translated)).alias(
-                "work"
-            )
-        )
-    )
+    work = F.sort_array(F.array_distinct(translated)).alias("work")
+    mended = lookup(jobs, _typos(jobs), "words")
+    meant = materialize(mended.select("job_name", "credits", "phrase", work))
     merged = (
         meant.groupBy("work", "phrase")
         .agg(F.sum("credits").alias("credits"))
@@ -112,42 +99,49 @@ def merged_jobs(credits: DataFrame, glossary: Mapping[str, Sequence[str]] = GLOS
     return lookup(meant, merged, "work").drop("work", "phrase")
 
 
+def _plain_words(text: str) -> Column:
+    """The words without accents, and with `co-writer` and `co writer` as `cowriter`."""
+    unmarked = F.regexp_replace(text, r"(?<=\p{IsLatin})\p{M}+", "")
+    plain = F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return words(F.regexp_replace(plain, r"(?i)\bco[- ]", "co"))
+
+
 def _typos(jobs: DataFrame) -> DataFrame:
     """`words` that are one slip away from a much commoner set, with that set as `mended`.
 
     Two sets are one slip apart if they agree after dropping at most one letter from one word of
     each. Every such shortened form elects its commonest set, so sets are never compared in pairs.
     """
-    word = F.col("word")
-    all_words = F.aggregate(
-        "words", F.lit(0).cast("bigint"), lambda mix, each: mix.bitwiseXOR(F.xxhash64(each))
+    nothing = F.lit(0).cast("bigint")
+    digest = F.aggregate("words", nothing, lambda mix, word: mix.bitwiseXOR(F.xxhash64(word)))
+    sets = materialize(
+        jobs.groupBy("words").agg(F.sum("credits").alias("credits")).withColumn("digest", digest)
     )
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1)
+    forms = _shortened_forms(sets)
+    form = ["other_words", "shortened"]
+    elected = forms.groupBy(*form).agg(F.max(F.struct("credits", "digest")).alias("best"))
+    slips = (
+        lookup(forms, elected, form, "inner")
+        .where(F.col("best.credits") >= TYPO_RATIO * F.col("credits"))
+        .groupBy("digest")
+        .agg(F.max("best")["digest"].alias("mended_digest"))
     )
-    forms = (
-        jobs.groupBy("words")
-        .agg(F.sum("credits").alias("credits"))
-        .withColumn("all_words", all_words)
-        .withColumn("word", F.explode("words"))
+    intended = sets.select("digest", "words").toDF("mended_digest", "mended")
+    return lookup(slips.join(sets, "digest"), intended, "mended_digest").select("words", "mended")
+
+
+def _shortened_forms(sets: DataFrame) -> DataFrame:
+    """Each word of each set, whole and less each letter, beside a digest of the other words."""
+    word = F.col("word")
+    places = F.sequence(F.lit(1), F.length(word) + 1)
+    shortened = F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
+    return (
+        sets.withColumn("word", F.explode("words"))
         .where(F.length(word).between(*_TYPO_WORD_LENGTHS) & ~word.rlike(r"\p{Nd}"))
         .select(
-            "all_words",
+            "digest",
             "credits",
-            F.col("all_words").bitwiseXOR(F.xxhash64(word)).alias("other_words"),
-            F.explode(shortened).alias("form"),
+            F.col("digest").bitwiseXOR(F.xxhash64(word)).alias("other_words"),
+            F.explode(shortened).alias("shortened"),
         )
     )
-    elected = forms.groupBy("other_words", "form").agg(
-        F.max(F.struct("credits", "all_words")).alias("best")
-    )
-    slips = (
-        lookup(forms, elected, ["other_words", "form"], "inner")
-        .where(F.col("best.credits") >= TYPO_RATIO * F.col("credits"))
-        .groupBy("all_words")
-        .agg(F.max("best")["all_words"].alias("mended_words"))
-    )
-    sets = jobs.select("words").distinct().withColumn("all_words", all_words)
-    return lookup(
-        slips.join(sets, "all_words"), sets.toDF("mended", "mended_words"), "mended_words"
-    ).select("words", "mended")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable
 from functools import wraps
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.concurrency import once
 from tablemill.functions.lists import each
 from tablemill.functions.text import null_if_missing
 from tablemill.operators.dimensions import number_by_frequency, number_by_name, with_key
@@ -100,15 +99,7 @@ def crew_roles(crew: DataFrame) -> DataFrame:
 
 def _once(build: Callable[[Model], DataFrame]) -> Callable[[Model], DataFrame]:
     """Numbering runs Spark jobs, so tables that are built side by side share its result."""
-
-    @wraps(build)
-    def shared(model: Model) -> DataFrame:
-        with model.locks[build]:
-            if build not in model.numbered:
-                model.numbered[build] = build(model)
-            return model.numbered[build]
-
-    return shared
+    return wraps(build)(lambda model: model.shared(build))
 
 
 class Model:
@@ -116,17 +107,15 @@ class Model:
 
     def __init__(self, films: Films):
         self.films = films
-        self.numbered: dict[Callable, DataFrame] = {}
-        self.locks: dict[Callable, Lock] = defaultdict(Lock)
+        self.shared = once(lambda build: build(self))
 
     def table(self, name: str) -> DataFrame:
         """A table by name, with the columns under which it is stored."""
         if name not in RULES:
             raise KeyError(f"the model has no table {name!r}")
         rows = getattr(self, name)()
-        return rows.toDF(
-            f"{LOOKUPS[name]}_id", f"{LOOKUPS[name]}_name"
-        ) if name in LOOKUPS else rows
+        stem = LOOKUPS.get(name)
+        return rows.toDF(f"{stem}_id", f"{stem}_name") if stem else rows
 
     # Titles
 

@@ -128,26 +128,19 @@ def legacy_differences(basics: DataFrame, ratings: DataFrame, crew: DataFrame) -
 def legacy_list_differences(basics: DataFrame, names: DataFrame, credits: DataFrame) -> DataFrame:
     """The genres, professions and characters of a staged line that only one reader finds."""
     readers = LegacyReaders(), Readers()
+    only = {"legacy": F.array_except("legacy", "model"), "model": F.array_except("model", "legacy")}
 
-    def disagreements(
-        lines: DataFrame, field: str, read: Callable[[Readers, Column], Column]
-    ) -> DataFrame:
-        legacy, model = (or_empty(F.array_compact(read(one, F.col(field)))) for one in readers)
+    def disagreements(lines: DataFrame, field: str, reads: list[Callable]) -> DataFrame:
+        legacy, model = (or_empty(F.array_compact(read(F.col(field)))) for read in reads)
         lists = with_computed(lines, legacy=legacy, model=model).withColumn("field", F.lit(field))
-        only = {
-            "legacy": F.array_except("legacy", "model"), "model": F.array_except("model", "legacy")
-        }
         return explode_roles(lists, ["field", "line_no"], only, "element", "found_by")
 
-    return union_all(
-        [
-            disagreements(basics, "genres", lambda reader, text: reader.genres(text)),
-            disagreements(
-                names, "primary_profession", lambda reader, text: reader.professions(text)
-            ),
-            disagreements(credits, "characters", lambda reader, text: reader.characters(text)),
-        ]
-    )
+    found = [
+        disagreements(basics, "genres", [reader.genres for reader in readers]),
+        disagreements(names, "primary_profession", [reader.professions for reader in readers]),
+        disagreements(credits, "characters", [reader.characters for reader in readers]),
+    ]
+    return union_all(found)
 
 
 def implausible_values(films: Films) -> DataFrame:

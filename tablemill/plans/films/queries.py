@@ -6,11 +6,9 @@ which suits a trial run.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tablemill.concurrency import in_parallel
+from tablemill.concurrency import once
 from tablemill.operators import integrity
 from tablemill.operators.reshape import stack
 from tablemill.plans.films import (
@@ -26,7 +24,7 @@ from tablemill.plans.films import (
     reports,
     staging,
 )
-from tablemill.plans.films.model import RULES, Model
+from tablemill.plans.films.model import LOOKUPS, RULES, Model
 from tablemill.plans.films.staging import (
     NAME_BASICS,
     TITLE_BASICS,
@@ -35,7 +33,7 @@ from tablemill.plans.films.staging import (
     TITLE_RATINGS,
 )
 from tablemill.plans.films.views import Films
-from tablemill.sources.scratch import materialize
+from tablemill.sources import scratch
 from tablemill.sources.store import store_at
 
 
@@ -50,13 +48,22 @@ def _next_day(spark: SparkSession, folder: str) -> Films:
 def _publish(
     spark: SparkSession, folder: str, target: str | None, *names: str
 ) -> dict[str, DataFrame]:
-    with store_at(spark, target).change() as draft:
-        build.write_tables(Model(Films.from_tables(spark, folder)), names, draft)
+    """Replace model tables. Several tables read their dumps several times, which sifting suits."""
+
+    def sifted(dump: staging.Dump) -> DataFrame:
+        return staging.accepted(staging.sift(staging.read_lines(spark, folder, dump), dump), dump)
+
+    films = Films(once(sifted)) if len(names) > 1 else Films.from_tables(spark, folder)
+    store = store_at(spark, target)
+    with scratch.scope(spark), store.change() as draft:
+        build.write_tables(Model(films), names, draft)
     return {name: draft.read(name) for name in names}
 
 
 def _publish_table(spark: SparkSession, folder: str, target: str | None, name: str) -> DataFrame:
-    return _publish(spark, folder, target, name)[name]
+    """A table's ids only make sense beside its lookup tables, so those are replaced with it."""
+    lookups = [parent for parent in RULES[name].parents.values() if parent in LOOKUPS]
+    return _publish(spark, folder, target, name, *lookups)[name]
 
 
 def _publish_lookups(
@@ -66,14 +73,9 @@ def _publish_lookups(
     return stack({name: rows.toDF("id", "name") for name, rows in tables.items()}, "dimension")
 
 
-def _whole_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All model tables, unwritten, over dumps that are staged once."""
-    lazy = Films.from_tables(spark, folder)
-    staged = in_parallel(
-        spark, {dump.name: partial(materialize, lazy.staged(dump)) for dump in staging.DUMPS}
-    )
-    model = Model(Films(lambda dump: staged[dump.name]))
-    return in_parallel(spark, {name: partial(model.table, name) for name in RULES})
+def _trial_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All model tables, written among the intermediate results so that each is built once."""
+    return _publish(spark, folder, None, *RULES)
 
 
 def _appearances(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,12 +207,12 @@ def model_akas_title_type(spark: SparkSession, folder: str, target: str | None =
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """What would break the model's primary keys, required names and flags."""
-    return integrity.violations(_whole_model(spark, folder), RULES)
+    return integrity.violations(_trial_model(spark, folder), RULES)
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """The ids in the model's 24 foreign keys that point to no row."""
-    return integrity.orphans(_whole_model(spark, folder), RULES)
+    return integrity.orphans(_trial_model(spark, folder), RULES)
 
 
 def credit_dedupe(spark: SparkSession, folder: str) -> DataFrame:

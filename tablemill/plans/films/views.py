@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +41,14 @@ class Films:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> Films:
-        """Stage the input tables of a data folder on the fly."""
+        """Stage the input tables of a data folder on the fly, for a job that reads each once."""
         return cls(lambda dump: staging.stage(staging.read_lines(spark, folder, dump), dump))
 
+    @classmethod
+    def from_sifted(cls, sifted: Mapping[str, DataFrame], readers: Readers | None = None) -> Films:
+        """Use sifted lines, by dump name. These can be read again and again without a shuffle."""
+        return cls(lambda dump: staging.accepted(sifted[dump.name], dump), readers)
+
     @cached_property
     def titles(self) -> DataFrame:
         """One row per `title_id`. `genres` are distinct, the main one first."""

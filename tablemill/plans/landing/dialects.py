@@ -35,9 +35,10 @@ def detect_dialects(files: DataFrame, lines: DataFrame) -> DataFrame:
     winner = F.get(F.lit(DELIMITERS), F.array_position(scores, F.array_max(scores)).cast("int") - 1)
     delimiter = declared_or(files, "field_delimiter", F.coalesce(winner, F.lit(DELIMITERS[0])))
     return rows.select(
-        "file_id", delimiter.alias("field_delimiter"), F.col("quote").alias(
-            "quote_mark"
-        ), "sample_end"
+        "file_id",
+        delimiter.alias("field_delimiter"),
+        F.col("quote").alias("quote_mark"),
+        "sample_end",
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.lists import or_empty
 from tablemill.functions.numbers import real_number, whole_number
 from tablemill.functions.text import title_case
 from tablemill.operators.reshape import with_computed
@@ -38,34 +39,24 @@ def detect_layouts(files: DataFrame, records: DataFrame, zero_is_text: bool = Fa
     The layout is `has_header`, `sample_size`, and four arrays with one element per column:
     `raw_names`, `names`, `types` and `votes`. A file without records has no columns.
     """
-    record_no = F.col("record_no")
-    # Whether record 1 is a header is not known yet, so both numberings are sampled.
-    may_matter = (record_no <= SAMPLE_LINES) | is_sampled(record_no) | is_sampled(record_no - 1)
-    head = F.sort_array(F.collect_list(F.struct("record_no", "first_line_no", "cells")))
-    heads = records.where(may_matter).groupBy("file_id").agg(head.alias("head"))
-    rows = files.join(heads, "file_id", "left").withColumn("head", F.coalesce("head", F.array()))
+    rows = files.join(_heads(records), "file_id", "left").withColumn("head", or_empty("head"))
+    rows = with_computed(rows, first=or_empty(F.get("head.cells", 0)))
 
-    rows = with_computed(rows, first=F.coalesce(F.get("head", 0)["cells"], F.array()))
     rows = with_computed(rows, witnesses=F.filter("head", _is_witness)["cells"])
     balance = F.aggregate(F.transform("first", _header_vote), F.lit(0), lambda a, b: a + b)
-    rows = with_computed(
-        rows, header_rows=declared_or(files, "has_header", balance > 0).cast("int")
-    )
+    has_header = declared_or(files, "has_header", balance > 0)
+    rows = with_computed(rows, header_rows=has_header.cast("int"))
+
     header_rows = F.col("header_rows")
     raw_names = F.transform("first", lambda cell: F.when(header_rows == 1, cell))
-    rows = with_computed(
-        rows,
-        plain_names=F.transform(raw_names, _plain_name),
-        voters=F.filter(
-            "head", lambda record: is_sampled(record["record_no"] - header_rows)
-        )["cells"],
-    )
-    ballots = F.transform(
-        "first", lambda _, n: F.transform(
-            "voters", lambda cells: cell_type(F.get(cells, n), zero_is_text)
-        )
-    )
-    return with_computed(rows, elected=F.transform(ballots, _plurality)).select(
+    voters = F.filter("head", lambda record: is_sampled(record["record_no"] - header_rows))["cells"]
+    rows = with_computed(rows, plain_names=F.transform(raw_names, _plain_name), voters=voters)
+
+    def ballots(_: Column, index: Column) -> Column:
+        return F.transform("voters", lambda cells: cell_type(F.get(cells, index), zero_is_text))
+
+    rows = with_computed(rows, elected=F.transform(F.transform("first", ballots), _plurality))
+    return rows.select(
         *files.drop("has_header", "sample_end").columns,
         (header_rows == 1).alias("has_header"),
         raw_names.alias("raw_names"),
@@ -76,6 +67,14 @@ def detect_layouts(files: DataFrame, records: DataFrame, zero_is_text: bool = Fa
     )
 
 
+def _heads(records: DataFrame) -> DataFrame:
+    """Each file's `head`: its first records, and those that vote with or without a header."""
+    record_no = F.col("record_no")
+    may_matter = (record_no <= SAMPLE_LINES) | is_sampled(record_no) | is_sampled(record_no - 1)
+    head = F.sort_array(F.collect_list(F.struct("record_no", "first_line_no", "cells")))
+    return records.where(may_matter).groupBy("file_id").agg(head.alias("head"))
+
+
 def _is_witness(record: Column) -> Column:
     """A later record that starts among the sampled lines and is as wide as the first."""
     return (

@@ -36,8 +36,9 @@ def navigation_columns() -> list[Column]:
 
 
 def read_navigation(pages: DataFrame) -> DataFrame:
-    """Each page's `url` and `navigation_columns`."""
-    return pick_elements(pages, NAVIGATION).select("url", *navigation_columns())
+    """`url` and `navigation_columns`. Pages that cannot have any are not even tokenized."""
+    may_lead_on = is_home_page(F.col("url")) | F.col("html").rlike(r"(?i)<(?:h3|li)\b")
+    return pick_elements(pages.where(may_lead_on), NAVIGATION).select("url", *navigation_columns())
 
 
 def category_links(navigation: DataFrame) -> DataFrame:

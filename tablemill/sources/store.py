@@ -108,7 +108,7 @@ class Draft(Release):
         `columns` lists each table's columns. A row should hold nulls in all the others. Each
         file is sorted by `order`, so that Parquet's statistics let a reader skip most of it.
         """
-        target = self.folder / "+".join(columns)
+        target = self.folder / "-and-".join(columns)
         routed = rows.withColumn("_table", table).sortWithinPartitions("_table", *order)
         routed.write.partitionBy("_table").parquet(target.path)
         for name, own in columns.items():

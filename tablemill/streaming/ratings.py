@@ -80,9 +80,8 @@ def track_genre_days(arrivals: Arrivals, store: TableStore, titles: DataFrame) -
             F.sum(F.when(~is_late, F.col("average_rating"))).alias("rating_total"),
         )
         known = lookup(per_title, genres, "title_id", "inner")
-        GENRE_DAYS.upsert(
-            draft, known.select("dump_date", F.explode("genres").alias("genre"), *_TOTALS)
-        )
+        per_genre = known.select("dump_date", F.explode("genres").alias("genre"), *_TOTALS)
+        GENRE_DAYS.upsert(draft, per_genre)
 
     usable = feed.usable_lines(arrivals.read(store.spark, feed.FEED_SCHEMA))
     return arrivals.publish("genre_days", usable.dropDuplicates(["feed_id"]), store, apply)
@@ -106,14 +105,9 @@ def flag_vote_surges(arrivals: Arrivals, store: TableStore) -> StreamingQuery:
         READINGS.upsert(draft, arrived)
         stored = lookup(draft.read(READINGS.name), arrived, "title_id", "left_semi")
         steps = feed.vote_steps(feed.readings(stored))
-        for end in ("dumped_at", "previous_dumped_at"):
-            ends = arrived.select(*_READING, F.lit(True)).toDF("title_id", end, f"{end}_arrived")
-            steps = steps.join(ends, ["title_id", end], "left").select(
-                *steps.columns, f"{end}_arrived"
-            )
-        changed = steps.where("dumped_at_arrived OR previous_dumped_at_arrived").drop(
-            "dumped_at_arrived", "previous_dumped_at_arrived"
-        )
+        ends = steps.withColumn("end", F.explode(F.array("dumped_at", "previous_dumped_at")))
+        new_ends = arrived.withColumnRenamed("dumped_at", "end")
+        changed = ends.join(new_ends, ["title_id", "end"], "left_semi").drop("end")
         VOTE_STEPS.upsert(draft, changed.withColumn("release", F.lit(draft.number)))
 
     return arrivals.publish("surges", arrivals.read(store.spark, feed.FEED_SCHEMA), store, apply)

@@ -87,9 +87,8 @@ def test_chains_end_at_a_dead_end_or_before_a_repeat(spark):
     links = {n: n + 1 for n in range(300)} | {500: 501, 501: 502, 502: 501, 600: 600}
     starts = [0, 285, 500, 502, 600, 700]
     walked = traversal.follow_chains(
-        spark.createDataFrame(zip(starts), "start bigint"), spark.createDataFrame(
-            links.items(), EDGES
-        )
+        spark.createDataFrame(zip(starts), "start bigint"),
+        spark.createDataFrame(links.items(), EDGES),
     )
     assert_rows(
         walked, [(s, *stop) for s in starts for stop in distances([s], links.items()).items()]

@@ -60,7 +60,7 @@ def test_only_the_very_next_sibling_is_right_after(spark):
 
 def test_links_survive_broken_markup(spark):
     # Deliberately broken markup, made up for the test.
-    html = f"</b><![odd[x]]><a href=1>one</a>{'<b>' * 5000}<a href=2>two</a>&#{'9' * 5000};"
+    html = f"</b><![odd[x]]><a href=1>one</a>{'<b>' * 5000}&#{'9' * 5000};<a href=2>two</a>"
     assert texts(spark, html, Match(having="href")) == ["one", "two"]
 
 

@@ -32,9 +32,8 @@ def test_a_job_publishes_its_table_and_writes_its_result(spark, odd_folder, tmp_
 
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
-    "arguments", [
-        "run no_such_job data", "run title_overview data --target t", "stream ratings a t"
-    ]
+    "arguments",
+    ["run no_such_job data", "run title_overview data --target t", "stream ratings a t"],
 )
 def test_misuse_is_refused(arguments):
     with pytest.raises(SystemExit):
