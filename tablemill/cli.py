@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.plans.films import queries as film_queries
+from tablemill.plans.films import staging
 from tablemill.plans.films.build import build_model
 from tablemill.plans.films.readers import LegacyReaders
 from tablemill.plans.films.views import Films
@@ -19,6 +20,7 @@ from tablemill.plans.landing.prices import DAILY_PRICES
 from tablemill.plans.shops import queries as shop_queries
 from tablemill.plans.shops.catalogue import CATALOGUE_CSV, build_catalogue
 from tablemill.session import get_session
+from tablemill.sources import scratch
 from tablemill.sources.store import TableStore
 from tablemill.streaming import crawls, credits, landing, ratings
 from tablemill.streaming.runner import Arrivals
@@ -74,6 +76,14 @@ def _build_model(spark: SparkSession, options: Namespace) -> None:
     build_model(spark, options.source, options.target, readers).sort("table_name").show(100, False)
 
 
+def _stage_dumps(spark: SparkSession, options: Namespace) -> None:
+    """Load the seven dump files into staging tables, and account for every line."""
+    with scratch.scope(spark):
+        lines = staging.read_all_files(spark, options.source)
+        release = staging.stage_dumps(lines, TableStore(spark, options.target))
+    staging.staging_account(release).sort("dump_name").show(truncate=False)
+
+
 def _load_csv(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files of unknown shape into typed and error tables."""
     types = dict(declaration.rsplit("=", 1) for declaration in options.type)
@@ -146,6 +156,8 @@ def _parser() -> ArgumentParser:
     build = add("build-model", _build_model, "source", "target")
     build.add_argument("--legacy", action="store_true", help="read values as the old loader did")
 
+    add("stage-dumps", _stage_dumps, "source", "target")
+
     load = add("load-csv", _load_csv, "source", "target")
     load.add_argument("--table", help="the table for all files; by default each file's own name")
     load.add_argument("--type", action="append", default=[], metavar="COLUMN=INTEGER|REAL|TEXT")

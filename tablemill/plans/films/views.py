@@ -14,6 +14,7 @@ from tablemill.functions.text import null_if_missing, tidy
 from tablemill.plans.films import staging
 from tablemill.plans.films.readers import Readers
 from tablemill.plans.films.staging import Dump
+from tablemill.sources.store import Release
 
 # The titles that a person is known for are ranked, and the model keeps this many places.
 KNOWN_FOR_PLACES = 4
@@ -49,6 +50,11 @@ class Films:
         """Use sifted lines, by dump name. These can be read again and again without a shuffle."""
         return cls(lambda dump: staging.accepted(sifted[dump.name], dump), readers)
 
+    @classmethod
+    def from_staging(cls, release: Release) -> Films:
+        """Use the tables that `stage_dumps` has published, so that reports need not stage again."""
+        return cls(lambda dump: release.read(dump.staging_table))
+
     @cached_property
     def titles(self) -> DataFrame:
         """One row per `title_id`. `genres` are distinct, the main one first."""

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tablemill.sources.store import Draft, Release
+from tablemill.sources.store import Draft, Release, parts_to_keep
 
 
 @dataclass(frozen=True)
@@ -39,15 +39,3 @@ class KeyedTable:
         """Rewrite the table as one part, with one stored row per key."""
         if len(draft.parts(self.name)) > 1:
             draft.replace(self.name, self.read(draft))
-
-
-def parts_to_keep(sizes: Sequence[int]) -> int:
-    """How many of the oldest parts an upsert leaves alone.
-
-    A part is rewritten once the parts after it reach half its size. The number of parts, and of
-    rewrites per row, then grows with the logarithm of the table's size.
-    """
-    for index, size in enumerate(sizes[:-1]):
-        if 2 * sum(sizes[index + 1 :]) >= size:
-            return index
-    return len(sizes)

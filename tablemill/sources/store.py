@@ -30,6 +30,9 @@ Writer = Callable[[DataFrame, str], None]
 
 NEEDS_RELEASES = "needs_releases"
 
+# A table that is appended to again and again has its recent parts merged beyond this many.
+MAX_PARTS = 100
+
 
 class Part(NamedTuple):
     """One written folder of a table, relative to the store's root."""
@@ -47,6 +50,18 @@ def _write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path)
 
 
+def parts_to_keep(sizes: Sequence[int]) -> int:
+    """How many of a table's oldest parts to leave alone when its recent ones are merged.
+
+    A part is rewritten once the parts after it reach half its size. The number of parts, and of
+    rewrites per row, then grows with the logarithm of the table's size.
+    """
+    for index, size in enumerate(sizes[:-1]):
+        if 2 * sum(sizes[index + 1 :]) >= size:
+            return index
+    return len(sizes)
+
+
 class Release:
     """The tables of a store at one moment. Release 0 is the empty store."""
 
@@ -119,7 +134,13 @@ class Draft(Release):
 
     def _register(self, name: str, rows: DataFrame, at: Location, keep: Sequence[Part]) -> None:
         part = Part(at.path.removeprefix(f"{self.root.path}/"), at.size())
-        self.tables[name] = Table(rows.schema.jsonValue(), [*keep, part])
+        parts = [*keep, part]
+        self.tables[name] = Table(rows.schema.jsonValue(), parts)
+        if len(parts) > MAX_PARTS:
+            kept = min(parts_to_keep([each.size for each in parts]), MAX_PARTS - 1)
+            merged = self.folder / f"{name}-merged"
+            _write_parquet(self.read(name, from_part=kept), merged.path)
+            self._register(name, rows, merged, parts[:kept])
 
 
 class TableStore:

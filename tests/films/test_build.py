@@ -3,14 +3,22 @@ import gzip
 import pytest
 
 from tablemill import twins
-from tablemill.plans.films import build, queries, staging
+from tablemill.cli import main
+from tablemill.plans.films import build, queries, reports, staging
 from tablemill.plans.films.model import LOOKUPS, RULES, Model
 from tablemill.plans.films.readers import LegacyReaders
 from tablemill.plans.films.views import Films
 from tablemill.sources import scratch
 from tablemill.sources.files import Location
 from tablemill.sources.store import TableStore
-from tests.support import assert_rows, read_parquet, rows, run_sql, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    read_parquet,
+    rows,
+    run_sql,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -104,6 +112,13 @@ def test_a_stopped_refresh_keeps_the_old_model_and_can_be_restarted(spark, odd_f
     assert_rows(build.compare_releases(empty, full), [(name, 0, n, n, 0) for name, n in sizes[1]])
 
 
+def test_reports_run_on_stored_staging_tables(spark, source, tmp_path):
+    main(["stage-dumps", str(source), f"{tmp_path}/staging"])
+    films = Films.from_staging(TableStore(spark, f"{tmp_path}/staging").release())
+    tables = as_tables(source, tmp_path / "tables")
+    assert_matches_sql(reports.title_overview(films), tables, twins.statement("title_overview"))
+
+
 def test_staging_refuses_a_dump_without_its_columns(spark, odd_folder, tmp_path):
     lines = staging.read_all_lines(spark, odd_folder)
     lines["title_crew"] = lines["title_crew"].drop("writers")
