@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +87,17 @@ def _stage_dumps(spark: SparkSession, options: Namespace) -> None:
 def _load_csv(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files of unknown shape into typed and error tables."""
     types = dict(declaration.rsplit("=", 1) for declaration in options.type)
-    load_folder(spark, options.source, options.target, options.table, types).show(truncate=False)
+    report = load_folder(
+        spark,
+        options.source,
+        options.target,
+        options.table,
+        types,
+        field_delimiter=options.delimiter,
+        quote_mark=options.quote,
+        has_header=options.header,
+    )
+    report.show(truncate=False)
 
 
 def _read_loaded(spark: SparkSession, options: Namespace) -> None:
@@ -161,6 +171,9 @@ def _parser() -> ArgumentParser:
     load = add("load-csv", _load_csv, "source", "target")
     load.add_argument("--table", help="the table for all files; by default each file's own name")
     load.add_argument("--type", action="append", default=[], metavar="COLUMN=INTEGER|REAL|TEXT")
+    load.add_argument("--delimiter", help="by default detected for each file")
+    load.add_argument("--quote", help="by default detected for each file")
+    load.add_argument("--header", action=BooleanOptionalAction, help="by default detected")
 
     loaded = add("read-loaded", _read_loaded, "target", "table")
     loaded.add_argument("--errors", action="store_true", help="the table's rejected rows")

@@ -1,4 +1,7 @@
-"""Positions and neighbours in a sort order, without sending a table or a group to one task."""
+"""Positions and neighbours in a sort order, without sending a table or a group to one task.
+
+Rows are sorted in ranges and counted within them; each range is then shifted by those before it.
+"""
 
 from __future__ import annotations
 
@@ -25,28 +28,37 @@ def index_in_partition(serial: Column) -> Column:
 def with_positions(
     rows: DataFrame, order: Sequence[Column | str], position: str = "position"
 ) -> DataFrame:
-    """Number the rows from 1, without gaps, in an order that should leave no ties.
+    """Number the rows from 1, without gaps, in an order that should leave no ties."""
+    ranges = _sorted_ranges(rows, order)
+    number = _total_of_earlier_ranges(ranges, F.lit(1)) + index_in_partition(F.col("_serial")) + 1
+    return ranges.withColumn(position, number).drop("_serial", "_range")
 
-    The rows are sorted in ranges, and each range is shifted by the sizes of those before it.
-    Range bounds come from a sample, so the sorted rows are stored before they are counted.
-    """
+
+def with_offsets(
+    rows: DataFrame, order: Sequence[Column | str], size: str, offset: str
+) -> DataFrame:
+    """Add `offset`: the sum of the whole number `size` over all earlier rows in the order."""
+    ranges = _sorted_ranges(rows, order)
+    within_range = F.sum(size).over(Window.partitionBy("_range").orderBy("_serial")) - F.col(size)
+    total = _total_of_earlier_ranges(ranges, F.col(size)) + within_range
+    return ranges.withColumn(offset, total).drop("_serial", "_range")
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows in ranges. Their bounds come from a sample, so the result is stored."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranged.withColumn(position, F.monotonically_increasing_id()))
-    serial = F.col(position)
-    return stored.withColumn(
-        position, _rows_in_earlier_ranges(stored, serial) + index_in_partition(serial) + 1
-    )
+    stored = materialize(ranged.withColumn("_serial", F.monotonically_increasing_id()))
+    return stored.withColumn("_range", F.shiftright("_serial", _INDEX_BITS).cast("int"))
 
 
-def _rows_in_earlier_ranges(stored: DataFrame, serial: Column) -> Column:
+def _total_of_earlier_ranges(ranges: DataFrame, size: Column) -> Column:
     """Collects one number for each shuffle partition, however many rows there are."""
-    if len(stored.inputFiles()) <= 1:
+    if len(ranges.inputFiles()) <= 1:
         return F.lit(0)
-    range_no = F.shiftright(serial, _INDEX_BITS).cast("int")
-    sizes = dict(stored.groupBy(range_no).count().collect())
-    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    totals = dict(ranges.groupBy("_range").agg(F.sum(size)).collect())
+    offsets = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
     table = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
-    return F.get(table, range_no)
+    return F.get(table, "_range")
 
 
 def with_neighbours(

@@ -26,7 +26,7 @@ IMPLAUSIBLE = {
     },
     "person": {
         "dies_before_birth": "death_year < birth_year",
-        "lives_too_long": "try_subtract(death_year, birth_year) > 125",
+        "lives_too_long": "DOUBLE(death_year) - birth_year > 125",
     },
     "title_rating": {
         "rating_off_scale": "average_rating NOT BETWEEN 1 AND 10",

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemill.operators import dimensions
-from tablemill.operators.ordering import with_neighbours, with_positions
+from tablemill.operators.ordering import with_neighbours, with_offsets, with_positions
 from tests.support import AS_IF_LARGE, assert_rows, settings
 
 
@@ -16,6 +16,12 @@ def test_positions_do_not_depend_on_partitioning(spark, partitions):
         assert_rows(numbered.select("position", "v"), enumerate(sorted(values, reverse=True), 1))
 
 
+def test_offsets_add_up_across_ranges(spark):
+    with settings(spark, AS_IF_LARGE):
+        offsets = with_offsets(spark.range(100), ["id"], "id", "offset")
+        assert_rows(offsets, [(n, sum(range(n))) for n in range(100)])
+
+
 def test_positions_of_no_rows(spark):
     with settings(spark, AS_IF_LARGE):
         assert with_positions(spark.range(5).where("id < 0"), ["id"]).isEmpty()

@@ -38,7 +38,8 @@ class Page(HTMLParser):
         return [(e.get("href"), text(e), self.target(e)) for e in self.root.findall(".//*[@href]")]
 
     def target(self, element, attribute="href"):
-        return urljoin(self.url, element.get(attribute))
+        link = element.get(attribute)
+        return None if link is None else urljoin(self.url, link)
 
     def anchors(self):
         targets = {urldefrag(self.target(e)).url for e in self.root.findall(".//a[@href]")}

@@ -41,10 +41,9 @@ def test_misuse_is_refused(arguments):
 
 
 def test_a_file_is_loaded_and_read_back(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("size\n1\n2.5\n")
-    main(
-        ["load-csv", f"{tmp_path}/in.csv", f"{tmp_path}/t", "--table", "a b", "--type", "Size=REAL"]
-    )
+    (tmp_path / "in.csv").write_text("size:0\n1:0\n2.5:0\n")
+    declared = ["--table", "a b", "--type", "Size=REAL", "--delimiter", ":", "--header"]
+    main(["load-csv", f"{tmp_path}/in.csv", f"{tmp_path}/t", *declared])
     main(["read-loaded", f"{tmp_path}/t", "A_B", "--output", f"{tmp_path}/o"])
     assert_rows(spark.read.parquet(f"{tmp_path}/o").select("Size"), [(1.0,), (2.5,)])
 
