@@ -16,14 +16,9 @@ def _names(rows: DataFrame, name: Column) -> DataFrame:
     return rows.select(name.alias("name")).where(F.col("name").isNotNull())
 
 
-def distinct_names(rows: DataFrame, name: Column) -> DataFrame:
-    """The non-null values of `name`, which may be an `explode`, once each."""
-    return _names(rows, name).distinct()
-
-
 def number_by_name(rows: DataFrame, name: Column) -> DataFrame:
-    """Number the non-null values of `name` from 1, in UTF-8 byte order."""
-    return with_positions(distinct_names(rows, name), ["name"], "id").select("id", "name")
+    """Number the non-null values of `name`, which may be an `explode`, in UTF-8 byte order."""
+    return with_positions(_names(rows, name).distinct(), ["name"], "id").select("id", "name")
 
 
 def number_by_frequency(rows: DataFrame, name: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -28,27 +28,31 @@ class Rules:
 
 def table_violations(rows: DataFrame, rules: Rules) -> DataFrame:
     """`rule`, `key_text` and `row_count` for each key value that breaks a rule, in one pass."""
-    key_values = [F.col(column).cast("string") for column in rules.key]
-    has_null_key = F.exists(F.array(*key_values), F.isnull)
+    has_null_key = _any(rules.key, "IS NULL")
     counts = {
-        "null_key": F.when(has_null_key, F.count("*")),
-        "repeated_key": F.when(~has_null_key & (F.count("*") > 1), F.count("*")),
+        "null_key": f"IF({has_null_key}, count(*), 0)",
+        "repeated_key": f"IF({has_null_key} OR count(*) = 1, 0, count(*))",
     }
     if rules.names:
-        counts["null_name"] = F.count_if(F.exists(F.array(*rules.names), F.isnull))
+        counts["null_name"] = f"count_if({_any(rules.names, 'IS NULL')})"
     if rules.flags:
-        counts["bad_flag"] = F.count_if(F.exists(F.array(*rules.flags), lambda f: ~f.isin(0, 1)))
+        counts["bad_flag"] = f"count_if({_any(rules.flags, 'NOT IN (0, 1)')})"
+    key_values = ", ".join(f"STRING(`{column}`)" for column in rules.key)
     return (
         rows.groupBy(*rules.key)
-        .agg(*(count.alias(rule) for rule, count in counts.items()))
-        .where(F.greatest(*counts) > 0)
-        .select(F.array_join(F.array(*key_values), "|", "").alias("key_text"), *counts)
-        .unpivot("key_text", list(counts), "rule", "row_count")
-        .where(F.col("row_count") > 0)
-        .select("rule", "key_text", "row_count")
+        .agg(*(F.expr(f"{count} AS {rule}") for rule, count in counts.items()))
+        .where(_any(counts, "> 0"))
+        .selectExpr(f"array_join(array({key_values}), '|', '') AS key_text", *counts)
+        .unpivot("key_text", None, "rule", "row_count")
+        .where("row_count > 0")
+        .selectExpr("rule", "key_text", "row_count")
     )
 
 
+def _any(columns: Iterable[str], condition: str) -> str:
+    return " OR ".join(f"`{column}` {condition}" for column in columns)
+
+
 def violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
     """`table_violations` of every table that has rules, headed by `table_name`."""
     found = {name: table_violations(tables[name], rules[name]) for name in rules}
@@ -80,15 +84,15 @@ def _missing_ids(
         tables[table].selectExpr(f"{number} AS source", f"`{column}` AS missing_id")
         for number, (table, column) in enumerate(sources)
     )
-    counts = F.array(*(F.expr(f"count_if(source = {number})") for number in range(len(sources))))
+    counts = ", ".join(f"count_if(source = {number})" for number in range(len(sources)))
     table_names, column_names = (F.lit(list(names)) for names in zip(*sources))
     return (
         ids.dropna()
         .groupBy("missing_id")
-        .agg(counts.alias("counts"))
-        .where(F.get("counts", 0) == 0)
+        .agg(F.expr(f"array({counts}) AS counts"))
+        .where("counts[0] = 0")
         .select("missing_id", F.inline(F.arrays_zip(table_names, column_names, "counts")))
         .toDF("missing_id", "table_name", "column_name", "row_count")
-        .where(F.col("row_count") > 0)
+        .where("row_count > 0")
         .select("table_name", "column_name", "missing_id", "row_count")
     )

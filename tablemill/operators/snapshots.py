@@ -53,17 +53,18 @@ def merge_snapshot(stored: DataFrame | None, snapshot: DataFrame, keys: Sequence
 
 def change_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: how many rows each snapshot has, and how many whole rows came and went."""
-    tagged = before.withColumn("_later", F.lit(False)).unionByName(
-        after.withColumn("_later", F.lit(True))
+    tagged = before.selectExpr("*", "false AS _later").unionByName(
+        after.selectExpr("*", "true AS _later")
     )
     copies = tagged.groupBy(*before.columns).agg(
-        F.count_if(~F.col("_later")).alias("_before"), F.count_if("_later").alias("_after")
+        F.expr("count_if(NOT _later) AS _before"), F.expr("count_if(_later) AS _after")
     )
-    gain = F.col("_after") - F.col("_before")
     totals = {
-        "rows_before": F.col("_before"),
-        "rows_after": F.col("_after"),
-        "rows_added": F.greatest(gain, F.lit(0)),
-        "rows_removed": F.greatest(-gain, F.lit(0)),
+        "rows_before": "_before",
+        "rows_after": "_after",
+        "rows_added": "greatest(_after - _before, 0)",
+        "rows_removed": "greatest(_before - _after, 0)",
     }
-    return copies.agg(*(F.zeroifnull(F.sum(value)).alias(name) for name, value in totals.items()))
+    return copies.selectExpr(
+        *(f"zeroifnull(sum({term})) AS {name}" for name, term in totals.items())
+    )

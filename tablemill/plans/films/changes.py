@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.concurrency import in_parallel
-from tablemill.functions.lists import each
 from tablemill.functions.numbers import whole_number
-from tablemill.operators.dimensions import distinct_names, new_entries, number_by_name
-from tablemill.operators.reshape import stack
+from tablemill.operators.dimensions import new_entries, number_by_name
+from tablemill.operators.reshape import explode_roles, stack
 from tablemill.operators.snapshots import changed_rows, merge_snapshot
 from tablemill.plans.films.staging import TITLE_BASICS
 from tablemill.sources import scratch
@@ -48,9 +47,9 @@ def merge_titles(staged: DataFrame, store: TableStore) -> DataFrame:
 
 def lookup_names(titles: DataFrame) -> DataFrame:
     """`dimension` and `name` of the genres and title types in use, stored for repeated use."""
-    names = {"genre": each("genres"), "title_type": F.col("title_type")}
-    in_use = {dimension: distinct_names(titles, names[dimension]) for dimension in STABLE_LOOKUPS}
-    return scratch.materialize(stack(in_use, "dimension"))
+    lists = {"genre": F.col("genres"), "title_type": F.array("title_type")}
+    names = explode_roles(titles, [], lists, "name", "dimension")
+    return scratch.materialize(names.dropna().distinct())
 
 
 def extend_lookups(names: DataFrame, store: TableStore) -> Release:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablemill.concurrency import once
 from tablemill.functions.lists import each
-from tablemill.functions.text import null_if_missing
+from tablemill.functions.text import MISSING
 from tablemill.operators.dimensions import number_by_frequency, number_by_name, with_key
 from tablemill.operators.integrity import Rules
 from tablemill.operators.ordering import with_positions
@@ -209,19 +209,21 @@ class Model:
 
     @_once
     def akas_region(self) -> DataFrame:
-        return number_by_name(self.numbered_akas(), F.col("region"))
+        return number_by_name(self.films.akas, F.col("region"))
 
     @_once
     def akas_language(self) -> DataFrame:
-        return number_by_name(self.numbered_akas(), F.col("language"))
+        return number_by_name(self.films.akas, F.col("language"))
 
     @_once
     def akas_type(self) -> DataFrame:
-        return number_by_name(self.numbered_akas(), F.explode(F.array("type_1", "type_2")))
+        return number_by_name(self.films.akas, F.explode(F.array("type_1", "type_2")))
 
     @_once
     def akas_attribute(self) -> DataFrame:
-        return number_by_frequency(self.numbered_akas(), null_if_missing(F.col("attribute")))
+        """Attributes are counted once repeated alternative titles are dropped."""
+        described = self.films.akas.where(F.col("attribute") != MISSING)
+        return number_by_frequency(described.distinct(), F.col("attribute"))
 
     def akas_title(self) -> DataFrame:
         """An original title belongs to no region, even if its line names one."""

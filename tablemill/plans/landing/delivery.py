@@ -14,7 +14,14 @@ from tablemill.functions.text import map_values
 from tablemill.operators.joins import lookup
 from tablemill.operators.reshape import explode_ranked, with_computed
 from tablemill.plans.landing.dialects import detect_dialects
-from tablemill.plans.landing.layouts import INTEGER, REAL, TEXT, detect_layouts
+from tablemill.plans.landing.layouts import (
+    INTEGER,
+    REAL,
+    SAMPLE_EVERY,
+    SAMPLE_WITHIN,
+    TEXT,
+    detect_layouts,
+)
 from tablemill.plans.landing.records import split_records
 from tablemill.sources.lines import list_files, read_lines
 from tablemill.sources.scratch import materialize
@@ -26,6 +33,8 @@ LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 DEFAULT_TABLE = "MY_DATA"
 
+PREVIEW_SPAN = 5 * SAMPLE_WITHIN
+
 TYPED_ROWS, ERROR_ROWS = "typed_rows", "error_rows"
 
 # The columns that head every stored row, and the one that ends a rejected row.
@@ -94,6 +103,28 @@ class Delivery:
         layouts = detect_layouts(routed.join(dialects, "file_id"), records, zero_is_text)
         return cls(materialize(layouts), records)
 
+    @classmethod
+    def preview(cls, files: DataFrame, lines: DataFrame, span: int = PREVIEW_SPAN) -> Delivery:
+        """Like `profile`, for jobs that need only the layouts and the records that vote on them.
+
+        Those records nearly always lie within a file's first `span` line numbers, so the rest of
+        a long file is not shuffled. A file for which that proves too little is read in full.
+        """
+        end = F.try_add(F.min("line_no"), F.lit(span))
+        extents = lines.groupBy("file_id").agg(end.alias("end"), F.max("line_no").alias("last"))
+        long_files = materialize(extents.where("last > end"))
+
+        def up_to(ends: DataFrame) -> Delivery:
+            kept = lookup(lines, ends, "file_id").where("end IS NULL OR line_no <= end")
+            return cls.profile(files, kept.select(*lines.columns))
+
+        attempt = up_to(long_files)
+        is_partial = F.col("line_by_line") | (F.col("sample_size") < SAMPLE_WITHIN // SAMPLE_EVERY)
+        unsettled = attempt.files.where(is_partial).select("file_id")
+        if long_files.join(unsettled, "file_id", "left_semi").isEmpty():
+            return attempt
+        return up_to(materialize(long_files.join(unsettled, "file_id", "left_anti")))
+
     def only(self, files: DataFrame) -> Delivery:
         """The same delivery for some of its `files`."""
         return replace(self, files=files)

@@ -37,7 +37,8 @@ def detect_layouts(files: DataFrame, records: DataFrame, zero_is_text: bool = Fa
     """Add the layout to `files`, which carry their dialects.
 
     The layout is `has_header`, `sample_size`, and four arrays with one element per column:
-    `raw_names`, `names`, `types` and `votes`. A file without records has no columns.
+    `raw_names`, `names`, `types` and `votes`. A file without records has no columns. One with
+    a quote that never closes is marked `line_by_line`.
     """
     rows = files.join(_heads(records), "file_id", "left").withColumn("head", or_empty("head"))
     rows = with_computed(rows, first=or_empty(F.get("head.cells", 0)))
@@ -64,6 +65,7 @@ def detect_layouts(files: DataFrame, records: DataFrame, zero_is_text: bool = Fa
         F.col("elected.type").alias("types"),
         F.col("elected.votes").alias("votes"),
         F.size("voters").cast("bigint").alias("sample_size"),
+        F.coalesce("line_by_line", F.lit(False)).alias("line_by_line"),
     )
 
 
@@ -72,7 +74,7 @@ def _heads(records: DataFrame) -> DataFrame:
     record_no = F.col("record_no")
     may_matter = (record_no <= SAMPLE_LINES) | is_sampled(record_no) | is_sampled(record_no - 1)
     head = F.sort_array(F.collect_list(F.struct("record_no", "first_line_no", "cells")))
-    return records.where(may_matter).groupBy("file_id").agg(head.alias("head"))
+    return records.where(may_matter).groupBy("file_id", "line_by_line").agg(head.alias("head"))
 
 
 def _is_witness(record: Column) -> Column:

@@ -13,6 +13,7 @@ from tablemill.plans.landing import delivery
 from tablemill.plans.landing.delivery import VALUE_FIELDS, Delivery
 from tablemill.plans.landing.layouts import INTEGER, REAL, TEXT
 from tablemill.sources.keyed import KeyedTable
+from tablemill.sources.scratch import materialize
 from tablemill.sources.store import Release, TableStore
 
 # The columns that make a file a price file, in order: their types, and their names once loaded.
@@ -32,12 +33,16 @@ UNDATED, APPLIED_FILES = "undated_prices", "applied_files"
 
 _LINEAGE = ["file_id", "source_row_id", "date_loaded"]
 
+# A file in which no line has this word, perhaps broken up by quote marks, is not even parsed.
+_SAYS_VOLUME = "(?i)" + r"\W*+".join("volume")
 
-def checked_prices(landed: Delivery) -> DataFrame:
-    """The records of the price files, checked against the declared types."""
-    price_files = landed.files.where(F.col("names") == F.lit(list(PRICE_COLUMNS)))
-    types = {column: kind for column, (kind, _) in PRICE_COLUMNS.items()}
-    return landed.only(price_files).with_types(types).checked_records()
+
+def price_files(files: DataFrame, lines: DataFrame) -> Delivery:
+    """The price files among the landed ones, with the declared types in place of voted ones."""
+    candidates = lines.where(F.col("line_text").rlike(_SAYS_VOLUME)).select("file_id").distinct()
+    landed = Delivery.profile(materialize(files.join(candidates, "file_id")), lines)
+    priced = landed.only(landed.files.where(F.col("names") == F.lit(list(PRICE_COLUMNS))))
+    return priced.with_types({column: kind for column, (kind, _) in PRICE_COLUMNS.items()})
 
 
 def _typed_columns() -> dict[str, Column]:
@@ -47,19 +52,19 @@ def _typed_columns() -> dict[str, Column]:
     }
 
 
-def price_rows(checked: DataFrame) -> DataFrame:
-    """The fitting price records as typed columns, with lineage, their series and landing time."""
+def price_rows(landed: Delivery) -> DataFrame:
+    """The fitting records of `price_files`, typed, with lineage, series and landing time."""
     typed = _typed_columns()
-    fitting = checked.where(delivery.fits()).withColumns(typed)
+    fitting = landed.checked_records().where(delivery.fits()).withColumns(typed)
     return fitting.select(*_LINEAGE, *typed, "table_name", "landed_at")
 
 
 def load_prices(landed: Delivery, store: TableStore) -> Release:
-    """Replace the typed price table and its error table, together."""
+    """Replace the typed price table and its error table by the records of `price_files`."""
     typed, errors = _typed_columns(), delivery.error_columns()
     with store.change() as draft:
         draft.route(
-            checked_prices(landed).withColumns(typed | errors).select(*_LINEAGE, *typed, *errors),
+            landed.checked_records().withColumns(typed | errors).select(*_LINEAGE, *typed, *errors),
             F.when(F.isnull(delivery.MESSAGE), PRICES).otherwise(PRICE_ERRORS),
             {PRICES: [*_LINEAGE, *typed], PRICE_ERRORS: [*_LINEAGE, *errors]},
         )

@@ -24,8 +24,16 @@ def _landed(spark: SparkSession, folder: str) -> Delivery:
     return Delivery.profile(*delivery.read_tables(spark, folder))
 
 
+def _previewed(spark: SparkSession, folder: str) -> Delivery:
+    return Delivery.preview(*delivery.read_tables(spark, folder))
+
+
+def _price_files(spark: SparkSession, folder: str) -> Delivery:
+    return prices.price_files(*delivery.read_tables(spark, folder))
+
+
 def _daily_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.daily_prices(prices.price_rows(prices.checked_prices(_landed(spark, folder))))
+    return prices.daily_prices(prices.price_rows(_price_files(spark, folder)))
 
 
 # Detecting the shape of the files
@@ -39,25 +47,24 @@ def csv_dialects(spark: SparkSession, folder: str) -> DataFrame:
 def csv_header_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each file starts with a header, and how many columns it has."""
     column_count = F.size("names").cast("bigint").alias("column_count")
-    return _landed(spark, folder).files.select("file_id", "has_header", column_count)
+    return _previewed(spark, folder).files.select("file_id", "has_header", column_count)
 
 
 def csv_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """A table-ready name for every column, from the header or by position."""
-    return _landed(spark, folder).columns().select(
-        "file_id", "column_no", "raw_name", "column_name"
-    )
+    columns = _previewed(spark, folder).columns()
+    return columns.select("file_id", "column_no", "raw_name", "column_name")
 
 
 def csv_systematic_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The records that vote on each file's types, exactly as they were written."""
-    sampled = _landed(spark, folder).data_records().where(is_sampled(F.col("source_row_id")))
+    sampled = _previewed(spark, folder).data_records().where(is_sampled(F.col("source_row_id")))
     return sampled.select("file_id", "source_row_id", "first_line_no", "record_text")
 
 
 def csv_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's type by plurality vote, with the votes that it got."""
-    return _landed(spark, folder).columns().drop("raw_name")
+    return _previewed(spark, folder).columns().drop("raw_name")
 
 
 # Loading
@@ -123,7 +130,7 @@ def csv_date_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that appear, vanish or change type from one delivery of a table to the next."""
-    return profiles.schema_drift(_landed(spark, folder).files)
+    return profiles.schema_drift(_previewed(spark, folder).files)
 
 
 def approx_csv_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,13 +143,14 @@ def approx_csv_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_table_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace the typed price table and its error table, and return the former."""
-    return prices.load_prices(_landed(spark, folder), store_at(spark, target)).read(prices.PRICES)
+    release = prices.load_prices(_price_files(spark, folder), store_at(spark, target))
+    return release.read(prices.PRICES)
 
 
 def price_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store each series' first delivery, upsert the later ones, and return the daily table."""
-    landed, store = _landed(spark, folder), store_at(spark, target)
-    rows = materialize(prices.price_rows(prices.checked_prices(landed)))
+    landed, store = _price_files(spark, folder), store_at(spark, target)
+    rows = materialize(prices.price_rows(landed))
     first_files = first_per_key(landed.files, ["table_name"], ["landed_at", "file_id"])
     prices.upsert_prices(lookup(rows, first_files, "file_id", "left_semi"), store)
     return prices.DAILY_PRICES.read(prices.upsert_prices(rows, store)).drop("landed_at")

@@ -42,7 +42,7 @@ def split_records(
 
     `lines` has `file_id`, `line_no` and `line_text`; those of files without a dialect are
     ignored. Empty lines outside quotes are no records. A file with a quote that never closes is
-    read line by line instead, so that nothing is swallowed.
+    read `line_by_line` instead, and marked so, in order that nothing is swallowed.
     """
     known = lookup(lines, dialects.select("file_id", *_DIALECT), "file_id", "inner")
     traced = materialize(_trace_lines(known, chunk_bits))
@@ -54,13 +54,12 @@ def split_records(
         F.col("record_offset") + _settled("ends_so_far") + _settled("after")
     )
     numbered = with_computed(placed, record_no=record_no, is_whole=is_whole)
-    whole = numbered.where("is_whole AND line_text != ''").select(
-        "file_id", *_DIALECT, "record_no", "line_no", "line_text"
-    )
+    record = ["file_id", *_DIALECT, "line_by_line", "record_no"]
+    whole = numbered.where("is_whole AND line_text != ''").select(*record, "line_no", "line_text")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     joined = (
         numbered.where("NOT is_whole")
-        .groupBy("file_id", *_DIALECT, "record_no")
+        .groupBy(*record)
         .agg(F.min("line_no"), F.array_join(in_order["line_text"], "\n"))
     )
     return whole.union(joined).select(
@@ -69,6 +68,7 @@ def split_records(
         F.col("line_no").alias("first_line_no"),
         F.col("line_text").alias("record_text"),
         _cells(F.col("line_text")).alias("cells"),
+        "line_by_line",
     )
 
 

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # Many short queries gain nothing from the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a job which leaned on the session's time zone would fail.

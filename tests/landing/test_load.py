@@ -101,9 +101,25 @@ def test_detection_can_be_overridden(spark, tmp_path):
     assert_rows(landed.files.select("names", "types"), [(["7", "A:B"], ["TEXT", "TEXT"])])
 
 
+def test_a_preview_reads_on_where_a_files_first_lines_are_too_few(spark):
+    texts = [
+        ["1,a"] * 1500,
+        ["1,a"] * 300 + [""] * 1000 + ["1.5,a"] * 700,
+        ['1,"a', 'b"'] * 50 + ["1,a"] * 1000 + ['1,"a', 'b"'],
+    ]
+    numbered = [(file, *line) for file, text in enumerate(texts) for line in enumerate(text)]
+    files = spark.createDataFrame([(n, "f", None, at()) for n in range(3)], delivery.FILES_SCHEMA)
+    landed = Delivery.preview(files, spark.createDataFrame(numbered, delivery.LINES_SCHEMA), 1100)
+    assert_rows(
+        landed.files.selectExpr("file_id", "types[0]", "votes[0]", "line_by_line"),
+        [(0, "INTEGER", 100, False), (1, "REAL", 70, False), (2, "INTEGER", 100, False)],
+    )
+    assert_rows(landed.records.groupBy("file_id").count(), [(0, 1101), (1, 1000), (2, 1051)])
+
+
 def test_prices_may_be_offered_in_any_order_and_twice(spark, odd_folder, store):
-    landed = Delivery.profile(*delivery.read_tables(spark, odd_folder))
-    offered = prices.price_rows(prices.checked_prices(landed))
+    landed = prices.price_files(*delivery.read_tables(spark, odd_folder))
+    offered = prices.price_rows(landed)
     for files in ("file_id = 10", "file_id = 9", "true"):
         release = prices.upsert_prices(offered.where(files), store)
     daily = prices.DAILY_PRICES.read(release).drop("landed_at")
