@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     session = get_session(
         "tablemill-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Many short queries gain nothing from the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
