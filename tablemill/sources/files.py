@@ -5,6 +5,7 @@ They go through the session's Hadoop configuration, so a path means here what it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,15 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a Hadoop glob pattern, in name order."""
-        found = self._fs.globStatus((self / pattern)._path) or []
-        return sorted(status.getPath().toString() for status in found)
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last path that `glob` would give, without fetching the others."""
+        found = self._matches(pattern)
+        return found[-1].getPath().toString() if found else None
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus((self / pattern)._path) or []
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -13,10 +13,10 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +42,8 @@ class Part(NamedTuple):
 
 
 class Table(NamedTuple):
+    """A table's Spark schema, as JSON, and its parts from the oldest."""
+
     schema: dict
     parts: list[Part]
 
@@ -82,6 +84,7 @@ class Release:
         return [f"{self.root.path}/{part.folder}" for part in self.parts(name)]
 
     def read(self, name: str, from_part: int = 0) -> DataFrame:
+        """A table's stored rows, or only those of its later parts."""
         if name not in self:
             raise KeyError(f"{self.root.path} has no table {name!r} in release {self.number}")
         schema = StructType.fromJson(self.tables[name].schema)
@@ -199,7 +202,7 @@ class TableStore:
             part for release in needed for name in release.tables for part in release.parts(name)
         )
         in_use = {part.folder.split("/")[1] for part in parts}
-        folders = {path.rpartition("/")[2]: path for path in self.root.glob("data/[0-9]*-*")}
+        folders = {PurePosixPath(path).name: path for path in self.root.glob("data/[0-9]*-*")}
         upcoming = f"{latest.number + 1:08d}"
         return [path for name, path in folders.items() if name not in in_use and name < upcoming]
 
@@ -207,13 +210,8 @@ class TableStore:
         return self.root / f"releases/{number:08d}.json"
 
     def _latest_number(self) -> int:
-        """Releases are numbered without gaps, so a search needs no listing of all of them."""
-        beyond = 1
-        while self._manifest(beyond).exists():
-            beyond *= 2
-        known = beyond // 2
-        unknown = range(known + 1, beyond)
-        return known + bisect_left(unknown, True, key=lambda n: not self._manifest(n).exists())
+        latest = self.root.last_match("releases/*.json")
+        return int(PurePosixPath(latest).stem) if latest else 0
 
 
 def store_at(spark: SparkSession, target: str | None) -> TableStore:

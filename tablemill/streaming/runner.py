@@ -42,6 +42,9 @@ class Arrivals:
         Spark repeats a batch if it stops before noting it in its checkpoint. So the release
         notes the batch as well, in the same step that publishes its tables.
         """
+        checkpoint = store.root / f"checkpoints/{job}"
+        if job in store.release().notes and not checkpoint.exists():
+            raise RuntimeError(f"{checkpoint.path} is gone; it said which files were taken")
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= store.release().notes.get(job, -1):
@@ -55,7 +58,7 @@ class Arrivals:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(publish_batch)
-            .option("checkpointLocation", f"{store.root.path}/checkpoints/{job}")
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .start()
         )
