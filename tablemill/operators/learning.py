@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.sources.scratch import materialize
 
-# Vocabulary sizes bound the models that are shipped to the executors, whatever the input.
+# A model is held in one piece and shipped to every executor, so its size has to be bounded.
+_CLASSIFIER_LABELS = 2**12
 _CLASSIFIER_VOCABULARY = 2**18
+_CLASSIFIER_WEIGHTS = 2**24
 _REGRESSION_VOCABULARY = 1024
 
 
@@ -33,14 +35,20 @@ def _vectorizer(vocabulary: int) -> CountVectorizer:
 
 
 def classify(rows: DataFrame) -> DataFrame:
-    """Naive Bayes on which tokens occur. Predictions are null only without training rows."""
+    """Naive Bayes on which tokens occur. Predictions are null only without training rows.
+
+    Where there are thousands of labels, the model learns the commonest.
+    """
     training, others = _split(rows)
-    if training.isEmpty():
+    by_frequency = training.groupBy("actual").count().orderBy(F.desc("count"), "actual")
+    labels = [row.actual for row in by_frequency.take(_CLASSIFIER_LABELS)]
+    if not labels:
         return others.withColumn("predicted", F.lit(None).cast("string"))
-    labels = StringIndexer(inputCol="actual", outputCol="label").fit(training)
-    learner = Pipeline(stages=[_vectorizer(_CLASSIFIER_VOCABULARY), NaiveBayes()])
-    scored = learner.fit(labels.transform(training)).transform(others)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    numbers = StringIndexerModel.from_labels(labels, "actual", "label", handleInvalid="skip")
+    vocabulary = min(_CLASSIFIER_VOCABULARY, _CLASSIFIER_WEIGHTS // len(labels))
+    learner = Pipeline(stages=[_vectorizer(vocabulary), NaiveBayes()])
+    scored = learner.fit(numbers.transform(training)).transform(others)
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return names.transform(scored).select(*others.columns, "predicted")
 
 
