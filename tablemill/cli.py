@@ -38,16 +38,21 @@ STREAMS = {
     "crawl-sessions": (crawls.track_sessions, None),
 }
 
-# How each upserted table is read.
-VIEWS = {
-    credits.STAGED_CREDITS.name: credits.STAGED_CREDITS.read,
-    ratings.CURRENT_RATINGS.name: ratings.CURRENT_RATINGS.read,
-    ratings.READINGS.name: ratings.READINGS.read,
-    ratings.GENRE_DAYS.name: ratings.genre_days,
-    ratings.VOTE_STEPS.name: ratings.vote_surges,
-    crawls.OFFERS.name: crawls.OFFERS.read,
-    crawls.SESSIONS.name: crawls.SESSIONS.read,
-    DAILY_PRICES.name: DAILY_PRICES.read,
+UPSERTED_TABLES = (
+    credits.STAGED_CREDITS,
+    ratings.CURRENT_RATINGS,
+    ratings.READINGS,
+    ratings.GENRE_DAYS,
+    ratings.VOTE_STEPS,
+    crawls.OFFERS,
+    crawls.SESSIONS,
+    DAILY_PRICES,
+)
+
+# What is not read as it is stored: the upserted tables, and the results that are drawn from them.
+VIEWS = {table.name: table.read for table in UPSERTED_TABLES} | {
+    "genre_ratings": ratings.genre_days,
+    "vote_surges": ratings.vote_surges,
 }
 
 
@@ -132,12 +137,19 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _read(spark: SparkSession, options: Namespace) -> None:
-    """Show or export a published table; an upserted one comes with one row per key."""
+    """Show or export a published table, or the views genre_ratings and vote_surges."""
     release = TableStore(spark, options.target).release()
     view = VIEWS.get(options.table)
     _emit(view(release) if view else release.read(options.table), options)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the upserted tables with one stored row per key, while no job writes to them."""
+    with TableStore(spark, options.target).change() as draft:
+        for table in UPSERTED_TABLES:
+            table.compact(draft)
+
+
 def _superseded(spark: SparkSession, options: Namespace) -> None:
     """Print the data folders that the latest release no longer needs."""
     for folder in TableStore(spark, options.target).superseded_folders():
@@ -182,6 +194,7 @@ def _parser() -> ArgumentParser:
 
     run = add("run", _run, "job", "data")
     run.add_argument("--target", help="where the job publishes its tables")
+    add("compact", _compact, "target")
     add("superseded", _superseded, "target")
     for sub in (loaded, run, add("read", _read, "target", "table")):
         sub.add_argument("--output", help="a new Parquet folder for all rows; else a few are shown")

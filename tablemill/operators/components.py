@@ -47,10 +47,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias(
-        "target"
-    )
-    return materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+    ends = {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
+    return materialize(edges.where("source != target").withColumns(ends).select(*ends).distinct())
 
 
 def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:

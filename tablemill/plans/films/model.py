@@ -203,9 +203,8 @@ class Model:
     def numbered_akas(self) -> DataFrame:
         """The distinct alternative titles, headed by a gap-free `akas_id`."""
         akas = self.films.akas
-        return with_positions(akas.distinct(), akas_order(), "akas_id").select(
-            "akas_id", *akas.columns
-        )
+        numbered = with_positions(akas.distinct(), akas_order(), "akas_id")
+        return numbered.select("akas_id", *akas.columns)
 
     @_once
     def akas_region(self) -> DataFrame:

@@ -81,7 +81,7 @@ def table_name(target_name: Column) -> Column:
 
 @dataclass(frozen=True)
 class Delivery:
-    """`files` has one row per file, with its table, dialect and layout; `records` has them all."""
+    """The `files`, one row each with its table, dialect and layout, and their `records`."""
 
     files: DataFrame
     records: DataFrame

@@ -41,9 +41,8 @@ class Shops:
         parsed = scratch.materialize(
             picked.select("url", *listings.navigation_columns(), book.alias("book"))
         )
-        return cls(
-            listings.listed_items(parsed), parsed.dropna(subset="book").select("url", "book.*")
-        )
+        details = parsed.dropna(subset="book").select("url", "book.*")
+        return cls(listings.listed_items(parsed), details)
 
 
 def catalogue(shops: Shops) -> DataFrame:

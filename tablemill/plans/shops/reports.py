@@ -28,10 +28,8 @@ _HELD_OUT_CODE = r"[012]\z"
 def stock_summary(shops: Shops) -> DataFrame:
     """Books, copies, ratings, prices and stock value per shop, category and currency."""
     listed = shops.items.select("home_url", "category", F.col("item_url").alias("url")).distinct()
-    inventory = F.col("inventory")
-    units = F.when(F.length(inventory) <= MAX_INVENTORY_DIGITS, inventory.cast("bigint")).otherwise(
-        0
-    )
+    is_count = F.length("inventory") <= MAX_INVENTORY_DIGITS
+    units = F.when(is_count, F.col("inventory").try_cast("bigint")).otherwise(0)
     return (
         lookup(listed, priced(shops.books), "url", "inner")
         .groupBy("home_url", "category", "currency")

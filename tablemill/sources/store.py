@@ -105,7 +105,10 @@ class Draft(Release):
         keep: Sequence[Part] = (),
         writer: Writer = _write_parquet,
     ) -> None:
-        """Make the table consist of the parts in `keep` and of `rows`."""
+        """Make the table consist of the parts in `keep` and of `rows`.
+
+        A `writer` of another format than Parquet makes an export, to be found through `paths`.
+        """
         target = self.folder / name
         writer(rows, target.path)
         self._register(name, rows, target, keep)

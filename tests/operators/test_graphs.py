@@ -72,10 +72,8 @@ def test_components_of_chains_hubs_and_loners(spark):
     ]
     nodes = {9999, *(node for edge in edges for node in edge)}
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "3"}):
-        frames = spark.createDataFrame(zip(nodes), "node bigint"), spark.createDataFrame(
-            edges, EDGES
-        )
-        led = rows(connected_components(*frames))
+        all_nodes = spark.createDataFrame(zip(nodes), "node bigint")
+        led = rows(connected_components(all_nodes, spark.createDataFrame(edges, EDGES)))
     found = defaultdict(set)
     for node, leader in led:
         found[leader].add(node)

@@ -1,7 +1,6 @@
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tablemill.operators.markup import Match, Pick, _Picker, pick_elements, resolve
 
@@ -43,9 +42,8 @@ def test_a_base_needs_scheme_and_host(base):
 
 def texts(spark, html, match):
     page = spark.createDataFrame([(BASE, html)], "url string, html string")
-    return pick_elements(page, {"found": Pick(match, text=True)}).select(
-        F.col("found.text")
-    ).first()[0]
+    picked = pick_elements(page, {"found": Pick(match, text=True)})
+    return picked.select("found.text").first()[0]
 
 
 def test_omitted_end_tags_are_implied(spark):

@@ -33,11 +33,8 @@ def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypat
 
 def test_a_dump_survives_the_trip_through_several_gzip_files(spark, tmp_path):
     values = [(a, b) for a in AWKWARD for b in AWKWARD]
-    lines = spark.createDataFrame(
-        [
-            (10 * n, *pair) for n, pair in enumerate(values)
-        ][::-1], "line_no bigint, a string, b string"
-    )
+    numbered = [(10 * n, *pair) for n, pair in enumerate(values)]
+    lines = spark.createDataFrame(numbered[::-1], "line_no bigint, a string, b string")
     write_dump(lines, str(tmp_path / "dump"), ["a", "b"], files=3)
     parts = sorted(tmp_path.glob("dump/*.gz"))
     assert [gzip.decompress(part.read_bytes())[:4] for part in parts] == [b"a\tb\n"] * 3

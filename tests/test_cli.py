@@ -5,7 +5,7 @@ import pytest
 
 from tablemill.cli import batch_jobs, main
 from tablemill.sources.store import TableStore
-from tests.support import assert_rows
+from tests.support import assert_rows, rows
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -62,3 +62,6 @@ def test_a_stream_works_off_what_has_arrived(spark, odd_folder, tmp_path):
     current = spark.read.parquet(f"{tmp_path}/o")
     assert current.count() == current.select("title_id").distinct().count() == 9
     assert_rows(current.dropna(subset="as_of").select("title_id"), [(1,), (6,), (82,)])
+
+    main(["compact", f"{tmp_path}/t"])
+    assert_rows(TableStore(spark, f"{tmp_path}/t").read("current_ratings"), rows(current))
