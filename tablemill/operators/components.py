@@ -76,12 +76,12 @@ def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
         # The hash of 64-bit integers is one-to-one, so distinct nodes never tie.
         draw = hash_array(hash_array(ends) + np.uint64(seed)).view(np.int64)
         luck, first, index = np.unique(draw, return_index=True, return_inverse=True)
-        root = _lowest_connected(len(luck), *index.reshape(2, -1))
+        root = lowest_connected(len(luck), *index.reshape(2, -1))
         nodes = ends[first]
         yield pa.record_batch({"node": nodes, "leader": nodes[root], "luck": luck[root]})
 
 
-def _lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to count - 1, the lowest node that the edges connect each one to."""
     root = np.arange(count)
     while len(left):

@@ -35,6 +35,10 @@ class Location:
     def _matches(self, pattern: str) -> Sequence:
         return self._fs.globStatus((self / pattern)._path) or []
 
+    def uri(self) -> str:
+        """The absolute path with its scheme and authority."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
