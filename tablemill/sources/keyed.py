@@ -18,10 +18,12 @@ class KeyedTable:
     however the rows are ordered or were merged before, as `max_by`, `min` and `sum` do. A change
     can then be stored beside the table and merged into it when it is read or next rewritten.
     Read such a table through this class, or `compact` it for readers of the plain files.
+    Each file is sorted by `order`, so that a filter on those key columns skips most of it.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame]
+    order: tuple[str, ...] = ()
 
     def read(self, release: Release) -> DataFrame:
         rows = release.read(self.name)
@@ -33,9 +35,12 @@ class KeyedTable:
         kept = parts_to_keep([part.size for part in parts])
         if kept < len(parts):
             rows = draft.read(self.name, from_part=kept).unionByName(rows)
-        draft.replace(self.name, self.merge(rows), keep=parts[:kept])
+        draft.replace(self.name, self._sorted(self.merge(rows)), keep=parts[:kept])
 
     def compact(self, draft: Draft) -> None:
         """Rewrite the table as one part, with one stored row per key."""
         if len(draft.parts(self.name)) > 1:
-            draft.replace(self.name, self.read(draft))
+            draft.replace(self.name, self._sorted(self.read(draft)))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.order) if self.order else rows

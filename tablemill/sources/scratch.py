@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -54,14 +54,40 @@ def scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, into a Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage and survives the loss of any executor. Compared with `checkpoint()`,
     later steps read only the columns they need, and Spark sees the true size of the result
     when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = new_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_path(rows.sparkSession), partition_by)
+
+
+class Rolling:
+    """A stored table that a loop replaces again and again. Only its latest version takes space."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def __enter__(self) -> Rolling:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._folder:
+            self._folder.remove()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. The version before, which `rows` may read, is then removed."""
+        spark = rows.sparkSession
+        earlier, self._folder = self._folder, OwnFolder(spark, shared_folder(spark), "tablemill")
+        try:
+            return _store(rows, f"{self._folder.path}/rows")
+        finally:
+            if earlier:
+                earlier.remove()
+
+
+def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

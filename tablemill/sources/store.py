@@ -28,8 +28,6 @@ from tablemill.sources.files import Location, OwnFolder
 
 Writer = Callable[[DataFrame, str], None]
 
-NEEDS_RELEASES = "needs_releases"
-
 # A table that is appended to again and again has its recent parts merged beyond this many.
 MAX_PARTS = 100
 
@@ -83,12 +81,14 @@ class Release:
         """The folders that hold a table, for tools that read the files themselves."""
         return [f"{self.root.path}/{part.folder}" for part in self.parts(name)]
 
-    def read(self, name: str, from_part: int = 0) -> DataFrame:
-        """A table's stored rows, or only those of its later parts."""
+    def schema(self, name: str) -> StructType:
         if name not in self:
             raise KeyError(f"{self.root.path} has no table {name!r} in release {self.number}")
-        schema = StructType.fromJson(self.tables[name].schema)
-        return self.root.spark.read.schema(schema).parquet(*self.paths(name)[from_part:])
+        return StructType.fromJson(self.tables[name].schema)
+
+    def read(self, name: str, from_part: int = 0) -> DataFrame:
+        """A table's stored rows, or only those of its later parts."""
+        return self.root.spark.read.schema(self.schema(name)).parquet(*self.paths(name)[from_part:])
 
 
 class Draft(Release):
@@ -111,7 +111,7 @@ class Draft(Release):
         """
         target = self.folder / name
         writer(rows, target.path)
-        self._register(name, rows, target, keep)
+        self._register(name, rows.schema, target, keep)
 
     def append(self, name: str, rows: DataFrame) -> None:
         self.replace(name, rows, keep=self.parts(name))
@@ -129,24 +129,27 @@ class Draft(Release):
         `columns` lists each table's columns. A row should hold nulls in all the others. Each
         file is sorted by `order`, so that Parquet's statistics let a reader skip most of it.
         """
-        target = self.folder / "-and-".join(columns)
+        target = self.folder / f"{next(iter(columns))}-and-others"
         routed = rows.withColumn("_table", table).sortWithinPartitions("_table", *order)
         routed.write.partitionBy("_table").parquet(target.path)
         for name, own in columns.items():
-            part = target / f"_table={name}"
-            if not part.exists():
-                _write_parquet(rows.limit(0), part.path)
-            self._register(name, rows.select(*own), part, self.parts(name) if append else [])
-
-    def _register(self, name: str, rows: DataFrame, at: Location, keep: Sequence[Part]) -> None:
-        part = Part(at.path.removeprefix(f"{self.root.path}/"), at.size())
-        parts = [*keep, part]
-        self.tables[name] = Table(rows.schema.jsonValue(), parts)
+            schema = StructType([rows.schema[column] for column in own])
+            kept = self.parts(name) if append else []
+            self._register(name, schema, target / f"_table={name}", kept)
+
+    def empty(self, name: str, schema: StructType) -> None:
+        """Make the table one with these columns and no rows."""
+        self.tables[name] = Table(schema.jsonValue(), [])
+
+    def _register(self, name: str, schema: StructType, at: Location, keep: Sequence[Part]) -> None:
+        folder = at.path.removeprefix(f"{self.root.path}/")
+        parts = [*keep, Part(folder, at.size())] if at.exists() else list(keep)
+        self.tables[name] = Table(schema.jsonValue(), parts)
         if len(parts) > MAX_PARTS:
             kept = min(parts_to_keep([each.size for each in parts]), MAX_PARTS - 1)
             merged = self.folder / f"{name}-merged"
             _write_parquet(self.read(name, from_part=kept), merged.path)
-            self._register(name, rows, merged, parts[:kept])
+            self._register(name, schema, merged, parts[:kept])
 
 
 class TableStore:
@@ -196,14 +199,10 @@ class TableStore:
     def superseded_folders(self) -> list[str]:
         """The data folders that the latest release does not need, for a retention job to remove.
 
-        A release that points into earlier ones names them in its note `NEEDS_RELEASES`. A change
-        that is still being written is never listed.
+        A change that is still being written is never listed.
         """
         latest = self.release()
-        needed = [latest, *map(self.release, latest.notes.get(NEEDS_RELEASES, []))]
-        parts = (
-            part for release in needed for name in release.tables for part in release.parts(name)
-        )
+        parts = (part for name in latest.tables for part in latest.parts(name))
         in_use = {part.folder.split("/")[1] for part in parts}
         folders = {PurePosixPath(path).name: path for path in self.root.glob("data/[0-9]*-*")}
         upcoming = f"{latest.number + 1:08d}"

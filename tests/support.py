@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -102,6 +104,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def side_by_side(request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start the check for every selected `name` of a test module, since small jobs mostly wait."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs it takes to do the work."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def final_plan(frame: DataFrame, capsys) -> str:
     """The physical plan as adaptive execution ended up running it."""
     frame.collect()
