@@ -4,6 +4,9 @@ A quoted cell may hold line feeds, so whether a line starts a record depends on
 it. Spark's reader answers that by giving each such file to a single task. Here a file is cut
 into chunks, and each chunk is traced for both cases: that it starts outside a quoted cell (0),
 and that it starts inside one (1). One summary row per chunk then settles which case holds.
+
+A quote is judged by its form, never by its length. It runs on past the end of a line only if the
+next unpaired quote mark ends a cell. Otherwise it is stray, and its record ends with the line.
 """
 
 from __future__ import annotations
@@ -12,49 +15,41 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablemill.operators.joins import lookup
-from tablemill.operators.reshape import with_computed
 from tablemill.sources.scratch import materialize
 
-# A chunk spans 2**14 line numbers.
+# A chunk holds up to 2**14 consecutive lines, however they are numbered.
 CHUNK_BITS = 14
 
-# A quote that stays open for this long is taken for a stray one.
-MAX_RECORD_BYTES = 128 * 2**20
-
 # In these patterns, D stands for the delimiter and Q for the quote mark; neither may be a letter
 # or a digit. A quote mark opens a cell only at its start, so one in the middle does no harm.
-_OPENED = "Q(?:[^Q]++|QQ)*+"
-_ENDS_INSIDE = rf"\A(?:(?:{_OPENED}Q|(?!Q))[^D]*+D)*+{_OPENED}\z"
-_CELL = f"((?:{_OPENED}Q)?[^D]*+)D"
+_QUOTED = "(?:[^Q]++|QQ)*+"
+_ENDS_INSIDE = rf"\A(?:(?:Q{_QUOTED}Q|(?!Q))[^D]*+D)*+Q{_QUOTED}\z"
+_CLOSES = rf"\A{_QUOTED}Q"
+_CLOSES_WELL = rf"{_CLOSES}(?:D|\z)"
+_CELL = f"((?:Q{_QUOTED}Q)?[^D]*+)D"
 
 _CHUNK = ["file_id", "chunk"]
 _DIALECT = ["field_delimiter", "quote_mark"]
 _STATES = (0, 1)
 
 
-def split_records(
-    lines: DataFrame,
-    dialects: DataFrame,
-    chunk_bits: int = CHUNK_BITS,
-    max_record_bytes: int = MAX_RECORD_BYTES,
-) -> DataFrame:
+def split_records(lines: DataFrame, dialects: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
     """`file_id`, `record_no` (from 1), `first_line_no`, `record_text` and `cells`.
 
     `lines` has `file_id`, `line_no` and `line_text`; those of files without a dialect are
-    ignored. Empty lines outside quotes are no records. A file with a quote that never closes is
-    read `line_by_line` instead, and marked so, in order that nothing is swallowed.
+    ignored. Empty lines outside quotes are no records. The records are stored for repeated use.
     """
     known = lookup(lines, dialects.select("file_id", *_DIALECT), "file_id", "inner")
-    traced = materialize(_trace_lines(known, chunk_bits))
-    placed = traced.join(materialize(_settle_chunks(traced, max_record_bytes)), _CHUNK)
-
-    by_line = F.col("line_by_line")
-    is_whole = by_line | ((_settled("before") == 0) & (_settled("after") == 0))
-    record_no = F.when(by_line, F.col("filled_offset") + F.col("filled_so_far")).otherwise(
-        F.col("record_offset") + _settled("ends_so_far") + _settled("after")
+    chunked = materialize(_examine_lines(known, chunk_bits))
+    chunks = materialize(_settle_chunks(_trace_lines(chunked.join(_outlooks(chunked), _CHUNK))))
+
+    record = ["file_id", *_DIALECT, "record_no"]
+    numbered = _trace_lines(chunked.join(chunks, _CHUNK)).withColumns(
+        {
+            "record_no": F.col("record_offset") + _settled("ends_so_far") + _settled("after"),
+            "is_whole": (_settled("before") == 0) & (_settled("after") == 0),
+        }
     )
-    numbered = with_computed(placed, record_no=record_no, is_whole=is_whole)
-    record = ["file_id", *_DIALECT, "line_by_line", "record_no"]
     whole = numbered.where("is_whole AND line_text != ''").select(*record, "line_no", "line_text")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     joined = (
@@ -62,13 +57,12 @@ def split_records(
         .groupBy(*record)
         .agg(F.min("line_no"), F.array_join(in_order["line_text"], "\n"))
     )
-    return whole.union(joined).select(
+    return materialize(whole.union(joined)).select(
         "file_id",
         "record_no",
         F.col("line_no").alias("first_line_no"),
         F.col("line_text").alias("record_text"),
         _cells(F.col("line_text")).alias("cells"),
-        "line_by_line",
     )
 
 
@@ -112,28 +106,62 @@ def _trace(steps: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
-def _trace_lines(lines: DataFrame, chunk_bits: int) -> DataFrame:
-    """Trace each chunk, and count the non-empty lines and record ends up to each of its lines."""
+def _examine_lines(lines: DataFrame, chunk_bits: int) -> DataFrame:
+    """Sort the lines into chunks, and note what their quote marks do.
+
+    `open_<s>` tells whether a line that starts in state s ends inside a quote. `closes_well` tells
+    whether its first unpaired mark would end a cell, and is null if it has none.
+    """
     text, quote = F.col("line_text"), F.col("quote_mark")
+    has_marks = text.contains(quote)
+
+    def matches(template: str, subject: Column = text) -> Column:
+        """Unlike `rlike`, this compiles a pattern only when it differs from the last row's."""
+        return F.regexp_instr(subject, _pattern(template)) == 1
+
+    closes_well = F.when(matches(_CLOSES), matches(_CLOSES_WELL))
+    order = ["file_id", "line_no"]
+    return (
+        lines.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns(
+            {
+                "chunk": F.shiftright(F.monotonically_increasing_id(), chunk_bits),
+                "is_filled": text != "",
+                "open_0": has_marks & matches(_ENDS_INSIDE),
+                "open_1": ~has_marks | matches(_ENDS_INSIDE, F.concat(quote, text)),
+                "closes_well": F.when(has_marks, closes_well),
+            }
+        )
+    )
+
+
+def _next_closing(group: list[str], order: str) -> Column:
+    """`closes_well` of the nearest later row that has an unpaired mark."""
+    backwards = Window.partitionBy(*group).orderBy(F.desc(order))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    return F.last("closes_well", ignorenulls=True).over(later)
 
-    def leads_to(state: int) -> Column:
-        as_if_opened = F.concat(quote, text) if state else text
-        ends_inside = F.regexp_instr(as_if_opened, _pattern(_ENDS_INSIDE))
-        return F.when(text.contains(quote), ends_inside).otherwise(state)
-
-    # Sorting first brings the lines of a dialect together, so its pattern is compiled only once.
-    steps = (
-        lines.withColumn("chunk", F.shiftright("line_no", chunk_bits))
-        .repartition(*_CHUNK)
-        .sortWithinPartitions(*_CHUNK, "line_no")
-        .withColumns({f"from_{state}": leads_to(state) for state in _STATES})
+
+def _outlooks(chunked: DataFrame) -> DataFrame:
+    """For each chunk, whether a quote that is open at its end `closes_later` as it should."""
+    first = F.min_by("closes_well", F.when(F.isnotnull("closes_well"), F.col("line_no")))
+    closes_later = _next_closing(["file_id"], "chunk").eqNullSafe(True)
+    closings = chunked.groupBy(*_CHUNK).agg(first.alias("closes_well"))
+    return closings.select(*_CHUNK, closes_later.alias("closes_later"))
+
+
+def _trace_lines(lines: DataFrame) -> DataFrame:
+    """Trace each chunk, and count the record ends up to each of its lines."""
+    may_run_on = F.coalesce(_next_closing(_CHUNK, "line_no"), "closes_later")
+    steps = lines.withColumn("may_run_on", may_run_on).withColumns(
+        {f"from_{s}": (F.col(f"open_{s}") & F.col("may_run_on")).cast("int") for s in _STATES}
     )
     window = Window.partitionBy(*_CHUNK).orderBy("line_no")
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = {f"ends_so_far_{s}": (text != "") & (F.col(f"after_{s}") == 0) for s in _STATES}
-    counted["filled_so_far"] = text != ""
+    ends = {s: F.col("is_filled") & (F.col(f"after_{s}") == 0) for s in _STATES}
     return _trace(steps, window).withColumns(
-        {name: F.count_if(test).over(so_far) for name, test in counted.items()}
+        {f"ends_so_far_{state}": F.count_if(test).over(so_far) for state, test in ends.items()}
     )
 
 
@@ -142,30 +170,16 @@ def _settled(name: str) -> Column:
     return F.when(F.col("start") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
 
 
-def _settle_chunks(traced: DataFrame, max_record_bytes: int) -> DataFrame:
-    """For each chunk, its true `start` state and how many records and lines come before it."""
-    summaries = traced.groupBy(*_CHUNK).agg(
+def _settle_chunks(traced: DataFrame) -> DataFrame:
+    """For each chunk, its outlook, its true `start` state and how many records come before it."""
+    summaries = traced.groupBy(*_CHUNK, "closes_later").agg(
         *(F.max_by(f"after_{s}", "line_no").alias(f"from_{s}") for s in _STATES),
         *(F.max(f"ends_so_far_{s}").alias(f"ends_{s}") for s in _STATES),
-        F.max("filled_so_far").alias("filled"),
-        F.sum(F.octet_length("line_text")).alias("bytes"),
     )
-    whole_file = Window.partitionBy("file_id")
-    in_order = whole_file.orderBy("chunk")
-    ends, filled = _settled("ends"), F.col("filled")
-    one_record = Window.partitionBy("file_id", "record_offset")
-    runs_away = F.sum(F.when(ends == 0, F.col("bytes"))).over(one_record) > max_record_bytes
-    never_closes = (F.col("after_0") == 1) & (F.col("chunk") == F.max("chunk").over(whole_file))
+    in_order = Window.partitionBy("file_id").orderBy("chunk")
+    record_offset = F.sum(_settled("ends")).over(in_order) - _settled("ends")
     return (
         _trace(summaries, in_order)
         .withColumnRenamed("before_0", "start")
-        .withColumn("record_offset", F.sum(ends).over(in_order) - ends)
-        .withColumn("is_broken", runs_away | never_closes)
-        .select(
-            *_CHUNK,
-            "start",
-            "record_offset",
-            (F.sum(filled).over(in_order) - filled).alias("filled_offset"),
-            (F.count_if("is_broken").over(whole_file) > 0).alias("line_by_line"),
-        )
+        .select(*_CHUNK, "closes_later", "start", record_offset.alias("record_offset"))
     )

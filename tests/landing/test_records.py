@@ -6,14 +6,14 @@ from itertools import product
 import pytest
 
 from tablemill.plans.landing.delivery import LINES_SCHEMA
-from tablemill.plans.landing.records import split_records
+from tablemill.plans.landing.records import _examine_lines, split_records
 from tests.support import AS_IF_LARGE, assert_rows, settings
 
 
 def split(spark, files, **options):
     """`file_id`, `record_no` and `cells` of files given as delimiter, quote mark and text."""
     lines = [
-        (file_id, 2 * index - 5, line)
+        (file_id, 10**9 * index - 5, line)
         for file_id, (*_, text) in enumerate(files)
         for index, line in enumerate(text.split("\n"))
     ]
@@ -53,13 +53,33 @@ def test_very_long_cells_and_records_are_read_whole(spark):
     assert_rows(split(spark, [(",", '"', f'"{long_cell}"\n{",".join(many)}')]), expected)
 
 
-def test_stray_quotes_swallow_no_records(spark):
+@pytest.mark.parametrize("chunk_bits", [0, 1, 14])
+def test_a_stray_quote_spoils_only_its_own_record(spark, chunk_bits):
     # Deliberately malformed files, made up for the test.
     texts = [
-        '1,5" nail\n2,6"\n3,"two\nlines"\n4,x',
-        '1,"never closed\n2,x\n\n3,x\n4,x',
-        '1,"closed far too late\n2,x\n3,' + "x" * 200 + '\n4,x"',
+        '1,5" nail\n2,"two\nlines"\n3,6"\n4,x',
+        '1,x\n2,"two\nlines"\n3,"never closed\n\n4,""',
+        '1,"closed by the next opening quote\n2,"two\nlines"\n3,x\n4,x',
+        '1,x\n2,"two\nlines","then stray\n3,x\n4,"x"',
     ]
-    records = split(spark, [(",", '"', text) for text in texts], chunk_bits=1, max_record_bytes=100)
-    expected = [(file_id, n, str(n)) for file_id in range(3) for n in range(1, 5)]
-    assert_rows(records.selectExpr("file_id", "record_no", "cells[0]"), expected)
+    records = split(spark, [(",", '"', text) for text in texts], chunk_bits=chunk_bits)
+    expected = [(file_id, n, str(n), n == 2) for file_id in range(4) for n in range(1, 5)]
+    is_joined = r"cells[1] = 'two\nlines'"
+    assert_rows(records.selectExpr("file_id", "record_no", "cells[0]", is_joined), expected)
+
+
+def test_a_record_may_span_any_number_of_chunks(spark):
+    cell = "line\n" * 5000
+    records = split(spark, [(",", '"', f'1,"a\nb"\n2,"{cell}"\n3,"c\nd"')], chunk_bits=4)
+    assert_rows(records, [(0, 1, ["1", "a\nb"]), (0, 2, ["2", cell]), (0, 3, ["3", "c\nd"])])
+
+
+def test_gaps_between_line_numbers_make_no_more_chunks(spark):
+    lines = spark.range(50_000).selectExpr(
+        "0 AS file_id",
+        "id * 1000000 AS line_no",
+        "'a' AS line_text",
+        "',' AS field_delimiter",
+        "'`' AS quote_mark",
+    )
+    assert _examine_lines(lines, 14).select("chunk").distinct().count() <= 8
