@@ -14,16 +14,8 @@ from tablemill.functions.text import map_values
 from tablemill.operators.joins import lookup
 from tablemill.operators.reshape import explode_ranked, with_computed
 from tablemill.plans.landing.dialects import detect_dialects
-from tablemill.plans.landing.layouts import (
-    INTEGER,
-    REAL,
-    SAMPLE_EVERY,
-    SAMPLE_WITHIN,
-    TEXT,
-    detect_layouts,
-)
+from tablemill.plans.landing.layouts import INTEGER, REAL, TEXT, detect_layouts
 from tablemill.plans.landing.records import split_records
-from tablemill.sources.lines import list_files, read_lines
 from tablemill.sources.scratch import materialize
 from tablemill.sources.store import Draft
 from tablemill.sources.tables import read_table
@@ -33,9 +25,7 @@ LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 DEFAULT_TABLE = "MY_DATA"
 
-PREVIEW_SPAN = 5 * SAMPLE_WITHIN
-
-TYPED_ROWS, ERROR_ROWS = "typed_rows", "error_rows"
+FILES, TYPED_ROWS, ERROR_ROWS = "loaded_files", "typed_rows", "error_rows"
 
 # The columns that head every stored row, and the one that ends a rejected row.
 LINEAGE = ["Source_Row_ID", "Date_Loaded"]
@@ -53,26 +43,6 @@ def read_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     )
 
 
-def read_folder(
-    spark: SparkSession, path: str, target_name: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The files at a path (a file, a folder or a glob) and their lines.
-
-    A file lands when it was last modified. Without a `target_name`, each file is meant for the
-    table named like it, up to the first dot. Files of zero bytes are passed over.
-    """
-    file_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    own_name = F.substring_index(F.substring_index(file_path, "/", -1), ".", 1)
-    files = list_files(spark, path).select(
-        F.xxhash64("path").alias("file_id"),
-        file_path.alias("file_path"),
-        (own_name if target_name is None else F.lit(target_name)).alias("target_name"),
-        F.col("modificationTime").alias("landed_at"),
-    )
-    lines = read_lines(spark, path).withColumn("file_id", F.xxhash64("path"))
-    return files, lines.drop("path")
-
-
 def table_name(target_name: Column) -> Column:
     """The table that a sender's spelling of it stands for."""
     spelled = F.upper(F.translate(target_name, "- ", "__"))
@@ -103,28 +73,6 @@ class Delivery:
         layouts = detect_layouts(routed.join(dialects, "file_id"), records, zero_is_text)
         return cls(materialize(layouts), records)
 
-    @classmethod
-    def preview(cls, files: DataFrame, lines: DataFrame, span: int = PREVIEW_SPAN) -> Delivery:
-        """Like `profile`, for jobs that need only the layouts and the records that vote on them.
-
-        Those records nearly always lie within a file's first `span` line numbers, so the rest of
-        a long file is not shuffled. A file for which that proves too little is read in full.
-        """
-        end = F.try_add(F.min("line_no"), F.lit(span))
-        extents = lines.groupBy("file_id").agg(end.alias("end"), F.max("line_no").alias("last"))
-        long_files = materialize(extents.where("last > end"))
-
-        def up_to(ends: DataFrame) -> Delivery:
-            kept = lookup(lines, ends, "file_id").where("end IS NULL OR line_no <= end")
-            return cls.profile(files, kept.select(*lines.columns))
-
-        attempt = up_to(long_files)
-        is_partial = F.col("line_by_line") | (F.col("sample_size") < SAMPLE_WITHIN // SAMPLE_EVERY)
-        unsettled = attempt.files.where(is_partial).select("file_id")
-        if long_files.join(unsettled, "file_id", "left_semi").isEmpty():
-            return attempt
-        return up_to(materialize(long_files.join(unsettled, "file_id", "left_anti")))
-
     def only(self, files: DataFrame) -> Delivery:
         """The same delivery for some of its `files`."""
         return replace(self, files=files)
@@ -175,12 +123,17 @@ class Delivery:
 
     def checked_records(self) -> DataFrame:
         """The data records with their typed `values`, and `faults`: the unfit columns' numbers."""
-        rows = with_computed(self.data_records(), values=F.zip_with("cells", "types", _typed_value))
-        unfit = F.transform("values", lambda value, index: F.when(value.isNull(), index + 1))
-        return with_computed(rows, faults=F.array_compact(unfit))
+        return check_cells(self.data_records())
 
 
-def _typed_value(cell: Column, kind: Column) -> Column:
+def check_cells(records: DataFrame, cells: str = "cells") -> DataFrame:
+    """Add the `values` of the cells under the records' `types`, and their `faults`."""
+    rows = with_computed(records, values=F.zip_with(cells, "types", typed_value))
+    unfit = F.transform("values", lambda value, index: F.when(value.isNull(), index + 1))
+    return with_computed(rows, faults=F.array_compact(unfit))
+
+
+def typed_value(cell: Column, kind: Column) -> Column:
     """A struct with the cell in the field for its type; null if the cell does not fit the type."""
     types = {INTEGER: "bigint", REAL: "double", TEXT: "string"}
 
@@ -230,12 +183,18 @@ def error_columns() -> dict[str, Column]:
     return {name: F.when(~fits(), value) for name, value in columns.items()}
 
 
-def store_rows(draft: Draft, checked: DataFrame, append: bool = False) -> None:
-    """Write the fitting records' typed `values`, and the others' `error_columns`, with lineage."""
+def store_rows(draft: Draft, landed: Delivery, append: bool = False) -> None:
+    """Keep the rows of all files together, whatever their columns, with their lineage.
+
+    Fitting records are stored as typed `values`, and the others as `error_columns`. The table of
+    files names and types the values of each.
+    """
     errors = error_columns()
     lineage = [*LINEAGE, "table_name", "file_id"]
-    rows = checked.withColumns({"values": F.when(fits(), F.col("values")), **errors}).select(
-        *(F.col(name.lower()).alias(name) for name in lineage), "values", *errors
+    rows = (
+        landed.checked_records()
+        .withColumns({"values": F.when(fits(), F.col("values")), **errors})
+        .select(*(F.col(name.lower()).alias(name) for name in lineage), "values", *errors)
     )
     draft.route(
         rows,
@@ -244,3 +203,4 @@ def store_rows(draft: Draft, checked: DataFrame, append: bool = False) -> None:
         order=["file_id", "Source_Row_ID"],
         append=append,
     )
+    draft.replace(FILES, landed.files, keep=draft.parts(FILES) if append else ())

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablemill.functions.dates import DATE_FORMS, calendar_day
 from tablemill.operators.ordering import with_neighbours
-from tablemill.operators.reshape import with_computed
+from tablemill.operators.reshape import union_all, with_computed
+from tablemill.plans.landing.delivery import LINEAGE
 from tablemill.plans.landing.layouts import cell_type, is_sampled
+from tablemill.plans.landing.load import CATALOG, STORED_NAMES
+from tablemill.sources.store import Release
 
 _COLUMN = ["file_id", "column_no"]
 
+_DECLARED = "table_name string, typed string, twin string, data_types array<string>"
+_STORED_VALUES = "stored string, date_loaded date, index int, value string"
+
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 
@@ -99,3 +108,70 @@ def schema_drift(files: DataFrame) -> DataFrame:
             new.alias("new_type"),
         )
     )
+
+
+def loaded_columns(release: Release) -> DataFrame:
+    """Each column of each loaded table, with its stored type and exact counts of its values."""
+    spark, stored = release.root.spark, release.notes.get(STORED_NAMES, {})
+    declared = [
+        (table, typed, twin, [field.dataType.simpleString() for field in release.schema(typed)])
+        for table, (typed, twin) in stored.items()
+    ]
+    layout = F.arrays_zip(F.concat(F.lit(LINEAGE), "names").alias("names"), "data_types")
+    columns = (
+        spark.createDataFrame(declared, _DECLARED)
+        .join(release.read(CATALOG), "table_name")
+        .select("*", F.posexplode(layout).alias("index", "column"))
+    )
+    values = (
+        _stored_values(release, [typed for typed, _ in stored.values()])
+        .groupBy(F.col("stored").alias("typed"), "index")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("value")).alias("null_count"),
+            F.count_distinct("value").alias("distinct_count"),
+            F.max("date_loaded").alias("date_loaded"),
+        )
+    )
+    twins = _read_together(release, [twin for _, twin in stored.values()], "Source_Row_ID bigint")
+    errors = twins.groupBy("_table").count().toDF("twin", "error_rows")
+    counts = ["row_count", "error_rows", "null_count", "distinct_count"]
+    return (
+        columns.join(values, ["typed", "index"], "left")
+        .join(errors, "twin", "left")
+        .select(
+            "table_name",
+            (F.col("index") + 1).cast("bigint").alias("column_no"),
+            F.col("column.names").alias("column_name"),
+            F.col("column.data_types").alias("data_type"),
+            "file_id",
+            *(F.zeroifnull(name).alias(name) for name in counts),
+            "date_loaded",
+        )
+    )
+
+
+def _stored_values(release: Release, names: list[str]) -> DataFrame:
+    """Every `value` of the tables as text, with one scan for all tables of the same columns."""
+    alike = defaultdict(list)
+    for name in names:
+        alike[release.schema(name)].append(name)
+    parts = [release.root.spark.createDataFrame([], _STORED_VALUES)]
+    for schema, tables in alike.items():
+        numbered = [f"c{index}" for index in range(len(schema))]
+        rows = _read_together(release, tables, schema).toDF(*numbered, "stored")
+        # Adding zero turns -0.0 into 0.0.
+        texts = (
+            (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string")
+            for name, kind in rows.dtypes[:-1]
+        )
+        cells = F.posexplode(F.array(*texts)).alias("index", "value")
+        parts.append(rows.select("stored", F.col("c1").alias("date_loaded"), cells))
+    return union_all(parts)
+
+
+def _read_together(release: Release, names: list[str], schema: StructType | str) -> DataFrame:
+    """The rows of routed tables, each with the name of its `_table` as its folder gives it."""
+    paths = [path for name in names for path in release.paths(name)]
+    table = F.regexp_extract(F.input_file_name(), r"_table=(\w+)/[^/]*\z", 1)
+    return release.root.spark.read.schema(schema).parquet(*paths).withColumn("_table", table)

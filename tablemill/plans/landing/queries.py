@@ -6,17 +6,20 @@ which suits a trial run.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.operators.joins import lookup
 from tablemill.operators.ranking import first_per_key
 from tablemill.operators.reshape import explode_ranked
-from tablemill.plans.landing import delivery, load, prices, profiles
+from tablemill.plans.landing import delivery, load, prices, profiles, replay
 from tablemill.plans.landing.delivery import Delivery
 from tablemill.plans.landing.dialects import detect_dialects
 from tablemill.plans.landing.layouts import is_sampled
-from tablemill.sources.scratch import materialize
+from tablemill.sources.naming import register_tables
+from tablemill.sources.scratch import materialize, scope
 from tablemill.sources.store import store_at
 
 
@@ -24,10 +27,6 @@ def _landed(spark: SparkSession, folder: str) -> Delivery:
     return Delivery.profile(*delivery.read_tables(spark, folder))
 
 
-def _previewed(spark: SparkSession, folder: str) -> Delivery:
-    return Delivery.preview(*delivery.read_tables(spark, folder))
-
-
 def _price_files(spark: SparkSession, folder: str) -> Delivery:
     return prices.price_files(*delivery.read_tables(spark, folder))
 
@@ -47,24 +46,24 @@ def csv_dialects(spark: SparkSession, folder: str) -> DataFrame:
 def csv_header_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each file starts with a header, and how many columns it has."""
     column_count = F.size("names").cast("bigint").alias("column_count")
-    return _previewed(spark, folder).files.select("file_id", "has_header", column_count)
+    return _landed(spark, folder).files.select("file_id", "has_header", column_count)
 
 
 def csv_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """A table-ready name for every column, from the header or by position."""
-    columns = _previewed(spark, folder).columns()
+    columns = _landed(spark, folder).columns()
     return columns.select("file_id", "column_no", "raw_name", "column_name")
 
 
 def csv_systematic_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The records that vote on each file's types, exactly as they were written."""
-    sampled = _previewed(spark, folder).data_records().where(is_sampled(F.col("source_row_id")))
+    sampled = _landed(spark, folder).data_records().where(is_sampled(F.col("source_row_id")))
     return sampled.select("file_id", "source_row_id", "first_line_no", "record_text")
 
 
 def csv_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's type by plurality vote, with the votes that it got."""
-    return _previewed(spark, folder).columns().drop("raw_name")
+    return _landed(spark, folder).columns().drop("raw_name")
 
 
 # Loading
@@ -110,6 +109,27 @@ def csv_load(spark: SparkSession, folder: str, target: str | None = None) -> Dat
     return load.load(*delivery.read_tables(spark, folder), store_at(spark, target).root.path)
 
 
+def csv_sql_tables(
+    spark: SparkSession, folder: str, target: str | None = None, load_date: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Load the files in id order into tables that SQL reaches by name, and profile each column."""
+    store = store_at(spark, target)
+    load.load_now(*delivery.read_tables(spark, folder), store.root.path, load_date=load_date)
+    release = store.release()
+    register_tables(release, load.loaded_tables(release))
+    return profiles.loaded_columns(release)
+
+
+def csv_error_replay(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store all files' rows, recover the rejects that can be repaired, and report on each cell."""
+    store = store_at(spark, target)
+    with scope(spark), store.change() as loaded:
+        delivery.store_rows(loaded, _landed(spark, folder))
+    # A job that is retried after a stop replays twice.
+    replay.replay_errors(store)
+    return replay.replay_report(loaded, replay.replay_errors(store))
+
+
 # Profiles
 
 
@@ -130,7 +150,7 @@ def csv_date_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that appear, vanish or change type from one delivery of a table to the next."""
-    return profiles.schema_drift(_previewed(spark, folder).files)
+    return profiles.schema_drift(_landed(spark, folder).files)
 
 
 def approx_csv_column_profile(spark: SparkSession, folder: str) -> DataFrame:

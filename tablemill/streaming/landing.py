@@ -12,13 +12,11 @@ from tablemill.operators.joins import lookup
 from tablemill.operators.ranking import first_per_key
 from tablemill.operators.reshape import stack
 from tablemill.plans.landing import delivery
-from tablemill.plans.landing.delivery import ERROR_ROWS, TYPED_ROWS, Delivery
+from tablemill.plans.landing.delivery import ERROR_ROWS, FILES, TYPED_ROWS, Delivery
 from tablemill.sources.scratch import materialize
 from tablemill.sources.store import Draft, Release, TableStore
 from tablemill.streaming.runner import Arrivals
 
-FILES = "loaded_files"
-
 _MAX_PUSHED_IDS = 1000
 
 
@@ -35,9 +33,8 @@ def append_files(
         if FILES in draft:
             announced = announced.join(draft.read(FILES), "file_id", "left_anti")
         files = materialize(first_per_key(announced, ["file_id"], ["landed_at"]))
-        landed = Delivery.profile(files, _lines_of(files, read_lines()))
-        delivery.store_rows(draft, landed.checked_records(), append=True)
-        draft.append(FILES, landed.files)
+        lines = materialize(_lines_of(files, read_lines()))
+        delivery.store_rows(draft, Delivery.profile(files, lines), append=True)
 
     announcements = arrivals.read(store.spark, delivery.FILES_SCHEMA)
     return arrivals.publish("append_files", announcements, store, apply)

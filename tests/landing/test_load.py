@@ -1,15 +1,17 @@
 import gzip
 import os
-from datetime import date
+from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tablemill import twins
-from tablemill.plans.landing import delivery, load, prices, queries
+from tablemill.plans.landing import delivery, intake, load, prices, queries, replay
 from tablemill.plans.landing.delivery import Delivery
+from tablemill.sources.naming import register_tables
 from tablemill.sources.store import Draft, TableStore
-from tests.support import assert_matches_sql, assert_rows, at, rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, at, count_jobs, rows, run_sql
 
 # Prices and their faults are made up for the test.
 FUND = """"Date","Adj Close","Volume"
@@ -21,14 +23,28 @@ FUND = """"Date","Adj Close","Volume"
 DAY = date(2025, 1, 1)
 
 
-def land(folder, name, text, day=0):
+def land(folder, name, text, day=0, encoding="utf-8"):
     folder.mkdir(exist_ok=True)
-    data = text.encode()
+    data = text.encode(encoding)
     (folder / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
     os.utime(folder / name, (at(day, hours=20).timestamp(),) * 2)
     return str(folder)
 
 
+def tables(spark, *files):
+    """The tables of files and lines, for files given as target, day of landing and text."""
+    listed = [(n, f"{n}.csv", target, at(day)) for n, (target, day, _) in enumerate(files)]
+    lines = [(n, *line) for n, file in enumerate(files) for line in enumerate(file[2].split("\n"))]
+    return (
+        spark.createDataFrame(listed, delivery.FILES_SCHEMA),
+        spark.createDataFrame(lines, delivery.LINES_SCHEMA),
+    )
+
+
+def values(store, table):
+    return [row[-1] for row in rows(load.read_loaded(store, table))]
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, f"{tmp_path}/warehouse")
@@ -37,9 +53,9 @@ def store(spark, tmp_path):
 def test_files_on_disk_become_typed_and_error_tables(spark, tmp_path, store):
     land(tmp_path / "in", "fund-monthly data.csv", FUND.replace("\n", "\r\n"))
     source = land(tmp_path / "in", "log.txt.gz", "date loaded|a\nx|1\nyy|2\n")
-    report = load.load_folder(spark, source, store.root.path).drop("file_id")
+    report = load.load_folder(spark, source, store.root.path, load_date=DAY)
     assert_rows(
-        report,
+        report.select(report.columns[1:6]),
         [
             ("FUND_MONTHLY_DATA", "FUND_MONTHLY_DATA_ERROR", 2, 2, True),
             ("LOG", "LOG_ERROR", 2, 0, True),
@@ -59,19 +75,16 @@ def test_files_on_disk_become_typed_and_error_tables(spark, tmp_path, store):
             (3, DAY, "2024-03-01", "45", "Clerk's gap", "Volume: 'Clerk's gap' is not INTEGER"),
         ],
     )
-    assert load.read_loaded(store, "LOG").columns[2:] == ["Date_Loaded_2", "A"]
+    [folder] = store.release().paths("LOG")
+    assert pq.read_table(folder, partitioning=None).column_names[2:] == ["Date_Loaded_2", "A"]
 
 
 def test_a_load_replaces_only_its_targets_and_only_when_complete(
     spark, tmp_path, store, monkeypatch
 ):
-    def values(table):
-        return [row[-1] for row in rows(load.read_loaded(store, table))]
-
     land(tmp_path / "first", "a.csv", "n\n1\n")
     load.load_folder(spark, land(tmp_path / "first", "b.csv", "n\n2\n"), store.root.path)
-    land(tmp_path / "second", "b.csv", "n\n0\n", day=-1)
-    second = land(tmp_path / "second", "a.csv", "n\n3\n4.5\n", day=1)
+    second = land(tmp_path / "second", "a.csv", "n\n3\n4.5\n", day=-1)
 
     def route_then_stop(*arguments, route=Draft.route, **options):
         route(*arguments, **options)
@@ -80,12 +93,90 @@ def test_a_load_replaces_only_its_targets_and_only_when_complete(
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Draft, "route", route_then_stop)
         load.load_folder(spark, second, store.root.path)
-    assert values("A") == [1]
+    assert values(store, "A") == [1]
 
     load.load_folder(spark, second, store.root.path, types={"N": "REAL"})
-    assert (values("A"), values("B")) == ([3.0, 4.5], [2])
+    assert (values(store, "A"), values(store, "B")) == ([3.0, 4.5], [2])
     assert load.read_loaded(store, "A", errors=True).isEmpty()
     assert store.superseded_folders() == []
+    load_date = load.read_loaded(store, "A").first().Date_Loaded
+    assert (datetime.now(UTC).date() - load_date).days in (0, 1)
+
+
+def test_a_late_delivery_of_an_older_file_replaces_nothing_unless_requested(spark, store):
+    load.load(*tables(spark, ("a", 5, "n\n1")), store.root.path)
+    older = tables(spark, ("a", 4, "n\n2"))
+    assert_rows(load.load(*older, store.root.path), [(0, "A", "A_ERROR", 1, 0, False)])
+    assert values(store, "A") == [1]
+    load.load_now(*older, store.root.path)
+    assert values(store, "A") == [2]
+
+
+def test_an_empty_file_empties_its_table_and_one_in_another_encoding_is_refused(
+    spark, tmp_path, store
+):
+    load.load(*tables(spark, *((name, 0, "n\n1") for name in "abc")), store.root.path)
+    land(tmp_path / "in", "a.csv", "")
+    land(tmp_path / "in", "b.csv", "n\ntea\ncafé\nthé\n", encoding="latin-1")
+    source = land(tmp_path / "in", "c.csv", "name\n\ufffd\n\ufeff\n")
+    assert_rows(
+        load.load_folder(spark, source, store.root.path).drop("error_table", "rejected_rows"),
+        [
+            (1, "A", 0, True, 0, 0, None, True),
+            (2, "B", 0, False, 15, 2, 3, False),
+            (3, "C", 2, True, 13, 0, None, True),
+        ],
+    )
+    assert [values(store, name) for name in "ABC"] == [[], [1], ["\ufffd", "\ufeff"]]
+    assert_rows(store.read(load.REFUSED).select("file_id", "first_bad_line"), [(2, 3)])
+
+
+def test_a_later_session_reaches_the_tables_by_legal_and_unique_names(spark, tmp_path, store):
+    files = [(name, 0, FUND) for name in ("fund", "fund error", "a/b é", "load report")]
+    load.load(*tables(spark, *files, ("none", 0, "")), store.root.path)
+    later = spark.newSession()
+    release = TableStore(later, store.root.path).release()
+    register_tables(release, load.loaded_tables(release))
+    for name in ("fund", "fund_error_2", "a_b__", "load_report_2"):
+        assert rows(later.sql(f"SELECT max(Volume) FROM {name}")) == [(3_000_000_000,)]
+    assert rows(later.sql("SELECT Adj_Close FROM fund_error")) == [("44,1",), ("45",)]
+
+    later.sql(f"CREATE DATABASE landed LOCATION '{tmp_path}/database'")
+    register_tables(release, ["FUND", "NONE"], database="landed")
+    assert rows(spark.sql("SELECT Volume FROM landed.fund")) == [(12,), (3_000_000_000,)]
+    assert rows(spark.sql("SELECT Date_Loaded FROM landed.none")) == []
+
+
+def test_many_tables_of_one_shape_take_no_more_jobs_than_one(spark, tmp_path):
+    def jobs(count):
+        files = tables(spark, *((f"fund {n}", 0, FUND) for n in range(count)))
+        return count_jobs(spark, lambda: load.load(*files, f"{tmp_path}/{count}"))
+
+    assert jobs(25) <= jobs(1) + 3
+
+
+def test_a_replay_repairs_commas_widens_columns_and_can_be_repeated(spark, store):
+    files, lines = tables(spark, ("t", 0, "a;b\n1;2\n4,096;7\n-1,234,567;0,5\n12,0;n/a\n1,23,4;9"))
+    with store.change() as loaded:
+        landed = Delivery.profile(files.withColumn("has_header", F.lit(True)), lines)
+        delivery.store_rows(loaded, landed)
+    once, twice = replay.replay_errors(store), replay.replay_errors(store)
+    assert all(rows(once.read(name)) == rows(twice.read(name)) for name in once.tables)
+    assert_rows(
+        replay.replay_report(loaded, twice).drop("file_id"),
+        [
+            (2, 1, "4,096", "INTEGER", True, 4096.0),
+            (3, 1, "-1,234,567", "INTEGER", True, -1234567.0),
+            (3, 2, "0,5", "REAL", True, 0.5),
+            (4, 1, "12,0", "INTEGER", False, None),
+            (4, 2, "n/a", "REAL", False, None),
+            (5, 1, "1,23,4", "INTEGER", False, None),
+        ],
+    )
+    typed = twice.read(delivery.TYPED_ROWS).selectExpr("Source_Row_ID", "values[1].real_value")
+    assert_rows(typed, [(1, 2.0), (2, 7.0), (3, 0.5)])
+    left = twice.read(delivery.ERROR_ROWS).select(delivery.MESSAGE)
+    assert_rows(left, [("B: 'n/a' is not REAL",), ("A: '1,23,4' is not INTEGER",)])
 
 
 @pytest.mark.parametrize(("source", "destination"), [("", "out"), ("in", "")])
@@ -95,26 +186,16 @@ def test_a_load_needs_a_source_and_a_destination(spark, source, destination):
 
 
 def test_detection_can_be_overridden(spark, tmp_path):
-    files, lines = delivery.read_folder(spark, land(tmp_path, "f.csv", "7:`a:b`\n0:x,y\n0:zz,y\n"))
+    files, lines = intake.read_folder(spark, land(tmp_path, "f.csv", "7:`a:b`\n0:x,y\n0:zz,y\n"))
     declared = {"field_delimiter": F.lit(":"), "quote_mark": F.lit("`"), "has_header": F.lit(True)}
     landed = Delivery.profile(files.withColumns(declared), lines, zero_is_text=True)
     assert_rows(landed.files.select("names", "types"), [(["7", "A:B"], ["TEXT", "TEXT"])])
 
 
-def test_a_preview_reads_on_where_a_files_first_lines_are_too_few(spark):
-    texts = [
-        ["1,a"] * 1500,
-        ["1,a"] * 300 + [""] * 1000 + ["1.5,a"] * 700,
-        ['1,"a', 'b"'] * 50 + ["1,a"] * 1000 + ['1,"a', 'b"'],
-    ]
-    numbered = [(file, *line) for file, text in enumerate(texts) for line in enumerate(text)]
-    files = spark.createDataFrame([(n, "f", None, at()) for n in range(3)], delivery.FILES_SCHEMA)
-    landed = Delivery.preview(files, spark.createDataFrame(numbered, delivery.LINES_SCHEMA), 1100)
-    assert_rows(
-        landed.files.selectExpr("file_id", "types[0]", "votes[0]", "line_by_line"),
-        [(0, "INTEGER", 100, False), (1, "REAL", 70, False), (2, "INTEGER", 100, False)],
-    )
-    assert_rows(landed.records.groupBy("file_id").count(), [(0, 1101), (1, 1000), (2, 1051)])
+def test_a_late_stray_quote_changes_neither_the_types_nor_the_earlier_records(spark):
+    landed = Delivery.profile(*tables(spark, ("t", 0, '1,"a\nb"\n' * 3000 + '2,"never closed')))
+    assert_rows(landed.files.select("types"), [(["INTEGER", "TEXT"],)])
+    assert landed.records.count() == 3001
 
 
 def test_prices_may_be_offered_in_any_order_and_twice(spark, odd_folder, store):
