@@ -1,4 +1,4 @@
-"""Predicting a label from a bag of tokens, with Spark's own estimators.
+"""Predicting a label from a bag of tokens. No label and no token is left out, however many.
 
 Rows have `tokens` (array of strings), `actual` (the label, perhaps null) and `is_training`. The
 rows that are not trained on come back with `predicted`; their labels are never looked at.
@@ -6,64 +6,67 @@ rows that are not trained on come back with `predicted`; their labels are never
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.operators.joins import lookup
 from tablemill.sources.scratch import materialize
 
-# A model is held in one piece and shipped to every executor, so its size has to be bounded.
-_CLASSIFIER_LABELS = 2**12
-_CLASSIFIER_VOCABULARY = 2**18
-_CLASSIFIER_WEIGHTS = 2**24
-_REGRESSION_VOCABULARY = 1024
-
-
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # A token that every row has keeps the vocabulary from being empty.
-    stored = materialize(rows.withColumn("tokens", F.array_append("tokens", "")))
-    return stored.where("is_training"), stored.where("NOT is_training")
-
-
-def _vectorizer(vocabulary: int) -> CountVectorizer:
-    return CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=vocabulary, binary=True
-    )
-
 
 def classify(rows: DataFrame) -> DataFrame:
     """Naive Bayes on which tokens occur. Predictions are null only without training rows.
 
-    Where there are thousands of labels, the model learns the commonest.
+    The model is a table of counts by token and label. A row is scored only for the labels that
+    were seen with one of its tokens, and gets the commonest label if there is none.
     """
-    training, others = _split(rows)
-    by_frequency = training.groupBy("actual").count().orderBy(F.desc("count"), "actual")
-    labels = [row.actual for row in by_frequency.take(_CLASSIFIER_LABELS)]
-    if not labels:
-        return others.withColumn("predicted", F.lit(None).cast("string"))
-    numbers = StringIndexerModel.from_labels(labels, "actual", "label", handleInvalid="skip")
-    vocabulary = min(_CLASSIFIER_VOCABULARY, _CLASSIFIER_WEIGHTS // len(labels))
-    learner = Pipeline(stages=[_vectorizer(vocabulary), NaiveBayes()])
-    scored = learner.fit(numbers.transform(training)).transform(others)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return names.transform(scored).select(*others.columns, "predicted")
+    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    training, others = stored.where("is_training"), stored.where("NOT is_training")
+    token = F.explode(F.array_distinct("tokens")).alias("token")
+    counts = materialize(training.select("actual", token).groupBy("token", "actual").count())
+    vocabulary = counts.select("token").distinct().count()
+    labels = materialize(
+        training.groupBy("actual")
+        .agg(F.count("*").alias("examples"))
+        .join(counts.groupBy("actual").agg(F.sum("count").alias("mass")), "actual", "left")
+    )
+    commonest = labels.orderBy(F.desc("examples"), "actual").first()
+
+    # With add-one smoothing, every known token costs a label the same, less what it has seen.
+    seen = materialize(lookup(others.select("_row", token), counts, "token", "left_semi"))
+    evidence = (
+        lookup(seen, counts, "token", "inner")
+        .groupBy("_row", "actual")
+        .agg(F.sum(F.log1p("count")).alias("evidence"))
+        .join(seen.groupBy("_row").agg(F.count("*").alias("known")), "_row")
+    )
+    cost = F.col("known") * F.log(F.col("mass") + vocabulary)
+    score = F.round(F.log("examples") + F.col("evidence") - cost, 9)
+    best = (
+        lookup(evidence, labels, "actual")
+        .groupBy("_row")
+        .agg(F.min(F.struct(-score, "actual"))["actual"].alias("predicted"))
+    )
+    predicted = F.coalesce("predicted", F.lit(commonest and commonest.actual))
+    return others.join(best, "_row", "left").withColumn("predicted", predicted).drop("_row")
 
 
-def regress(rows: DataFrame, low: float, high: float) -> DataFrame:
+def regress(rows: DataFrame, low: float, high: float, features: int = 2**16) -> DataFrame:
     """Ridge regression on which tokens occur, with labels and predictions held to a range.
 
-    Without training rows, the prediction is the middle of the range.
+    Tokens are hashed into `features` weights, which bounds the model. Without training rows, the
+    prediction is the middle of the range.
     """
-    training, others = _split(rows)
+    stored = materialize(rows)
+    training, others = stored.where("is_training"), stored.where("NOT is_training")
     if training.isEmpty():
         return others.withColumn("predicted", F.lit((low + high) / 2))
     label, predicted = (
         F.least(F.greatest(column, F.lit(low)), F.lit(high)) for column in ("actual", "prediction")
     )
-    ridge = LinearRegression(regParam=0.05, solver="normal")
-    learner = Pipeline(stages=[_vectorizer(_REGRESSION_VOCABULARY), ridge])
-    scored = learner.fit(training.withColumn("label", label)).transform(others)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
+    ridge = LinearRegression(regParam=0.05, solver="l-bfgs", tol=1e-4)
+    model = ridge.fit(hashing.transform(training.withColumn("label", label)))
+    scored = model.transform(hashing.transform(others))
     return scored.select(*others.columns, predicted.alias("predicted"))
