@@ -1,15 +1,16 @@
 """Finding the owners of overlapping sets, exactly, without pairing all who share an item.
 
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Items are ordered from the
-rarest to the most crowded. Two sets that share k items meet on one that is among neither's last
-k - 1, so each set holds those back. The most crowded items, whose pairs would swamp the job, are
-thus never joined on: they are only looked up for pairs that met on a rarer one.
+Owners are paired directly only through items that few of them share. For the crowded items, all
+owners who have just the same ones form a class, and one member is matched for the whole class.
+Only the pairs of classes that overlap enough are expanded into pairs of owners.
+
+Both steps use prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Items are ordered from
+the rarest to the most crowded. Two sets that share k items meet on one that is among neither's
+last k - 1, so each set holds those back, and they are only looked up for the pairs that have met.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,52 +19,156 @@ from tablemill.operators.ordering import with_positions
 from tablemill.sources.scratch import materialize
 
 _SET = ["is_left", "owner"]
-_PAIR = ["left_owner", "right_owner", "left_items", "right_items"]
+_OWNERS = ["left_owner", "right_owner"]
+_PAIR = [*_OWNERS, "left_items", "right_items"]
 
-# An item that is still crowded among the probes is matched in up to this many salted blocks.
+# An item on which many classes still meet is matched in up to this many salted blocks.
 _OWNERS_PER_BLOCK = 1024
 _MAX_BLOCKS = 1024
 
 
 def overlapping_pairs(
-    left: DataFrame, right: DataFrame | None = None, *, at_least: int = 2, jaccard: float = 0.0
+    left: DataFrame,
+    right: DataFrame | None = None,
+    *,
+    at_least: int = 2,
+    jaccard: float = 0.0,
+    crowd: int = 64,
 ) -> DataFrame:
     """All pairs that share `at_least` items, and the share `jaccard` of the items of either.
 
     The inputs hold distinct `owner` and `item` rows. Without `right`, the owners of `left` are
     paired with each other, the smaller first. Returns `left_owner`, `right_owner`, their set
     sizes `left_items` and `right_items`, and the exact number `shared`. If the inputs give each
-    item a `value`, `mean_value` is the mean of the shared items' non-null values.
+    item a `value`, `mean_value` is the mean of the shared items' non-null values. An item with
+    more owners than `crowd` is crowded, which changes the plan and never the result.
+    """
+    found = Overlaps(left, right, at_least=at_least, jaccard=jaccard, crowd=crowd)
+    direct = found.direct_pairs().drop("shared_crowded")
+    if found.classes.isEmpty():
+        return direct
+    direct = materialize(direct)
+    return direct.unionByName(found.pairs_by_class().join(direct, _OWNERS, "left_anti"))
+
+
+class Overlaps:
+    """The steps of `overlapping_pairs`, for jobs that can work on classes without expanding them.
+
+    `classes` has `is_left`, `owner` and `captain`, the lowest owner of the same class.
     """
-    if at_least < 2:
-        raise ValueError("pairs must share at least two items; one would pair whole groups")
 
-    def held_back(items: Column) -> Column:
-        return F.greatest(F.lit(at_least), F.ceil(items * jaccard - 1e-6)) - 1
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame | None = None,
+        *,
+        at_least: int = 2,
+        jaccard: float = 0.0,
+        crowd: int = 64,
+    ):
+        if at_least < 2:
+            raise ValueError("pairs must share at least two items; one would pair whole groups")
+        self.at_least, self.jaccard, self.crowd = at_least, jaccard, crowd
+        self.within_left = right is None
+        members = _members(left, is_left=True)
+        if right is not None:
+            members = members.unionByName(_members(right, is_left=False))
+        self.members = self._with_cuts(materialize(members))
+        self.classes = self._classes()
+
+    def direct_pairs(self) -> DataFrame:
+        """The pairs that share an item that is not crowded, with their `shared_crowded`."""
+        # Of two sets that are cut at their crowded items, the one with fewer has them looked up.
+        uncrowded = _cut(F.lit(self.crowd + 1), F.lit(None), F.col("crowded_items"))
+        members = self.members.withColumn("cut", F.least("cut", uncrowded))
+        return self._match(members, F.col("left_owner") < F.col("right_owner"))
+
+    def class_pairs(self) -> DataFrame:
+        """The pairs of captains, one with itself too, whose crowded items alone overlap enough."""
+        captains = self.classes.where("owner = captain").select(*_SET)
+        members = lookup(self.members.where("is_crowded"), captains, _SET, "left_semi")
+        return self._match(materialize(members), F.col("left_owner") <= F.col("right_owner"))
+
+    def pairs_by_class(self) -> DataFrame:
+        """The `class_pairs` as pairs of owners, still counting crowded items only."""
+        captains = dict(zip(_OWNERS, ["left_captain", "right_captain"]))
+        pairs = self.class_pairs().select(*_OWNERS, "shared", "mean_value")
+        pairs = pairs.withColumnsRenamed(captains)
+        for side, is_left in (("left", True), ("right", self.within_left)):
+            own = self.classes.where(F.col("is_left") == is_left)
+            named = [F.col(name).alias(f"{side}_{name}") for name in ("captain", "owner", "items")]
+            pairs = lookup(pairs, own.select(named), f"{side}_captain", "inner")
+        if not self.within_left:
+            return pairs.drop(*captains.values())
+        ends = [
+            F.struct(F.col(f"{side}_owner").alias("owner"), F.col(f"{side}_items").alias("items"))
+            for side in ("left", "right")
+        ]
+        low, high = F.least(*ends), F.greatest(*ends)
+        ordered = dict(zip(_PAIR, [low["owner"], high["owner"], low["items"], high["items"]]))
+        once = pairs.where("left_captain != right_captain OR left_owner < right_owner")
+        return once.withColumns(ordered).drop(*captains.values())
+
+    def _held_back(self, items: Column) -> Column:
+        return F.greatest(F.lit(self.at_least), F.ceil(items * self.jaccard - 1e-6)) - 1
 
-    def is_enough(shared: Column) -> Column:
+    def _is_enough(self, shared: Column) -> Column:
         either = F.col("left_items") + F.col("right_items") - shared
-        return (shared >= at_least) & (shared >= either * jaccard)
-
-    members = _members(left, is_left=True)
-    if right is not None:
-        members = members.unionByName(_members(right, is_left=False))
-    members = _with_cuts(materialize(members), held_back)
-
-    smaller = F.least("left_items", "right_items")
-    unchecked = held_back(_of_first_cut("left_items", "right_items"))
-    candidates = (
-        _meetings(members, within_left=right is None)
-        .where(is_enough(smaller))
-        .groupBy(*_PAIR, (F.col("left_cut") <= F.col("right_cut")).alias("left_cuts_first"))
-        .agg(
-            F.count("*").alias("met"),
-            F.count("value").alias("met_values"),
-            F.zeroifnull(F.sum("value")).alias("met_total"),
+        return (shared >= self.at_least) & (shared >= either * self.jaccard)
+
+    def _with_cuts(self, members: DataFrame) -> DataFrame:
+        """Add each set's numbers of `items` and `crowded_items`, and its `cut`.
+
+        A set with nothing left to probe with is too small to be in any pair, and drops out.
+        """
+        crowds = members.groupBy("item").agg(F.count("*").alias("crowd"))
+        ranked = with_positions(lookup(members, crowds, "item"), [*_SET, "crowd", "item"])
+        ranked = ranked.withColumn("is_crowded", F.col("crowd") > self.crowd)
+        held = self._held_back(F.col("items"))
+        sizes = ["items", "crowded_items"]
+        cuts = (
+            ranked.groupBy(*_SET)
+            .agg(F.count("*"), F.count_if("is_crowded"), F.max("position"))
+            .toDF(*_SET, *sizes, "end")
+            .where(F.col("items") > held)
+            .select(*sizes, (F.col("end") - held).alias("position"))
+            .join(ranked, "position")
+            .select(*_SET, *sizes, _cut(F.col("crowd"), F.col("item"), held).alias("cut"))
         )
-        .where(is_enough(F.col("met") + unchecked))
-    )
-    return _count_shared(candidates, members, right is None).where(is_enough(F.col("shared")))
+        return materialize(lookup(ranked.drop("position"), cuts, _SET, "inner"))
+
+    def _classes(self) -> DataFrame:
+        """Where a share of the items is asked for, a class's sets also have the same size."""
+        # Two independent 64-bit digests of a set, which need no list of its items.
+        digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)}
+        sets = (
+            self.members.where("is_crowded")
+            .groupBy(*_SET, "items")
+            .agg(*(digest.alias(name) for name, digest in digests.items()))
+        )
+        alike = ["is_left", *digests, *(["items"] if self.jaccard else [])]
+        captains = sets.groupBy(*alike).agg(F.min("owner").alias("captain"))
+        return materialize(lookup(sets, captains, alike).drop(*digests))
+
+    def _match(self, members: DataFrame, in_order: Column) -> DataFrame:
+        is_probe = F.struct("crowd", "item") <= F.col("cut").dropFields("held")
+        members = members.withColumn("is_probe", is_probe)
+        met = _meetings(members, self.within_left)
+        first_cut = F.least("left_cut", "right_cut")
+        candidates = (
+            (met.where(in_order) if self.within_left else met)
+            .where(self._is_enough(F.least("left_items", "right_items")))
+            .groupBy(*_PAIR, (F.col("left_cut") == first_cut).alias("left_cuts_first"))
+            .agg(
+                F.max(first_cut["held"]).alias("unchecked"),
+                F.count("*").alias("met"),
+                F.count("value").alias("met_values"),
+                F.zeroifnull(F.sum("value")).alias("met_total"),
+            )
+            .where(self._is_enough(F.col("met") + F.col("unchecked")))
+        )
+        counted = _count_shared(candidates, members, self.within_left)
+        return counted.where(self._is_enough(F.col("shared")))
 
 
 def _members(rows: DataFrame, is_left: bool) -> DataFrame:
@@ -73,28 +178,13 @@ def _members(rows: DataFrame, is_left: bool) -> DataFrame:
     )
 
 
-def _of_first_cut(if_left: str, if_right: str) -> Column:
-    return F.when(F.col("left_cuts_first"), F.col(if_left)).otherwise(F.col(if_right))
-
+def _cut(crowd: Column, item: Column, held: Column) -> Column:
+    """How far in the order of items a set probes, and how many items it holds back."""
+    return F.struct(crowd.cast("bigint").alias("crowd"), item.alias("item"), held.alias("held"))
 
-def _with_cuts(members: DataFrame, held_back: Callable[[Column], Column]) -> DataFrame:
-    """Add each set's size `items`, the last item it probes with (`cut`), and `is_probe`.
 
-    A set with nothing left to probe with is too small to be in any pair, and drops out.
-    """
-    crowds = members.groupBy("item").agg(F.count("*").alias("crowd"))
-    ranked = with_positions(lookup(members, crowds, "item"), [*_SET, "crowd", "item"])
-    items = F.col("items")
-    cuts = (
-        ranked.groupBy(*_SET)
-        .agg(F.count("*").alias("items"), F.max("position").alias("last"))
-        .where(items > held_back(items))
-        .select("items", (F.col("last") - held_back(items)).alias("position"))
-        .join(ranked, "position")
-        .select(*_SET, "items", F.struct("crowd", "item").alias("cut"))
-    )
-    marked = lookup(ranked.drop("position"), cuts, _SET, "inner")
-    return materialize(marked.withColumn("is_probe", F.struct("crowd", "item") <= F.col("cut")))
+def _of_first_cut(if_left: str, if_right: str) -> Column:
+    return F.when(F.col("left_cuts_first"), F.col(if_left)).otherwise(F.col(if_right))
 
 
 def _meetings(members: DataFrame, within_left: bool) -> DataFrame:
@@ -112,10 +202,9 @@ def _meetings(members: DataFrame, within_left: bool) -> DataFrame:
 
     one_block = F.pmod(F.xxhash64("owner"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    met = side("left", True, one_block).join(
+    return side("left", True, one_block).join(
         side("right", within_left, every_block).drop("value"), ["item", "block"]
     )
-    return met.where(F.col("left_owner") < F.col("right_owner")) if within_left else met
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame, within_left: bool) -> DataFrame:
@@ -125,17 +214,18 @@ def _count_shared(candidates: DataFrame, members: DataFrame, within_left: bool)
     of_first = candidates.withColumns(
         {"is_left": first_is_left, "owner": _of_first_cut("left_owner", "right_owner")}
     )
-    held = lookup(of_first, members.where(~F.col("is_probe")).select(*_SET, "item"), _SET, "inner")
+    held = lookup(of_first, members.where(~F.col("is_probe")).select(*_SET, "item"), _SET)
     of_other = held.withColumns(
         {"is_left": other_is_left, "owner": _of_first_cut("right_owner", "left_owner")}
     )
-    hits = members.select(*_SET, "item", "value", F.lit(True).alias("hit"))
+    hits = members.select(*_SET, "item", "value", "is_crowded")
     total = F.max("met_total") + F.zeroifnull(F.sum("value"))
     return (
         lookup(of_other, hits, [*_SET, "item"])
         .groupBy(*_PAIR)
         .agg(
-            (F.max("met") + F.count("hit")).alias("shared"),
+            (F.max("met") + F.count("is_crowded")).alias("shared"),
             F.try_divide(total, F.max("met_values") + F.count("value")).alias("mean_value"),
+            F.count_if("is_crowded").alias("shared_crowded"),
         )
     )

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from tablemill.operators.components import connected_components
 from tablemill.operators.joins import lookup
-from tablemill.operators.overlap import overlapping_pairs
+from tablemill.operators.overlap import Overlaps, overlapping_pairs
 from tablemill.operators.reshape import union_all
 from tablemill.operators.traversal import hop_distances
-from tablemill.sources.scratch import materialize
+from tablemill.sources.scratch import Rolling, materialize
 
 # Score updates that run as one query, between two stored results.
 _UPDATES_PER_QUERY = 5
 
+_POOL = ["kind", "pool"]
+_TITLE, _PERSON, _CLASS = range(3)
+
 
 def appearances(named_credits: DataFrame) -> DataFrame:
     """The distinct `title_id` and `person_id` of the credits, stored for repeated use."""
@@ -39,16 +42,17 @@ def components(pairs: DataFrame) -> DataFrame:
 
 def separation(pairs: DataFrame) -> DataFrame:
     """Each person's `distance` from the most credited one, and the lowest id one link nearer."""
-    person, title = F.concat(F.lit("p"), "person_id"), F.concat(F.lit("t"), "title_id")
+    # People are the even nodes and titles the odd ones, which takes one bit more than the ids.
+    doubles = F.expr("try_multiply(person_id, 2) | try_multiply(title_id, 2)")
+    wide = "bigint" if pairs.where(doubles.isNull()).isEmpty() else "decimal(21,0)"
+    ids = F.col("person_id"), F.col("title_id")
+    person, title = (own.cast(wide) * 2 + parity for parity, own in enumerate(ids))
     centre = pairs.groupBy("person_id").count().orderBy(F.desc("count"), "person_id").limit(1)
     edges = pairs.select(F.stack(F.lit(2), person, title, title, person).alias("source", "target"))
     distances = (
         hop_distances(centre.select(person.alias("node")), edges)
-        .where(F.col("node").startswith("p"))
-        .select(
-            F.substr("node", F.lit(2)).cast("bigint").alias("person_id"),
-            F.shiftright("distance", 1).alias("distance"),
-        )
+        .where("node % 2 = 0")
+        .selectExpr("node DIV 2 AS person_id", "distance DIV 2 AS distance")
     )
     placed = lookup(pairs, distances, "person_id")
     # All people of a title are reachable or none is, so a null distance never hides a real one.
@@ -74,86 +78,92 @@ def similar_filmographies(
     )
 
 
-def influence(pairs: DataFrame, updates: int = 20, damping: float = 0.85) -> DataFrame:
+def influence(
+    pairs: DataFrame, updates: int = 20, damping: float = 0.85, crowd: int = 64
+) -> DataFrame:
     """PageRank over distinct collaborators: `person_id`, `collaborators` and `score`.
 
-    People with the very same titles have the same score, and are computed as one team.
+    The people of a title with more than `crowd` of them are never paired one by one.
     """
-    members, team_titles = _teams(pairs)
-    sums = _CollaboratorSums(team_titles)
-    teams = team_titles.select("team").distinct()
-    degrees = materialize(
-        sums.of(teams.withColumn("value", F.lit(1)))
-        .withColumnRenamed("value", "collaborators")
-        .where(F.col("collaborators") > 0)
-    )
+    sums = _CollaboratorSums(pairs, crowd)
+    everyone = pairs.select("person_id").distinct().withColumn("value", F.lit(1))
+    degrees = materialize(sums.of(everyone).toDF("person_id", "collaborators"))
+    degrees = degrees.where("collaborators > 0")
     sums.divide_by(degrees, "collaborators")
-    scores = degrees.select("team", F.lit(1.0).alias("value"))
-    for done in range(1, updates + 1):
-        scores = sums.of(scores).withColumn("value", 1 - damping + damping * F.col("value"))
-        if done % _UPDATES_PER_QUERY == 0:
-            scores = materialize(scores)
-    return lookup(members, degrees.join(scores, "team"), "team", "inner").select(
-        "person_id", "collaborators", F.col("value").alias("score")
-    )
-
-
-def _teams(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each person's `team`, named after its lowest id, and the teams' titles and `size`."""
-    # Two independent 64-bit digests of a set of titles, which need no list of those titles.
-    digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "title_id")) for seed in (1, 2)}
-    people = pairs.groupBy("person_id").agg(*(value.alias(name) for name, value in digests.items()))
-    teams = people.groupBy(*digests).agg(
-        F.min("person_id").alias("team"), F.count("*").alias("size")
-    )
-    members = materialize(lookup(people, teams, list(digests)).drop(*digests))
-    captains = members.where(F.col("person_id") == F.col("team"))
-    return members, materialize(lookup(pairs, captains, "person_id", "inner").drop("person_id"))
+    scores = degrees.select("person_id", F.lit(1.0).alias("value"))
+    with Rolling() as latest:
+        for done in range(1, updates + 1):
+            scores = sums.of(scores).withColumn("value", 1 - damping + damping * F.col("value"))
+            if done % _UPDATES_PER_QUERY == 0 and done < updates:
+                scores = latest.replace(scores)
+        return materialize(degrees.join(scores.withColumnRenamed("value", "score"), "person_id"))
 
 
 class _CollaboratorSums:
-    """Sums a value over each person's distinct collaborators, in two aggregations.
+    """Sums a value over each person's distinct collaborators, without listing those.
 
-    Values are first paid into pools, one per title, and each team then draws on the pools of its
-    titles. That counts the person themselves once per title, and a repeat collaborator once per
-    shared title. So each team draws on one more pool, its own, which holds minus that excess.
+    Values are first paid into pools, one per title, and each person then draws on the pools of
+    their titles. That counts a repeat collaborator once per shared title, and the person
+    themselves too. Two more pools hold minus that excess. For crowded titles it is the same for a
+    whole class of people, those with the same such titles, so it is settled between the classes'
+    pools. The rest concerns people who share a small title, and goes into each person's own pool.
     """
 
-    def __init__(self, team_titles: DataFrame):
-        team, size, titles = F.col("team"), F.col("size"), F.col("titles")
-        teams = team_titles.groupBy("team", "size").agg(F.count("*").alias("titles"))
-        repeats = overlapping_pairs(team_titles.select("team", "title_id").toDF("owner", "item"))
-        ends = "left_owner", "right_owner"
-        both_ways = repeats.select(
-            F.stack(F.lit(2), *ends, *ends[::-1]).alias("team", "other"), "shared"
-        )
-
-        def pay(rows: DataFrame, is_title: bool, pool: str, weight: Column) -> DataFrame:
-            return rows.select(team, F.lit(is_title), pool, weight).toDF(
-                "team", "is_title", "pool", "weight"
+    def __init__(self, pairs: DataFrame, crowd: int):
+        overlaps = Overlaps(pairs.selectExpr("person_id AS owner", "title_id AS item"), crowd=crowd)
+        crowds = pairs.groupBy("title_id").count()
+        selves = (
+            lookup(pairs, crowds, "title_id")
+            .groupBy("person_id")
+            .agg(
+                F.count("*").alias("shared"),
+                F.count_if(F.col("count") > crowd).alias("shared_crowded"),
             )
-
-        own = [
-            pay(team_titles, True, "title_id", size),
-            pay(teams, False, "team", (1 - titles) * size - 1),
+        )
+        self.transfers = materialize(
+            _both_ways(overlaps.class_pairs(), "pool")
+            .select(F.lit(_CLASS).alias("kind"), "pool", "other", F.expr("1 - shared AS rate"))
+            .distinct()
+        )
+        self.has_transfers = not self.transfers.isEmpty()
+        classes = overlaps.classes.select("owner", "captain").toDF("person_id", "pool")
+
+        def pay(rows: DataFrame, kind: int, pool: str, weight: Column, draws: bool) -> DataFrame:
+            paid = rows.select("person_id", F.lit(kind), pool, weight, F.lit(draws))
+            return paid.toDF("person_id", *_POOL, "weight", "draws")
+
+        excess = F.col("shared") - F.greatest("shared_crowded", F.lit(1))
+        payments = [
+            pay(pairs, _TITLE, "title_id", F.lit(1), True),
+            pay(lookup(classes, self.transfers, "pool", "semi"), _CLASS, "pool", F.lit(1), True),
+            pay(selves, _PERSON, "person_id", -excess - 1, True),
+            pay(_both_ways(overlaps.direct_pairs(), "person_id"), _PERSON, "other", -excess, False),
         ]
-        excess = pay(lookup(both_ways, teams, "team"), False, "other", (1 - F.col("shared")) * size)
-        self.payments = materialize(union_all([*own, excess]))
-        self.draws = self.payments.where(F.col("is_title") | (team == F.col("pool"))).drop("weight")
+        self.payments = materialize(union_all(payments))
+        self.draws = self.payments.where("draws").select("person_id", *_POOL)
 
     def divide_by(self, divisors: DataFrame, column: str) -> None:
-        """From now on, divide each team's value by its `column`; teams without one pay nothing."""
-        divided = lookup(self.payments, divisors, "team", "inner")
+        """From now on, divide each person's value by `column`; without one they pay nothing."""
+        divided = lookup(self.payments, divisors, "person_id", "inner")
         self.payments = materialize(
             divided.withColumn("weight", F.col("weight") / F.col(column)).drop(column)
         )
 
     def of(self, values: DataFrame) -> DataFrame:
-        """Given `team` and the `value` of each member, the same for a member's collaborators."""
-        pools = (
-            lookup(self.payments, values, "team", "inner")
-            .groupBy("is_title", "pool")
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
-        )
-        drawn = lookup(self.draws, pools, ["is_title", "pool"], "inner")
-        return drawn.groupBy("team").agg(F.sum("value").alias("value"))
+        """Given each `person_id` and their `value`, the sum of it over their collaborators."""
+        paid = lookup(self.payments, values, "person_id", "inner")
+        pools = paid.groupBy(*_POOL).agg(F.expr("sum(weight * value) AS value"))
+        if self.has_transfers:
+            pools = (
+                lookup(pools, self.transfers, _POOL)
+                .groupBy("kind", F.coalesce("other", "pool").alias("pool"))
+                .agg(F.expr("sum(coalesce(rate, 1) * value) AS value"))
+            )
+        drawn = lookup(self.draws, pools, _POOL, "inner")
+        return drawn.groupBy("person_id").agg(F.sum("value").alias("value"))
+
+
+def _both_ways(overlaps: DataFrame, name: str) -> DataFrame:
+    ends = "left_owner", "right_owner"
+    directed = F.stack(F.lit(2), *ends, *ends[::-1]).alias(name, "other")
+    return overlaps.select(directed, "shared", "shared_crowded")

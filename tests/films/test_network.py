@@ -1,13 +1,17 @@
+import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablemill import twins
 from tablemill.plans.films import network, queries
 from tests.brute_force import distances, groups
 from tests.support import assert_rows, run_sql
 
+PAIRS = "title_id bigint, person_id bigint"
+
 
 class Collaborations:
     """The network with every link written out."""
@@ -46,21 +50,36 @@ def test_separation(spark, folder, graph):
     assert_rows(queries.collaboration_distance(spark, folder), expected)
 
 
-def test_influence(spark, folder, graph):
+def influence(graph, updates=20):
     partners = graph.partners
     score = dict.fromkeys(partners, 1.0)
-    for _ in range(20):
+    for _ in range(updates):
         score = {
             p: 0.15 + 0.85 * sum(score[q] / len(partners[q]) for q in partners[p]) for p in score
         }
-    expected = [(person, len(partners[person]), score[person]) for person in score]
-    assert_rows(queries.person_influence(spark, folder), expected)
+    return [(person, len(partners[person]), score[person]) for person in score]
+
+
+def test_influence(spark, folder, graph):
+    assert_rows(queries.person_influence(spark, folder), influence(graph))
 
 
-def test_a_crowd_that_shares_three_titles_is_one_team(spark):
+def test_influence_where_people_share_both_crowded_and_small_titles(spark):
+    chance = random.Random(1)
+    pairs = {(int(60 * chance.random() ** 3), chance.randrange(90)) for _ in range(400)}
+    found = network.influence(spark.createDataFrame(list(pairs), PAIRS), updates=2, crowd=8)
+    assert_rows(found, influence(Collaborations(pairs), updates=2))
+
+
+def test_a_crowd_with_titles_of_their_own_is_never_paired(spark):
     # Written out, these people would have 2.5 billion links.
-    crowd = spark.range(50_000).selectExpr(
-        "explode(sequence(1L, 3L)) AS title_id", "id AS person_id"
-    )
-    found = network.influence(crowd, updates=2).groupBy("collaborators", "score").count()
+    titles = "explode(array(-1, -2, id)) AS title_id"
+    scores = network.influence(spark.range(50_000).selectExpr(titles, "id AS person_id"), updates=2)
+    found = scores.groupBy("collaborators", F.round("score", 9)).count()
     assert_rows(found, [(49_999, 1.0, 50_000)])
+
+
+def test_separation_takes_ids_of_any_size(spark):
+    top = 2**63 - 1
+    pairs = spark.createDataFrame([(top, 1), (top, top), (1, 1), (1, -top)], PAIRS)
+    assert_rows(network.separation(pairs), [(1, 0, None), (top, 1, 1), (-top, 1, 1)])
