@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tablemill.operators.joins import lookup
 from tablemill.operators.reshape import union_all
-from tablemill.sources.scratch import materialize
+from tablemill.sources.scratch import Rolling, materialize
 
 # Strides taken in one query, between two stored results.
 _CHAIN_STRIDES = 4
-_SEARCH_STRIDES = 6
+_SEARCH_STRIDES = 8
+
+# A node that lies on more pairs of edges than this is a hub, and no shortcut passes through it.
+_THIN_PAIRS = 16
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -57,62 +60,69 @@ def _strides(rows: DataFrame, links: DataFrame, count: int) -> DataFrame:
 def hop_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """`node` and `distance`: the fewest edges from any origin, for each node that has a path.
 
-    This is a breadth-first search that drops the edges into settled nodes as it goes. What is
-    left after the dense middle of a graph is mostly chains, and there the stride is doubled,
-    whenever that is counted to need no more rows than the graph had edges.
+    Distances are lowered along weighted edges until none changes, and settled nodes leave the
+    graph. What is left after its dense middle is mostly chains. Each pass adds shortcuts twice as
+    long as the last ones, node by node, so a hub slows down only the paths that go through it.
     """
     distance = F.col("distance")
-    hops = materialize(edges.select("source", "target"))
-    budget = hops.count()
-    found = materialize(origins.selectExpr("node", "BIGINT(0) AS distance").distinct())
-    hops = _not_into(hops, found)
-    settled = [found]
-    stride = reach = 1
-    while True:
-        # All nodes nearer than `reach` are settled, and each hop stands for `stride` edges.
-        frontier = found.where(distance >= reach - stride)
-        found = materialize(_advance(frontier, hops, stride, reach))
-        settled.append(found)
-        reach += _SEARCH_STRIDES * stride
-        if found.where(distance == reach - 1).isEmpty():
-            return union_all(settled)
-        onward = materialize(_not_into(hops, found))
-        first, second = hops.toDF("source", "via"), onward.toDF("via", "target")
-        if _join_size(first, second, "via") <= budget:
-            hops = materialize(lookup(first, second, "via", "inner").drop("via").distinct())
-            stride *= 2
-        else:
-            hops = onward
+    starts = origins.selectExpr("node", "0L AS distance", "true AS is_fresh")
+    reached = materialize(starts.distinct())
+    settled, longest = [reached], 1
+    with Rolling() as graph:
+        hops = edges.selectExpr("source", "target", "1L AS length")
+        hops = graph.replace(_not_into(hops, reached))
+        while True:
+            reached = materialize(_advance(reached, hops))
+            nearest = reached.where("is_fresh").agg(F.min(distance)).first()[0]
+            if nearest is None:
+                return union_all([*settled, reached]).drop("is_fresh")
+            # No path that is still to be found can be shorter than the nearest fresh one.
+            settled.append(reached.where(distance < nearest))
+            reached = reached.where(distance >= nearest)
+            closed = settled[-1].select(F.col("node").alias("source"))
+            hops = graph.replace(lookup(_not_into(hops, settled[-1]), closed, "source", "anti"))
+            hops = graph.replace(hops.unionByName(_shortcuts(hops, longest)))
+            longest = min(2 * longest, 2**61)
 
 
 def _not_into(hops: DataFrame, nodes: DataFrame) -> DataFrame:
-    closed = nodes.select(F.col("node").alias("target"))
-    return lookup(hops, closed, "target", "left_anti").select("source", "target")
-
-
-def _advance(frontier: DataFrame, hops: DataFrame, stride: int, reach: int) -> DataFrame:
-    """The unsettled nodes within a few hops of the frontier, with their distances."""
-    # A move of length 0 carries a node, once found, through the remaining strides.
-    stays = hops.select(F.col("target").alias("source"), "target").distinct()
-    moves = hops.withColumn("length", F.lit(stride)).unionByName(
-        stays.withColumn("length", F.lit(0))
-    )
-    distance, length = F.col("distance"), F.col("length")
-    reached = frontier.withColumnRenamed("node", "source")
-    for taken in range(_SEARCH_STRIDES):
+    return lookup(hops, nodes.select(F.col("node").alias("target")), "target", "anti")
+
+
+def _advance(reached: DataFrame, hops: DataFrame) -> DataFrame:
+    """Take a few hops. A node `is_fresh` until its latest distance has been passed on."""
+    # A move of length 0 carries a node, once found, through the remaining hops.
+    nodes = hops.select("target").union(reached.where("distance > 0").select("node")).distinct()
+    moves = hops.unionByName(nodes.selectExpr("target AS source", "target", "0L AS length"))
+    distance, is_move = F.col("distance"), F.col("length") > 0
+    lowest = F.min(distance + F.col("length"))
+    is_lower = ~lowest.eqNullSafe(F.min(F.when(~is_move, distance)))
+    for _ in range(_SEARCH_STRIDES):
         reached = (
-            lookup(moves, reached, "source", "inner")
-            .where((length == 0) | (distance >= reach + (taken - 1) * stride))
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.min(distance + length).alias("distance"))
+            lookup(moves, reached.withColumnRenamed("node", "source"), "source", "inner")
+            .where(F.col("is_fresh") | ~is_move)
+            .groupBy(F.col("target").alias("node"))
+            .agg(lowest.alias("distance"), is_lower.alias("is_fresh"))
         )
-    return reached.withColumnRenamed("source", "node")
-
-
-def _join_size(left: DataFrame, right: DataFrame, key: str) -> float:
-    """How many rows joining on `key` would give, without joining."""
-    sides = left.select(key, F.lit(True).alias("is_left")).unionByName(
-        right.select(key, F.lit(False).alias("is_left"))
+    return reached
+
+
+def _shortcuts(hops: DataFrame, length: int) -> DataFrame:
+    """Two hops of that length as one, wherever the node between them is thin."""
+    latest = hops.where(F.col("length") == length).select("source", "target")
+    # Hops into dead ends shorten nothing, and would make a hub of any node with many leaves.
+    onward = lookup(latest, latest.select(F.col("source").alias("target")), "target", "semi")
+    first = onward.select("source", F.col("target").alias("via"))
+    second = onward.select(F.col("source").alias("via"), "target")
+    thin = (
+        first.unionByName(second, allowMissingColumns=True)
+        .groupBy("via")
+        .agg((F.count("source").cast("double") * F.count("target")).alias("pairs"))
+        .where(F.col("pairs") <= _THIN_PAIRS)
+    )
+    return (
+        lookup(lookup(first, thin, "via", "semi"), second, "via", "inner")
+        .where("source != target")
+        .select("source", "target", F.lit(2 * length).cast("bigint").alias("length"))
+        .distinct()
     )
-    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
-    return sides.groupBy(key).agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0.0

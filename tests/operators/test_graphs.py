@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import combinations, product
 from statistics import fmean
 
@@ -8,7 +9,7 @@ import pytest
 from tablemill.operators import overlap, traversal
 from tablemill.operators.components import connected_components
 from tests.brute_force import distances, groups
-from tests.support import AS_IF_LARGE, assert_rows, rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, count_jobs, rows, settings
 
 EDGES = "source bigint, target bigint"
 
@@ -39,18 +40,22 @@ def overlaps(pairs, at_least, jaccard):
             yield a, b, len(left), len(right), len(shared), fmean(values) if values else None
 
 
-@pytest.mark.parametrize(("at_least", "jaccard"), [(2, 0.0), (2, 0.5), (4, 0.3)])
-def test_overlaps_within_one_family_of_sets(spark, monkeypatch, at_least, jaccard):
+@pytest.mark.parametrize(
+    ("at_least", "jaccard", "crowd"), [(2, 0.0, 14), (2, 0.5, 14), (4, 0.3, 0), (2, 0.3, 99)]
+)
+def test_overlaps_within_one_family_of_sets(spark, monkeypatch, at_least, jaccard, crowd):
     monkeypatch.setattr(overlap, "_OWNERS_PER_BLOCK", 7)
     sets = random_sets(1)
-    found = overlap.overlapping_pairs(members(spark, sets), at_least=at_least, jaccard=jaccard)
+    rules = {"at_least": at_least, "jaccard": jaccard, "crowd": crowd}
+    found = overlap.overlapping_pairs(members(spark, sets), **rules)
     assert_rows(found, overlaps(combinations(sets.items(), 2), at_least, jaccard))
 
 
 def test_overlaps_between_two_families_of_sets(spark):
     left, right = random_sets(2), random_sets(3)
     with settings(spark, AS_IF_LARGE):
-        found = overlap.overlapping_pairs(members(spark, left), members(spark, right), at_least=3)
+        families = members(spark, left), members(spark, right)
+        found = overlap.overlapping_pairs(*families, at_least=3, crowd=25)
         assert_rows(found, overlaps(product(left.items(), right.items()), 3, 0.0))
 
 
@@ -62,6 +67,18 @@ def test_an_item_that_everyone_has_makes_no_pairs(spark):
     assert overlap.overlapping_pairs(everyone).count() == 50_000
 
 
+def test_crowds_that_overlap_too_little_are_never_paired(spark):
+    # Pairing the owners of any crowded item here would take over a billion rows.
+    def owners(*items):
+        listed = f"explode(array({', '.join(items)})) AS item"
+        return spark.range(50_000).selectExpr("id AS owner", listed)
+
+    three_of_seven = owners("-1", "-2", "-3", "2 * id", "2 * id + 1")
+    assert overlap.overlapping_pairs(three_of_seven, jaccard=0.5).isEmpty()
+    one_of_three = owners("1L", "2L", "3L"), owners("1L", "4L", "5L")
+    assert overlap.overlapping_pairs(*one_of_three, at_least=3).isEmpty()
+
+
 def test_components_of_chains_hubs_and_loners(spark):
     chance = random.Random(4)
     edges = [
@@ -108,10 +125,14 @@ def test_distances_through_a_dense_middle_and_along_a_chain(spark, monkeypatch,
     assert len(passes) <= 7
 
 
-def test_distances_when_an_unreachable_hub_forbids_longer_strides(spark):
-    hub = [edge for n in range(100, 140) for edge in ((99, n), (n, 99))]
-    edges = hub + [(n, n + 1) for n in range(18)]
-    found = traversal.hop_distances(
-        spark.range(1).toDF("node"), spark.createDataFrame(edges, EDGES)
-    )
-    assert_rows(found, distances([0], edges).items())
+def test_a_hub_elsewhere_does_not_slow_the_walk_along_a_chain(spark):
+    chain = [edge for n in range(500) for edge in ((n, n + 1), (n + 1, n))]
+    hub = [edge for n in range(1000, 1100) for edge in ((999, n), (n, 999))]
+
+    def walk(edges):
+        origins = spark.range(1).toDF("node")
+        found = traversal.hop_distances(origins, spark.createDataFrame(edges, EDGES))
+        assert_rows(found, distances([0], edges).items())
+
+    alone, beside_hub = (count_jobs(spark, partial(walk, edges)) for edges in (chain, chain + hub))
+    assert beside_hub <= 1.1 * alone < 500
