@@ -8,14 +8,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.text import map_values, words
+from tablemill.functions.text import MISSING, map_values, words
 from tablemill.operators.joins import lookup
+from tablemill.operators.reshape import stack
+from tablemill.sources.files import Location
 from tablemill.sources.scratch import materialize
+from tablemill.sources.tables import read_table
+
+LABELS_SCHEMA = "label_id bigint, job string, language string, work_name string"
 
 FILLER_WORDS = ["the", "by"]
-LINKING_WORDS = ["a", "an", "and", "based", "from", "of", "on", "upon"]
+LINKING_WORDS = "a an and based da de di from of on por upon von".split()
 
-# Words for the same work, in other wording or another language, without their accents.
+# Words and phrases for the same work, in other wording or another language, without accents.
 GLOSSARY = {
     "script": (
         "screenplay", "teleplay", "scenario", "drehbuch", "guion", "sceneggiatura", "roteiro"
@@ -30,26 +35,33 @@ GLOSSARY = {
     "director": ("directed", "realisateur", "regie", "regisseur", "regia"),
     "producer": ("produced", "producteur", "produzent", "productor", "produttore"),
     "editor": ("edited", "editing", "montage", "montaje", "schnitt"),
-    "music": ("musique", "musik", "musica"),
+    "music": ("composer", "original music", "compositeur", "musique", "musik", "musica"),
     "lyrics": ("lyricist", "paroles", "liedtext", "letra"),
     "camera": ("kamera", "camara"),
+    "cinematographer": ("cinematography", "director of photography", "photographed"),
 }
 
 # A spelling is a typo only of one that is this many times as common.
 TYPO_RATIO = 10
-_TYPO_WORD_LENGTHS = (3, 40)
 
-# What a job was done on: a quoted title, a remark in brackets, or a closing "on ...".
-_SUBJECT = r'(?is)(?<=[\p{L}\p{Nd}])[\s:,]++(?:["“«(].*|(?<!based\s)(?:on|about|for)\s.*)'
+# A word in brackets names work, and is no mere remark, if it stands outside them this often.
+OPEN_SHARE = 0.1
+
+# The share of a wording's labels that must agree for it to mean that work.
+AGREEMENT = 0.75
+
+# What a job was done on: a quoted title, or a closing "on ...".
+_SUBJECT = r'(?is)(?<=[\p{L}\p{M}\p{Nd})])[\s:,(]++(?:["“«].*|(?<!based\s)(?:on|about|for)\s.*)'
+_BRACKETED = r"(?s)(?<=[\p{L}\p{M}\p{Nd}])[\s:,]*+\(.*"
 
 # Latin letters with accents, and the plain letters that they are built on.
 _DECOMPOSED = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in range(0xC0, 0x250)}
 _PLAIN_LETTERS = {letter: parts[0] for letter, parts in _DECOMPOSED.items() if len(parts) > 1}
 
 
-def _spellings(credits: DataFrame) -> DataFrame:
+def _spellings(credits: DataFrame, *by: str) -> DataFrame:
     named = credits.where(F.col("job").isNotNull())
-    return named.groupBy(F.col("job").alias("job_name")).agg(F.count("*").alias("credits"))
+    return named.groupBy(F.col("job").alias("job_name"), *by).agg(F.count("*").alias("credits"))
 
 
 def _word_set(tokens: Column, ignored: list[str]) -> Column:
@@ -71,25 +83,39 @@ def variant_groups(credits: DataFrame) -> DataFrame:
     return grouped.select(*jobs.columns, "preferred_name", "group_credits")
 
 
-def merged_jobs(credits: DataFrame, glossary: Mapping[str, Sequence[str]] = GLOSSARY) -> DataFrame:
+def read_labels(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The input table of spellings that editors have labelled, if the folder has one."""
+    is_there = Location(spark, f"{folder}/job_labels.parquet").exists()
+    return read_table(spark, folder, "job_labels", LABELS_SCHEMA) if is_there else None
+
+
+def merged_jobs(
+    credits: DataFrame,
+    labels: DataFrame | None = None,
+    glossary: Mapping[str, Sequence[str]] = GLOSSARY,
+) -> DataFrame:
     """Map every job to the work it means: `job_name`, `credits`, `merged_job`, `merged_credits`.
 
-    A job loses its subject (`novel "Dust"` is `novel`) and becomes a set of words. Typos are
-    then mended from the data itself, and the glossary unites wordings and languages. A merged
-    job is called by its most credited phrase.
+    A job loses its subject and remarks (`novel "Dust" (uncredited)` is `novel`) and becomes a set
+    of words. Typos are mended from the data itself, and the glossary unites wordings and
+    languages. Wordings to which the `labels` (`job`, `work_name`) give the same work are then
+    merged too. A merged job is called by its most credited phrase.
     """
-    jobs = materialize(
-        _spellings(credits)
-        .withColumn("phrase", F.trim(F.regexp_replace("job_name", _SUBJECT, "")))
-        .withColumn("words", _word_set(_plain_words("phrase"), FILLER_WORDS + LINKING_WORDS))
-    )
-    meanings = {word: meaning for meaning, others in glossary.items() for word in others}
-    translated = F.transform(
-        F.coalesce("mended", "words"), lambda word: F.coalesce(map_values(word, meanings), word)
-    )
-    work = F.sort_array(F.array_distinct(translated)).alias("work")
+    spellings = _spellings(credits, "category").withColumn("work_name", F.lit(None).cast("string"))
+    if labels is not None:
+        judged = labels.where(F.isnotnull("work_name") & (F.col("job") != MISSING))
+        spellings = spellings.unionByName(_spellings(judged, "work_name"), allowMissingColumns=True)
+    jobs = _as_word_sets(spellings)
     mended = lookup(jobs, _typos(jobs), "words")
-    meant = materialize(mended.select("job_name", "credits", "phrase", work))
+    wording = _translated(F.coalesce("mended", "words"), glossary)
+    worded = materialize(mended.withColumn("wording", wording).drop("words", "mended"))
+
+    learned = _labelled_works(worded.dropna(subset="work_name"))
+    own = lookup(worded.where("work_name IS NULL").drop("work_name"), learned, "wording")
+    work = F.struct("work_name", F.when(F.isnull("work_name"), F.col("wording"))).alias("work")
+    meant = materialize(
+        own.groupBy("job_name", "phrase", work).agg(F.sum("credits").alias("credits"))
+    )
     merged = (
         meant.groupBy("work", "phrase")
         .agg(F.sum("credits").alias("credits"))
@@ -99,6 +125,68 @@ def merged_jobs(credits: DataFrame, glossary: Mapping[str, Sequence[str]] = GLOS
     return lookup(meant, merged, "work").drop("work", "phrase")
 
 
+def _as_word_sets(spellings: DataFrame) -> DataFrame:
+    """Add each spelling's `phrase` and its sorted `words`.
+
+    Words in brackets count if they are all used outside brackets too, so `producer (executive)`
+    keeps its second word and `producer (uncredited)` does not.
+    """
+    ignored = FILLER_WORDS + LINKING_WORDS
+    phrased = materialize(
+        spellings.withColumn("phrase", F.trim(F.regexp_replace("job_name", _SUBJECT, "")))
+        .withColumn("bare", F.regexp_replace("phrase", _BRACKETED, ""))
+        .withColumn("words", _word_set(_plain_words("phrase"), ignored))
+        .withColumn("open_words", _word_set(_plain_words("bare"), ignored))
+    )
+    uses = phrased.select("phrase", "open_words", F.explode("words").alias("word"))
+    is_open = F.array_contains("open_words", F.col("word"))
+    remarks = uses.groupBy("word").agg(F.avg(is_open.cast("int")).alias("share"))
+    remarked = (
+        lookup(uses.where(~is_open), remarks.where(F.col("share") < OPEN_SHARE), "word", "semi")
+        .select("phrase", F.lit(True).alias("has_remark"))
+        .distinct()
+    )
+    chosen = {
+        name: F.when(F.col("has_remark"), F.col(without)).otherwise(F.col(name))
+        for name, without in (("phrase", "bare"), ("words", "open_words"))
+    }
+    jobs = lookup(phrased, remarked, "phrase").withColumns(chosen)
+    return materialize(jobs.select(*spellings.columns, *chosen))
+
+
+def _translated(word_set: Column, glossary: Mapping[str, Sequence[str]]) -> Column:
+    """The set under the glossary's names for each word, and then for the words together."""
+    meanings = {
+        " ".join(sorted(set(phrase.split()) - set(LINKING_WORDS))): meaning
+        for meaning, phrases in glossary.items()
+        for phrase in phrases
+    }
+    each_word = F.transform(word_set, lambda word: F.coalesce(map_values(word, meanings), word))
+    together = F.array_join(F.sort_array(F.array_distinct(each_word)), " ")
+    return F.coalesce(map_values(together, meanings), together)
+
+
+def _labelled_works(labelled: DataFrame) -> DataFrame:
+    """The `work_name` on which the labels of each `wording` agree.
+
+    A wording of several words that has no label takes that of the wordings which add one word to
+    it: `unit director` is understood from `second unit director`.
+    """
+    votes = labelled.groupBy("wording", "work_name").agg(F.sum("credits").alias("votes"))
+    parts = F.split("wording", " ")
+    shorter = F.transform(parts, lambda word: F.array_join(F.array_remove(parts, word), " "))
+    implied = votes.where(F.size(parts) > 2).withColumn("wording", F.explode(shorter))
+    tallies = (
+        stack({"given": votes, "implied": implied}, "source")
+        .groupBy("wording", "source", "work_name")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("wording", "source")
+        .agg(F.max(F.struct("votes", "work_name")).alias("best"), F.sum("votes").alias("votes"))
+    )
+    agreed = F.when(F.col("best.votes") >= AGREEMENT * F.col("votes"), F.col("best.work_name"))
+    return tallies.groupBy("wording").agg(F.min_by(agreed, "source").alias("work_name"))
+
+
 def _plain_words(text: str) -> Column:
     """The words without accents, and with `co-writer` and `co writer` as `cowriter`."""
     unmarked = F.regexp_replace(text, r"(?<=\p{IsLatin})\p{M}+", "")
@@ -109,20 +197,25 @@ def _plain_words(text: str) -> Column:
 def _typos(jobs: DataFrame) -> DataFrame:
     """`words` that are one slip away from a much commoner set, with that set as `mended`.
 
-    Two sets are one slip apart if they agree after dropping at most one letter from one word of
-    each. Every such shortened form elects its commonest set, so sets are never compared in pairs.
+    Every form that a set offers elects the commonest such set, so sets are never compared in
+    pairs. A set is not mended if it is credited, but never under a category of the other's.
     """
     nothing = F.lit(0).cast("bigint")
     digest = F.aggregate("words", nothing, lambda mix, word: mix.bitwiseXOR(F.xxhash64(word)))
+    # One of 64 bits for each category keeps this a fixed size.
+    category_bit = F.expr("if(category IS NULL, 0, shiftleft(1L, pmod(hash(category), 64)))")
     sets = materialize(
-        jobs.groupBy("words").agg(F.sum("credits").alias("credits")).withColumn("digest", digest)
+        jobs.groupBy("words")
+        .agg(F.sum("credits").alias("credits"), F.bit_or(category_bit).alias("categories"))
+        .withColumn("digest", digest)
     )
-    forms = _shortened_forms(sets)
-    form = ["other_words", "shortened"]
-    elected = forms.groupBy(*form).agg(F.max(F.struct("credits", "digest")).alias("best"))
+    forms, form = materialize(_forms(sets)), ["other_words", "letters", "slip"]
+    best = F.max(F.struct("credits", "digest", "categories")).alias("best")
+    elected = forms.where("is_offered").groupBy(*form).agg(best)
     slips = (
-        lookup(forms, elected, form, "inner")
+        lookup(forms.where("is_sought"), elected, form, "inner")
         .where(F.col("best.credits") >= TYPO_RATIO * F.col("credits"))
+        .where("0 IN (categories, best.categories) OR categories & best.categories != 0")
         .groupBy("digest")
         .agg(F.max("best")["digest"].alias("mended_digest"))
     )
@@ -130,18 +223,34 @@ def _typos(jobs: DataFrame) -> DataFrame:
     return lookup(slips.join(sets, "digest"), intended, "mended_digest").select("words", "mended")
 
 
-def _shortened_forms(sets: DataFrame) -> DataFrame:
-    """Each word of each set, whole and less each letter, beside a digest of the other words."""
-    word = F.col("word")
-    places = F.sequence(F.lit(1), F.length(word) + 1)
-    shortened = F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
+def _forms(sets: DataFrame) -> DataFrame:
+    """Hashes of each word of each set, whole and less each letter, beside one of the other words.
+
+    A typo seeks a form that the right spelling offers if a letter was lost, added, moved, or
+    overwritten by its neighbour. Any other change of letter makes a new word: `cook` is not `book`.
+    """
+    word, place = F.col("word"), F.col("place")
+    letter, less = word.substr(place, F.lit(1)), F.overlay(word, F.lit(""), place, 1)
+    is_doubled = letter == word.substr(place + 1, F.lit(1))
+    is_first, always, never = place == 1, F.lit(True), F.lit(False)
+
+    def form(letters: Column, slip: Column, is_offered: Column, is_sought: Column) -> Column:
+        uses = is_offered.alias("is_offered"), is_sought.alias("is_sought")
+        return F.struct(F.xxhash64(letters).alias("letters"), slip.alias("slip"), *uses)
+
+    forms = F.array(
+        form(less, F.lit("lost"), always, is_doubled),
+        form(word, F.lit("lost"), never, is_first),
+        form(less, F.lit("added"), never, always),
+        form(word, F.lit("added"), is_first, never),
+        form(less, letter, always, always),
+    )
+    other_words = F.col("digest").bitwiseXOR(F.xxhash64(word)).alias("other_words")
     return (
         sets.withColumn("word", F.explode("words"))
-        .where(F.length(word).between(*_TYPO_WORD_LENGTHS) & ~word.rlike(r"\p{Nd}"))
-        .select(
-            "digest",
-            "credits",
-            F.col("digest").bitwiseXOR(F.xxhash64(word)).alias("other_words"),
-            F.explode(shortened).alias("shortened"),
-        )
+        # Numbers and initials that differ in one place mean different things.
+        .where((F.length(word) > 2) & ~word.rlike(r"\p{Nd}"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word))))
+        .select("digest", "credits", "categories", other_words, F.inline(forms))
+        .where("is_offered OR is_sought")
     )

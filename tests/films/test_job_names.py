@@ -1,3 +1,6 @@
+from collections import Counter
+from math import comb
+
 from tablemill.plans.films import job_names, queries
 from tests.support import rows
 
@@ -14,21 +17,37 @@ SPELLINGS = {
     },
     "novel": {'novel "Dust"': 3, 'Novel: "Rain"': 1, "based on the novel by": 1, "roman": 1},
     "co-writer": {"co-writer": 9, "(co-writer)": 1, "cowriter": 1},
-    "writer": {"writer": 9, "written by": 4, "writer (uncredited)": 1},
+    "writer": {"writer": 90, "written by": 4, "writer (uncredited)": 1},
     "lead producer": {"lead producer": 50, "led producer": 2, "producer, lead": 1},
     "line producer": {"line producer": 40, "lie producer": 2},
     "head producer": {"head producer": 20},
     "unit 1": {"unit 1": 30},
     "unit 2": {"unit 2": 1},
     "notes": {"notes on " + "a long matter " * 2000: 1, "notes on another": 1},
+    "book": {"book": 90},
+    "cook": {"cook": 1},
+    "waiter": {"waiter": 1},
+    "casting": {"casting": 40, "cassing": 1, "castting": 1},
+    "costing": {"costing": 1},
+    "producer": {"producer": 70},
+    "executive producer": {"executive producer": 5, "producer (executive)": 2},
+    "director": {"director": 70},
+    "second unit director": {"second unit director": 5, "director (second unit)": 2},
+    "cinematographer": {"cinematographer": 5, "director of photography": 4},
+    "composer": {"composer": 5, "music by": 4},
+    "long" * 15: {"long" * 15: 10, "long" * 14 + "lng": 1},
     "脚本": {"脚本": 1},
     "": {"": 2, "by": 1},
 }
 
 
+def credits(spark, jobs):
+    return spark.createDataFrame(jobs, "job string, category string")
+
+
 def test_typos_wordings_and_languages_merge_but_other_work_does_not(spark):
     jobs = [job for own in SPELLINGS.values() for job, count in own.items() for _ in range(count)]
-    merged = job_names.merged_jobs(spark.createDataFrame(zip([*jobs, None]), "job string"))
+    merged = job_names.merged_jobs(credits(spark, [(job, None) for job in [*jobs, None]]))
     assert rows(merged) == sorted(
         (job, count, name, sum(own.values()))
         for name, own in SPELLINGS.items()
@@ -36,6 +55,27 @@ def test_typos_wordings_and_languages_merge_but_other_work_does_not(spark):
     )
 
 
+def test_a_near_spelling_from_another_department_is_no_typo(spark):
+    jobs = [("lighting", "camera")] * 30 + [("lighing", "camera"), ("lightning", "stunts")]
+    merged = job_names.merged_jobs(credits(spark, jobs)).select("job_name", "merged_job")
+    assert [name for _, name in rows(merged)] == ["lighting", "lighting", "lightning"]
+
+
+def test_held_out_spellings_are_grouped_as_the_editors_group_them(spark, data_dir):
+    labels = job_names.read_labels(spark, str(data_dir / "sf0.1")).dropna()
+    held_out = rows(labels.where(r"label_id % 5 = 0 AND job != '\\N'").select("job", "work_name"))
+    unlabelled = credits(spark, [(job, None) for job, _ in held_out])
+    merged = job_names.merged_jobs(unlabelled, labels.where("label_id % 5 != 0"))
+    group = dict(rows(merged.select("job_name", "merged_job")))
+
+    def pairs(keys):
+        return sum(comb(count, 2) for count in Counter(keys).values())
+
+    right = pairs((group[job], work) for job, work in held_out)
+    assert right > 0.9 * pairs(group[job] for job, _ in held_out)
+    assert right > 0.7 * pairs(work for _, work in held_out)
+
+
 def test_hundreds_of_spellings_become_a_short_list(spark, sample_folder):
     merged = rows(queries.job_synonym_merge(spark, sample_folder))
     assert len(merged) > 500
