@@ -1,69 +1,67 @@
 """Recommending related titles.
 
-Two titles are tied by each trait that they share, the more strongly the rarer the trait is. A
-title scores as its strongest tie plus its own appeal. Under that score, whatever is recommended
-through a trait is among that trait's few most appealing titles. Looking at only those is
-therefore exact, and the work grows with the credits, not with the pairs of titles.
+Two titles are tied by each trait that they share, the more strongly the rarer the trait is. Every
+trait puts forward its few most appealing titles, so the work grows with the credits and not with
+the pairs of titles. A candidate's ties are added up by kind.
+
+What each kind is worth is learned from the dumps themselves. One person is hidden from each title
+of a sample, and a regression finds the weights under which the remaining ties best point to the
+other titles of that person.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.operators.joins import lookup
-from tablemill.operators.ordering import with_neighbours
 from tablemill.operators.ranking import top_per_key
 from tablemill.plans.films.model import crew_roles
+from tablemill.plans.films.predictions import HOLD_OUT_EVERY
 from tablemill.plans.films.views import Films
 from tablemill.sources.scratch import materialize
 
-# Kinds of traits and their weights. A team is two people who follow each other when a title's
-# people are sorted by id, so titles with similar casts share teams. A shelf is a title type with
-# an exact set of genres. Every title has the last trait, so that each gets a full list.
-TRAIT_WEIGHTS = {
-    "team": 3.0,
-    "person and shelf": 2.0,
-    "person": 1.0,
-    "shelf": 0.5,
-    "genre": 0.25,
-    "well rated": 0.0,
-}
-APPEAL_WEIGHT = 0.25
+# The kinds of traits. A shelf is a title type with an exact set of genres. Every title has the
+# last trait, so that each gets a full list.
+KINDS = ["person", "person and shelf", "shelf", "genre", "well rated"]
+
 # A rating is drawn toward the overall mean as if that had this many votes.
 PRIOR_VOTES = 25
 
-# A trait is its kind, a person, and a label: another person, or the hash of a shelf or genre.
+# A trait is its kind, a person, and the hash of a shelf or genre.
 _TRAIT = ["kind", "person_id", "label"]
-_KINDS = list(TRAIT_WEIGHTS)
+_FEATURES = [*KINDS[:-1], "appeal"]
+
+# Ties are whole thousandths, so that their sums do not depend on the order of adding.
+_TIE_SCALE = 1000
 
+# Whatever the sample says, sharing more or being rated better never counts against a title.
+_LEAST_WEIGHT = 1e-4
 
-def related_titles(films: Films, count: int = 10) -> DataFrame:
-    """`title_id`, `place`, `related_title_id`, `score` and the `reason` of the strongest tie."""
+
+def related_titles(films: Films, count: int = 10, training_titles: int = 5000) -> DataFrame:
+    """`title_id`, `place`, `related_title_id`, `score`, and as `reason` the weightiest kind of tie.
+
+    The weights are fitted on up to `training_titles` titles, none of them held out.
+    """
     titles, total = _appealing_titles(films)
     people = films.named_credits.select("title_id", "person_id").unionByName(
         crew_roles(films.crew).drop("crew_role")
     )
     traits = materialize(_traits(titles, people.distinct()))
     offers = materialize(_offers(traits, total, count))
-    # One trait with a full list already fills all places, so nothing below its last offer matters.
-    full_lists = offers.where(F.size("offers") > count)
-    floors = (
-        lookup(traits, full_lists.select(*_TRAIT, "lowest"), _TRAIT, "inner")
-        .groupBy("title_id")
-        .agg(F.max("lowest").alias("floor"))
-    )
-    scored = (
-        lookup(lookup(traits, floors, "title_id"), offers, _TRAIT, "inner")
-        .select("title_id", "kind", "floor", F.inline("offers"))
-        .where("title_id != related_title_id AND (floor IS NULL OR score >= floor)")
-        .groupBy("title_id", "related_title_id")
-        .agg(F.max(F.struct("score", "kind")).alias("best"))
-        .select("title_id", "related_title_id", "best.*")
+    weights = _fit_weights(traits, offers, training_titles)
+
+    *ties, appeal = (F.col(name) * weight for name, weight in zip(_FEATURES, weights))
+    strongest = F.array_position(F.array(*ties), F.nullif(F.greatest(*ties), F.lit(0.0)))
+    reason = F.coalesce(F.get(F.lit(KINDS), strongest.cast("int") - 1), F.lit(KINDS[-1]))
+    scored = _candidates(traits, offers).select(
+        "title_id", "related_title_id", sum(ties, appeal).alias("score"), reason.alias("reason")
     )
-    reason = F.get(F.lit(_KINDS), "kind").alias("reason")
     best = top_per_key(scored, ["title_id"], [F.desc("score"), "related_title_id"], count)
-    return best.select("title_id", "place", "related_title_id", "score", reason)
+    return best.select("title_id", "place", "related_title_id", "score", "reason")
 
 
 def _appealing_titles(films: Films) -> tuple[DataFrame, int]:
@@ -86,34 +84,80 @@ def _traits(titles: DataFrame, people: DataFrame) -> DataFrame:
     unused = F.lit(0).cast("bigint")
 
     def trait(kind: str, person: Column = unused, label: Column = unused) -> Column:
-        parts = F.lit(_KINDS.index(kind)), person, label
+        parts = F.lit(KINDS.index(kind)), person, label
         return F.struct(*(part.alias(name) for part, name in zip(parts, _TRAIT)))
 
     person, shelf = F.col("person_id"), F.col("shelf")
-    team = trait("team", person, F.col("following.person_id"))
-    personal = F.array(team, trait("person and shelf", person, shelf), trait("person", person))
+    personal = F.array(trait("person", person), trait("person and shelf", person, shelf))
     general = F.concat(
         F.array(trait("shelf", label=shelf), trait("well rated")),
         F.transform("genres", lambda genre: trait("genre", label=F.xxhash64(genre))),
     )
-    cast = with_neighbours(people, ["title_id"], ["person_id"], ["person_id"])
     return (
-        lookup(cast, titles, "title_id", "inner")
+        lookup(people, titles, "title_id", "inner")
         .select("title_id", "appeal", F.inline(personal))
-        .dropna(subset="label")
         .unionByName(titles.select("title_id", "appeal", F.inline(general)))
     )
 
 
 def _offers(traits: DataFrame, total: int, count: int) -> DataFrame:
-    """Each shared trait's best titles with their scores; one more than `count`, for the asker."""
+    """Each shared trait's `tie` and best titles; one more than `count`, for the asker."""
     shared = traits.groupBy(*_TRAIT).count().where(F.col("count") > 1)
-    tie = F.get(F.lit(list(TRAIT_WEIGHTS.values())), "kind") * F.log(total / F.col("count"))
-    score = tie + APPEAL_WEIGHT * F.col("appeal")
-    offer = F.struct(F.col("title_id").alias("related_title_id"), score.alias("score"))
+    tie = F.round(_TIE_SCALE * F.log(total / F.col("count"))).cast("bigint")
+    offer = F.struct(F.col("title_id").alias("related_title_id"), "appeal")
     return (
         top_per_key(traits, _TRAIT, [F.desc("appeal"), "title_id"], count + 1)
         .join(shared, _TRAIT)
-        .groupBy(*_TRAIT)
-        .agg(F.collect_list(offer).alias("offers"), F.min(score).alias("lowest"))
+        .groupBy(*_TRAIT, tie.alias("tie"))
+        .agg(F.collect_list(offer).alias("offers"))
+    )
+
+
+def _candidates(traits: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each title beside those that its traits offer, with one column for each feature."""
+    ties = (
+        (F.sum(F.when(F.col("kind") == number, F.col("tie")).otherwise(0)) / _TIE_SCALE).alias(kind)
+        for number, kind in enumerate(KINDS[:-1])
+    )
+    return (
+        lookup(traits.drop("appeal"), offers, _TRAIT, "inner")
+        .select("title_id", "kind", "tie", F.inline("offers"))
+        .where("title_id != related_title_id")
+        .groupBy("title_id", "related_title_id")
+        .agg(*ties, F.max("appeal").alias("appeal"))
+    )
+
+
+def _fit_weights(traits: DataFrame, offers: DataFrame, training_titles: int) -> list[float]:
+    casts = traits.where(F.col("kind") == KINDS.index("person")).select("title_id", "person_id")
+    hidden = materialize(_hidden_people(casts, training_titles))
+    is_personal = F.col("kind") <= KINDS.index("person and shelf")
+    shown = lookup(traits, hidden, "title_id", "inner").where(
+        ~(is_personal & (F.col("person_id") == F.col("hidden")))
+    )
+    truths = casts.toDF("related_title_id", "hidden").withColumn("label", F.lit(1.0))
+    asked = lookup(_candidates(shown, offers), hidden, "title_id")
+    examples = materialize(lookup(asked, truths, ["related_title_id", "hidden"]).fillna(0.0))
+    if examples.select("label").distinct().count() < 2:
+        return [1.0] * len(_FEATURES)
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
+    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(vectors)
+    return [max(round(float(weight), 6), _LEAST_WEIGHT) for weight in fitted.coefficients]
+
+
+def _hidden_people(casts: DataFrame, titles: int) -> DataFrame:
+    """For a sample of titles, one of their people who has other titles, as `hidden`.
+
+    People are drawn by a digest of their titles, so how they are numbered does not matter.
+    """
+    careers = casts.groupBy("person_id").agg(
+        F.bit_xor(F.xxhash64("title_id")).alias("career"), F.count("*").alias("titles")
+    )
+    return (
+        lookup(casts, careers.where("titles > 1"), "person_id", "inner")
+        .where(F.col("title_id") % HOLD_OUT_EVERY != 0)
+        .groupBy("title_id")
+        .agg(F.min_by("person_id", F.xxhash64("career", "title_id")).alias("hidden"))
+        .orderBy(F.xxhash64("title_id"))
+        .limit(titles)
     )

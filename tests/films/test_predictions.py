@@ -1,11 +1,9 @@
 """The models are judged on titles that they were not trained on."""
 
-from collections import Counter, defaultdict
-from itertools import pairwise
-from math import log
+from collections import Counter
+from itertools import permutations, product
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tablemill.operators.learning import classify, regress
@@ -47,6 +45,20 @@ def test_held_out_labels_are_never_learned(spark):
     )
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    examples = spark.range(10_000).selectExpr(
+        "array(string(id DIV 2)) tokens", "string(id DIV 2) actual", "id % 2 = 0 is_training"
+    )
+    assert classify(examples).where("predicted = actual").count() == 5000
+
+
+def test_every_token_counts_in_a_regression_however_many_there_are(spark):
+    examples = spark.range(10_000).selectExpr(
+        "array(string(id DIV 2)) tokens", "2D + 7 * (id DIV 2 % 2) actual", "id % 2 = 0 is_training"
+    )
+    assert regress(examples, 1, 10).where("abs(predicted - actual) < 1").count() > 4500
+
+
 def test_career_clusters_are_tight(spark, folder):
     people = np.array(rows(queries.career_clusters(spark, folder)))
     features, clusters = people[:, 1:5], people[:, 5]
@@ -65,50 +77,33 @@ def test_career_features_count_each_title_once(spark, odd_folder):
     assert_rows(features.where("person_id IN (1, 99)"), expected)
 
 
-@pytest.mark.parametrize("size", ["odd", "sf0.001"])
-def test_related_titles_are_the_best_of_all_pairs(spark, odd_folder, data_dir, size):
-    films = Films.from_tables(spark, odd_folder if size == "odd" else str(data_dir / size))
-    people = defaultdict(set)
-    for title, person in rows(films.named_credits.select("title_id", "person_id")):
-        people[title].add(person)
-    for title, directors, writers in rows(films.crew):
-        people[title].update(directors, writers)
-    traits = {}
-    for title, title_type, genres in rows(films.titles.select("title_id", "title_type", "genres")):
-        shelf = title_type, frozenset(genres)
-        traits[title] = {
-            ("well rated",),
-            ("shelf", shelf),
-            *(("genre", genre) for genre in genres),
-            *(("team", *team) for team in pairwise(sorted(people[title]))),
-            *(("person", person) for person in people[title]),
-            *(("person and shelf", person, shelf) for person in people[title]),
-        }
-    sizes = Counter(trait for own in traits.values() for trait in own)
-    tie = {t: related.TRAIT_WEIGHTS[t[0]] * log(len(traits) / n) for t, n in sizes.items()}
-    rated = {
-        t: (r, max(v or 0, 0))
-        for t, r, v in rows(films.ratings)
-        if t in traits and 1 <= (r or 0) <= 10
-    }
-    mean = np.mean([rating for rating, _ in rated.values()])
-    appeal = {t: (r - mean) * v / (v + related.PRIOR_VOTES) for t, (r, v) in rated.items()}
-
-    def score(title, other):
-        strongest = max(tie[trait] for trait in traits[title] & traits[other])
-        return strongest + related.APPEAL_WEIGHT * appeal.get(other, 0)
-
-    found = defaultdict(list)
-    for title, _, other, reported, _ in rows(related.related_titles(films)):
-        assert reported == pytest.approx(score(title, other), abs=1e-5)
-        found[title].append(reported)
-    for title in traits:
-        best = sorted((score(title, other) for other in traits if other != title), reverse=True)
-        assert found[title] == pytest.approx(best[:10], abs=1e-5)
-
-
-def test_episodes_are_related_to_their_series_although_it_is_no_input(spark, sample_folder):
-    episodes = Films.from_tables(spark, sample_folder).episodes.dropna(subset="series_id")
-    series = dict(rows(episodes.select("title_episode_id", "series_id")))
-    picks = [row for row in rows(queries.related_titles(spark, sample_folder)) if row[0] in series]
-    assert np.mean([series[title] == series.get(other) for title, _, other, *_ in picks]) > 0.6
+def test_every_title_gets_all_others_if_there_are_fewer_than_ten(spark, odd_folder):
+    picks = rows(queries.related_titles(spark, odd_folder))
+    titles = [1, 2, 3, 4, 6, 7, 8, 10]
+    assert [row[:2] for row in picks] == [(title, n) for title in titles for n in range(1, 8)]
+    assert {(row[0], row[2]) for row in picks} == set(permutations(titles, 2))
+    assert {other for title, place, other, *_ in picks if title == 1 and place <= 2} == {2, 3}
+
+
+def test_recommendations_do_not_depend_on_how_people_are_numbered(spark, data_dir):
+    films, renumbered = (Films.from_tables(spark, str(data_dir / "sf0.001")) for _ in range(2))
+    renumbered.named_credits = films.named_credits.withColumn("person_id", F.xxhash64("person_id"))
+    renumbered.crew = films.crew.withColumns(
+        {name: F.expr(f"transform({name}, n -> xxhash64(n))") for name in ("directors", "writers")}
+    )
+    assert_rows(related.related_titles(renumbered), rows(related.related_titles(films)))
+
+
+def test_held_out_episodes_get_their_series_far_more_often_than_by_popularity(spark, sample_folder):
+    """The series is no input, and titles whose id is a multiple of five fit no weight."""
+    films = Films.from_tables(spark, sample_folder)
+    series = dict(rows(films.episodes.select("title_episode_id", "series_id").dropna()))
+    picks = [(row[0], row[2]) for row in rows(related.related_titles(films))]
+    picks = [(title, other) for title, other in picks if title in series and title % 5 == 0]
+    popular = [row.title_id for row in films.ratings.sort(F.desc("number_of_votes")).take(10)]
+
+    def hit_rate(pairs):
+        return np.mean([series[title] == series.get(other) for title, other in pairs])
+
+    by_popularity = hit_rate(product(dict(picks), popular))
+    assert hit_rate(picks) > max(0.5, 5 * by_popularity), (hit_rate(picks), by_popularity)
