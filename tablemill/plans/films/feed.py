@@ -93,19 +93,16 @@ def rating_history(title_readings: DataFrame) -> DataFrame:
 
 
 def vote_steps(title_readings: DataFrame) -> DataFrame:
-    """Each reading beside its title's previous one, and whether the step `is_surge`."""
+    """Each reading beside its title's previous one, if any, and whether the step `is_surge`."""
     values = ["dumped_at", "number_of_votes", "average_rating"]
     before = F.col("previous.number_of_votes")
     gain = F.col("number_of_votes").cast("decimal(20,0)") - before
-    return (
-        with_neighbours(title_readings, ["title_id"], ["dumped_at"], values)
-        .where(F.col("previous").isNotNull())
-        .select(
-            "title_id",
-            *values,
-            F.col("previous.dumped_at").alias("previous_dumped_at"),
-            before.alias("previous_votes"),
-            F.col("previous.average_rating").alias("previous_rating"),
-            ((gain >= SURGE_VOTES) & (gain * SURGE_PARTS >= before)).alias("is_surge"),
-        )
+    return with_neighbours(title_readings, ["title_id"], ["dumped_at"], values).select(
+        "title_id",
+        *values,
+        F.col("previous.dumped_at").alias("previous_dumped_at"),
+        before.alias("previous_votes"),
+        F.col("previous.average_rating").alias("previous_rating"),
+        ((gain >= SURGE_VOTES) & (gain * SURGE_PARTS >= before)).alias("is_surge"),
+        "feed_id",
     )

@@ -10,6 +10,7 @@ from tablemill.concurrency import in_parallel
 from tablemill.functions.dates import MICROS_PER_HOUR, utc_date
 from tablemill.operators.joins import lookup
 from tablemill.operators.ranking import first_per_key
+from tablemill.operators.reshape import union_all
 from tablemill.plans.films import feed
 from tablemill.sources.keyed import KeyedTable
 from tablemill.sources.scratch import materialize
@@ -35,10 +36,14 @@ def _latest_verdicts(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, _READING, [F.desc("release")])
 
 
+def _last_readings(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["title_id"], [F.desc("dumped_at"), F.desc("feed_id")])
+
+
 CURRENT_RATINGS = KeyedTable("current_ratings", _latest_ratings)
 GENRE_DAYS = KeyedTable("genre_days", _day_totals)
-READINGS = KeyedTable("readings", feed.readings)
-VOTE_STEPS = KeyedTable("vote_steps", _latest_verdicts)
+LAST_READINGS = KeyedTable("last_readings", _last_readings)
+VOTE_STEPS = KeyedTable("vote_steps", _latest_verdicts, order=("dumped_at", "title_id"))
 
 
 def upsert_ratings(arrivals: Arrivals, store: TableStore, ratings: DataFrame) -> StreamingQuery:
@@ -102,17 +107,33 @@ def flag_vote_surges(arrivals: Arrivals, store: TableStore) -> StreamingQuery:
 
     def apply(draft: Draft, lines: DataFrame) -> None:
         arrived = materialize(feed.readings(feed.usable_lines(lines)))
-        READINGS.upsert(draft, arrived)
-        stored = lookup(draft.read(READINGS.name), arrived, "title_id", "left_semi")
-        steps = feed.vote_steps(feed.readings(stored))
+        nearby = _stored_neighbours(draft, arrived) if VOTE_STEPS.name in draft else []
+        steps = feed.vote_steps(feed.readings(union_all([arrived, *nearby])))
         ends = steps.withColumn("end", F.explode(F.array("dumped_at", "previous_dumped_at")))
         new_ends = arrived.withColumnRenamed("dumped_at", "end")
         changed = ends.join(new_ends, ["title_id", "end"], "left_semi").drop("end")
         VOTE_STEPS.upsert(draft, changed.withColumn("release", F.lit(draft.number)))
+        LAST_READINGS.upsert(draft, arrived)
 
     return arrivals.publish("surges", arrivals.read(store.spark, feed.FEED_SCHEMA), store, apply)
 
 
+def _stored_neighbours(release: Release, arrived: DataFrame) -> list[DataFrame]:
+    """Stored readings, among which are those just before and after each one that has arrived.
+
+    The history is read only from the oldest arrived dump on. An earlier neighbour is either named
+    by the first step since then, or is its title's last reading.
+    """
+    since = F.timestamp_micros(F.lit(arrived.agg(F.min(F.unix_micros("dumped_at"))).first()[0]))
+    recent = VOTE_STEPS.read(release).where(F.col("dumped_at") >= since)
+    steps = materialize(lookup(recent, arrived, "title_id", "left_semi"))
+    earlier = steps.where(F.col("previous_dumped_at") < since).select(
+        "title_id", "previous_dumped_at", "feed_id", "previous_rating", "previous_votes"
+    )
+    lasts = lookup(release.read(LAST_READINGS.name), arrived, "title_id", "left_semi")
+    return [steps.select(arrived.columns), earlier.toDF(*arrived.columns), _last_readings(lasts)]
+
+
 def vote_surges(release: Release) -> DataFrame:
     """The readings whose votes leapt since the title's previous reading."""
-    return VOTE_STEPS.read(release).where("is_surge").drop("is_surge", "release")
+    return VOTE_STEPS.read(release).where("is_surge").drop("is_surge", "feed_id", "release")
