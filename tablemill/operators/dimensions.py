@@ -5,6 +5,8 @@ Nothing here assumes that a lookup table is small: free text can have as many na
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,26 @@ def number_by_frequency(rows: DataFrame, name: Column) -> DataFrame:
     return with_positions(counts, [F.desc("count"), "name"], "id").select("id", "name")
 
 
+def number_together(
+    uses: DataFrame, dimensions: Sequence[str], by_frequency: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Several lookup tables from one pass over their `uses`: rows of `dimension` and `name`.
+
+    Each is numbered as by `number_by_frequency` if it is listed so, and else by name.
+    """
+    dimension = F.col("dimension")
+    counts = uses.dropna(subset="name").groupBy(dimension, "name").count()
+    frequency = F.when(dimension.isin(list(by_frequency)), F.col("count"))
+    numbered = with_positions(counts, [dimension, frequency.desc(), "name"])
+    firsts = dict(numbered.groupBy(dimension).min("position").collect())
+    return {
+        name: numbered.where(dimension == name).select(
+            (F.col("position") - firsts.get(name, 1) + 1).alias("id"), "name"
+        )
+        for name in dimensions
+    }
+
+
 def new_entries(dimension: DataFrame, names: DataFrame) -> DataFrame:
     """The distinct `names` that `dimension` lacks, numbered on from its highest id, by name."""
     highest = dimension.agg(F.max("id")).first()[0] or 0

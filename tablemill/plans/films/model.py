@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from tablemill.concurrency import once
 from tablemill.functions.lists import each
 from tablemill.functions.text import MISSING
-from tablemill.operators.dimensions import number_by_frequency, number_by_name, with_key
+from tablemill.operators.dimensions import number_by_frequency, number_together, with_key
 from tablemill.operators.integrity import Rules
 from tablemill.operators.ordering import with_positions
 from tablemill.operators.reshape import explode_ranked, explode_roles
 from tablemill.plans.films.views import Films
+from tablemill.sources.scratch import materialize
+
+T = TypeVar("T")
 
 _TITLE = {"title_id": "title"}
 _PERSON = {"person_id": "person"}
@@ -97,7 +101,11 @@ def crew_roles(crew: DataFrame) -> DataFrame:
     return explode_roles(crew, ["title_id"], lists, "person_id", "crew_role")
 
 
-def _once(build: Callable[[Model], DataFrame]) -> Callable[[Model], DataFrame]:
+def _uses(rows: DataFrame, lists: dict[str, Column]) -> DataFrame:
+    return explode_roles(rows, [], lists, "name", "dimension")
+
+
+def _once(build: Callable[[Model], T]) -> Callable[[Model], T]:
     """Numbering runs Spark jobs, so tables that are built side by side share its result."""
     return wraps(build)(lambda model: model.shared(build))
 
@@ -120,12 +128,15 @@ class Model:
     # Titles
 
     @_once
+    def _title_lookups(self) -> dict[str, DataFrame]:
+        lists = {"genre": F.col("genres"), "type": F.array("title_type")}
+        return number_together(_uses(self.films.titles, lists), list(lists))
+
     def genre(self) -> DataFrame:
-        return number_by_name(self.films.titles, each("genres"))
+        return self._title_lookups()["genre"]
 
-    @_once
     def title_type(self) -> DataFrame:
-        return number_by_name(self.films.titles, F.col("title_type"))
+        return self._title_lookups()["type"]
 
     def title(self) -> DataFrame:
         keyed = with_key(self.films.titles, self.title_type(), F.col("title_type"), "type_id")
@@ -172,12 +183,17 @@ class Model:
     # Credits
 
     @_once
-    def principal_category(self) -> DataFrame:
-        return number_by_frequency(self.films.credits, F.col("category"))
+    def _credit_lookups(self) -> dict[str, DataFrame]:
+        lists = {"category": F.array("category"), "job": F.array("job")}
+        return number_together(_uses(self.films.credits, lists), list(lists), by_frequency=lists)
 
     @_once
+    def principal_category(self) -> DataFrame:
+        """Stored apart from the many jobs, so that Spark sees how few the categories are."""
+        return materialize(self._credit_lookups()["category"])
+
     def principal_job(self) -> DataFrame:
-        return number_by_frequency(self.films.credits, F.col("job"))
+        return self._credit_lookups()["job"]
 
     def principal_character(self) -> DataFrame:
         name = each("characters").alias("character_name")
@@ -207,22 +223,26 @@ class Model:
         return numbered.select("akas_id", *akas.columns)
 
     @_once
+    def _akas_lookups(self) -> dict[str, DataFrame]:
+        """Attributes are counted once repeated alternative titles are dropped."""
+        akas = self.films.akas
+        lists = {name: F.array(name) for name in ("region", "language")}
+        lists["type"] = F.array("type_1", "type_2")
+        described = akas.where(F.col("attribute") != MISSING).distinct()
+        uses = _uses(akas, lists).union(described.select(F.lit("attribute"), "attribute"))
+        return number_together(uses, [*lists, "attribute"], by_frequency=["attribute"])
+
     def akas_region(self) -> DataFrame:
-        return number_by_name(self.films.akas, F.col("region"))
+        return self._akas_lookups()["region"]
 
-    @_once
     def akas_language(self) -> DataFrame:
-        return number_by_name(self.films.akas, F.col("language"))
+        return self._akas_lookups()["language"]
 
-    @_once
     def akas_type(self) -> DataFrame:
-        return number_by_name(self.films.akas, F.explode(F.array("type_1", "type_2")))
+        return self._akas_lookups()["type"]
 
-    @_once
     def akas_attribute(self) -> DataFrame:
-        """Attributes are counted once repeated alternative titles are dropped."""
-        described = self.films.akas.where(F.col("attribute") != MISSING)
-        return number_by_frequency(described.distinct(), F.col("attribute"))
+        return self._akas_lookups()["attribute"]
 
     def akas_title(self) -> DataFrame:
         """An original title belongs to no region, even if its line names one."""
