@@ -5,22 +5,26 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.plans.films import queries as film_queries
 from tablemill.plans.films import staging
 from tablemill.plans.films.build import build_model
+from tablemill.plans.films.mirror import load_from_mirror
 from tablemill.plans.films.readers import LegacyReaders
 from tablemill.plans.films.views import Films
 from tablemill.plans.landing import queries as landing_queries
 from tablemill.plans.landing.delivery import read_tables
 from tablemill.plans.landing.load import load_folder, read_loaded
 from tablemill.plans.landing.prices import DAILY_PRICES
+from tablemill.plans.landing.replay import replay_errors, replay_report
 from tablemill.plans.shops import queries as shop_queries
 from tablemill.plans.shops.catalogue import CATALOGUE_CSV, build_catalogue
 from tablemill.session import get_session
 from tablemill.sources import scratch
+from tablemill.sources.naming import register_tables
 from tablemill.sources.store import TableStore
 from tablemill.streaming import crawls, credits, landing, ratings
 from tablemill.streaming.runner import Arrivals
@@ -41,7 +45,7 @@ STREAMS = {
 UPSERTED_TABLES = (
     credits.STAGED_CREDITS,
     ratings.CURRENT_RATINGS,
-    ratings.READINGS,
+    ratings.LAST_READINGS,
     ratings.GENRE_DAYS,
     ratings.VOTE_STEPS,
     crawls.OFFERS,
@@ -81,6 +85,11 @@ def _build_model(spark: SparkSession, options: Namespace) -> None:
     build_model(spark, options.source, options.target, readers).sort("table_name").show(100, False)
 
 
+def _load_mirror(spark: SparkSession, options: Namespace) -> None:
+    """Build the film model from the landed dumps that a stored mirror page names."""
+    load_from_mirror(spark.read.parquet(options.fetches), options.landing, options.target).show()
+
+
 def _stage_dumps(spark: SparkSession, options: Namespace) -> None:
     """Load the seven dump files into staging tables, and account for every line."""
     with scratch.scope(spark):
@@ -101,8 +110,17 @@ def _load_csv(spark: SparkSession, options: Namespace) -> None:
         field_delimiter=options.delimiter,
         quote_mark=options.quote,
         has_header=options.header,
+        load_date=options.date,
     )
-    report.show(truncate=False)
+    report.sort("accepted", "file_id").show(truncate=False)
+    if refused := report.where("NOT accepted").count():
+        raise SystemExit(f"files that are not UTF-8 and were not loaded: {refused}")
+
+
+def _replay_errors(spark: SparkSession, options: Namespace) -> None:
+    """Recover the rejected records of a csv-files stream that can be repaired."""
+    store = TableStore(spark, options.target)
+    _emit(replay_report(store.release(), replay_errors(store)), options)
 
 
 def _read_loaded(spark: SparkSession, options: Namespace) -> None:
@@ -143,6 +161,15 @@ def _read(spark: SparkSession, options: Namespace) -> None:
     _emit(view(release) if view else release.read(options.table), options)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a query over a target's published tables, each under its own name."""
+    release = TableStore(spark, options.target).release()
+    register_tables(release, release.tables.keys() - VIEWS.keys() - {CATALOGUE_CSV})
+    for name in release.tables.keys() & VIEWS.keys():
+        VIEWS[name](release).createOrReplaceTempView(name)
+    _emit(spark.sql(options.query), options)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the upserted tables with one stored row per key, while no job writes to them."""
     with TableStore(spark, options.target).change() as draft:
@@ -178,6 +205,7 @@ def _parser() -> ArgumentParser:
     build = add("build-model", _build_model, "source", "target")
     build.add_argument("--legacy", action="store_true", help="read values as the old loader did")
 
+    add("load-mirror", _load_mirror, "fetches", "landing", "target")
     add("stage-dumps", _stage_dumps, "source", "target")
 
     load = add("load-csv", _load_csv, "source", "target")
@@ -186,6 +214,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--delimiter", help="by default detected for each file")
     load.add_argument("--quote", help="by default detected for each file")
     load.add_argument("--header", action=BooleanOptionalAction, help="by default detected")
+    load.add_argument("--date", type=date.fromisoformat, help="the load date; by default today")
 
     loaded = add("read-loaded", _read_loaded, "target", "table")
     loaded.add_argument("--errors", action="store_true", help="the table's rejected rows")
@@ -196,7 +225,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--target", help="where the job publishes its tables")
     add("compact", _compact, "target")
     add("superseded", _superseded, "target")
-    for sub in (loaded, run, add("read", _read, "target", "table")):
+    read, sql = add("read", _read, "target", "table"), add("sql", _sql, "target", "query")
+    for sub in (loaded, run, read, sql, add("replay-errors", _replay_errors, "target")):
         sub.add_argument("--output", help="a new Parquet folder for all rows; else a few are shown")
 
     stream = add("stream", _stream)

@@ -7,6 +7,7 @@ Staged lines keep their text, and gain each key field as a number in `<field>_ke
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -135,19 +136,27 @@ def read_all_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def read_all_files(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The lines of all dumps from their files, already checked, by dump name.
+    """`read_files` for the dumps in a folder, found by their usual names.
 
     The dump title_akas is `title.akas*.tsv.gz`, `title.akas*.tsv` or the folder `title.akas`.
+    """
+    pattern = "{{{0},{0}*.tsv,{0}*.tsv.gz}}"
+    folder = Location(spark, source)
+    return read_files(spark, {dump: folder.glob(pattern.format(dump.file_stem)) for dump in DUMPS})
+
+
+def read_files(spark: SparkSession, paths: Mapping[Dump, list[str]]) -> dict[str, DataFrame]:
+    """The lines of each dump from its files or folders, already checked, by dump name.
+
     Raises `FileNotFoundError`, before anything is read, if a dump is absent or has no bytes.
     """
     reads = {}
-    for dump in DUMPS:
-        stem = dump.file_stem
-        paths = Location(spark, source).glob(f"{{{stem},{stem}*.tsv,{stem}*.tsv.gz}}")
-        if not any(Location(spark, path).size() for path in paths):
-            raise FileNotFoundError(f"{source} holds no {stem} dump")
+    for dump, own in paths.items():
+        if not any(file.exists() and file.size() for file in map(partial(Location, spark), own)):
+            raise FileNotFoundError(f"no {dump.file_stem} dump has landed")
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in own]
         check = partial(check_lines, dump=dump)
-        reads[dump.name] = partial(read_dump, spark, paths, dump.fields, derive=check)
+        reads[dump.name] = partial(read_dump, spark, literal, dump.fields, derive=check)
     return in_parallel(spark, reads)
 
 

@@ -4,16 +4,18 @@ import pytest
 
 from tablemill import twins
 from tablemill.cli import main
-from tablemill.plans.films import build, queries, reports, staging
+from tablemill.plans.films import build, mirror, queries, reports, staging
 from tablemill.plans.films.model import LOOKUPS, RULES, Model
 from tablemill.plans.films.readers import LegacyReaders
 from tablemill.plans.films.views import Films
+from tablemill.plans.shops.pages import FETCH_SCHEMA
 from tablemill.sources import scratch
 from tablemill.sources.files import Location
 from tablemill.sources.store import TableStore
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    at,
     read_parquet,
     rows,
     run_sql,
@@ -93,6 +95,34 @@ def test_a_missing_or_unreadable_dump_publishes_nothing(spark, source, tmp_path)
     assert TableStore(spark, target).release().number == 0
 
 
+def test_a_mirrors_page_leads_to_tables_that_sql_reaches_by_name(spark, odd_folder, tmp_path):
+    landing, target = tmp_path / "landing", str(tmp_path / "model")
+    names = [f"{dump.name.title()}.tsv.gz" for dump in staging.DUMPS]
+    links = [f'<a href="files/{name}?v=1">dump</a>' for name in names]
+    pages = [(n, f"https://m{n}.example/", at(), 200, "".join(links[: n + 6])) for n in range(3)]
+    fetches = spark.createDataFrame(pages, FETCH_SCHEMA)
+    assert mirror.load_from_mirror(fetches.where("fetch_id = 0"), str(landing), target).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        mirror.load_from_mirror(fetches, str(landing), target)
+    assert TableStore(spark, target).release().number == 0
+
+    landing.mkdir()
+    for dump, name in zip(staging.DUMPS, names):
+        lines = sorted(tuple(line.values()) for line in read_parquet(odd_folder, dump.name))
+        text = "".join(["header\n", *(_text(values) for _, *values in lines)])
+        (landing / name).write_bytes(gzip.compress(text.encode()))
+    summary = mirror.load_from_mirror(fetches, str(landing), target)
+    # Only title 1 is a drama here: in a file, the null flag of title 3 becomes a bad one.
+    drama = [("actor", 2, 1, 2), ("director", 1, 1, 1), ("writer", 2, 1, 1)]
+    expected = [("https://m1.example/", "Drama", *row) for row in drama]
+    assert_rows(summary.where("genre_name = 'Drama'"), expected)
+
+    spark.catalog.dropTempView("title")
+    query = "SELECT primary_title FROM title JOIN title_rating USING (title_id) WHERE title_id = 6"
+    main(["sql", target, query, "--output", f"{tmp_path}/answer"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [("Tie",)])
+
+
 def test_a_stopped_refresh_keeps_the_old_model_and_can_be_restarted(spark, odd_folder, tmp_path):
     store = TableStore(spark, str(tmp_path))
     lines = staging.read_all_lines(spark, odd_folder)
