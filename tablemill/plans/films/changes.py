@@ -67,19 +67,13 @@ def extend_lookups(names: DataFrame, store: TableStore) -> Release:
     return draft
 
 
-def lookup_presence(before: Release, after: Release, names: DataFrame) -> DataFrame:
-    """Every entry of the lookup tables as `kept`, `new` or `retired`, given the names in use."""
-
-    def entries(release: Release) -> DataFrame:
-        return stack({name: release.read(name) for name in STABLE_LOOKUPS}, "dimension")
-
+def lookup_presence(release: Release, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The stored entries for two dumps' `lookup_names`, each as `kept`, `new` or `retired`."""
     key = ["dimension", "name"]
-    presence = (
-        F.when(F.isnull("was_known"), "new").when(F.isnull("is_used"), "retired").otherwise("kept")
-    )
+    presence = F.when(F.count("*") == 2, "kept").otherwise(F.max("presence"))
+    names = stack({"retired": earlier, "new": later}, "presence")
     return (
-        entries(after)
-        .join(entries(before).select(*key, F.lit(True).alias("was_known")), key, "left")
-        .join(names.withColumn("is_used", F.lit(True)), key, "left")
-        .select("dimension", "id", "name", presence.alias("presence"))
+        stack({name: release.read(name) for name in STABLE_LOOKUPS}, "dimension")
+        .join(names.groupBy(key).agg(presence.alias("presence")), key)
+        .select("dimension", "id", "name", "presence")
     )

@@ -256,7 +256,8 @@ def job_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_synonym_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Every free-text job mapped onto a short list, across typos, wordings and languages."""
-    return job_names.merged_jobs(Films.from_tables(spark, folder).credits)
+    labels = job_names.read_labels(spark, folder)
+    return job_names.merged_jobs(Films.from_tables(spark, folder).credits, labels)
 
 
 def episode_numbering_faults(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,9 +275,10 @@ def title_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store today's titles and merge the next dump in, twice, as a retried job would."""
+    """Merge the next dump, twice as a retried job would, into a table begun from today's."""
     store = store_at(spark, target)
-    changes.merge_titles(Films.from_tables(spark, folder).staged(TITLE_BASICS), store)
+    if changes.MERGED_TITLES_TABLE not in store.release():
+        changes.merge_titles(Films.from_tables(spark, folder).staged(TITLE_BASICS), store)
     following = _next_day(spark, folder).staged(TITLE_BASICS)
     changes.merge_titles(following, store)
     return changes.merge_titles(following, store)
@@ -287,8 +289,8 @@ def stable_dimension_keys(spark: SparkSession, folder: str, target: str | None =
     store = store_at(spark, target)
     today = changes.lookup_names(Films.from_tables(spark, folder).titles)
     following = changes.lookup_names(_next_day(spark, folder).titles)
-    before = changes.extend_lookups(today, store)
-    return changes.lookup_presence(before, changes.extend_lookups(following, store), following)
+    changes.extend_lookups(today, store)
+    return changes.lookup_presence(changes.extend_lookups(following, store), today, following)
 
 
 def rating_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,6 +326,11 @@ def episode_running_order(spark: SparkSession, folder: str) -> DataFrame:
     return reports.episode_running_order(Films.from_tables(spark, folder).episodes)
 
 
+def series_cast_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' cast: who appears how often, in which seasons, as whom and for how long."""
+    return reports.series_cast(Films.from_tables(spark, folder))
+
+
 def person_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Titles, active years, mean rating and main category of each credited person."""
     return reports.person_careers(Films.from_tables(spark, folder))

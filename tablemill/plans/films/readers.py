@@ -72,8 +72,8 @@ class LegacyReaders(Readers):
 
     def characters(self, text: Column) -> Column:
         """Escapes stay as written, a pipe splits a name, and a last empty name is lost."""
-        bare = F.regexp_replace(text, r'\["|"\]', "")
-        names = F.split(F.regexp_replace(bare, r'(?:","|\|)\z', ""), r'","|\|')
+        bare = F.regexp_replace(F.replace(text, F.lit('","'), F.lit("|")), r'\["|"\]', "")
+        names = F.split(F.regexp_replace(bare, r"\|\z", ""), r"\|")
         return F.when((text != MISSING) & (bare != ""), names)
 
     def crew(self, directors: Column, writers: Column) -> tuple[Column, Column]:

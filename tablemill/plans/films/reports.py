@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.dates import decade
 from tablemill.functions.lists import each
 from tablemill.operators.joins import lookup
-from tablemill.operators.ordering import with_neighbours
+from tablemill.operators.ordering import with_neighbours, with_positions
 from tablemill.operators.overlap import overlapping_pairs
 from tablemill.operators.ranking import top_per_key
 from tablemill.plans.films.views import PERFORMERS, Films
@@ -125,6 +125,56 @@ def episode_running_order(episodes: DataFrame) -> DataFrame:
     )
 
 
+def series_cast(films: Films) -> DataFrame:
+    """Each series' performers with their episodes, seasons, longest unbroken run and main part.
+
+    Episodes and appearances are both numbered in running order. Within an unbroken run the two
+    numbers keep the same difference, so no series or person needs a window of its own.
+    """
+    member = ["series_id", "person_id"]
+    episodes = with_positions(
+        films.episodes.dropna(subset="series_id").withColumnRenamed("title_episode_id", "title_id"),
+        ["series_id", "season_number", "episode_number", "title_id"],
+        "episode_no",
+    )
+    credits = materialize(
+        lookup(films.named_credits, episodes, "title_id", "inner").select(
+            *member, "episode_no", "season_number", "category", "characters"
+        )
+    )
+    on_screen = credits.where(F.col("category").isin(*PERFORMERS, "self"))
+    appearances = with_positions(
+        on_screen.drop("category", "characters").distinct(), [*member, "episode_no"]
+    )
+    seasons = {"first_season": F.min, "last_season": F.max}
+    tenures = (
+        appearances.groupBy(*member, F.col("episode_no") - F.col("position"))
+        .agg(
+            F.count("*").alias("run"),
+            *(of("season_number").alias(name) for name, of in seasons.items()),
+        )
+        .groupBy(*member)
+        .agg(
+            F.sum("run").alias("episodes"),
+            *(of(name).alias(name) for name, of in seasons.items()),
+            F.max("run").alias("longest_run"),
+        )
+    )
+    parts = (
+        lookup(credits, appearances, [*member, "episode_no"], "left_semi")
+        .select(*member, "episode_no", each("characters").alias("name"))
+        .groupBy(*member, "name")
+        .agg(F.count_distinct("episode_no").alias("played"))
+        .groupBy(*member)
+        .agg(F.min(F.struct(-F.col("played"), "name"))["name"].alias("main_character"))
+    )
+    sized = lookup(tenures, episodes.groupBy("series_id").count(), "series_id")
+    share = (F.col("episodes") / F.col("count")).alias("episode_share")
+    return sized.join(parts, member, "left").select(
+        *member, "episodes", share, *seasons, "longest_run", "main_character"
+    )
+
+
 def person_careers(films: Films) -> DataFrame:
     """Titles, active years, mean rating and main category of each credited person."""
     roles = materialize(films.named_credits.select("person_id", "title_id", "category").distinct())

@@ -61,6 +61,10 @@ PRINCIPALS = [
     ("tt2", "7", "nm2", "self", "script & story", '["a",null]'),
     ("tt3", "1", "nm5", "actress", N, '["Bo"]'),
     ("tt3", "2", "nm99"),
+    ("tt2", "9", "nm2", "self", N, '[","]'),
+    *((f"tt{title}", "1", "nm50", "actor", N, '["Bo"]') for title in (7, 8, 30)),
+    *((f"tt{title}", "2", "nm50", "writer", N, '["Al"]') for title in (6, 7, 8, 30, 31)),
+    ("tt31", "1", "nm51", "self", N, N),
     ("tt3", "x", "nm5", "actor", N, N),
     ("tt3",),
     ("tt77", "1", "nm6", N, N, N),
