@@ -6,8 +6,9 @@ these against the usual order of speakers, so it also finds the roles behind per
 unknown markers, and passes over lines that only look like a marker.
 
 A transcript of any length is decoded in blocks of lines. Each block yields its best score from
-every entry state to every exit state; chaining these small matrices fixes the states between the
-blocks, and each block then traces its own part of the path. That is an exact Viterbi path.
+every entry state to every exit state. Chaining these small matrices, in a tree if they are many,
+fixes the states between the blocks, and each block then traces its own part of the path. That is
+an exact Viterbi path, and no task sees more than a fixed number of lines or blocks.
 
 Transcripts are tables of `conv_id`, `part` and `text`. A conversation may be one row, or be cut
 at line ends into any number of rows, which are read in the order of `part`.
@@ -15,6 +16,7 @@ at line ends into any number of rows, which are read in the order of `part`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm.batches import per_row
-from tablemill.llm.frames import settle
+from tablemill.llm.frames import attach, settle
 from tablemill.operators.ordering import with_neighbours, with_offsets
 
 ROLES = ("system", "user", "assistant")
@@ -82,14 +84,17 @@ def fit_transcript_model(turns: DataFrame, roles: Sequence[str] = ROLES) -> Tran
 
 
 def parse_transcripts(
-    transcripts: DataFrame, model: TranscriptModel, block_lines: int = 256
+    transcripts: DataFrame, model: TranscriptModel, block_lines: int = 256, fan_in: int = 4096
 ) -> DataFrame:
     """One row per recovered turn: `conv_id`, `turn` from 0, `role`, and `text` without its marker.
 
     A null text has no lines and an empty one has one. Rows that repeat all three columns count
     once; other ties in `part` are read in a fixed order, and null comes first. Null is a
-    `conv_id` like any other, and further columns are ignored. `block_lines` changes the plan only.
+    `conv_id` like any other, and further columns are ignored. `block_lines` and `fan_in`, the
+    number of blocks that are chained at once, change the plan only.
     """
+    if block_lines < 1 or fan_in < 2:
+        raise ValueError("block_lines must be at least 1, and fan_in at least 2")
     parts = _parts(transcripts).withColumn("size", F.size("lines"))
     numbered = _lines(with_offsets(parts, ["conv_id", "part", "version"], "size", "offset"))
     position = F.col("offset") + F.col("index")
@@ -101,13 +106,8 @@ def parse_transcripts(
     )
 
     summarise = per_row(partial(_summarise, model=model), "binary")
-    chain = per_row(_chain, "array<struct<block bigint, entry int, exit int, turns bigint>>")
-    borders = (
-        blocks.select("conv_id", "block", summarise("lines.features").alias("summary"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "summary"))).alias("summaries"))
-        .select(F.inline(chain("summaries")))
-    )
+    summaries = blocks.select("conv_id", "block", summarise("lines.features").alias("summary"))
+    borders = _borders(summaries, block_lines * fan_in, fan_in)
     trace = per_row(
         partial(_trace, model=model), "array<struct<turn bigint, role string, text string>>"
     )
@@ -187,56 +187,93 @@ def _emissions(counts: np.ndarray) -> np.ndarray:
     return _logs(np.vstack([feature / feature.sum(axis=0) for feature in smoothed]))
 
 
-def _viterbi(
-    features: list[list[int]], model: TranscriptModel
-) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """By entry and exit state: a block's best score, the turns it opens, and its back pointers."""
-    first, *rest = model.emissions[features].sum(axis=1)
-    entries = np.arange(len(model.transitions))[:, None]
-    opens = 1 - np.arange(len(first)) % 2
-    scores, turns, pointers = model.transitions + first, opens + 0 * entries, []
-    for emission in rest:
-        extended = scores[:, :, None] + model.transitions[:-1]
-        pointers.append(extended.argmax(axis=1))
-        scores, turns = extended.max(axis=1) + emission, turns[entries, pointers[-1]] + opens
-    return scores, turns, pointers
+def _borders(summaries: DataFrame, span: int, fan_in: int) -> DataFrame:
+    """The `entry` and `exit` state of each `block` on the best path, and the `turns` before it.
 
+    Blocks within `span` lines are a group. Groups that are not a whole transcript are summarised
+    in turn, and get their own borders in the same way.
+    """
+    members = F.sort_array(F.collect_list(F.struct("block", "summary")))
+    groups = settle(
+        summaries.groupBy("conv_id", F.floor(F.col("block") / float(span)))
+        .agg(F.min("block").alias("block"), members.alias("members"))
+        .select("conv_id", "block", "members")
+    )
+    divided = settle(groups.groupBy("conv_id").count().where("count > 1"))
+    chain = per_row(_chain, "array<struct<block bigint, entry int, exit int, turns bigint>>")
+    if divided.isEmpty():
+        return groups.select(F.inline(chain("members")))
+    parts = attach(groups, divided, {"conv_id": F.col("conv_id")}).where("count > 1")
+    coarser = parts.withColumn("summary", per_row(_combine, "binary")("members"))
+    bordered = groups.join(_borders(coarser, span * fan_in, fan_in), "block", "left")
+    return bordered.select(F.inline(chain("members", "entry", "exit", "turns")))
 
-def _summarise(features: list[list[int]], model: TranscriptModel) -> bytes:
-    return np.stack(_viterbi(features, model)[:2]).tobytes()
+
+def _viterbi(steps: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Consecutive steps as one, and the back pointers through them.
+
+    A step is a line or a block. It has two matrices by entry and exit state: its best score, and
+    the number of turns that open on that path. The last entry state is the start of a transcript.
+    """
+    (scores, turns), pointers = steps[0], []
+    entries, exits = np.indices(scores.shape, sparse=True)
+    for step_scores, step_turns in steps[1:]:
+        extended = scores[:, :, None] + step_scores[:-1]
+        pointers.append(via := extended.argmax(axis=1))
+        scores, turns = extended.max(axis=1), turns[entries, via] + step_turns[via, exits]
+    return np.stack([scores, turns]), pointers
+
+
+def _best_path(steps: np.ndarray, entry: int, last: int | None) -> list[int]:
+    """The state after each step, ending in `last` or else wherever is best."""
+    (scores, _), pointers = _viterbi(steps)
+    path = [int(scores[entry].argmax()) if last is None else last]
+    for pointer in reversed(pointers):
+        path.append(int(pointer[entry, path[-1]]))
+    return path[::-1]
 
 
-def _chain(blocks: list[dict]) -> list[tuple[int, int, int, int]]:
-    """Viterbi over whole blocks: the entry and exit state of each, and the turns before it."""
+def _line_steps(features: list[list[int]], model: TranscriptModel) -> np.ndarray:
+    steps = np.zeros((len(features), 2, *model.transitions.shape), np.int64)
+    steps[:, 0] = model.transitions + model.emissions[features].sum(axis=1)[:, None]
+    steps[:, 1, :, ::2] = 1
+    return steps
+
+
+def _block_steps(blocks: list[dict]) -> np.ndarray:
     summaries = np.frombuffer(b"".join(block["summary"] for block in blocks), np.int64)
-    states = int(np.sqrt(len(summaries) // (2 * len(blocks))))
-    scores, turns = summaries.reshape(-1, 2, states + 1, states).swapaxes(0, 1)
-    best, pointers = scores[0, states], []
-    for matrix in scores[1:]:
-        extended = best[:, None] + matrix[:states]
-        pointers.append(extended.argmax(axis=0))
-        best = extended.max(axis=0)
-    exits = _follow(pointers, int(best.argmax()))
-    entries = [states, *exits[:-1]]
-    opened = turns[np.arange(len(blocks)), entries, exits]
-    earlier = (np.cumsum(opened) - opened).tolist()
-    return list(zip((block["block"] for block in blocks), entries, exits, earlier))
+    states = math.isqrt(len(summaries) // (2 * len(blocks)))
+    return summaries.reshape(len(blocks), 2, states + 1, states)
 
 
-def _follow(pointers: list[np.ndarray], last: int) -> list[int]:
-    path = [last]
-    for pointer in reversed(pointers):
-        path.append(int(pointer[path[-1]]))
-    return path[::-1]
+def _summarise(features: list[list[int]], model: TranscriptModel) -> bytes:
+    return _viterbi(_line_steps(features, model))[0].tobytes()
+
+
+def _combine(blocks: list[dict]) -> bytes:
+    return _viterbi(_block_steps(blocks))[0].tobytes()
+
+
+def _chain(
+    blocks: list[dict], entry: int | None = None, last: int | None = None, turns: int | None = None
+) -> list[tuple[int, int, int, int]]:
+    """The borders of a group's blocks. A whole transcript has none of its own to give."""
+    steps = _block_steps(blocks)
+    entry = steps.shape[-1] if entry is None else entry
+    exits = _best_path(steps, entry, last)
+    entries = [entry, *exits[:-1]]
+    opened = steps[np.arange(len(blocks)), 1, entries, exits]
+    earlier = ((turns or 0) + np.cumsum(opened) - opened).tolist()
+    return list(zip((block["block"] for block in blocks), entries, exits, earlier))
 
 
 def _trace(
     lines: list[dict], entry: int, last: int, turns: int, model: TranscriptModel
 ) -> list[tuple[int, str, str]]:
     """The block's piece of each turn."""
-    pointers = _viterbi([line["features"] for line in lines], model)[2]
+    path = _best_path(_line_steps([line["features"] for line in lines], model), entry, last)
     pieces: dict[tuple[int, str], list[str]] = {}
-    for line, state in zip(lines, _follow([pointer[entry] for pointer in pointers], last)):
+    for line, state in zip(lines, path):
         role, continues = divmod(state, 2)
         turns += not continues
         text = line["line"] if continues else line["line"][line["marker_length"] :]

@@ -26,7 +26,8 @@ def model(spark):
 
 
 def test_each_script_of_a_language_has_a_centroid_near_it(spark, model):
-    found = findings(identify_languages(frame(spark, labelled(200, 230)), model), "lang", "language", "score")
+    result = identify_languages(frame(spark, labelled(200, 230)), model)
+    found = findings(result, "lang", "language", "score")
     assert all(label == language and 0.8 < score <= 1 for label, language, score in found)
 
 

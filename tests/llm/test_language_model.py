@@ -64,8 +64,9 @@ def test_odd_rows_score_as_with_a_dictionary_by_broadcast_and_by_shuffle(spark,
     model = train_model(frame(spark, training), order, bits_per_entry=400, block_bytes=200_000)
     expected = ngram_scores([row[1] for row in training], [row[1] for row in scored], order)
     near = pytest.approx(sorted(expected), rel=1e-3)
+    documents = frame(spark, scored)
     results = [
-        sorted(findings(score_documents(frame(spark, scored), model, broadcast_bytes=size), "score"))
+        sorted(findings(score_documents(documents, model, broadcast_bytes=size), "score"))
         for size in (0, 1 << 28)
     ]
     assert results[0] == results[1]

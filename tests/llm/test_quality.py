@@ -63,7 +63,10 @@ def test_rules_are_ranked_by_rejections_per_cost(spark):
 
 
 def test_later_rules_never_see_a_rejected_document(spark):
-    rules = [Rule("empty", lambda text: not text.words), Rule("digit", lambda t: t.words[0].isdigit())]
+    rules = [
+        Rule("empty", lambda text: not text.words),
+        Rule("starts with a number", lambda text: text.words[0].isdigit()),
+    ]
     kept = drop_rejected(frame(spark, [(1, ""), (2, "7"), (3, "a")]), rules, sample_rows=0)
     assert findings(kept, "doc_id") == [(3,)]
 

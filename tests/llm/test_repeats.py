@@ -74,7 +74,8 @@ def test_long_suffix_arrays(data):
 def test_a_repeat_must_be_a_whole_window_inside_one_document(spark):
     letters = "".join(random.Random(1).choices("abcdefgh", k=1000))
     exact, short, split = letters[:200], letters[200:399], letters[400:700]
-    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", split, split[:150], split[150:]]
+    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]"]
+    texts += [split, split[:150], split[150:]]
     result = remove_repeats(frame(spark, enumerate([*texts, "z" * 200, "y" * 201])))
     kept = [data.decode() for _, data in sorted(findings(result, "doc_id", "kept_bytes"))]
     assert kept == ["<>", "[]", *texts[2:], "z" * 200, ""]

@@ -24,7 +24,7 @@ def assert_gapless(places):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    tree = [Shard("a", "r", 0, 1), Shard("a", "r", 1, 4), Shard("a", "s", 2, 2), Shard("b", "r", 3, 3)]
+    tree = list(map(Shard, "aaab", "rrsr", range(4), [1, 4, 2, 3]))
     found = moves(spark, tree, [*reversed(tree), Shard("c", "r", 4, 0)])
     assert {pair: count / KEYS for pair, count in found.items()} == pytest.approx(
         {(0, 0): 0.1, (1, 1): 0.4, (2, 2): 0.2, (3, 3): 0.3}, abs=0.01
@@ -42,7 +42,8 @@ def test_rows_move_only_into_the_subtrees_that_gained_weight(spark):
 
 
 def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(spark):
-    moved = {pair: n for pair, n in moves(spark, even_tree(8), even_tree(9)).items() if len({*pair}) > 1}
+    found = moves(spark, even_tree(8), even_tree(9))
+    moved = {(old, new): count for (old, new), count in found.items() if old != new}
     assert {new for _, new in moved} == {8}
     assert sum(moved.values()) / KEYS == pytest.approx(1 / 9, abs=0.01)
 
@@ -79,7 +80,7 @@ def test_written_shards_read_back_in_slot_order(spark, tmp_path):
 
 def test_the_job(spark, sample_folder):
     found = rows(queries.shard_assignment(spark, sample_folder))
-    texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in sample_documents(sample_folder)]
+    texts = [(n, (text or "").encode()) for n, text, *_ in sample_documents(sample_folder)]
     expected = [(doc_id, len(data) + 1, zlib.crc32(data), "key") for doc_id, data in texts]
     assert [row[:4] for row in found] == sorted(expected)
     assert_gapless([row[4:6] for row in found])

@@ -48,7 +48,8 @@ def turns_of(conv_ids):
 def model(spark):
     unmarked = dict.fromkeys(MARKERS[0], "")
     parts = [*marked(turns_of(range(150))), *marked(turns_of(range(150, 180)), [unmarked])]
-    return fit_transcript_model(frame(spark, [*parts, (None, None, None, "user"), (1, 9, "x")], PARTS))
+    parts += [(None, None, None, "user"), (1, 9, "no role")]
+    return fit_transcript_model(frame(spark, parts, PARTS))
 
 
 def test_held_out_transcripts_come_back_exactly(spark, model):
@@ -69,11 +70,12 @@ def test_roles_are_recovered_where_markers_do_not_tell_them(spark, model, names)
     assert len(set(found) & set(turns)) > 0.9 * len(turns)
 
 
-@pytest.mark.parametrize("block_lines", [1, 7])
-def test_a_long_transcript_is_the_same_in_small_blocks(spark, model, block_lines):
+@pytest.mark.parametrize("sizes", [(1, 16), (7, 4096)])
+def test_a_long_transcript_is_the_same_in_small_blocks(spark, model, sizes):
     turns = [*conversation(1, exchanges=200), *conversation(2)]
     with settings(spark, AS_IF_LARGE):
-        assert_rows(parse_transcripts(frame(spark, marked(turns), PARTS), model, block_lines), turns)
+        parts = frame(spark, marked(turns), PARTS)
+        assert_rows(parse_transcripts(parts, model, *sizes), turns)
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -82,7 +84,7 @@ def test_chained_blocks_follow_the_best_of_all_paths(seed):
     model = TranscriptModel(("a", "b"), *(-draw.integers(10**6, size=(n, 4)) for n in (5, 6)))
 
     def score(path):
-        return model.transitions[[4, *path[:-1]], path].sum() + model.emissions[range(6), path].sum()
+        return sum(model.transitions[[4, *path[:-1]], path] + model.emissions[range(6), path])
 
     best = max(product(range(4), repeat=6), key=score)
     blocks = [{"block": at, "summary": _summarise([[at], [at + 1]], model)} for at in (0, 2, 4)]
