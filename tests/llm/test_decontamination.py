@@ -1,12 +1,21 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import regex
 
+from tablemill import twins
 from tablemill.llm import queries
 from tablemill.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.corpus import edited, findings, frame, odd_documents, prose, sample_documents
-from tests.support import AS_IF_LARGE, assert_rows, final_plan, read_parquet, settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_rows,
+    final_plan,
+    read_parquet,
+    settings,
+)
 
 ITEMS = "item_id bigint, text string"
 
@@ -85,4 +94,6 @@ def test_the_job_matches_brute_force_without_python(spark, sample_folder, capsys
     items = [tuple(row.values()) for row in read_parquet(sample_folder, "benchmark")]
     result = queries.benchmark_contamination(spark, sample_folder)
     assert_rows(result, flags(sample_documents(sample_folder), items))
+    sql = twins.statement("benchmark_contamination", [Path(queries.__file__).with_name("sql")])
+    assert_matches_sql(result, sample_folder, sql)
     assert "Python" not in final_plan(result, capsys)
