@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.operators.joins import lookup
-from tablemill.sources.scratch import materialize
+from tablemill.sources.scratch import Rolling, materialize
 
 # Executors get the helpers with their tasks, and need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,11 +36,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     `edges` has the columns `source` and `target`. The leader is an arbitrary member.
     """
     merges = []
-    edges = _distinct_links(edges)
-    while not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=len(merges))
-        merges.append(leaders)
-        edges = _distinct_links(_follow(_follow(edges, leaders, "source"), leaders, "target"))
+    with Rolling() as remaining:
+        while not (edges := remaining.replace(_distinct_links(edges))).isEmpty():
+            leaders = _choose_leaders(edges, seed=len(merges))
+            merges.append(leaders)
+            edges = _follow(_follow(edges, leaders, "source"), leaders, "target")
     alone = nodes.select("node", F.col("node").alias("leader"))
     # Folding from the last, smallest pass joins each table once.
     return reduce(lambda later, rows: _follow(rows, later, "leader"), [*reversed(merges), alone])
@@ -48,7 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     ends = {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
-    return materialize(edges.where("source != target").withColumns(ends).select(*ends).distinct())
+    return edges.where("source != target").withColumns(ends).select(*ends).distinct()
 
 
 def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:

@@ -30,23 +30,24 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     steps = F.col("steps")
     visited = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("steps"))
     stride = 1
-    while True:
-        # `visited` covers the first `stride` steps of each walk, and `links` spans as many.
-        ahead = _strides(visited.withColumnRenamed("node", "node_0"), links, _CHAIN_STRIDES - 1)
-        stops = F.array(*(f"node_{n}" for n in range(_CHAIN_STRIDES)))
-        visited = materialize(
-            ahead.select("start", "steps", F.posexplode(stops).alias("strides", "node"))
-            .where(F.col("node").isNotNull())
-            .groupBy("start", "node")
-            .agg(F.min(steps + F.col("strides").cast("bigint") * stride).alias("steps"))
-        )
-        stride *= _CHAIN_STRIDES
-        if visited.where(steps == stride - 1).isEmpty():
-            return visited
-        longer = _strides(links.withColumnRenamed("target", "node_0"), links, _CHAIN_STRIDES - 1)
-        links = materialize(
-            longer.select("source", F.col(f"node_{_CHAIN_STRIDES - 1}").alias("target")).dropna()
-        )
+    with Rolling() as walks, Rolling() as longer_links:
+        while True:
+            # `visited` covers the first `stride` steps of each walk, and `links` spans as many.
+            ahead = _strides(visited.withColumnRenamed("node", "node_0"), links, _CHAIN_STRIDES - 1)
+            stops = F.array(*(f"node_{n}" for n in range(_CHAIN_STRIDES)))
+            visited = walks.replace(
+                ahead.select("start", "steps", F.posexplode(stops).alias("strides", "node"))
+                .where(F.col("node").isNotNull())
+                .groupBy("start", "node")
+                .agg(F.min(steps + F.col("strides").cast("bigint") * stride).alias("steps"))
+            )
+            stride *= _CHAIN_STRIDES
+            if visited.where(steps == stride - 1).isEmpty():
+                return materialize(visited)
+            ends = _strides(links.withColumnRenamed("target", "node_0"), links, _CHAIN_STRIDES - 1)
+            links = longer_links.replace(
+                ends.select("source", F.col(f"node_{_CHAIN_STRIDES - 1}").alias("target")).dropna()
+            )
 
 
 def _strides(rows: DataFrame, links: DataFrame, count: int) -> DataFrame:
