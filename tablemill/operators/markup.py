@@ -70,11 +70,15 @@ class Match:
 
 @dataclass(frozen=True)
 class Pick:
-    """What to take from matching elements: their text, and the attribute that holds a link."""
+    """What to take from matching elements: their text, and the attribute that holds a link.
+
+    `where` names a boolean column, and nothing is picked from the pages where it is not true.
+    """
 
     match: Match
     text: bool = False
     link: str | None = None
+    where: str | None = None
 
 
 def pick_elements(pages: DataFrame, picks: Mapping[str, Pick]) -> DataFrame:
@@ -127,11 +131,14 @@ def _pick_from_batches(
     batches: Iterator[pa.RecordBatch], picks: dict[str, Pick]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = zip(batch["url"].to_pylist(), batch["html"].to_pylist())
-        picked = [_Picker(picks).pick(url, html or "") for url, html in pages]
+        conditions = {pick.where for pick in picks.values() if pick.where}
+        picked = []
+        for page in batch.select(["url", "html", *conditions]).to_pylist():
+            wanted = {name: pick for name, pick in picks.items() if page.get(pick.where, True)}
+            picked.append(_Picker(wanted).pick(page["url"], page["html"] or ""))
         result = batch.drop_columns("html")
         for name in picks:
-            elements = pa.array([page[name] for page in picked], _ARROW_ELEMENTS)
+            elements = pa.array([page.get(name, []) for page in picked], _ARROW_ELEMENTS)
             result = result.append_column(name, elements)
         yield result
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.text import excerpt
 from tablemill.operators.joins import lookup
-from tablemill.operators.markup import pick_elements
 from tablemill.plans.landing.records import split_records
 from tablemill.plans.shops import books, listings
 from tablemill.plans.shops.pages import current_pages
@@ -37,7 +36,7 @@ class Shops:
     def read(cls, fetches: DataFrame) -> Shops:
         """Parse each current page once, for both its links and its book."""
         book = F.when(books.is_detail_page(), F.struct(*books.book_columns()))
-        picked = pick_elements(current_pages(fetches), listings.NAVIGATION | books.DETAILS)
+        picked = listings.pick_navigation(current_pages(fetches), **books.DETAILS)
         parsed = scratch.materialize(
             picked.select("url", *listings.navigation_columns(), book.alias("book"))
         )

@@ -11,13 +11,12 @@ from tablemill.operators.joins import lookup
 from tablemill.operators.markup import Match, Pick, pick_elements
 from tablemill.operators.reshape import explode_ranked
 from tablemill.operators.traversal import follow_chains
-from tablemill.plans.shops.links import ALL_LINKS
 from tablemill.sources.scratch import materialize
 
 LISTING_PATH = "/category/books/"
 
 NAVIGATION = {
-    **ALL_LINKS,
+    "links": Pick(Match(having="href"), text=True, link="href", where="is_home"),
     "item_links": Pick(Match(("a",), having="href", inside=Match(("h3",))), link="href"),
     "next_links": Pick(
         Match(("a",), having="href", inside=Match(("li",), css_class="next")), link="href"
@@ -25,11 +24,17 @@ NAVIGATION = {
 }
 
 
+def pick_navigation(pages: DataFrame, **further: Pick) -> DataFrame:
+    """The `NAVIGATION` picks of each page, and any further ones, from one pass over its html."""
+    marked = pages.withColumn("is_home", is_home_page(F.col("url")))
+    return pick_elements(marked, NAVIGATION | further)
+
+
 def navigation_columns() -> list[Column]:
     """From the `NAVIGATION` picks: a home page's `categories`, any page's `items` and `next`."""
     categories = F.filter("links", lambda element: element["link"].contains(LISTING_PATH))
     return [
-        F.when(is_home_page(F.col("url")), categories).alias("categories"),
+        F.when(F.col("is_home"), categories).alias("categories"),
         F.col("item_links.target").alias("items"),
         F.get("next_links.target", 0).alias("next"),
     ]
@@ -38,7 +43,7 @@ def navigation_columns() -> list[Column]:
 def read_navigation(pages: DataFrame) -> DataFrame:
     """`url` and `navigation_columns`. Pages that cannot have any are not even tokenized."""
     may_lead_on = is_home_page(F.col("url")) | F.col("html").rlike(r"(?i)<(?:h3|li)\b")
-    return pick_elements(pages.where(may_lead_on), NAVIGATION).select("url", *navigation_columns())
+    return pick_navigation(pages.where(may_lead_on)).select("url", *navigation_columns())
 
 
 def category_links(navigation: DataFrame) -> DataFrame:
