@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.llm import decontamination, mixing, quality, sharding, simhash
-from tablemill.llm.frames import settle
 from tablemill.llm.queries import SHARDS, SOURCE_WEIGHTS
+from tablemill.sources import scratch
 from tablemill.sources.tables import read_table
 
 
@@ -49,8 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result in the shared folder."""
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written to the shared folder as Parquet and read back from there. What a stage
+    stored is removed once the next has its own result.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch.Rolling() as latest:
+        for stage in earlier:
+            with scratch.scope(spark):
+                docs = latest.replace(stage(spark, docs, sf_dir))
+        return scratch.materialize(last(spark, docs, sf_dir))
