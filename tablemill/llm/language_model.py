@@ -44,16 +44,13 @@ class Totals(NamedTuple):
 
 
 class BloomModel(NamedTuple):
-    """A stored table with the `words` of each `block` of the filter, and the blocks' bounds."""
+    """A stored table with the `size` and `words` of each `block` of the filter that has entries."""
 
     blocks: DataFrame
-    bounds: np.ndarray
+    block_count: int
+    size_in_bytes: int
     totals: Totals
 
-    @property
-    def size_in_bytes(self) -> int:
-        return 8 * int(self.bounds[-1])
-
 
 def train_model(
     documents: DataFrame, order: int = 2, bits_per_entry: int = 10, block_bytes: int = 1 << 23
@@ -77,12 +74,9 @@ def train_model(
             "block bigint, size bigint, tokens bigint, distinct bigint, words binary",
         )
     )
-    summary = built.drop("words").toArrow()
-    sizes = np.ones(blocks, np.int64)
-    sizes[summary["block"].to_numpy()] = summary["size"].to_numpy()
-    tokens, distinct = (int(summary[name].to_numpy().sum()) for name in ("tokens", "distinct"))
-    totals = Totals(order, tokens, distinct)
-    return BloomModel(built.select("block", "words"), np.append(0, np.cumsum(sizes)), totals)
+    sums = (F.zeroifnull(F.sum(name)) for name in ("size", "tokens", "distinct"))
+    words, tokens, distinct = built.agg(*sums).first()
+    return BloomModel(built, blocks, 8 * words, Totals(order, tokens, distinct))
 
 
 def score_documents(
@@ -98,7 +92,7 @@ def score_documents(
     """
     if model.size_in_bytes > broadcast_bytes:
         return attach(documents, _score_by_shuffle(documents, model, smoothing))
-    shared, bounds, totals = _broadcast(model), model.bounds, model.totals
+    (shared, bounds), totals = _broadcast(model), model.totals
 
     @F.arrow_udf("double")
     def bloom_score(texts: pa.Array) -> pa.Array:
@@ -182,16 +176,21 @@ def _build(rows: pa.Table, bits_per_entry: int) -> pa.Table:
     return pa.Table.from_pylist([block])
 
 
-def _broadcast(model: BloomModel) -> Broadcast:
-    words = bytearray(model.size_in_bytes)
-    for block, part in model.blocks.toLocalIterator(prefetchPartitions=True):
-        words[8 * model.bounds[block] : 8 * model.bounds[block + 1]] = part
-    return model.blocks.sparkSession.sparkContext.broadcast(words)
+def _broadcast(model: BloomModel) -> tuple[Broadcast, np.ndarray]:
+    """The words of all blocks in one piece, and their bounds. An empty block takes one word."""
+    sizes = np.ones(model.block_count, np.int64)
+    for block, size in model.blocks.select("block", "size").collect():
+        sizes[block] = size
+    bounds = np.append(0, np.cumsum(sizes))
+    words = bytearray(8 * int(bounds[-1]))
+    for block, part in model.blocks.select("block", "words").toLocalIterator():
+        words[8 * bounds[block] : 8 * bounds[block + 1]] = part
+    return model.blocks.sparkSession.sparkContext.broadcast(words), bounds
 
 
 def _score_by_shuffle(documents: DataFrame, model: BloomModel, smoothing: Smoothing) -> DataFrame:
     """Each portion of texts sends its distinct keys to their blocks, and gets the levels back."""
-    totals, blocks = model.totals, len(model.bounds) - 1
+    totals, blocks = model.totals, model.block_count
     portions = settle(
         identified(documents, "text")
         .mapInArrow(_hash_portions, "texts binary, hashes binary")
@@ -201,7 +200,7 @@ def _score_by_shuffle(documents: DataFrame, model: BloomModel, smoothing: Smooth
     probes = portions.mapInArrow(ask, "block bigint, keys binary, portion bigint")
     levels = (
         probes.groupBy("block")
-        .cogroup(model.blocks.groupBy("block"))
+        .cogroup(model.blocks.select("block", "words").groupBy("block"))
         .applyInArrow(_answer, "portion bigint, block bigint, levels binary")
     )
     return (
