@@ -27,6 +27,9 @@ from tablemill.llm.tokens import sum_by_text, tokenize
 
 _TEXT = np.dtype([("id", "i8"), ("variant", "i8"), ("length", "i8")])
 
+# Scoring takes some forty times a text's bytes in working arrays, beside the broadcast filter.
+_SCORED_AT_ONCE = 1 << 19
+
 
 class Smoothing(NamedTuple):
     """Unigram counts are raised by `added`; each longer n-gram's estimate gets `weight`."""
@@ -97,7 +100,7 @@ def score_documents(
     @F.arrow_udf("double")
     def bloom_score(texts: pa.Array) -> pa.Array:
         words, scores = np.frombuffer(shared.value, np.uint64), []
-        for tokens in tokenize(texts):
+        for tokens in tokenize(texts, _SCORED_AT_ONCE):
             ngrams = _Ngrams(tokens.hashes(), tokens.lengths, totals.order)
             levels = probe_levels(words, bounds, ngrams.keys)
             scores.append(ngrams.scores(levels, totals, smoothing))

@@ -10,9 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tablemill.llm.batches import text_portions
-
-_BYTES_AT_ONCE = 1 << 22
+from tablemill.llm.batches import portions
 
 
 class Tokens(NamedTuple):
@@ -28,9 +26,9 @@ class Tokens(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)[self.indices]
 
 
-def tokenize(texts: pa.Array) -> Iterator[Tokens]:
-    """Split a few megabytes of texts at a time. The end is the empty token; null is no words."""
-    for first, last in text_portions(texts, _BYTES_AT_ONCE):
+def tokenize(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[Tokens]:
+    """Split about `max_bytes` of texts at a time. The end is the empty token; null is no words."""
+    for first, last in portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes):
         lowered = pc.ascii_lower(texts[first:last].cast(pa.string()).fill_null(""))
         # Trailing white space, however long, splits off exactly one empty token.
         ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lowered, "", " "))
@@ -38,6 +36,7 @@ def tokenize(texts: pa.Array) -> Iterator[Tokens]:
         encoded = lists.flatten().cast(pa.binary()).dictionary_encode()
         lengths = lists.value_lengths().to_numpy().astype(np.int64)
         yield Tokens(lengths, encoded.indices.to_numpy(), encoded.dictionary)
+    pa.default_memory_pool().release_unused()
 
 
 def sum_by_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
