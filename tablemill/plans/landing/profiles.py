@@ -15,6 +15,7 @@ from tablemill.plans.landing.delivery import LINEAGE
 from tablemill.plans.landing.layouts import cell_type, is_sampled
 from tablemill.plans.landing.load import CATALOG, STORED_NAMES
 from tablemill.sources.store import Release
+from tablemill.sources.tables import local_table
 
 _COLUMN = ["file_id", "column_no"]
 
@@ -119,7 +120,7 @@ def loaded_columns(release: Release) -> DataFrame:
     ]
     layout = F.arrays_zip(F.concat(F.lit(LINEAGE), "names").alias("names"), "data_types")
     columns = (
-        spark.createDataFrame(declared, _DECLARED)
+        local_table(spark, declared, _DECLARED)
         .join(release.read(CATALOG), "table_name")
         .select("*", F.posexplode(layout).alias("index", "column"))
     )
@@ -156,7 +157,7 @@ def _stored_values(release: Release, names: list[str]) -> DataFrame:
     alike = defaultdict(list)
     for name in names:
         alike[release.schema(name)].append(name)
-    parts = [release.root.spark.createDataFrame([], _STORED_VALUES)]
+    parts = [local_table(release.root.spark, [], _STORED_VALUES)]
     for schema, tables in alike.items():
         numbered = [f"c{index}" for index in range(len(schema))]
         rows = _read_together(release, tables, schema).toDF(*numbered, "stored")

@@ -137,10 +137,6 @@ class Draft(Release):
             kept = self.parts(name) if append else []
             self._register(name, schema, target / f"_table={name}", kept)
 
-    def empty(self, name: str, schema: StructType) -> None:
-        """Make the table one with these columns and no rows."""
-        self.tables[name] = Table(schema.jsonValue(), [])
-
     def _register(self, name: str, schema: StructType, at: Location, keep: Sequence[Part]) -> None:
         folder = at.path.removeprefix(f"{self.root.path}/")
         parts = [*keep, Part(folder, at.size())] if at.exists() else list(keep)

@@ -147,6 +147,13 @@ def test_a_later_session_reaches_the_tables_by_legal_and_unique_names(spark, tmp
     assert rows(spark.sql("SELECT Date_Loaded FROM landed.none")) == []
 
 
+def test_awkward_column_names_are_stored_as_they_are(spark, store):
+    load.load(*tables(spark, ("t", 0, "a`b;größe (m²);x,y=z;_table\n1;2;3;4")), store.root.path)
+    loaded = load.read_loaded(store, "T")
+    assert loaded.columns[2:] == ["A`B", "Größe_(M²)", "X,Y=Z", "_Table_2"]
+    assert_rows(loaded, [(1, DAY, 1, 2, 3, 4)])
+
+
 def test_many_tables_of_one_shape_take_no_more_jobs_than_one(spark, tmp_path):
     def jobs(count):
         files = tables(spark, *((f"fund {n}", 0, FUND) for n in range(count)))
