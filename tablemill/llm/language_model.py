@@ -10,6 +10,7 @@ Probabilities are interpolated as by Jelinek and Mercer (Talbot and Osborne, EMN
 
 from __future__ import annotations
 
+import mmap
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -30,6 +31,9 @@ _TEXT = np.dtype([("id", "i8"), ("variant", "i8"), ("length", "i8")])
 # Scoring takes some forty times a text's bytes in working arrays, beside the broadcast filter.
 _SCORED_AT_ONCE = 1 << 19
 
+# Marks where the filter starts in its pickled broadcast. This length also aligns the words.
+_SIGNATURE = b"bloom filter:"
+
 
 class Smoothing(NamedTuple):
     """Unigram counts are raised by `added`; each longer n-gram's estimate gets `weight`."""
@@ -91,7 +95,7 @@ def score_documents(
     """Add `score`: the log10 probability of the whole text, its end included.
 
     A null text is empty. Every row is scored by its text alone, so ids may repeat or be null.
-    The filter is broadcast if it has at most `broadcast_bytes`, which each Python worker holds.
+    The filter is broadcast if it has at most `broadcast_bytes`, which each executor holds once.
     """
     if model.size_in_bytes > broadcast_bytes:
         return attach(documents, _score_by_shuffle(documents, model, smoothing))
@@ -99,7 +103,7 @@ def score_documents(
 
     @F.arrow_udf("double")
     def bloom_score(texts: pa.Array) -> pa.Array:
-        words, scores = np.frombuffer(shared.value, np.uint64), []
+        words, scores = _shared_words(shared, bounds[-1]), []
         for tokens in tokenize(texts, _SCORED_AT_ONCE):
             ngrams = _Ngrams(tokens.hashes(), tokens.lengths, totals.order)
             levels = probe_levels(words, bounds, ngrams.keys)
@@ -185,10 +189,25 @@ def _broadcast(model: BloomModel) -> tuple[Broadcast, np.ndarray]:
     for block, size in model.blocks.select("block", "size").collect():
         sizes[block] = size
     bounds = np.append(0, np.cumsum(sizes))
-    words = bytearray(8 * int(bounds[-1]))
+    payload = bytearray(len(_SIGNATURE) + 8 * int(bounds[-1]))
+    payload[: len(_SIGNATURE)] = _SIGNATURE
+    words = memoryview(payload)[len(_SIGNATURE) :]
     for block, part in model.blocks.select("block", "words").toLocalIterator():
         words[8 * bounds[block] : 8 * bounds[block + 1]] = part
-    return model.blocks.sparkSession.sparkContext.broadcast(words), bounds
+    return model.blocks.sparkSession.sparkContext.broadcast(payload), bounds
+
+
+def _shared_words(shared: Broadcast, count: int) -> np.ndarray:
+    """Map the executor's file of the broadcast, so that its Python workers need no copy each.
+
+    An encrypted broadcast has no such file, and is read in the usual way.
+    """
+    if path := getattr(shared, "_path", None):
+        with open(path, "rb") as file:
+            payload = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    else:
+        payload = shared.value
+    return np.frombuffer(payload, np.uint64, count, payload.find(_SIGNATURE) + len(_SIGNATURE))
 
 
 def _score_by_shuffle(documents: DataFrame, model: BloomModel, smoothing: Smoothing) -> DataFrame:
