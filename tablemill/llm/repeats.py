@@ -34,7 +34,9 @@ from tablemill.operators.joins import lookup
 # The windows of one document that start from `start` up to, but not at, `end`.
 _WINDOWS = "id bigint, variant bigint, start bigint, end bigint"
 _SPANS = "array<struct<start bigint, end bigint>>"
-_REPORT = np.dtype([("hash", "u8", 2), ("id", "i8"), ("variant", "i8"), ("start", "i4")])
+_REPORT = np.dtype(
+    [("hash", "u8", 2), ("id", "i8"), ("variant", "i8"), ("is_alone", "?"), ("start", "i4")]
+)
 
 # Hashing so many bytes at a time keeps the arrays in the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
@@ -244,7 +246,8 @@ def _search_shard(pieces: pa.Table, width: int, merges: int) -> pa.Table:
     start = pieces["start"].to_numpy()[piece] + places(counts)
     run = run_of[at]
     ids, variants = (pieces[name].to_numpy() for name in IDENTITY)
-    repeated = np.flatnonzero(np.bincount(run)[run] > 1)
+    is_alone = np.bincount(run)[run] == 1
+    repeated = np.flatnonzero(~is_alone)
     within = _as_ranges(ids[piece[repeated]], variants[piece[repeated]], start[repeated])
 
     spread = np.flatnonzero(pieces["is_spread"].to_numpy()[piece])
@@ -254,7 +257,7 @@ def _search_shard(pieces: pa.Table, width: int, merges: int) -> pa.Table:
     reports = np.empty(len(chosen), _REPORT)
     reports["hash"] = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
     reports["id"], reports["variant"] = ids[piece[chosen]], variants[piece[chosen]]
-    reports["start"] = start[chosen]
+    reports["start"], reports["is_alone"] = start[chosen], is_alone[chosen]
     return pa.concat_tables([within, _dealt(reports, merges)], promote_options="default")
 
 
@@ -266,11 +269,11 @@ def _dealt(reports: np.ndarray, merges: int) -> pa.Table:
 
 
 def _merge_reports(rows: pa.Table) -> pa.Table:
-    """The windows that more than one shard has reported."""
+    """The windows that were alone in their shards, but that more than one shard has reported."""
     reports = unpacked(rows["reports"], _REPORT)
     order = np.lexsort(reports["hash"].T)
     sizes = np.diff(run_bounds(*reports["hash"][order].T))
-    repeated = reports[np.sort(order[np.repeat(sizes > 1, sizes)])]
+    repeated = reports[np.sort(order[np.repeat(sizes > 1, sizes) & reports["is_alone"][order]])]
     return _as_ranges(repeated["id"], repeated["variant"], repeated["start"].astype(np.int64))
 
 
