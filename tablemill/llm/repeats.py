@@ -159,6 +159,11 @@ def _without(data: bytes | None, spans: list[dict] | None) -> bytes | None:
     return b"".join(data[start:end] for start, end in zip(starts, ends))
 
 
+def _offsets(values: pa.Array) -> np.ndarray:
+    """Where each value starts once they are joined, and where the last one ends."""
+    return np.append(0, np.cumsum(pc.binary_length(values).to_numpy()))
+
+
 def _anchor_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows with equal anchors, and at how many places the anchor stands in each."""
     anchors = _Anchors(width)
@@ -170,7 +175,7 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
                 continue
             # The texts are hashed as one. Runs are then cut to the windows inside a document.
             changes, hashes = anchors.find(data)
-            offsets = np.append(0, np.cumsum(pc.binary_length(rows["data"]).to_numpy()))
+            offsets = _offsets(rows["data"])
             starts = np.sort(np.append(changes, offsets[:-1]))
             row = np.searchsorted(offsets[:-1], starts, "right") - 1
             ends = np.minimum(np.append(starts[1:], len(data)), offsets[row + 1] - width + 1)
@@ -234,7 +239,9 @@ class _Anchors:
 
 def _search_shard(pieces: pa.Table, width: int, merges: int) -> pa.Table:
     """The windows that repeat within the shard, and its reports for the merge."""
-    text = unpacked(pieces["data"], np.uint8)
+    # Equal pieces are sorted once, and share their suffixes.
+    encoded = pieces["data"].combine_chunks().dictionary_encode()
+    text = unpacked(encoded.dictionary, np.uint8)
     order = suffix_array(text)
     run_of = np.empty_like(order)
     run_of[order] = np.cumsum((permuted_prefixes(text, order) < width)[order], dtype=order.dtype)
@@ -242,8 +249,9 @@ def _search_shard(pieces: pa.Table, width: int, merges: int) -> pa.Table:
     # Suffixes that start too near the end of their piece are no windows, and do not count.
     counts = pc.subtract(pieces["end"], pieces["start"]).to_numpy()
     piece = np.repeat(np.arange(len(counts)), counts)
-    at = np.arange(len(piece)) + piece * (width - 1)
-    start = pieces["start"].to_numpy()[piece] + places(counts)
+    step = places(counts)
+    at = _offsets(encoded.dictionary)[encoded.indices.to_numpy()][piece] + step
+    start = pieces["start"].to_numpy()[piece] + step
     run = run_of[at]
     ids, variants = (pieces[name].to_numpy() for name in IDENTITY)
     is_alone = np.bincount(run)[run] == 1
