@@ -7,7 +7,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -42,11 +41,6 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_bounds((np.cumsum(sizes) - sizes) // limit).tolist())
 
 
-def text_portions(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about so many bytes of text."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
-
-
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows starts, and then where the last one ends."""
     is_bound = np.ones(len(columns[0]) + 1, bool)

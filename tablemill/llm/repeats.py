@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.llm.batches import packed, per_row, places, run_bounds, text_portions, unpacked, utf8
+from tablemill.llm.batches import packed, per_row, places, run_bounds, unpacked, utf8
 from tablemill.llm.frames import IDENTITY, attach, identified, settle
 from tablemill.llm.suffix_arrays import permuted_prefixes, suffix_array
 from tablemill.operators.joins import lookup
@@ -40,11 +40,15 @@ _REPORT = np.dtype(
 
 # Hashing so many bytes at a time keeps the arrays in the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
+_STRETCH = 32 * _HASHED_AT_ONCE
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 # Anchors within 2**12 bytes of one document choose the same shard.
 _HOME_BITS = 12
 
+# A document that is full of a frequent anchor is spread in parts of 2**15 bytes.
+_SPREAD_BITS = 15
+
 # One merge task takes the reports on so many shards' worth of windows.
 _SHARDS_PER_MERGE = 2
 
@@ -98,7 +102,7 @@ def _shared_pieces(texts: DataFrame, width: int, crowd: int) -> DataFrame:
     )
     # A power of two, so that anchors with nearly the same count are spread in the same way.
     parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("total") / crowd)))).cast("bigint")
-    part = F.pmod(F.xxhash64(*IDENTITY, F.floor(F.col("start") / _HASHED_AT_ONCE)), parts)
+    part = F.pmod(F.xxhash64(*IDENTITY, F.shiftright("start", _SPREAD_BITS)), parts)
     housed = lookup(runs, shared, "anchor", "inner").withColumns(
         {"home": F.xxhash64("place", part), "is_spread": parts > 1}
     )
@@ -165,30 +169,31 @@ def _offsets(values: pa.Array) -> np.ndarray:
 
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows with equal anchors, and at how many places the anchor stands in each."""
+    """The runs of windows with equal anchors, and at how many places the anchor stands in each.
+
+    A batch's texts are hashed as one, a stretch at a time, and runs are then cut to the windows
+    inside a document. An anchor on the border of two stretches counts twice, which does no harm.
+    """
     anchors = _Anchors(width)
     for batch in batches:
-        for first, last in text_portions(batch["data"], 64 * _HASHED_AT_ONCE):
-            rows = batch[first:last]
-            data = unpacked(rows["data"], np.uint8)
-            if len(data) < width:
-                continue
-            # The texts are hashed as one. Runs are then cut to the windows inside a document.
-            changes, hashes = anchors.find(data)
-            offsets = _offsets(rows["data"])
-            starts = np.sort(np.append(changes, offsets[:-1]))
+        data, offsets = unpacked(batch["data"], np.uint8), _offsets(batch["data"])
+        for first in range(0, len(data) - width + 1, _STRETCH):
+            last = first + _STRETCH
+            changes, hashes = anchors.find(data[first : last + width - 1])
+            openings = offsets[slice(*np.searchsorted(offsets[:-1], [first, last]))]
+            starts = np.sort(np.append(changes + first, openings))
             row = np.searchsorted(offsets[:-1], starts, "right") - 1
-            ends = np.minimum(np.append(starts[1:], len(data)), offsets[row + 1] - width + 1)
+            ends = np.minimum(np.append(starts[1:], last), offsets[row + 1] - width + 1)
             inside = starts < ends
-            starts, ends, row = starts[inside], ends[inside], row[inside]
-            hashes = hashes[np.searchsorted(changes, starts, "right") - 1]
-            bounds = run_bounds(row, hashes)
-            row = row[bounds[:-1]]
+            hashes = hashes[np.searchsorted(changes + first, starts[inside], "right") - 1]
+            row = row[inside]
+            starts, ends = starts[inside] - offsets[row], ends[inside] - offsets[row]
+            bounds = run_bounds(row, hashes, starts >> _SPREAD_BITS)
             yield pa.record_batch(
                 {
-                    **{name: rows[name].take(row) for name in IDENTITY},
-                    "start": starts[bounds[:-1]] - offsets[row],
-                    "end": ends[bounds[1:] - 1] - offsets[row],
+                    **{name: batch[name].take(row[bounds[:-1]]) for name in IDENTITY},
+                    "start": starts[bounds[:-1]],
+                    "end": ends[bounds[1:] - 1],
                     "anchor": hashes[bounds[:-1]].view(np.int64),
                     "occurrences": np.diff(bounds),
                 }

@@ -98,6 +98,12 @@ def test_odd_rows(spark):
     assert_matches_brute_force(spark, [*odd_documents(), late_quote, (31, "é" * 70_000)])
 
 
+def test_megabytes_of_one_letter_between_unique_text(spark):
+    before, after = prose(1, 200_000), prose(2, 50)
+    result = remove_repeats(frame(spark, [(1, f"{before}{'-' * 3_000_000}{after}")]))
+    assert findings(result, "kept_bytes") == [((before + after).encode(),)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(frame(spark, [])).isEmpty()
 
