@@ -17,17 +17,18 @@ at line ends into any number of rows, which are read in the order of `part`.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.llm.batches import per_row
+from tablemill.llm.batches import per_row, places, run_bounds
 from tablemill.llm.frames import attach, settle
-from tablemill.operators.ordering import with_neighbours, with_offsets
+from tablemill.operators.ordering import with_neighbours, with_positions
 
 ROLES = ("system", "user", "assistant")
 
@@ -42,6 +43,11 @@ _STARTS = (r"^\p{Lu}", r"^\p{Ll}", r"^[\s\p{N}*-]")
 _ENDS = ("?", ".", ":")
 _FEATURE_VALUES = (_MARKER_VALUES, _LENGTH_VALUES, len(_STARTS) + 1, len(_ENDS) + 1)
 
+_PART = ["conv_id", "part", "version"]
+
+# The state before a transcript has the last row of every matrix.
+_START = -1
+
 # Log probabilities are whole thousandths, so that sums are exact in any order.
 _SCALE = 1000
 _IMPOSSIBLE = -(10**9)
@@ -67,9 +73,9 @@ def fit_transcript_model(turns: DataFrame, roles: Sequence[str] = ROLES) -> Tran
     """
     known = turns.where(F.col("role").isin(*roles))
     state = 2 * (F.array_position(F.lit(list(roles)), F.col("role")) - 1) + F.signum("index")
-    lines = _lines(_parts(known, "role")).withColumn("state", state.cast("int")).drop("line")
-    order = ["part", "version", "index"]
-    chained = with_neighbours(lines, ["conv_id"], order, ["state"])
+    observed = _lines(_parts(known, "role")).withColumn("state", state.cast("int"))
+    lines = settle(observed.select(*_PART, "index", "state", "features").distinct())
+    chained = with_neighbours(lines.drop("features"), _PART[:1], [*_PART[1:], "index"], ["state"])
 
     states = 2 * len(roles)
     moves = np.zeros((states + 1, states))
@@ -95,27 +101,20 @@ def parse_transcripts(
     """
     if block_lines < 1 or fan_in < 2:
         raise ValueError("block_lines must be at least 1, and fan_in at least 2")
-    parts = _parts(transcripts).withColumn("size", F.size("lines"))
-    numbered = _lines(with_offsets(parts, ["conv_id", "part", "version"], "size", "offset"))
-    position = F.col("offset") + F.col("index")
-    line = F.struct(position.alias("position"), "features", "marker_length", "line")
-    blocks = settle(
-        numbered.groupBy("conv_id", F.floor(position / block_lines))
-        .agg(F.min(position).alias("block"), F.sort_array(F.collect_list(line)).alias("lines"))
-        .select("conv_id", "block", "lines")
-    )
-
-    summarise = per_row(partial(_summarise, model=model), "binary")
-    summaries = blocks.select("conv_id", "block", summarise("lines.features").alias("summary"))
-    borders = _borders(summaries, block_lines * fan_in, fan_in)
+    blocks = settle(_blocks(transcripts, block_lines))
     trace = per_row(
         partial(_trace, model=model), "array<struct<turn bigint, role string, text string>>"
     )
-    pieces = blocks.join(borders, "block").select(
+    whole = blocks.where("is_whole").select("conv_id", F.inline(trace("lines")))
+
+    divided = with_positions(blocks.where("NOT is_whole"), ["serial"], "block")
+    summarise = per_row(partial(_summarise, model=model), "binary")
+    summaries = divided.select("conv_id", "block", summarise("lines.features").alias("summary"))
+    pieces = divided.join(_borders(summaries, fan_in, fan_in), "block").select(
         "conv_id", "block", F.inline(trace("lines", "entry", "exit", "turns"))
     )
     text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], "\n")
-    return pieces.groupBy("conv_id", "turn", "role").agg(text.alias("text"))
+    return whole.union(pieces.groupBy("conv_id", "turn", "role").agg(text))
 
 
 def render_turn(role: Column, text: Column) -> Column:
@@ -131,14 +130,48 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
 
 
 def _parts(transcripts: DataFrame, *carried: str) -> DataFrame:
-    rows = transcripts.where("text IS NOT NULL").select("conv_id", "part", "text", *carried)
-    return rows.distinct().select(
-        "conv_id",
-        "part",
-        *carried,
-        F.xxhash64("text", *carried).alias("version"),
-        F.split(F.make_valid_utf8("text"), r"\r?\n").alias("lines"),
+    version = F.xxhash64("text", *carried).alias("version")
+    return transcripts.dropna(subset="text").select("conv_id", "part", version, "text", *carried)
+
+
+def _blocks(transcripts: DataFrame, block_lines: int) -> DataFrame:
+    """Runs of `lines` in the order of `serial`, and whether each `is_whole` as a transcript."""
+    order = [*_PART, "index"]
+    line = F.struct("features", "marker_length", "line")
+    lines = (
+        _lines(_parts(transcripts).repartitionByRange(*_PART))
+        .sortWithinPartitions(order)
+        .select("conv_id", F.xxhash64(*order).alias("place"), line.alias("line"))
     )
+    schema = lines.selectExpr("conv_id", "array(line) AS lines", "true AS is_whole").schema
+    blocks = lines.mapInArrow(partial(_cut_blocks, size=block_lines), schema)
+    return blocks.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of repeated rows have the same `place`, and have been sorted side by side."""
+    latest = None
+    for batch in batches:
+        place = batch["place"].to_numpy()
+        firsts = run_bounds(place)[:-1]
+        yield batch.take(firsts[1:] if place[0] == latest else firsts)
+        latest = place[-1]
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A transcript at either end of a batch may go on in another, and so never counts as whole."""
+    for batch in filter(len, _without_repeats(batches)):
+        ids = batch["conv_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        changes = run_bounds(ids)
+        bounds = run_bounds(ids, places(np.diff(changes)) // size)
+        is_change = np.isin(bounds, changes[1:-1])
+        yield pa.record_batch(
+            {
+                "conv_id": batch["conv_id"].take(bounds[:-1]),
+                "lines": pa.ListArray.from_arrays(bounds.astype(np.int32), batch["line"]),
+                "is_whole": is_change[:-1] & is_change[1:],
+            }
+        )
 
 
 def _lines(parts: DataFrame) -> DataFrame:
@@ -154,13 +187,14 @@ def _lines(parts: DataFrame) -> DataFrame:
     ]
     firsts = np.cumsum([0, *_FEATURE_VALUES]).tolist()
     features = F.array(*(value + first for value, first in zip(values, firsts)))
+    split = F.split(F.make_valid_utf8("text"), r"\r?\n")
     return (
-        parts.select("*", F.posexplode("lines").alias("index", "line"))
+        parts.select("*", F.posexplode(split).alias("index", "line"))
         .withColumn("marker", marker)
         .withColumn("marker_length", F.length("marker"))
         .withColumn("body", F.substr("line", F.col("marker_length") + 1))
         .withColumn("features", features.cast("array<int>"))
-        .drop("lines", "marker", "body")
+        .drop("text", "marker", "body")
     )
 
 
@@ -213,7 +247,7 @@ def _viterbi(steps: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Consecutive steps as one, and the back pointers through them.
 
     A step is a line or a block. It has two matrices by entry and exit state: its best score, and
-    the number of turns that open on that path. The last entry state is the start of a transcript.
+    the number of turns that open on that path.
     """
     (scores, turns), pointers = steps[0], []
     entries, exits = np.indices(scores.shape, sparse=True)
@@ -259,7 +293,7 @@ def _chain(
 ) -> list[tuple[int, int, int, int]]:
     """The borders of a group's blocks. A whole transcript has none of its own to give."""
     steps = _block_steps(blocks)
-    entry = steps.shape[-1] if entry is None else entry
+    entry = _START if entry is None else entry
     exits = _best_path(steps, entry, last)
     entries = [entry, *exits[:-1]]
     opened = steps[np.arange(len(blocks)), 1, entries, exits]
@@ -268,7 +302,12 @@ def _chain(
 
 
 def _trace(
-    lines: list[dict], entry: int, last: int, turns: int, model: TranscriptModel
+    lines: list[dict],
+    entry: int = _START,
+    last: int | None = None,
+    turns: int = 0,
+    *,
+    model: TranscriptModel,
 ) -> list[tuple[int, str, str]]:
     """The block's piece of each turn."""
     path = _best_path(_line_steps([line["features"] for line in lines], model), entry, last)

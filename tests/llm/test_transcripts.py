@@ -89,7 +89,7 @@ def test_chained_blocks_follow_the_best_of_all_paths(seed):
     best = max(product(range(4), repeat=6), key=score)
     blocks = [{"block": at, "summary": _summarise([[at], [at + 1]], model)} for at in (0, 2, 4)]
     opened = [sum(state % 2 == 0 for state in best[:at]) for at in (0, 2, 4)]
-    assert _chain(blocks) == list(zip((0, 2, 4), (4, *best[1::2]), best[1::2], opened))
+    assert _chain(blocks) == list(zip((0, 2, 4), (-1, *best[1::2]), best[1::2], opened))
 
 
 def test_odd_rows(spark, model):
