@@ -8,6 +8,7 @@ with the highest cosine, unless it lies much farther from it than that language'
 
 from __future__ import annotations
 
+import math
 import sys
 import unicodedata
 import zlib
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.llm.batches import per_row, run_bounds, utf8
-from tablemill.llm.frames import settle, shuffle_partitions, uniform, with_fields
+from tablemill.llm.frames import settle, uniform, with_fields
+from tablemill.operators.joins import lookup
 
 UNDETERMINED = "und"
 
@@ -117,12 +119,16 @@ def identify_languages(documents: DataFrame, model: LanguageCentroids) -> DataFr
 
 
 def _last_draws(rows: DataFrame, count: int) -> DataFrame:
-    """The highest of each language's `count` lowest draws, found in parts of it first."""
-    draws = rows.select("lang", "draw").distinct()
-    for group in (["lang", F.hash("draw") % shuffle_partitions(rows)], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        draws = draws.withColumn("rank", rank).where(F.col("rank") <= count)
-    return draws.groupBy("lang").agg(F.max("draw").alias("last"))
+    """The highest of each language's `count` lowest draws.
+
+    Draws are uniform, so those are among the lowest few more than that, and only these are ranked.
+    """
+    draws = settle(rows.select("lang", "draw").distinct())
+    enough = count + 6 * math.sqrt(count) + 20
+    low = lookup(draws, draws.groupBy("lang").count(), "lang").where(f"draw * count <= {enough}")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    lowest = low.withColumn("rank", rank).where(F.col("rank") <= count)
+    return lowest.groupBy("lang").agg(F.max("draw").alias("last"))
 
 
 @cache
