@@ -74,10 +74,13 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Exactly one unchanged row of each of the `near_duplicate_groups`: that of its first id."""
     name = spare_name(documents)
     firsts = near_duplicate_groups(documents, **options).where("is_first")
-    marks = firsts.select(*IDENTITY, F.lit(True).alias(name)).distinct()
-    kept = attach(documents, marks).where(F.col(name))
-    repeats = Window.partitionBy(*identity().values()).orderBy(name)
-    return kept.withColumn(name, F.row_number().over(repeats)).where(F.col(name) == 1).drop(name)
+    copies = settle(firsts.groupBy(*IDENTITY).agg(F.count("*").alias(name)))
+    kept = attach(documents, copies).where(F.isnotnull(name))
+    # Only rows that repeat both id and text need a second shuffle to leave one of them.
+    if not copies.where(F.col(name) > 1).isEmpty():
+        repeats = Window.partitionBy(*identity().values()).orderBy(name)
+        kept = kept.withColumn(name, F.row_number().over(repeats)).where(F.col(name) == 1)
+    return kept.drop(name)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int = 3, cell_size: int = 512) -> DataFrame:
