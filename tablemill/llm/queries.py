@@ -52,7 +52,8 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.even_tree(SHARDS + 1))
-    assigned = sharding.assign_shards(sized, sharding.even_tree(SHARDS))
+    tree = sharding.even_tree(SHARDS)
+    assigned = sharding.assign_shards(sized, tree, tie_break=["size", "text_crc32"])
     return assigned.withColumn("grown_shard", grown)
 
 

@@ -17,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.llm.frames import attach, shuffle_partitions, spare_name, uniform
+from tablemill.llm.frames import attach, settle, shuffle_partitions, spare_name, uniform
+from tablemill.operators.ordering import with_positions
 
 _LEVELS = ("region", "rack", "shard")
 
@@ -74,24 +75,32 @@ def assign_shards(
     key: str = "doc_id",
     tie_break: Sequence[str] = (),
     seed: int = 0,
+    crowd_rows: int = 100_000,
 ) -> DataFrame:
     """Add each row's `shard` and its `slot` there: gapless from 0, in a shuffled but fixed order.
 
     Rows with the same key, null included, share a shard and each get a slot of their own. The
     `tie_break` columns fix their order and spread them over the shard. No other column is read.
     Slots are counted within ranges of a hash, so a shard of any size is shared by many tasks.
+    If rows that tie even so fill a range beyond `crowd_rows` and a task's share, all rows are
+    sorted instead, which splits those too and gives the same slots.
     """
-    range_bits = (shuffle_partitions(rows) * _GROUPS_PER_PARTITION // len(tree) + 1).bit_length()
-    order = F.xxhash64(F.lit(seed), key, *tie_break)
-    group = {"shard": F.col("shard"), "range": F.shiftright(order, 64 - range_bits)}
+    partitions = shuffle_partitions(rows)
+    range_bits = (partitions * _GROUPS_PER_PARTITION // len(tree) + 1).bit_length()
+    order = [F.xxhash64(F.lit(seed + step), key, *tie_break) for step in range(2)]
+    group = {"shard": F.col("shard"), "range": F.shiftright(order[0], 64 - range_bits)}
 
     placed = rows.withColumn("shard", shard_of(F.col(key), tree, seed))
+    sizes = settle(placed.groupBy(*(value.alias(name) for name, value in group.items())).count())
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if total and largest > max(crowd_rows, total / partitions):
+        return _slots_by_sorting(placed, order)
+
     start = spare_name(placed)
-    sizes = placed.groupBy(*(value.alias(name) for name, value in group.items())).count()
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
     # The settings and the tree alone bound this table: it has one row per group.
     starts = F.broadcast(sizes.select(*group, earlier.alias(start)))
-    within = Window.partitionBy(*group.values()).orderBy(order, key, *tie_break)
+    within = Window.partitionBy(*group.values()).orderBy(*order)
     slot = F.col(start) + F.row_number().over(within) - 1
     return attach(placed, starts, group).withColumn("slot", slot).drop(start)
 
@@ -102,6 +111,24 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _slots_by_sorting(placed: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """A serial number tells equal rows apart. It is stored, so that a retry sees the same one."""
+    stored = settle(
+        placed.select(
+            F.struct("*").alias("row"),
+            F.struct("shard", *order).alias("rank"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
+    )
+    position = spare_name(placed)
+    numbered = with_positions(stored, ["rank", "serial"], position).select("row.*", position)
+    first = spare_name(numbered)
+    # One row per shard of the tree.
+    firsts = F.broadcast(numbered.groupBy("shard").agg(F.min(position).alias(first)))
+    joined = attach(numbered, firsts, {"shard": F.col("shard")})
+    return joined.withColumn("slot", F.col(position) - F.col(first)).drop(position, first)
+
+
 def _subtrees(leaves: Sequence[Shard], levels: Sequence[str]) -> Column:
     """The nodes of the first level as a constant array of name, weight and children."""
     nodes = []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablemill.llm import queries
 from tablemill.llm.sharding import Shard, assign_shards, even_tree, shard_of, write_shards
 from tests.llm.corpus import findings, frame, odd_documents, sample_documents
-from tests.support import rows, settings
+from tests.support import AS_IF_LARGE, rows, settings
 
 KEYS = 40_000
 
@@ -67,6 +67,18 @@ def test_odd_rows_get_the_same_gapless_slots_under_any_partitioning(spark):
     assert_gapless([row[2:] for row in results[0]])
 
 
+def test_a_crowd_of_equal_rows_is_shared_by_tasks_and_gets_the_same_slots(spark):
+    documents = frame(spark, [*odd_documents(), *[(None, "the same")] * 3000])
+    documents = documents.withColumns(dict.fromkeys(["slot", "rank", "_serial"], F.lit("x")))
+    columns = ["doc_id", "text", "shard", "slot", "rank", "_serial"]
+    with settings(spark, AS_IF_LARGE):
+        counted = assign_shards(documents, even_tree(3), tie_break=["text"])
+        split = assign_shards(documents, even_tree(3), tie_break=["text"], crowd_rows=100)
+        assert Counter(findings(split, *columns)) == Counter(findings(counted, *columns))
+    rows_by_task = [pq.read_metadata(file).num_rows for file in split.inputFiles()]
+    assert sum(rows_by_task) == documents.count() and max(rows_by_task) < 1200
+
+
 def test_an_empty_table(spark):
     assert assign_shards(frame(spark, []), even_tree(8)).isEmpty()
 
