@@ -36,6 +36,19 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, spark_type)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables whose sizes pass `max_bytes` by one batch at most."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= max_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive ranges whose sizes pass `limit` by one item at most."""
     return pairwise(run_bounds((np.cumsum(sizes) - sizes) // limit).tolist())

@@ -13,15 +13,17 @@ from __future__ import annotations
 import mmap
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.llm.batches import packed, places, run_bounds, scrambled, unpacked
+from tablemill.llm.batches import gathered, packed, places, run_bounds, scrambled, unpacked
 from tablemill.llm.bloom_counts import block_of, build_block, expected_counts, probe_levels
 from tablemill.llm.frames import IDENTITY, attach, identified, settle
 from tablemill.llm.tokens import sum_by_text, tokenize
@@ -66,10 +68,15 @@ def train_model(
 
     Null and empty texts give an end token, repeated rows count again, and an empty table gives a
     model that knows nothing. Ten bits per entry make about 2% of probes false positives. One task
-    builds a block, from the n-grams of about `block_bytes / order` bytes of text.
+    builds a block, from the n-grams of about `block_bytes / order` bytes of text. It adds their
+    counts up as they arrive, so its memory follows the distinct n-grams, however frequent they are.
     """
     texts = documents.select("text")
     blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * order // block_bytes + 1
+
+    def build(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _build(gathered(counts, 2 * block_bytes), bits_per_entry)
+
     built = settle(
         texts.mapInArrow(
             partial(_count_ngrams, order=order, blocks=blocks),
@@ -77,8 +84,7 @@ def train_model(
         )
         .groupBy("block")
         .applyInArrow(
-            lambda counts: _build(counts, bits_per_entry),
-            "block bigint, size bigint, tokens bigint, distinct bigint, words binary",
+            build, "block bigint, size bigint, tokens bigint, distinct bigint, words binary"
         )
     )
     sums = (F.zeroifnull(F.sum(name)) for name in ("size", "tokens", "distinct"))
@@ -168,19 +174,25 @@ def _count_ngrams(
                 yield pa.record_batch({**rows, "is_unigram": np.full(len(rows["block"]), n == 0)})
 
 
-def _build(rows: pa.Table, bits_per_entry: int) -> pa.Table:
-    keys, index = np.unique(unpacked(rows["keys"], np.uint64), return_inverse=True)
-    counts = np.bincount(index, unpacked(rows["counts"], np.uint32))
+def _build(parts: Iterator[pa.Table], bits_per_entry: int) -> pa.RecordBatch:
+    keys = vocabulary = np.empty(0, np.uint64)
+    counts, tokens = np.empty(0), 0
+    for rows in parts:
+        keys = np.append(keys, unpacked(rows["keys"], np.uint64))
+        keys, index = np.unique(keys, return_inverse=True)
+        counts = np.bincount(index, np.append(counts, unpacked(rows["counts"], np.uint32)))
+        unigrams = rows.filter(rows["is_unigram"])
+        vocabulary = np.union1d(vocabulary, unpacked(unigrams["keys"], np.uint64))
+        tokens += int(unpacked(unigrams["counts"], np.uint32).sum())
     words = build_block(keys, counts, bits_per_entry)
-    unigrams = rows.filter(rows["is_unigram"])
     block = {
         "block": rows["block"][0].as_py(),
         "size": len(words),
-        "tokens": int(unpacked(unigrams["counts"], np.uint32).sum()),
-        "distinct": len(run_bounds(np.sort(unpacked(unigrams["keys"], np.uint64)))) - 1,
+        "tokens": tokens,
+        "distinct": len(vocabulary),
         "words": words.tobytes(),
     }
-    return pa.Table.from_pylist([block])
+    return pa.RecordBatch.from_pylist([block])
 
 
 def _broadcast(model: BloomModel) -> tuple[Broadcast, np.ndarray]:
@@ -215,15 +227,16 @@ def _score_by_shuffle(documents: DataFrame, model: BloomModel, smoothing: Smooth
     totals, blocks = model.totals, model.block_count
     portions = settle(
         identified(documents, "text")
-        .mapInArrow(_hash_portions, "texts binary, hashes binary")
+        .mapInArrow(_hash_portions, "texts binary, vocabulary binary, indices binary")
         .withColumn("portion", F.monotonically_increasing_id())
     )
     ask = partial(_ask, order=totals.order, blocks=blocks)
     probes = portions.mapInArrow(ask, "block bigint, keys binary, portion bigint")
-    levels = (
-        probes.groupBy("block")
-        .cogroup(model.blocks.select("block", "words").groupBy("block"))
-        .applyInArrow(_answer, "portion bigint, block bigint, levels binary")
+    levels = settle(
+        probes.unionByName(model.blocks.select("block", "words"), allowMissingColumns=True)
+        .repartition("block")
+        .sortWithinPartitions("block", F.asc_nulls_first("portion"))
+        .mapInArrow(_answer, "portion bigint, block bigint, levels binary")
     )
     return (
         portions.groupBy("portion")
@@ -242,14 +255,18 @@ def _hash_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for tokens in tokenize(batch["text"]):
             rows = batch.slice(done, len(tokens.lengths))
             columns = [*(rows[name].to_numpy() for name in IDENTITY), tokens.lengths]
-            texts = np.rec.fromarrays(columns, _TEXT).tobytes()
-            yield pa.record_batch({"texts": [texts], "hashes": [tokens.hashes().tobytes()]})
+            portion = {
+                "texts": np.rec.fromarrays(columns, _TEXT),
+                "vocabulary": tokens.vocabulary_hashes(),
+                "indices": tokens.indices.astype(np.int32),
+            }
+            yield pa.record_batch({name: [array.tobytes()] for name, array in portion.items()})
             done += len(rows)
 
 
 def _ngrams_of(portion: pa.Table | pa.RecordBatch, order: int) -> _Ngrams:
-    lengths = unpacked(portion["texts"], _TEXT)["length"]
-    return _Ngrams(unpacked(portion["hashes"], np.uint64), lengths, order)
+    hashes = unpacked(portion["vocabulary"], np.uint64)[unpacked(portion["indices"], np.int32)]
+    return _Ngrams(hashes, unpacked(portion["texts"], _TEXT)["length"], order)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, blocks: int) -> Iterator[pa.RecordBatch]:
@@ -259,10 +276,23 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, blocks: int) -> Iterator
             yield pa.record_batch({**probes, "portion": pa.repeat(portion, len(probes["block"]))})
 
 
-def _answer(probes: pa.Table, block: pa.Table) -> pa.Table:
-    words = unpacked(block["words"], np.uint64) if len(block) else np.zeros(1, np.uint64)
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's words come before its probes, which so stream past however many they are."""
+    held = {}
+    for batch in batches:
+        block = batch["block"].to_numpy()
+        is_probe = batch["portion"].is_valid().to_numpy(zero_copy_only=False)
+        for start, end in pairwise(run_bounds(block, is_probe).tolist()):
+            rows = batch[start:end]
+            if is_probe[start]:
+                yield _probe(rows, held.get(block[start], np.zeros(1, np.uint64)))
+            else:
+                held = {block[start]: unpacked(rows["words"], np.uint64)}
+
+
+def _probe(probes: pa.RecordBatch, words: np.ndarray) -> pa.RecordBatch:
     levels = probe_levels(words, np.array([0, len(words)]), unpacked(probes["keys"], np.uint64))
-    bounds = np.cumsum([0, *(len(keys.as_buffer()) // 8 for keys in probes["keys"])])
+    bounds = np.append(0, np.cumsum(pc.binary_length(probes["keys"]).to_numpy() // 8))
     return probes.select(["portion", "block"]).append_column("levels", packed(levels, bounds))
 
 

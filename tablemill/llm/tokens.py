@@ -20,10 +20,13 @@ class Tokens(NamedTuple):
     indices: np.ndarray
     vocabulary: pa.Array
 
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct token."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist()), np.uint64)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each token."""
-        words = self.vocabulary.to_pylist()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)[self.indices]
+        return self.vocabulary_hashes()[self.indices]
 
 
 def tokenize(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[Tokens]:

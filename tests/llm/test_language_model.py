@@ -10,7 +10,7 @@ from tablemill.llm.bloom_counts import build_block, probe_levels
 from tablemill.llm.language_model import score_documents, train_model
 from tablemill.llm.unigrams import count_tokens, score_unigrams
 from tests.llm.corpus import findings, frame, lower_words, odd_documents, prose, sample_documents
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, settings
 
 END = None
 
@@ -73,6 +73,19 @@ def test_odd_rows_score_as_with_a_dictionary_by_broadcast_and_by_shuffle(spark,
     assert [score for (score,) in results[0]] == near
 
 
+def test_a_block_that_arrives_in_many_batches_gives_the_same_filter_and_scores(spark):
+    texts = [(n, f"the end of {prose(n, 40)}") for n in range(60)]
+    documents = frame(spark, texts).repartition(12)
+    whole = train_model(documents, block_bytes=150)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        model = train_model(documents, block_bytes=150)
+        streamed = findings(score_documents(documents, model, broadcast_bytes=0), "doc_id", "score")
+    assert (model.totals, rows(model.blocks)) == (whole.totals, rows(whole.blocks))
+    assert dict(streamed) == dict(findings(score_documents(documents, whole), "doc_id", "score"))
+    words = Counter(word for _, text in texts for word in [*lower_words(text), END])
+    assert model.totals == (2, words.total(), len(words))
+
+
 def test_word_order_matters(spark):
     sentence = prose(1, 30)
     model = train_model(frame(spark, [(n, f"{prose(n, 50)} {sentence}") for n in range(20)]))
