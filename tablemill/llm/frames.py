@@ -59,7 +59,7 @@ def attach(
     return joined.withColumns(others).drop(name)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Store `rows` in the shared folder, and let Spark free the shuffle files that led to them.
 
     Otherwise they fill the executors' disks until the JVM happens to collect its garbage.
@@ -68,7 +68,7 @@ def settle(rows: DataFrame) -> DataFrame:
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression=compression)
     finally:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tablemill.llm.batches import per_row, places, run_bounds
 from tablemill.llm.frames import attach, settle
 from tablemill.operators.ordering import with_neighbours, with_positions
+from tablemill.sources import scratch
 
 ROLES = ("system", "user", "assistant")
 
@@ -71,6 +72,13 @@ def fit_transcript_model(turns: DataFrame, roles: Sequence[str] = ROLES) -> Tran
     Parts with another role or a null text are skipped, and repeated rows count once. Without any
     rows, the model still takes a marker to open a turn.
     """
+    with scratch.scope(turns.sparkSession):
+        moves, shown = _count_states(turns, roles)
+    return TranscriptModel(tuple(roles), _transitions(moves), _emissions(shown))
+
+
+def _count_states(turns: DataFrame, roles: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each state follows each other, and shows each value of a feature."""
     known = turns.where(F.col("role").isin(*roles))
     state = 2 * (F.array_position(F.lit(list(roles)), F.col("role")) - 1) + F.signum("index")
     observed = _lines(_parts(known, "role")).withColumn("state", state.cast("int"))
@@ -86,7 +94,7 @@ def fit_transcript_model(turns: DataFrame, roles: Sequence[str] = ROLES) -> Tran
     features = lines.select(F.explode("features").alias("value"), "state")
     for value, target, count in features.groupBy("value", "state").count().collect():
         shown[value, target] = count
-    return TranscriptModel(tuple(roles), _transitions(moves), _emissions(shown))
+    return moves, shown
 
 
 def parse_transcripts(
@@ -101,7 +109,8 @@ def parse_transcripts(
     """
     if block_lines < 1 or fan_in < 2:
         raise ValueError("block_lines must be at least 1, and fan_in at least 2")
-    blocks = settle(_blocks(transcripts, block_lines))
+    # This copy of all text is on disk beside its shuffle, so it is packed tightly.
+    blocks = settle(_blocks(transcripts, block_lines), compression="zstd")
     trace = per_row(
         partial(_trace, model=model), "array<struct<turn bigint, role string, text string>>"
     )
