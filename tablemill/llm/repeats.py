@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.llm.batches import packed, per_row, places, run_bounds, unpacked, utf8
+from tablemill.llm.batches import gathered, packed, per_row, places, run_bounds, unpacked, utf8
 from tablemill.llm.frames import IDENTITY, attach, identified, settle
 from tablemill.llm.suffix_arrays import permuted_prefixes, suffix_array
 from tablemill.operators.joins import lookup
@@ -133,8 +133,13 @@ def _repeated_windows(
             f"{_WINDOWS}, merge bigint, reports binary",
         )
     )
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mean_bytes = _SHARDS_PER_MERGE * shard_bytes * _REPORT.itemsize
+        yield from _merge_reports(gathered(batches, mean_bytes))
+
     reports = found.where("merge IS NOT NULL").select("merge", "reports")
-    across = reports.groupBy("merge").applyInArrow(_merge_reports, _WINDOWS)
+    across = reports.groupBy("merge").applyInArrow(merge, _WINDOWS)
     return found.where("merge IS NULL").select(*across.columns).union(across)
 
 
@@ -281,13 +286,22 @@ def _dealt(reports: np.ndarray, merges: int) -> pa.Table:
     return pa.table({"merge": merge[order[bounds[:-1]]], "reports": packed(reports[order], bounds)})
 
 
-def _merge_reports(rows: pa.Table) -> pa.Table:
-    """The windows that were alone in their shards, but that more than one shard has reported."""
-    reports = unpacked(rows["reports"], _REPORT)
-    order = np.lexsort(reports["hash"].T)
-    sizes = np.diff(run_bounds(*reports["hash"][order].T))
-    repeated = reports[np.sort(order[np.repeat(sizes > 1, sizes) & reports["is_alone"][order]])]
-    return _as_ranges(repeated["id"], repeated["variant"], repeated["start"].astype(np.int64))
+def _merge_reports(parts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The windows that were alone in their shards, but that more than one shard has reported.
+
+    Only one report of each window is carried from part to part, however many shards have it.
+    """
+    reports = np.empty(0, _REPORT)
+    for rows in parts:
+        reports = np.append(reports, unpacked(rows["reports"], _REPORT))
+        order = np.lexsort(reports["hash"].T)
+        bounds = run_bounds(*reports["hash"][order].T)
+        sizes = np.diff(bounds)
+        found = reports[np.sort(order[np.repeat(sizes > 1, sizes) & reports["is_alone"][order]])]
+        ranges = _as_ranges(found["id"], found["variant"], found["start"].astype(np.int64))
+        yield from ranges.to_batches()
+        reports = reports[order[bounds[:-1]]]
+        reports["is_alone"] &= sizes == 1
 
 
 def _as_ranges(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray) -> pa.Table:

@@ -93,6 +93,13 @@ def test_crowded_passages_spread_over_tiny_shards(spark, width, crowd):
         assert_matches_brute_force(spark, documents, width, shard_bytes=3000, crowd=crowd)
 
 
+def test_reports_that_arrive_one_by_one_are_merged_all_the_same(spark):
+    passage = prose(0, 40)
+    documents = [(n, f"{prose(n // 2, 15)} {passage} {prose(n + 500, 15)}") for n in range(120)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_matches_brute_force(spark, documents, shard_bytes=400, crowd=1)
+
+
 def test_odd_rows(spark):
     late_quote = (30, prose(9, 150_000)[-70_000:-100])
     assert_matches_brute_force(spark, [*odd_documents(), late_quote, (31, "é" * 70_000)])
