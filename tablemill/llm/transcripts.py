@@ -5,10 +5,10 @@ shows its speaker marker, if any, its length, and how it starts and ends. Viterb
 these against the usual order of speakers, so it also finds the roles behind personal names and
 unknown markers, and passes over lines that only look like a marker.
 
-A transcript of any length is decoded in blocks of lines. Each block yields its best score from
-every entry state to every exit state. Chaining these small matrices, in a tree if they are many,
-fixes the states between the blocks, and each block then traces its own part of the path. That is
-an exact Viterbi path, and no task sees more than a fixed number of lines or blocks.
+A short transcript is decoded at once, and a long one in blocks of lines. Each block yields its best
+score from every entry state to every exit state. Chaining these small matrices, in a tree if they
+are many, fixes the states between the blocks, and each block then traces its own part of the path.
+That is an exact Viterbi path, and no task holds more than a fixed number of lines or blocks.
 
 Transcripts are tables of `conv_id`, `part` and `text`. A conversation may be one row, or be cut
 at line ends into any number of rows, which are read in the order of `part`.
@@ -45,6 +45,7 @@ _ENDS = ("?", ".", ":")
 _FEATURE_VALUES = (_MARKER_VALUES, _LENGTH_VALUES, len(_STARTS) + 1, len(_ENDS) + 1)
 
 _PART = ["conv_id", "part", "version"]
+_TURNS = "array<struct<turn bigint, role string, text string>>"
 
 # The state before a transcript has the last row of every matrix.
 _START = -1
@@ -109,21 +110,42 @@ def parse_transcripts(
     """
     if block_lines < 1 or fan_in < 2:
         raise ValueError("block_lines must be at least 1, and fan_in at least 2")
-    # This copy of all text is on disk beside its shuffle, so it is packed tightly.
-    blocks = settle(_blocks(transcripts, block_lines), compression="zstd")
-    trace = per_row(
-        partial(_trace, model=model), "array<struct<turn bigint, role string, text string>>"
+    parts = transcripts.dropna(subset="text").select("conv_id", "part", "text")
+    lines = F.sum(F.regexp_count("text", F.lit("\n")) + 1).alias("lines")
+    long = settle(parts.groupBy("conv_id").agg(lines).where(F.col("lines") > block_lines))
+    if long.isEmpty():
+        return _decode_whole(parts, model)
+    sized = attach(parts, long, {"conv_id": F.col("conv_id")})
+    return _decode_whole(sized.where("lines IS NULL"), model).union(
+        _decode_in_blocks(sized.where("lines IS NOT NULL"), model, block_lines, fan_in)
     )
-    whole = blocks.where("is_whole").select("conv_id", F.inline(trace("lines")))
 
-    divided = with_positions(blocks.where("NOT is_whole"), ["serial"], "block")
+
+def _decode_whole(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
+    """The turns of transcripts that fit in one block. Their text is shuffled once, never stored."""
+    line = F.struct(*_PART[1:], "index", "features", "marker_length", "line")
+    trace = per_row(partial(_trace, model=model), _TURNS)
+    return (
+        _lines(_parts(transcripts.repartition("conv_id")))
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_set(line)).alias("lines"))
+        .select("conv_id", F.inline(trace("lines")))
+    )
+
+
+def _decode_in_blocks(
+    transcripts: DataFrame, model: TranscriptModel, block_lines: int, fan_in: int
+) -> DataFrame:
+    """The turns of transcripts of any length."""
+    blocks = with_positions(settle(_blocks(transcripts, block_lines)), ["serial"], "block")
     summarise = per_row(partial(_summarise, model=model), "binary")
-    summaries = divided.select("conv_id", "block", summarise("lines.features").alias("summary"))
-    pieces = divided.join(_borders(summaries, fan_in, fan_in), "block").select(
+    summaries = blocks.select("conv_id", "block", summarise("lines.features").alias("summary"))
+    trace = per_row(partial(_trace, model=model), _TURNS)
+    pieces = blocks.join(_borders(summaries, fan_in, fan_in), "block").select(
         "conv_id", "block", F.inline(trace("lines", "entry", "exit", "turns"))
     )
     text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "text")))["text"], "\n")
-    return whole.union(pieces.groupBy("conv_id", "turn", "role").agg(text))
+    return pieces.groupBy("conv_id", "turn", "role").agg(text.alias("text"))
 
 
 def render_turn(role: Column, text: Column) -> Column:
@@ -144,41 +166,26 @@ def _parts(transcripts: DataFrame, *carried: str) -> DataFrame:
 
 
 def _blocks(transcripts: DataFrame, block_lines: int) -> DataFrame:
-    """Runs of `lines` in the order of `serial`, and whether each `is_whole` as a transcript."""
-    order = [*_PART, "index"]
-    line = F.struct("features", "marker_length", "line")
+    """Runs of `lines` in the order of `serial`. Repeated rows go first, so no range is crowded."""
     lines = (
-        _lines(_parts(transcripts).repartitionByRange(*_PART))
-        .sortWithinPartitions(order)
-        .select("conv_id", F.xxhash64(*order).alias("place"), line.alias("line"))
+        _lines(_parts(transcripts).distinct().repartitionByRange(*_PART))
+        .sortWithinPartitions(*_PART, "index")
+        .select("conv_id", F.struct("features", "marker_length", "line").alias("line"))
     )
-    schema = lines.selectExpr("conv_id", "array(line) AS lines", "true AS is_whole").schema
+    schema = lines.selectExpr("conv_id", "array(line) AS lines").schema
     blocks = lines.mapInArrow(partial(_cut_blocks, size=block_lines), schema)
     return blocks.withColumn("serial", F.monotonically_increasing_id())
 
 
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of repeated rows have the same `place`, and have been sorted side by side."""
-    latest = None
-    for batch in batches:
-        place = batch["place"].to_numpy()
-        firsts = run_bounds(place)[:-1]
-        yield batch.take(firsts[1:] if place[0] == latest else firsts)
-        latest = place[-1]
-
-
 def _cut_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """A transcript at either end of a batch may go on in another, and so never counts as whole."""
-    for batch in filter(len, _without_repeats(batches)):
+    """A block ends with its transcript, with its batch, or after `size` lines."""
+    for batch in batches:
         ids = batch["conv_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
-        changes = run_bounds(ids)
-        bounds = run_bounds(ids, places(np.diff(changes)) // size)
-        is_change = np.isin(bounds, changes[1:-1])
+        bounds = run_bounds(ids, places(np.diff(run_bounds(ids))) // size)
         yield pa.record_batch(
             {
                 "conv_id": batch["conv_id"].take(bounds[:-1]),
                 "lines": pa.ListArray.from_arrays(bounds.astype(np.int32), batch["line"]),
-                "is_whole": is_change[:-1] & is_change[1:],
             }
         )
 

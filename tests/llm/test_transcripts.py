@@ -78,6 +78,18 @@ def test_a_long_transcript_is_the_same_in_small_blocks(spark, model, sizes):
         assert_rows(parse_transcripts(parts, model, *sizes), turns)
 
 
+def test_short_transcripts_are_never_stored(spark, model):
+    parsed = parse_transcripts(frame(spark, marked(turns_of(range(5))), PARTS), model)
+    assert not parsed.inputFiles()
+
+
+def test_a_crowd_of_repeated_rows_counts_once_beside_short_transcripts(spark, model):
+    turns = [*turns_of(range(3)), (None, 0, "user", "hi?")]
+    parts = [*marked(turns[:-1]), *[(None, None, "User: hi?")] * 2000]
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(parse_transcripts(frame(spark, parts, PARTS), model), turns)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_chained_blocks_follow_the_best_of_all_paths(seed):
     draw = np.random.default_rng(seed)
