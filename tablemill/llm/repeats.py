@@ -70,8 +70,10 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = identified(documents, utf8().alias("data"))
-    pieces = settle(_shared_pieces(texts, min_bytes, crowd))
-    windows = _repeated_windows(texts, pieces, min_bytes, shard_bytes)
+    find_runs = partial(_anchor_runs, width=min_bytes)
+    runs = settle(texts.mapInArrow(find_runs, f"{_WINDOWS}, anchor bigint, occurrences bigint"))
+    pieces = settle(_shared_pieces(runs, crowd))
+    windows = _repeated_windows(_at_most_twice(texts, runs), pieces, min_bytes, shard_bytes)
     spans = (
         _merged(windows.withColumn("end", F.col("end") + min_bytes - 1))
         .groupBy(*IDENTITY)
@@ -87,13 +89,17 @@ def remove_repeats(
     )
 
 
-def _shared_pieces(texts: DataFrame, width: int, crowd: int) -> DataFrame:
+def _at_most_twice(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows that repeat both id and text share their shards, where two of them do for any number."""
+    crowds = settle(runs.where("start = 0").groupBy(*IDENTITY).count().where("count > 2"))
+    if crowds.isEmpty():
+        return texts
+    once = settle(lookup(texts, crowds, IDENTITY, "semi").distinct())
+    return lookup(texts, crowds, IDENTITY, "anti").unionByName(once).unionByName(once)
+
+
+def _shared_pieces(runs: DataFrame, crowd: int) -> DataFrame:
     """The ranges of windows whose anchors occur more than once, with the `home` of each."""
-    runs = settle(
-        texts.mapInArrow(
-            partial(_anchor_runs, width=width), f"{_WINDOWS}, anchor bigint, occurrences bigint"
-        )
-    )
     place = F.hash(*IDENTITY, F.shiftright("start", _HOME_BITS))
     shared = (
         runs.groupBy("anchor")

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tablemill.llm import queries
+from tablemill.llm import queries, repeats
 from tablemill.llm.repeats import remove_repeats
 from tablemill.llm.suffix_arrays import permuted_prefixes, suffix_array
 from tests.llm.corpus import edited, findings, frame, odd_documents, prose, sample_documents
@@ -100,6 +100,21 @@ def test_reports_that_arrive_one_by_one_are_merged_all_the_same(spark):
         assert_matches_brute_force(spark, documents, shard_bytes=400, crowd=1)
 
 
+def test_a_crowd_of_repeated_rows_fills_no_shard(spark, monkeypatch):
+    search = repeats._search_shard
+
+    def search_small_shard(pieces, *arguments):
+        if len(pieces) > 100:
+            raise MemoryError(f"a shard of {len(pieces)} pieces")
+        return search(pieces, *arguments)
+
+    monkeypatch.setattr(repeats, "_search_shard", search_small_shard)
+    text = prose(1, 80)
+    documents = [*[(None, text)] * 2000, (1, f"{prose(2, 40)} {text[:300]}"), (2, prose(3, 80))]
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_brute_force(spark, documents)
+
+
 def test_odd_rows(spark):
     late_quote = (30, prose(9, 150_000)[-70_000:-100])
     assert_matches_brute_force(spark, [*odd_documents(), late_quote, (31, "é" * 70_000)])
