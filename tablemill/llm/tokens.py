@@ -22,7 +22,8 @@ class Tokens(NamedTuple):
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct token."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist()), np.uint64)
+        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each token."""

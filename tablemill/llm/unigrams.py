@@ -91,8 +91,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _look_up(tokens: Tokens, frequent: pa.Table, added: float) -> pa.Array:
-    places = pc.index_in(tokens.vocabulary, frequent["token"])
-    counts = frequent["count"].take(places).fill_null(0).to_numpy()
+    # The hash table is built anew for each portion, and so from its own, smaller vocabulary.
+    places = pc.index_in(frequent["token"], tokens.vocabulary)
+    counts = np.zeros(len(tokens.vocabulary), np.int64)
+    counts[places.drop_null().to_numpy()] = frequent["count"].filter(places.is_valid()).to_numpy()
     is_found = (counts > 0)[tokens.indices]
     logs = np.where(counts > 0, np.log10(counts + added), 0)[tokens.indices]
     known = sum_by_text(is_found.astype(np.int64), tokens.lengths)
