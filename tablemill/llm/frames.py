@@ -12,7 +12,12 @@ from tablemill.sources.scratch import materialize
 
 IDENTITY = ["id", "variant"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Otherwise shuffle files fill the executors' disks until the JVM happens to collect garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task holds each batch several times over, in the JVM's buffers and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def identity() -> dict[str, Column]:
@@ -59,18 +64,17 @@ def attach(
     return joined.withColumns(others).drop(name)
 
 
-def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Store `rows` in the shared folder, and let Spark free the shuffle files that led to them.
-
-    Otherwise they fill the executors' disks until the JVM happens to collect its garbage.
-    """
+def settle(rows: DataFrame) -> DataFrame:
+    """Store `rows` in the shared folder, in small Arrow batches, and free their shuffle files."""
     settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    earlier = {key: settings.get(key) for key in _WHILE_STORING}
+    for key, value in _WHILE_STORING.items():
+        settings.set(key, value)
     try:
-        return materialize(rows, compression=compression)
+        return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+        for key, value in earlier.items():
+            settings.set(key, value)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
