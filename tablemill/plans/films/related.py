@@ -1,8 +1,13 @@
 """Recommending related titles.
 
-Two titles are tied by each trait that they share, the more strongly the rarer the trait is. Every
-trait puts forward its few most appealing titles, so the work grows with the credits and not with
-the pairs of titles. A candidate's ties are added up by kind.
+Two titles are tied by each trait that they share, the more strongly the rarer the trait is. All
+their ties are added up by kind. The picks are those that scoring every pair of titles would give,
+but only two sorts of pairs need a score:
+
+1. Titles that share a person with few titles are all paired.
+2. The other traits are common. Each blend of them that two titles share puts forward its most
+   appealing titles. A title that shares just that blend and is not put forward cannot be a pick,
+   since a full list of others share as much or more, and appeal more.
 
 What each kind is worth is learned from the dumps themselves. One person is hidden from each title
 of a sample, and a regression finds the weights under which the remaining ties best point to the
@@ -13,10 +18,11 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.operators.joins import lookup
+from tablemill.operators.overlap import Overlaps
 from tablemill.operators.ranking import top_per_key
 from tablemill.plans.films.model import crew_roles
 from tablemill.plans.films.predictions import HOLD_OUT_EVERY
@@ -41,27 +47,30 @@ _TIE_SCALE = 1000
 _LEAST_WEIGHT = 1e-4
 
 
-def related_titles(films: Films, count: int = 10, training_titles: int = 5000) -> DataFrame:
+def related_titles(
+    films: Films, count: int = 10, training_titles: int = 5000, crowd: int = 256
+) -> DataFrame:
     """`title_id`, `place`, `related_title_id`, `score`, and as `reason` the weightiest kind of tie.
 
-    The weights are fitted on up to `training_titles` titles, none of them held out.
+    The weights are fitted on up to `training_titles` titles, none of them held out. A person with
+    more titles than `crowd` is a common trait, which changes the plan and never the scores.
     """
     titles, total = _appealing_titles(films)
     people = films.named_credits.select("title_id", "person_id").unionByName(
         crew_roles(films.crew).drop("crew_role")
     )
     traits = materialize(_traits(titles, people.distinct()))
-    offers = materialize(_offers(traits, total, count))
-    weights = _fit_weights(traits, offers, training_titles)
+    traits = materialize(_shared_traits(traits, total, crowd))
+    profiles = materialize(_profiles(traits))
+    weights = _fit_weights(traits, profiles, count, training_titles)
 
+    offers = _rare_offers(traits, traits).unionByName(_blend_offers(traits, profiles, count))
     *ties, appeal = (F.col(name) * weight for name, weight in zip(_FEATURES, weights))
     strongest = F.array_position(F.array(*ties), F.nullif(F.greatest(*ties), F.lit(0.0)))
     reason = F.coalesce(F.get(F.lit(KINDS), strongest.cast("int") - 1), F.lit(KINDS[-1]))
-    scored = _candidates(traits, offers).select(
-        "title_id", "related_title_id", sum(ties, appeal).alias("score"), reason.alias("reason")
-    )
+    scored = _candidates(offers, profiles, profiles).withColumn("score", sum(ties, appeal))
     best = top_per_key(scored, ["title_id"], [F.desc("score"), "related_title_id"], count)
-    return best.select("title_id", "place", "related_title_id", "score", "reason")
+    return best.select("title_id", "place", "related_title_id", "score", reason.alias("reason"))
 
 
 def _appealing_titles(films: Films) -> tuple[DataFrame, int]:
@@ -100,43 +109,135 @@ def _traits(titles: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def _offers(traits: DataFrame, total: int, count: int) -> DataFrame:
-    """Each shared trait's `tie` and best titles; one more than `count`, for the asker."""
-    shared = traits.groupBy(*_TRAIT).count().where(F.col("count") > 1)
-    tie = F.round(_TIE_SCALE * F.log(total / F.col("count"))).cast("bigint")
-    offer = F.struct(F.col("title_id").alias("related_title_id"), "appeal")
+def _is_kind(kind: str) -> Column:
+    return F.col("kind") == KINDS.index(kind)
+
+
+def _is_personal() -> Column:
+    return _is_kind("person") | _is_kind("person and shelf")
+
+
+def _shared_traits(traits: DataFrame, total: int, crowd: int) -> DataFrame:
+    """The traits of more than one title, with their hash `trait`, `tie` and `is_common`."""
+    career = F.max("count").over(Window.partitionBy("person_id", _is_personal()))
+    described = {
+        "trait": F.xxhash64(*_TRAIT),
+        "tie": F.round(_TIE_SCALE * F.log(total / F.col("count"))).cast("bigint"),
+        "is_common": ~_is_personal() | (career > crowd),
+    }
+    shared = traits.groupBy(*_TRAIT).count().where(F.col("count") > 1).withColumns(described)
+    return lookup(traits, shared, _TRAIT, "inner").drop("label", "count")
+
+
+def _profiles(traits: DataFrame) -> DataFrame:
+    """Each title's `appeal` and `common` traits, and for each kind those traits with their ties."""
+    ties = (
+        F.collect_list(F.when(_is_kind(kind), F.struct("trait", "tie"))).alias(f"{kind} ties")
+        for kind in KINDS[:-1]
+    )
     return (
-        top_per_key(traits, _TRAIT, [F.desc("appeal"), "title_id"], count + 1)
-        .join(shared, _TRAIT)
-        .groupBy(*_TRAIT, tie.alias("tie"))
-        .agg(F.collect_list(offer).alias("offers"))
+        traits.where("is_common")
+        .groupBy("title_id", "appeal")
+        .agg(F.collect_list("trait").alias("common"), *ties)
+    )
+
+
+def _rare_offers(asking: DataFrame, traits: DataFrame) -> DataFrame:
+    """For each asking trait that is not common, its `kind`, `tie` and all its titles."""
+    offers = traits.where("NOT is_common").groupBy("trait")
+    offers = offers.agg(F.collect_list("title_id").alias("offers"))
+    asked = lookup(asking.where("NOT is_common"), offers, "trait", "inner")
+    return asked.select("title_id", "offers", "kind", "tie", F.lit(False).alias("is_best"))
+
+
+def _best_offers(asking: DataFrame, traits: DataFrame, count: int) -> DataFrame:
+    """For each asking trait, its best titles and no tie; one more than `count`, for the asker."""
+    best = top_per_key(traits, ["trait"], [F.desc("appeal"), "title_id"], count + 1)
+    offers = best.groupBy("trait").agg(F.collect_list("title_id").alias("offers"))
+    asked = lookup(asking, offers, "trait", "inner").select("title_id", "offers")
+    return asked.withColumns({"kind": F.lit(0), "tie": F.lit(0), "is_best": F.lit(True)})
+
+
+def _blend_offers(traits: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
+    """The best titles of each blend: a set of common people, with a set of genres or a shelf."""
+    teams = _shared_sets(profiles, "person").toDF("title_id", "team")
+    shelves = traits.where(_is_kind("shelf")).select("title_id", "trait")
+    themes = _shared_sets(profiles, "genre").union(shelves).toDF("title_id", "theme")
+    blends = materialize(
+        profiles.join(teams, "title_id")
+        .join(themes, "title_id")
+        .select("title_id", "appeal", F.xxhash64("team", "theme").alias("trait"))
     )
+    return _best_offers(blends, blends, count)
+
+
+def _shared_sets(profiles: DataFrame, kind: str) -> DataFrame:
+    """Each title beside the hash of every set of common traits of `kind` that it shares.
+
+    The empty set and single traits need no search. Larger sets are found between classes of
+    titles with the same traits, and no class is expanded into pairs of titles.
+    """
+    sets = profiles.select("title_id", F.col(f"{kind} ties")["trait"]).toDF("owner", "traits")
+    small = sets.select("owner", F.explode(F.array_append("traits", F.lit(0).cast("bigint"))))
+    members = sets.where(F.size("traits") > 1).select("owner", F.explode("traits").alias("item"))
+    if members.isEmpty():
+        return small
+    overlaps = Overlaps(members, crowd=0)
+    pairs = overlaps.class_pairs()
+    for side in ("left", "right"):
+        pairs = lookup(pairs, sets.toDF(f"{side}_owner", side), f"{side}_owner", "inner")
+    large = pairs.select(
+        F.xxhash64(F.sort_array(F.array_intersect("left", "right"))).alias("set"),
+        F.explode(F.array("left_owner", "right_owner")).alias("captain"),
+    ).distinct()
+    return small.union(lookup(overlaps.classes, large, "captain", "inner").select("owner", "set"))
 
 
-def _candidates(traits: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each title beside those that its traits offer, with one column for each feature."""
+def _candidates(offers: DataFrame, askers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each title beside those offered to it, with one column for each feature.
+
+    The offers bring the ties of rare traits. Those of common ones come from comparing the
+    title's profile in `askers` with the candidate's in `profiles`.
+    """
+
+    def add_if_shared(total: Column, own: Column) -> Column:
+        return total + F.when(F.array_contains("common", own["trait"]), own["tie"]).otherwise(0)
+
+    kinds = KINDS[:-1]
+    rare = (F.sum(F.when(_is_kind(kind), F.col("tie")).otherwise(0)).alias(kind) for kind in kinds)
     ties = (
-        (F.sum(F.when(F.col("kind") == number, F.col("tie")).otherwise(0)) / _TIE_SCALE).alias(kind)
-        for number, kind in enumerate(KINDS[:-1])
+        (F.aggregate(f"{kind} ties", F.col(kind), add_if_shared) / _TIE_SCALE).alias(kind)
+        for kind in kinds
     )
-    return (
-        lookup(traits.drop("appeal"), offers, _TRAIT, "inner")
-        .select("title_id", "kind", "tie", F.inline("offers"))
+    # Offers are far smaller to shuffle as lists than as pairs.
+    pairs = (
+        offers.repartition("title_id")
+        .withColumn("related_title_id", F.explode("offers"))
         .where("title_id != related_title_id")
         .groupBy("title_id", "related_title_id")
-        .agg(*ties, F.max("appeal").alias("appeal"))
+        .agg(*rare, F.max("is_best").alias("is_best"))
+    )
+    others = profiles.select(F.col("title_id").alias("related_title_id"), "appeal", "common")
+    return (
+        lookup(pairs, others, "related_title_id", "inner")
+        .join(askers.drop("appeal", "common"), "title_id")
+        .select("title_id", "related_title_id", "is_best", *ties, "appeal")
     )
 
 
-def _fit_weights(traits: DataFrame, offers: DataFrame, training_titles: int) -> list[float]:
-    casts = traits.where(F.col("kind") == KINDS.index("person")).select("title_id", "person_id")
+def _fit_weights(
+    traits: DataFrame, profiles: DataFrame, count: int, training_titles: int
+) -> list[float]:
+    """The examples are the best titles of each shown trait, with the ties of all shown traits."""
+    casts = traits.where(_is_kind("person")).select("title_id", "person_id")
     hidden = materialize(_hidden_people(casts, training_titles))
-    is_personal = F.col("kind") <= KINDS.index("person and shelf")
     shown = lookup(traits, hidden, "title_id", "inner").where(
-        ~(is_personal & (F.col("person_id") == F.col("hidden")))
+        ~(_is_personal() & (F.col("person_id") == F.col("hidden")))
     )
     truths = casts.toDF("related_title_id", "hidden").withColumn("label", F.lit(1.0))
-    asked = lookup(_candidates(shown, offers), hidden, "title_id")
+    offers = _rare_offers(shown, traits).unionByName(_best_offers(shown, traits, count))
+    candidates = _candidates(offers, _profiles(shown), profiles).where("is_best")
+    asked = lookup(candidates, hidden, "title_id")
     examples = materialize(lookup(asked, truths, ["related_title_id", "hidden"]).fillna(0.0))
     if examples.select("label").distinct().count() < 2:
         return [1.0] * len(_FEATURES)
