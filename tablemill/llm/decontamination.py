@@ -52,20 +52,22 @@ def find_leaks(
     """Each document and benchmark item (`item_id`, `text`) whose containment reaches `threshold`.
 
     Returns the document's `IDENTITY` and `doc_id`, the `item_id`, and `containment`: the share of
-    the item's distinct shingles that the document has. A text with fewer than `shingle_words`
-    words is one shingle; null and wordless texts match nothing. Rows of either table that repeat
-    an id and its text count once, and a null id is an id like any other. Tables of hashes and
-    ids are broadcast up to `broadcast_rows`, and shuffled beyond.
+    the item's distinct shingles that the document has. An item with fewer than `shingle_words`
+    words is one shingle, found wherever a document has those words in a row; null and wordless
+    texts match nothing. Rows of either table that repeat an id and its text count once, and a
+    null id is an id like any other. Tables of hashes and ids are broadcast up to
+    `broadcast_rows`, and shuffled beyond.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     items = _item_shingles(benchmark, shingle_words, threshold)
+    widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [shingle_words]
     texts = identified(documents, "doc_id", "text")
-    candidates = settle(_candidates(texts, items, shingle_words, broadcast_rows))
+    candidates = settle(_candidates(texts, items, widths, broadcast_rows))
 
     suspects = broadcast_up_to(candidates.select(*IDENTITY), broadcast_rows)
     item_hashes = broadcast_up_to(items.select("hash"), broadcast_rows)
-    shingles = _shingles(texts.join(suspects, IDENTITY, "semi"), shingle_words)
+    shingles = _shingles(texts.join(suspects, IDENTITY, "semi"), widths)
     present = lookup(shingles, item_hashes, "hash", "semi").drop("hash").distinct()
     return (
         lookup(candidates, items, "item", "inner")
@@ -109,16 +111,19 @@ def _leaks_by_document(documents: DataFrame, benchmark: DataFrame, options: dict
     return broadcast_up_to(settle(summary), options.get("broadcast_rows", _BROADCAST_ROWS))
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Replace `text` by one row for each `shingle` in it, with its `hash`."""
-    size = F.size("words")
+def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """Replace `text` by one row for each `shingle` of each of the `widths`, with its `hash`."""
+    size, width = F.size("words"), F.col("width")
     starts = F.when(size > 0, F.sequence(F.lit(0), F.greatest(size - width, F.lit(0))))
-    words = [F.get("words", F.col("start") + step) for step in range(width)]
+    words = [
+        F.when(width > step, F.get("words", F.col("start") + step)) for step in range(max(widths))
+    ]
     return (
         texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+        .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(starts))
         .withColumns({"hash": F.xxhash64(*words), "shingle": F.concat_ws(" ", *words)})
-        .drop("text", "words", "start")
+        .drop("text", "words", "width", "start")
     )
 
 
@@ -128,9 +133,9 @@ def _may_lack(size: Column, threshold: float) -> Column:
 
 
 def _item_shingles(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The distinct shingles of each item, with its `size`, and which are `in_signature`."""
+    """Each item's `size` and distinct shingles, their `width`, and which are `in_signature`."""
     keyed = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text")
-    shingles = _shingles(keyed, width).distinct()
+    shingles = _shingles(keyed, [width]).distinct()
     templates = shingles.groupBy("hash").count().where(F.col("count") > _TEMPLATE_ITEMS)
     item = Window.partitionBy("item")
     rank = F.row_number().over(item.orderBy(F.asc_nulls_first("count"), "hash"))
@@ -141,14 +146,17 @@ def _item_shingles(benchmark: DataFrame, width: int, threshold: float) -> DataFr
         .withColumn("k", F.least("size", _may_lack(partition_bound, threshold) + _MIN_MATCHES))
         .withColumn("in_signature", F.col("rank") <= F.col("k"))
         .withColumn("min_matches", F.col("k") - _may_lack(F.col("size"), threshold))
+        .withColumn("width", F.size(F.split("shingle", " ")))
         .drop("count", "k")
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, width: int, broadcast_rows: int) -> DataFrame:
+def _candidates(
+    texts: DataFrame, items: DataFrame, widths: list[int], broadcast_rows: int
+) -> DataFrame:
     signatures = items.where("in_signature").select("hash", "item", "rank", "min_matches")
     largest = signatures.agg(F.max("hash")).first()[0]
-    sketches = _shingles(texts, width).where(F.col("hash") <= F.lit(largest))
+    sketches = _shingles(texts, widths).where(F.col("hash") <= F.lit(largest))
     return (
         sketches.join(broadcast_up_to(signatures, broadcast_rows), "hash")
         .groupBy(*IDENTITY, "item", "min_matches")

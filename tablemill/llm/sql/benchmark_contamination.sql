@@ -5,13 +5,15 @@ WITH texts AS (
     SELECT false, doc_id, text FROM documents
 ), split AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT is_item, id, unnest([
-        array_to_string(words[start:start + 4], ' ')
-        FOR start IN range(1, greatest(len(words) - 3, 2))
+        array_to_string(words[start:start + width - 1], ' ')
+        FOR start IN range(1, greatest(len(words) - width + 2, 2))
     ]) AS shingle
-    FROM split
-    WHERE len(words) > 0
+    FROM split, widths
+    WHERE len(words) > 0 AND (NOT is_item OR width = least(len(words), 5))
 ), leaks AS (
     SELECT d.id AS doc_id, count(*) / size AS containment
     FROM (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item) AS i

@@ -15,21 +15,23 @@ from tests.support import (
     final_plan,
     read_parquet,
     settings,
+    write_parquet,
 )
 
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
 def containments(documents, items):
     """For each document, every item that it holds, by comparing all with all."""
     wanted = [(item_id, found) for item_id, text in set(items) if (found := shingles(text))]
+    widths = {len(shingle) for _, item in wanted for shingle in item}
     for doc_id, text, *_ in documents:
-        has = shingles(text)
+        has = {shingle for width in widths for shingle in shingles(text, width)}
         shares = [(item_id, len(item & has) / len(item)) for item_id, item in wanted]
         yield doc_id, [(item_id, share) for item_id, share in shares if share >= 0.8]
 
@@ -67,6 +69,23 @@ def test_the_threshold_is_inclusive_and_punctuation_hides_nothing(spark):
     assert sorted(findings(clean, "doc_id")) == [(2,), (3,)]
 
 
+def test_short_items_are_found_word_for_word_inside_documents(spark, tmp_path):
+    items = list(enumerate(["a", "b c", "d e f", "g h i j", "k l m n o p"]))
+    texts = ["x x A x x a", "B, c x x x x", "x x x d e f", "x g h i j x", "b c a", "a k l m n o p"]
+    near_misses = ["aa c b x c bc", "d e x f g h i", "k l m n x m n o p"]
+    documents = list(enumerate(texts + near_misses))
+    leaked = [1, 1, 1, 1, 2, 2, 0, 0, 0]
+    write_parquet(tmp_path / "documents.parquet", "doc_id bigint, text string", documents)
+    write_parquet(tmp_path / "benchmark.parquet", ITEMS, items)
+
+    result = queries.benchmark_contamination(spark, str(tmp_path))
+    assert_rows(result, [(doc, n > 0, n, float(n > 0)) for doc, n in enumerate(leaked)])
+    sql = twins.statement("benchmark_contamination", [Path(queries.__file__).with_name("sql")])
+    assert_matches_sql(result, str(tmp_path), sql)
+    clean = drop_contaminated(frame(spark, documents), frame(spark, items, ITEMS), broadcast_rows=0)
+    assert sorted(findings(clean, "doc_id")) == [(6,), (7,), (8,)]
+
+
 def test_odd_rows(spark):
     items = [
         *[(1, prose(1, 30))] * 2,
@@ -81,7 +100,7 @@ def test_odd_rows(spark):
     flagged = flag_contaminated(frame(spark, odd_documents()), frame(spark, items, ITEMS))
     found = findings(flagged, "doc_id", "contaminated", "leaked_items", "containment")
     assert Counter(found) == Counter(flags(odd_documents(), items))
-    assert {doc_id for doc_id, leaked, *_ in found if leaked} == {1, 2, 3, 0, None, 7, -9}
+    assert {doc_id for doc_id, leaked, *_ in found if leaked} == {1, 2, 3, 0, None, 7, -9, 2**62}
 
 
 def test_empty_tables(spark):
