@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablemill.functions.dates import DATE_FORMS, calendar_day
 from tablemill.operators.ordering import with_neighbours
@@ -134,8 +134,9 @@ def loaded_columns(release: Release) -> DataFrame:
             F.max("date_loaded").alias("date_loaded"),
         )
     )
-    twins = _read_together(release, [twin for _, twin in stored.values()], "Source_Row_ID bigint")
-    errors = twins.groupBy("_table").count().toDF("twin", "error_rows")
+    twins = _read_together(release, [twin for _, twin in stored.values()])
+    rejects = [local_table(spark, [], "_table string"), *(rows.select("_table") for rows in twins)]
+    errors = union_all(rejects).groupBy("_table").count().toDF("twin", "error_rows")
     counts = ["row_count", "error_rows", "null_count", "distinct_count"]
     return (
         columns.join(values, ["typed", "index"], "left")
@@ -154,25 +155,22 @@ def loaded_columns(release: Release) -> DataFrame:
 
 def _stored_values(release: Release, names: list[str]) -> DataFrame:
     """Every `value` of the tables as text, with one scan for all tables of the same columns."""
-    alike = defaultdict(list)
-    for name in names:
-        alike[release.schema(name)].append(name)
     parts = [local_table(release.root.spark, [], _STORED_VALUES)]
-    for schema, tables in alike.items():
-        numbered = [f"c{index}" for index in range(len(schema))]
-        rows = _read_together(release, tables, schema).toDF(*numbered, "stored")
+    for rows in _read_together(release, names):
+        rows = rows.toDF(*(f"c{index}" for index in range(len(rows.columns) - 1)), "stored")
         # Adding zero turns -0.0 into 0.0.
-        texts = (
-            (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string")
+        texts = ", ".join(
+            f"STRING({name} + 0D)" if kind == "double" else f"STRING({name})"
             for name, kind in rows.dtypes[:-1]
         )
-        cells = F.posexplode(F.array(*texts)).alias("index", "value")
-        parts.append(rows.select("stored", F.col("c1").alias("date_loaded"), cells))
+        cells = f"posexplode(array({texts})) AS (index, value)"
+        parts.append(rows.selectExpr("stored", "c1 AS date_loaded", cells))
     return union_all(parts)
 
 
-def _read_together(release: Release, names: list[str], schema: StructType | str) -> DataFrame:
-    """The rows of routed tables, each with the name of its `_table` as its folder gives it."""
-    paths = [path for name in names for path in release.paths(name)]
-    table = F.regexp_extract(F.input_file_name(), r"_table=(\w+)/[^/]*\z", 1)
-    return release.root.spark.read.schema(schema).parquet(*paths).withColumn("_table", table)
+def _read_together(release: Release, names: list[str]) -> Iterator[DataFrame]:
+    """The rows of loaded tables with their `_table`, in one scan for those written together."""
+    alike = defaultdict(list)
+    for name in names:
+        alike[release.shared_scan(name)].append(f"'{name}'")
+    return (rows.where(f"_table IN ({', '.join(own)})") for rows, own in alike.items())

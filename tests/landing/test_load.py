@@ -1,13 +1,15 @@
 import gzip
 import os
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tablemill import twins
-from tablemill.plans.landing import delivery, intake, load, prices, queries, replay
+from tablemill.plans.landing import delivery, intake, load, prices, profiles, queries, replay
 from tablemill.plans.landing.delivery import Delivery
 from tablemill.sources.naming import register_tables
 from tablemill.sources.store import Draft, TableStore
@@ -162,6 +164,26 @@ def test_many_tables_of_one_shape_take_no_more_jobs_than_one(spark, tmp_path):
     assert jobs(25) <= jobs(1) + 3
 
 
+def test_many_tables_are_named_and_profiled_through_a_few_scans(spark, store, monkeypatch):
+    load.load(*tables(spark, *((f"0{n}", 0, f"n\n{n}") for n in range(20))), store.root.path)
+    load.load(*tables(spark, ("07", 1, "n\n70\n71")), store.root.path)
+    later, scans, read = spark.newSession(), [], DataFrameReader.parquet
+    release = TableStore(later, store.root.path).release()
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda *args: scans.append(1) or read(*args))
+    register_tables(release, load.loaded_tables(release))
+    profile = profiles.loaded_columns(release).where("column_no = 3")
+    assert len(scans) <= 5
+    counts = [(f"0{n}", 2 if n == 7 else 1, 0) for n in range(20)]
+    assert_rows(profile.select("table_name", "row_count", "error_rows"), counts)
+
+    # Damage made up for the test: a table must be readable without those stored beside it.
+    for file in Path(*release.paths("04")).glob("*.parquet"):
+        file.write_bytes(b"broken")
+    assert_rows(later.sql("SELECT * FROM `03`"), [(1, DAY, 3)])
+    assert_rows(later.sql("SELECT N FROM `07`"), [(70,), (71,)])
+    assert_rows(later.sql("SELECT Error_Message FROM `03_ERROR`"), [])
+
+
 def test_a_replay_repairs_commas_widens_columns_and_can_be_repeated(spark, store):
     files, lines = tables(spark, ("t", 0, "a;b\n1;2\n4,096;7\n-1,234,567;0,5\n12,0;n/a\n1,23,4;9"))
     with store.change() as loaded:
