@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tablemill.plans.films import related
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 WEIGHTS = [0.05, 0.02, 0.03, 0.04, 0.01]
 
@@ -70,3 +70,26 @@ def test_the_picks_are_the_best_of_all_pairs(spark, monkeypatch, options):
     monkeypatch.setattr(related, "_fit_weights", lambda *_: WEIGHTS)
     picks = related.related_titles(films_of(spark, catalogue()), **options)
     assert_rows(picks.drop("reason"), list(picks_among_all_pairs(catalogue())))
+
+
+def test_titles_with_wide_casts_get_and_are_the_same_picks(spark, monkeypatch):
+    monkeypatch.setattr(related, "_fit_weights", lambda *_: WEIGHTS)
+    monkeypatch.setattr(related, "_WIDEST_CAST", 3)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        picks = related.related_titles(films_of(spark, catalogue()), crowd=60)
+        assert_rows(picks.drop("reason"), list(picks_among_all_pairs(catalogue())))
+
+
+def test_the_titles_of_a_person_are_not_written_out_as_pairs(spark, monkeypatch):
+    pairs = []
+
+    def counted(*arguments, candidates=related._candidates):
+        pairs.append((found := candidates(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(related, "_fit_weights", lambda *_: WEIGHTS)
+    monkeypatch.setattr(related, "_candidates", counted)
+    titles = {n: ("movie", ["drama"], [n % 2], 1.0 + n % 9) for n in range(200)}
+    picks = related.related_titles(films_of(spark, titles))
+    assert_rows(picks.drop("reason"), list(picks_among_all_pairs(titles)))
+    assert sum(pairs) < len(titles)
