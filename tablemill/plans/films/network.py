@@ -6,21 +6,15 @@ works on the appearances, the distinct pairs of title and person, and goes throu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.operators.components import connected_components
 from tablemill.operators.joins import lookup
-from tablemill.operators.overlap import Overlaps, overlapping_pairs
-from tablemill.operators.reshape import union_all
+from tablemill.operators.overlap import overlapping_pairs
+from tablemill.operators.pagerank import group_pagerank
 from tablemill.operators.traversal import hop_distances
-from tablemill.sources.scratch import Rolling, materialize
-
-# Score updates that run as one query, between two stored results.
-_UPDATES_PER_QUERY = 5
-
-_POOL = ["kind", "pool"]
-_TITLE, _PERSON, _CLASS = range(3)
+from tablemill.sources.scratch import materialize
 
 
 def appearances(named_credits: DataFrame) -> DataFrame:
@@ -85,85 +79,6 @@ def influence(
 
     The people of a title with more than `crowd` of them are never paired one by one.
     """
-    sums = _CollaboratorSums(pairs, crowd)
-    everyone = pairs.select("person_id").distinct().withColumn("value", F.lit(1))
-    degrees = materialize(sums.of(everyone).toDF("person_id", "collaborators"))
-    degrees = degrees.where("collaborators > 0")
-    sums.divide_by(degrees, "collaborators")
-    scores = degrees.select("person_id", F.lit(1.0).alias("value"))
-    with Rolling() as latest:
-        for done in range(1, updates + 1):
-            scores = sums.of(scores).withColumn("value", 1 - damping + damping * F.col("value"))
-            if done % _UPDATES_PER_QUERY == 0 and done < updates:
-                scores = latest.replace(scores)
-        return materialize(degrees.join(scores.withColumnRenamed("value", "score"), "person_id"))
-
-
-class _CollaboratorSums:
-    """Sums a value over each person's distinct collaborators, without listing those.
-
-    Values are first paid into pools, one per title, and each person then draws on the pools of
-    their titles. That counts a repeat collaborator once per shared title, and the person
-    themselves too. Two more pools hold minus that excess. For crowded titles it is the same for a
-    whole class of people, those with the same such titles, so it is settled between the classes'
-    pools. The rest concerns people who share a small title, and goes into each person's own pool.
-    """
-
-    def __init__(self, pairs: DataFrame, crowd: int):
-        overlaps = Overlaps(pairs.selectExpr("person_id AS owner", "title_id AS item"), crowd=crowd)
-        crowds = pairs.groupBy("title_id").count()
-        selves = (
-            lookup(pairs, crowds, "title_id")
-            .groupBy("person_id")
-            .agg(
-                F.count("*").alias("shared"),
-                F.count_if(F.col("count") > crowd).alias("shared_crowded"),
-            )
-        )
-        self.transfers = materialize(
-            _both_ways(overlaps.class_pairs(), "pool")
-            .select(F.lit(_CLASS).alias("kind"), "pool", "other", F.expr("1 - shared AS rate"))
-            .distinct()
-        )
-        self.has_transfers = not self.transfers.isEmpty()
-        classes = overlaps.classes.select("owner", "captain").toDF("person_id", "pool")
-
-        def pay(rows: DataFrame, kind: int, pool: str, weight: Column, draws: bool) -> DataFrame:
-            paid = rows.select("person_id", F.lit(kind), pool, weight, F.lit(draws))
-            return paid.toDF("person_id", *_POOL, "weight", "draws")
-
-        excess = F.col("shared") - F.greatest("shared_crowded", F.lit(1))
-        payments = [
-            pay(pairs, _TITLE, "title_id", F.lit(1), True),
-            pay(lookup(classes, self.transfers, "pool", "semi"), _CLASS, "pool", F.lit(1), True),
-            pay(selves, _PERSON, "person_id", -excess - 1, True),
-            pay(_both_ways(overlaps.direct_pairs(), "person_id"), _PERSON, "other", -excess, False),
-        ]
-        self.payments = materialize(union_all(payments))
-        self.draws = self.payments.where("draws").select("person_id", *_POOL)
-
-    def divide_by(self, divisors: DataFrame, column: str) -> None:
-        """From now on, divide each person's value by `column`; without one they pay nothing."""
-        divided = lookup(self.payments, divisors, "person_id", "inner")
-        self.payments = materialize(
-            divided.withColumn("weight", F.col("weight") / F.col(column)).drop(column)
-        )
-
-    def of(self, values: DataFrame) -> DataFrame:
-        """Given each `person_id` and their `value`, the sum of it over their collaborators."""
-        paid = lookup(self.payments, values, "person_id", "inner")
-        pools = paid.groupBy(*_POOL).agg(F.expr("sum(weight * value) AS value"))
-        if self.has_transfers:
-            pools = (
-                lookup(pools, self.transfers, _POOL)
-                .groupBy("kind", F.coalesce("other", "pool").alias("pool"))
-                .agg(F.expr("sum(coalesce(rate, 1) * value) AS value"))
-            )
-        drawn = lookup(self.draws, pools, _POOL, "inner")
-        return drawn.groupBy("person_id").agg(F.sum("value").alias("value"))
-
-
-def _both_ways(overlaps: DataFrame, name: str) -> DataFrame:
-    ends = "left_owner", "right_owner"
-    directed = F.stack(F.lit(2), *ends, *ends[::-1]).alias(name, "other")
-    return overlaps.select(directed, "shared", "shared_crowded")
+    members = pairs.select("title_id", "person_id").toDF("group", "node")
+    ranks = group_pagerank(members, updates, damping, crowd)
+    return ranks.toDF("person_id", "collaborators", "score")

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemill import twins
+from tablemill.operators import pagerank
 from tablemill.plans.films import network, queries
 from tests.brute_force import distances, groups
-from tests.support import assert_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_rows, count_jobs, run_sql, settings
 
 PAIRS = "title_id bigint, person_id bigint"
 
@@ -71,6 +72,21 @@ def test_influence_where_people_share_both_crowded_and_small_titles(spark):
     assert_rows(found, influence(Collaborations(pairs), updates=2))
 
 
+def test_an_update_over_many_blocks_takes_two_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "_MOST_PER_BLOCK", 60)
+    chance = random.Random(2)
+    pairs = {(int(60 * chance.random() ** 3), chance.randrange(90)) for _ in range(400)}
+    table = spark.createDataFrame(list(pairs), PAIRS)
+
+    def rank(updates):
+        found = network.influence(table, updates=updates, crowd=8)
+        assert_rows(found, influence(Collaborations(pairs), updates=updates))
+
+    with settings(spark, AS_IF_LARGE):
+        more = count_jobs(spark, lambda: rank(5)) - count_jobs(spark, lambda: rank(1))
+    assert more // 4 <= 2
+
+
 def test_a_crowd_with_titles_of_their_own_is_never_paired(spark):
     # Written out, these people would have 2.5 billion links.
     titles = "explode(array(-1, -2, id)) AS title_id"
