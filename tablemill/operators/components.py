@@ -11,7 +11,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,8 @@ from tablemill.sources.scratch import Rolling, materialize
 # Executors get the helpers with their tasks, and need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bounds a task's memory: an Arrow batch holds 10,000 edges by default.
-_BATCHES_AT_ONCE = 200
+# Bounds a task's memory, whatever the size of its partition and of an Arrow batch.
+_EDGES_AT_ONCE = 2**18
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -62,17 +61,28 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
     )
     # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
-    seen = both_ways.hint("rebalance", "source").mapInArrow(
+    ordered = both_ways.hint("rebalance", "source").sortWithinPartitions("source")
+    seen = ordered.mapInArrow(
         partial(_local_leaders, seed=seed), "node bigint, leader bigint, luck bigint"
     )
     return materialize(seen.groupBy("node").agg(F.min_by("leader", "luck").alias("leader")))
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All edges, a bounded number at a time: their sources followed by their targets."""
+    ends, filled = np.empty((2, _EDGES_AT_ONCE), np.int64), 0
+    for batch in batches:
+        while taken := min(len(batch), _EDGES_AT_ONCE - filled):
+            ends[:, filled : filled + taken] = [side.to_numpy() for side in batch[:taken].columns]
+            batch, filled = batch[taken:], (filled + taken) % _EDGES_AT_ONCE
+            if not filled:
+                yield ends.flatten()
+    if filled:
+        yield ends[:, :filled].flatten()
+
+
 def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        ends = np.concatenate(
-            [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-        )
+    for ends in _portions(batches):
         # The hash of 64-bit integers is one-to-one, so distinct nodes never tie.
         draw = hash_array(hash_array(ends) + np.uint64(seed)).view(np.int64)
         luck, first, index = np.unique(draw, return_index=True, return_inverse=True)

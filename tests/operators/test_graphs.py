@@ -1,12 +1,15 @@
 import random
+import tracemalloc
 from collections import defaultdict
 from functools import partial
 from itertools import combinations, product
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablemill.operators import overlap, traversal
+from tablemill.operators import components, overlap, traversal
 from tablemill.operators.components import connected_components
 from tests.brute_force import distances, groups
 from tests.support import AS_IF_LARGE, assert_rows, count_jobs, rows, settings
@@ -98,6 +101,23 @@ def test_components_of_chains_hubs_and_loners(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups(nodes, edges)))
 
 
+@pytest.mark.parametrize("batch_rows", [10_000, 2_000_000])
+def test_a_task_contracts_any_number_of_edges_in_bounded_memory(batch_rows):
+    sources = np.arange(0, 4_000_000, 2)
+    edges = pa.table({"source": sources, "target": sources + 1}).to_batches(batch_rows)
+    tracemalloc.start()
+    try:
+        led = sum(
+            np.count_nonzero(batch["node"].to_numpy() // 2 == batch["leader"].to_numpy() // 2)
+            for batch in components._local_leaders(iter(edges), seed=0)
+        )
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert led == 4_000_000
+    assert peak < 100 * 2**20
+
+
 def test_chains_end_at_a_dead_end_or_before_a_repeat(spark):
     links = {n: n + 1 for n in range(300)} | {500: 501, 501: 502, 502: 501, 600: 600}
     starts = [0, 285, 500, 502, 600, 700]
