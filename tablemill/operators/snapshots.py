@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Snapshots are compared in this many buckets of rows, however large they are.
+_BUCKETS = 1024
+
 
 def _packed(rows: DataFrame, values: Sequence[str], name: str) -> DataFrame:
     return rows.withColumn(name, F.struct(*values)).drop(*values)
@@ -52,19 +55,34 @@ def merge_snapshot(stored: DataFrame | None, snapshot: DataFrame, keys: Sequence
 
 
 def change_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: how many rows each snapshot has, and how many whole rows came and went."""
-    tagged = before.selectExpr("*", "false AS _later").unionByName(
-        after.selectExpr("*", "true AS _later")
+    """One row: how many rows each snapshot has, and how many whole rows came and went.
+
+    Rows are dealt into buckets by their hash. Only buckets whose sizes or 96-bit digests differ
+    between the snapshots have their rows shuffled and matched.
+    """
+    # A hash passes over nulls, and so has to be told where they stand.
+    whole = ", ".join(f"`{name}` IS NULL, `{name}`" for name in before.columns)
+    tagged = (
+        before.selectExpr("*", "-1 AS _sign")
+        .unionByName(after.selectExpr("*", "1 AS _sign"))
+        .selectExpr("*", f"xxhash64(1, {whole}) AS _first", f"xxhash64(2, {whole}) AS _second")
+        .selectExpr("*", f"pmod(_first, {_BUCKETS}) AS _bucket")
     )
-    copies = tagged.groupBy(*before.columns).agg(
-        F.expr("count_if(NOT _later) AS _before"), F.expr("count_if(_later) AS _after")
+    parts = ["1", "_first >> 32", "_second >> 32", "(_second << 32) >> 32"]
+    differs = " OR ".join(f"sum(_sign * ({part})) != 0" for part in parts)
+    buckets = tagged.groupBy("_bucket").agg(F.expr(differs).alias("_differs")).where("_differs")
+    changes = (
+        tagged.join(F.broadcast(buckets.select("_bucket")), "_bucket", "left_semi")
+        .groupBy(*before.columns)
+        .agg(F.sum("_sign").alias("_gain"))
+        .selectExpr("0 AS _sign", "_gain")
     )
     totals = {
-        "rows_before": "_before",
-        "rows_after": "_after",
-        "rows_added": "greatest(_after - _before, 0)",
-        "rows_removed": "greatest(_before - _after, 0)",
+        "rows_before": "-_sign",
+        "rows_after": "_sign",
+        "rows_added": "_gain",
+        "rows_removed": "-_gain",
     }
-    return copies.selectExpr(
-        *(f"zeroifnull(sum({term})) AS {name}" for name, term in totals.items())
+    return changes.union(tagged.selectExpr("_sign", "0L")).selectExpr(
+        *(f"zeroifnull(sum(greatest({term}, 0))) AS {name}" for name, term in totals.items())
     )

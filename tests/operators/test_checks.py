@@ -1,7 +1,7 @@
 from tablemill.operators import integrity, snapshots
 from tablemill.operators.integrity import Rules
 from tablemill.operators.reshape import count_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 
 def test_every_rule_is_reported_with_its_key(spark):
@@ -60,6 +60,18 @@ def test_changes_are_counted_with_nulls_equal(spark):
     assert_rows(snapshots.change_counts(before.limit(0), after.limit(0)), [(0, 0, 0, 0)])
 
 
+def test_a_moved_null_and_further_copies_are_changes(spark):
+    before = spark.createDataFrame([(1, None), (2, 2)], "a int, b int")
+    after = spark.createDataFrame([(None, 1), *[(2, 2)] * 3], "a int, b int")
+    assert_rows(snapshots.change_counts(before, after), [(2, 4, 3, 1)])
+
+
+def test_the_rows_of_equal_snapshots_are_not_shuffled(spark, capsys):
+    counts = snapshots.change_counts(spark.range(5000), spark.range(4999, -1, -1))
+    assert "hashpartitioning(id" not in final_plan(counts, capsys)
+    assert_rows(counts, [(5000, 5000, 0, 0)])
+
+
 def test_an_empty_table_is_counted(spark):
     counts = count_rows({"some": spark.range(3), "none": spark.range(0)}, "name", "rows")
     assert_rows(counts, [("some", 3), ("none", 0)])
