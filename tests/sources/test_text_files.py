@@ -75,3 +75,14 @@ def test_csv_is_written_as_the_standard_library_writes_it(spark, tmp_path):
     csv.writer(expected).writerows([("a", "b", "n"), *values])
     (part,) = tmp_path.glob("out/*.csv")
     assert part.read_bytes().decode() == expected.getvalue().replace("\r\n", "\n")
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for n in range(6 * cores):
+        (tmp_path / f"{n}.txt").write_text(f"{n} a\n{n} b\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        lines = read_lines(spark, str(tmp_path))
+    assert len(lines.inputFiles()) <= 3 * cores
+    expected = [(no, f"{n} {text}") for n in range(6 * cores) for no, text in enumerate("ab", 1)]
+    assert_rows(lines.drop("path"), expected)
