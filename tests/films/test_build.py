@@ -142,6 +142,20 @@ def test_a_stopped_refresh_keeps_the_old_model_and_can_be_restarted(spark, odd_f
     assert_rows(build.compare_releases(empty, full), [(name, 0, n, n, 0) for name, n in sizes[1]])
 
 
+def test_rejected_lines_are_reported_without_sifting_the_dumps_again(
+    spark, odd_folder, tmp_path, monkeypatch
+):
+    sources = []
+
+    def note_sources(sifted, rejected=staging.rejected):
+        sources.extend(rejected(sifted).inputFiles())
+        return rejected(sifted)
+
+    monkeypatch.setattr(staging, "rejected", note_sources)
+    build.publish_model(staging.read_all_lines(spark, odd_folder), TableStore(spark, str(tmp_path)))
+    assert sources and not any(odd_folder in source for source in sources)
+
+
 def test_reports_run_on_stored_staging_tables(spark, source, tmp_path):
     main(["stage-dumps", str(source), f"{tmp_path}/staging"])
     films = Films.from_staging(TableStore(spark, f"{tmp_path}/staging").release())
