series_cast_tenure: sum up a person's roles after one shuffle

Symptom: The cast list shuffled about ten times the bytes that it read.
Evidence: At ten times sf0.1 (25 MB of input), joining every credit to the episodes shuffled 52 MB, and the steps after the join about 115 MB more, each on a different key.
Fix: Only credits that are on screen or name a character are joined, and one shuffle by series and person serves episodes, runs and main character; a series with more than 100,000 roles or a task's share keeps the range-sorted plan, so no task grows with a hot key.
Effect: at 1 GB of input CPU 666 -> 570 s, shuffle 2.70 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2268 -> 1825 s, shuffle 16.60 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.47 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 570 -> 582 s, shuffle 2.19 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.54 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.dates import decade
@@ -14,6 +14,9 @@ from tablemill.operators.ranking import top_per_key
 from tablemill.plans.films.views import PERFORMERS, Films
 from tablemill.sources.scratch import materialize
 
+_MEMBER = ["series_id", "person_id"]
+_SEASONS = {"first_season": F.min, "last_season": F.max}
+
 
 def title_overview(films: Films) -> DataFrame:
     """One wide row per title. Every dump is reduced to one row per title before it is joined."""
@@ -125,54 +128,100 @@ def episode_running_order(episodes: DataFrame) -> DataFrame:
     )
 
 
-def series_cast(films: Films) -> DataFrame:
+def series_cast(films: Films, crowd: int = 100_000) -> DataFrame:
     """Each series' performers with their episodes, seasons, longest unbroken run and main part.
 
-    Episodes and appearances are both numbered in running order. Within an unbroken run the two
-    numbers keep the same difference, so no series or person needs a window of its own.
+    A person's roles in a series are summed up in one task, unless the series has more than `crowd`
+    roles, or more than a task's share of all. Those bounds only change the plan.
     """
-    member = ["series_id", "person_id"]
     episodes = with_positions(
         films.episodes.dropna(subset="series_id").withColumnRenamed("title_episode_id", "title_id"),
         ["series_id", "season_number", "episode_number", "title_id"],
         "episode_no",
     )
-    credits = materialize(
-        lookup(films.named_credits, episodes, "title_id", "inner").select(
-            *member, "episode_no", "season_number", "category", "characters"
+    roles = materialize(
+        lookup(_roles(films.named_credits), episodes, "title_id", "inner").select(
+            *_MEMBER, "episode_no", "season_number", "on_screen", "name"
+        )
+    )
+    tasks = int(roles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(crowd, roles.count() // tasks)
+    crowded = materialize(roles.groupBy("series_id").count().where(F.col("count") > most))
+    cast = _cast_in_place(lookup(roles, crowded, "series_id", "left_anti")).unionByName(
+        _cast_spread_out(lookup(roles, crowded, "series_id", "left_semi"))
+    )
+    share = (F.col("episodes") / F.col("count")).alias("episode_share")
+    return lookup(cast, episodes.groupBy("series_id").count(), "series_id").select(
+        *_MEMBER, "episodes", share, *_SEASONS, "longest_run", "main_character"
+    )
+
+
+def _roles(credits: DataFrame) -> DataFrame:
+    """One row for each character `name` in any credit, and for a credit `on_screen` without one."""
+    on_screen = F.col("category").isin(*PERFORMERS, "self")
+    characters, nameless = F.col("characters"), F.array(F.lit(None))
+    names = F.when(F.size(characters) > 0, characters).when(on_screen, nameless)
+    return credits.select(
+        "title_id", "person_id", on_screen.alias("on_screen"), each(names).alias("name")
+    )
+
+
+def _cast_in_place(roles: DataFrame) -> DataFrame:
+    """Sum up each member's roles after a single shuffle, which all windows and groups share."""
+    episode, name = F.col("episode_no"), F.col("name")
+    in_order = Window.partitionBy(*_MEMBER).orderBy(episode)
+    appears = F.bool_or("on_screen").over(Window.partitionBy(*_MEMBER, episode))
+    runs_on = episode - F.lag(episode).over(in_order) <= 1
+    run_start = F.max(F.when(runs_on, None).otherwise(episode)).over(in_order)
+    played = F.dense_rank().over(Window.partitionBy(*_MEMBER, name).orderBy(episode))
+    merit = F.when(name.isNotNull(), F.struct(-F.col("played"), name))
+    return (
+        roles.repartition(*_MEMBER)
+        .withColumn("appears", appears)
+        .where("appears")
+        .withColumns({"so_far": F.dense_rank().over(in_order), "run": episode - run_start + 1})
+        .withColumn("played", played)
+        .groupBy(*_MEMBER)
+        .agg(
+            F.max("so_far").cast("bigint").alias("episodes"),
+            *(of("season_number").alias(season) for season, of in _SEASONS.items()),
+            F.max("run").alias("longest_run"),
+            F.min(merit)["name"].alias("main_character"),
         )
     )
-    on_screen = credits.where(F.col("category").isin(*PERFORMERS, "self"))
+
+
+def _cast_spread_out(roles: DataFrame) -> DataFrame:
+    """Like `_cast_in_place`, where one member may have any share of the roles.
+
+    Episodes and appearances are both numbered in running order. Within an unbroken run the two
+    numbers keep the same difference, so no series or person needs a window of its own.
+    """
+    appearance = [*_MEMBER, "episode_no"]
     appearances = with_positions(
-        on_screen.drop("category", "characters").distinct(), [*member, "episode_no"]
+        roles.where("on_screen").select(*appearance, "season_number").distinct(), appearance
     )
-    seasons = {"first_season": F.min, "last_season": F.max}
     tenures = (
-        appearances.groupBy(*member, F.col("episode_no") - F.col("position"))
+        appearances.groupBy(*_MEMBER, F.col("episode_no") - F.col("position"))
         .agg(
             F.count("*").alias("run"),
-            *(of("season_number").alias(name) for name, of in seasons.items()),
+            *(of("season_number").alias(name) for name, of in _SEASONS.items()),
         )
-        .groupBy(*member)
+        .groupBy(*_MEMBER)
         .agg(
             F.sum("run").alias("episodes"),
-            *(of(name).alias(name) for name, of in seasons.items()),
+            *(of(name).alias(name) for name, of in _SEASONS.items()),
             F.max("run").alias("longest_run"),
         )
     )
     parts = (
-        lookup(credits, appearances, [*member, "episode_no"], "left_semi")
-        .select(*member, "episode_no", each("characters").alias("name"))
-        .groupBy(*member, "name")
+        lookup(roles.dropna(subset="name"), appearances, appearance, "left_semi")
+        .groupBy(*_MEMBER, "name")
         .agg(F.count_distinct("episode_no").alias("played"))
-        .groupBy(*member)
+        .groupBy(*_MEMBER)
         .agg(F.min(F.struct(-F.col("played"), "name"))["name"].alias("main_character"))
     )
-    sized = lookup(tenures, episodes.groupBy("series_id").count(), "series_id")
-    share = (F.col("episodes") / F.col("count")).alias("episode_share")
-    return sized.join(parts, member, "left").select(
-        *member, "episodes", share, *seasons, "longest_run", "main_character"
-    )
+    return tenures.join(parts, _MEMBER, "left")
 
 
 def person_careers(films: Films) -> DataFrame:
